@@ -1,0 +1,122 @@
+"""Random forests and gradient-boosted trees, grown by MLlib and exported as portable models."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+import pyarrow as pa
+from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
+from pyspark.ml.util import MLWritable
+from pyspark.sql import DataFrame, SparkSession
+
+from airweft.functions.scalars import array, double, text
+from airweft.models.model import Model, check_size
+from airweft.models.training_set import TrainingSet
+from airweft.operators.frames import project
+from airweft.operators.labels import SEED
+from airweft.session import scratch_folder
+
+# The part of MLlib's saved format that describes the nodes of an ensemble.
+_SAVED_NODES = """
+    treeID INT,
+    nodeData STRUCT<id: INT, prediction: DOUBLE, impurityStats: ARRAY<DOUBLE>,
+                    leftChild: INT, rightChild: INT,
+                    split: STRUCT<featureIndex: INT, leftCategoriesOrThreshold: ARRAY<DOUBLE>>>
+"""
+
+
+@dataclass(frozen=True)
+class Forest:
+    """A random forest, each tree on its own bootstrap sample.
+
+    ``feature_share`` of the features compete at each split, on ``bins`` quantiles each. A leaf
+    holds at least ``min_leaf_share`` of the rows, which bounds a deep tree's size at any scale.
+    """
+
+    n_trees: int = 30
+    max_depth: int = 8
+    feature_share: float = 1.0
+    min_leaf_share: float = 0.0
+    bins: int = 64
+    seed: int = SEED
+    name: str = "random_forest"
+
+    def fit(self, training: TrainingSet) -> Model:
+        """Grow all trees together, one pass over the rows per level."""
+        fitted = RandomForestRegressor(
+            numTrees=self.n_trees,
+            maxDepth=self.max_depth,
+            featureSubsetStrategy=str(float(self.feature_share)),
+            minWeightFractionPerNode=self.min_leaf_share,
+            maxBins=self.bins,
+            seed=self.seed,
+        ).fit(_labelled_vectors(training))
+        return _export(self.name, fitted, [1 / self.n_trees] * self.n_trees, training)
+
+
+@dataclass(frozen=True)
+class Boosting:
+    """Gradient-boosted trees under squared error.
+
+    Each tree sees ``row_share`` of the rows, and each split ``feature_share`` of the features.
+    """
+
+    n_trees: int = 150
+    max_depth: int = 6
+    learning_rate: float = 0.05
+    row_share: float = 1.0
+    feature_share: float = 1.0
+    bins: int = 64
+    seed: int = SEED
+    name: str = "gradient_boosting"
+
+    def fit(self, training: TrainingSet) -> Model:
+        """Grow one tree after another, checkpointing the residuals to the shared folder."""
+        fitted = GBTRegressor(
+            maxIter=self.n_trees,
+            maxDepth=self.max_depth,
+            stepSize=self.learning_rate,
+            subsamplingRate=self.row_share,
+            featureSubsetStrategy=str(float(self.feature_share)),
+            maxBins=self.bins,
+            checkpointInterval=5,
+            seed=self.seed,
+        ).fit(_labelled_vectors(training))
+        return _export(self.name, fitted, fitted.treeWeights, training)
+
+
+def _labelled_vectors(training: TrainingSet) -> DataFrame:
+    return project(
+        training.rows.withColumn("features", training.vector()), "features", label=training.label
+    )
+
+
+def _export(name: str, fitted, tree_weights: Sequence[float], training: TrainingSet) -> Model:
+    check_size(name, fitted.totalNumNodes)
+    nodes = _nodes(training.rows.sparkSession, fitted, tree_weights, training.scaler.features)
+    importances = tuple(fitted.featureImportances.toArray().tolist())
+    return Model(name, training.scaler, importances=importances, nodes=nodes)
+
+
+def _nodes(
+    spark: SparkSession, fitted: MLWritable, tree_weights: Sequence[float], features: Sequence[str]
+) -> pa.Table:
+    """The nodes in the registry's layout, with each tree's weight folded into its leaves."""
+    folder = scratch_folder(spark, "ensemble")
+    fitted.write().save(folder)
+    saved = spark.read.schema(_SAVED_NODES).parquet(f"{folder}/data")
+    weight = f"{array(map(double, tree_weights))}[treeID]"
+
+    def at_splits(value: str) -> str:
+        return f"if(leftChild >= 0, {value}, NULL)"
+
+    return project(
+        saved.selectExpr("treeID", "nodeData.*"),
+        tree="treeID",
+        node="id",
+        feature=at_splits(f"get({array(map(text, features))}, split.featureIndex)"),
+        threshold=at_splits("get(split.leftCategoriesOrThreshold, 0)"),
+        left_node=at_splits("leftChild"),
+        right_node=at_splits("rightChild"),
+        leaf_value=f"if(leftChild < 0, prediction * {weight}, NULL)",
+        cover="impurityStats[0]",
+    ).toArrow()

@@ -1,0 +1,32 @@
+"""Looking at folders through the same Hadoop file systems that Spark reads and writes."""
+
+from datetime import datetime, timezone
+
+from pyspark.sql import SparkSession
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder lies at ``path``."""
+    file_system, located = _locate(spark, path)
+    return file_system.exists(located)
+
+
+def completed_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """The folders that match a glob and whose write Spark has marked as successful, in order."""
+    file_system, markers = _locate(spark, f"{pattern}/_SUCCESS")
+    found = file_system.globStatus(markers) or []
+    return sorted(marker.getPath().toString().removesuffix("/_SUCCESS") for marker in found)
+
+
+def modified_at(spark: SparkSession, path: str) -> datetime | None:
+    """When ``path`` last changed, as a zone-less UTC time; ``None`` if that is not known."""
+    file_system, located = _locate(spark, path)
+    millis = file_system.exists(located) and file_system.getFileStatus(located).getModificationTime()
+    if not millis:
+        return None
+    return datetime.fromtimestamp(millis // 1000, timezone.utc).replace(tzinfo=None)
+
+
+def _locate(spark: SparkSession, path: str):
+    located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
