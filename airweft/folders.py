@@ -19,12 +19,25 @@ def completed_folders(spark: SparkSession, pattern: str) -> list[str]:
 
 
 def modified_at(spark: SparkSession, path: str) -> datetime | None:
-    """When ``path`` last changed, as a zone-less UTC time; ``None`` if that is not known."""
+    """When ``path`` last changed; ``None`` if that is not known."""
     file_system, located = _locate(spark, path)
-    millis = file_system.exists(located) and file_system.getFileStatus(located).getModificationTime()
-    if not millis:
+    if not file_system.exists(located):
         return None
-    return datetime.fromtimestamp(millis // 1000, timezone.utc).replace(tzinfo=None)
+    # Object stores report 0 for folders.
+    seconds = file_system.getFileStatus(located).getModificationTime() // 1000
+    return datetime.fromtimestamp(seconds, timezone.utc) if seconds else None
+
+
+def create(spark: SparkSession, folder: str) -> None:
+    """Make a folder unless it exists."""
+    file_system, located = _locate(spark, folder)
+    file_system.mkdirs(located)
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` as a full URI, with the file system that Spark would take for it."""
+    file_system, located = _locate(spark, path)
+    return file_system.makeQualified(located).toUri().toString()
 
 
 def _locate(spark: SparkSession, path: str):

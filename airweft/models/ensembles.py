@@ -4,7 +4,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
+from pyspark.ml.regression import (
+    GBTRegressionModel,
+    GBTRegressor,
+    RandomForestRegressionModel,
+    RandomForestRegressor,
+)
 from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +20,9 @@ from airweft.operators.frames import project
 from airweft.operators.labels import SEED
 from airweft.session import scratch_folder
 
+# Boosting makes thousands of light passes, in which starting a small task costs more than it saves.
+_MIN_BOOSTING_TASK_ROWS = 30_000
+
 # The part of MLlib's saved format that describes the nodes of an ensemble.
 _SAVED_NODES = """
     treeID INT,
@@ -48,9 +56,10 @@ class Forest:
             featureSubsetStrategy=str(float(self.feature_share)),
             minWeightFractionPerNode=self.min_leaf_share,
             maxBins=self.bins,
+            cacheNodeIds=True,
             seed=self.seed,
         ).fit(_labelled_vectors(training))
-        return _export(self.name, fitted, [1 / self.n_trees] * self.n_trees, training)
+        return export_trees(self.name, fitted, training)
 
 
 @dataclass(frozen=True)
@@ -80,8 +89,8 @@ class Boosting:
             maxBins=self.bins,
             checkpointInterval=5,
             seed=self.seed,
-        ).fit(_labelled_vectors(training))
-        return _export(self.name, fitted, fitted.treeWeights, training)
+        ).fit(_labelled_vectors(training.with_larger_tasks(_MIN_BOOSTING_TASK_ROWS)))
+        return export_trees(self.name, fitted, training)
 
 
 def _labelled_vectors(training: TrainingSet) -> DataFrame:
@@ -90,8 +99,14 @@ def _labelled_vectors(training: TrainingSet) -> DataFrame:
     )
 
 
-def _export(name: str, fitted, tree_weights: Sequence[float], training: TrainingSet) -> Model:
+def export_trees(
+    name: str, fitted: RandomForestRegressionModel | GBTRegressionModel, training: TrainingSet
+) -> Model:
+    """The portable form of an MLlib ensemble that was fitted on ``training.vector()``."""
     check_size(name, fitted.totalNumNodes)
+    tree_weights = fitted.treeWeights
+    if isinstance(fitted, RandomForestRegressionModel):
+        tree_weights = [1 / len(tree_weights)] * len(tree_weights)
     nodes = _nodes(training.rows.sparkSession, fitted, tree_weights, training.scaler.features)
     importances = tuple(fitted.featureImportances.toArray().tolist())
     return Model(name, training.scaler, importances=importances, nodes=nodes)

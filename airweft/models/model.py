@@ -81,7 +81,7 @@ class Model:
     def contributions(self) -> Column:
         """An array that says how far each feature moves the prediction.
 
-        For trees these are exact Shapley values; for a linear model, coefficient times scaled value.
+        Trees give exact Shapley values, and a linear model coefficient times scaled value.
         """
         if self.trees is None:
             return F.expr(array(self.weighted(self.slopes)))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from airweft import folders
 from airweft.errors import AirweftError, MissingInput
 from airweft.functions.scalars import finite
 from airweft.models.model import MAX_NODES, Model, Models, check_size
@@ -14,7 +15,6 @@ from airweft.models.scaling import Scaler
 from airweft.operators.frames import derive
 from airweft.schemas import HORIZONS, MODEL_SCHEMA
 from airweft.sinks.keyed_table import KeyedTable
-from airweft.sources import folders
 
 _INPUT_FIELDS = ("feature", "display_name", "center", "spread", "coefficient", "importance")
 _SCALER_SCHEMA = "features ARRAY<STRING>, centers ARRAY<DOUBLE>, spreads ARRAY<DOUBLE>"

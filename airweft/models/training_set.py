@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Protocol
 
 from pyspark.ml.functions import array_to_vector
@@ -17,9 +17,8 @@ from airweft.operators.frames import derive
 from airweft.operators.labels import SEED
 from airweft.session import checkpoint, concurrently
 
-# Every pass pays for each task, so small sets get few; large sets get tasks that fit in memory.
-_MIN_ROWS_PER_TASK = 15_000
-_MAX_ROWS_PER_TASK = 1_000_000
+# Learners cache a task's rows, a forest together with one bootstrap count per tree.
+_MAX_ROWS_PER_TASK = 250_000
 
 
 @dataclass(frozen=True)
@@ -42,10 +41,7 @@ class TrainingSet:
         n_rows = rows.count()
         if not n_rows:
             raise NoUsableRows(f"There are no training rows for {label}.")
-        n_tasks = max(
-            min(math.ceil(n_rows / _MIN_ROWS_PER_TASK), spark.sparkContext.defaultParallelism),
-            math.ceil(n_rows / _MAX_ROWS_PER_TASK),
-        )
+        n_tasks = max(spark.sparkContext.defaultParallelism, math.ceil(n_rows / _MAX_ROWS_PER_TASK))
         needed = rows.selectExpr("site_id", "ts", *features, label)
         drawn = derive(needed, _lot=f"xxhash64(site_id, ts, {SEED})")
         shuffled = drawn.repartition(n_tasks, "_lot").sortWithinPartitions("_lot").drop("_lot")
@@ -54,6 +50,10 @@ class TrainingSet:
         )
         return cls(spread, scaler, label, n_rows)
 
+    def with_larger_tasks(self, min_rows: int) -> "TrainingSet":
+        """The same set in fewer tasks, if its tasks would have fewer than ``min_rows`` rows."""
+        return replace(self, rows=self.rows.coalesce(math.ceil(self.n_rows / min_rows)))
+
     def vector(self) -> Column:
         """The standardised features as an MLlib vector."""
         return array_to_vector(F.expr(array(self.scaler.scaled().values())))

@@ -7,7 +7,13 @@ from pyspark.sql import DataFrame
 from airweft.functions.scalars import array
 from airweft.functions.times import floor_hour, plus_hours
 from airweft.operators.frames import derive, keep_last, project, summarise
-from airweft.operators.series import with_site_summary
+from airweft.operators.series import (
+    as_short_series,
+    join_site_times,
+    layout_of,
+    with_layout,
+    with_site_summary,
+)
 from airweft.schemas import KEY
 
 
@@ -37,6 +43,44 @@ def trailing_window(rows: DataFrame, hours: int = 24, inclusive: bool = True) ->
     return valid.where(f"ts {'>=' if inclusive else '>'} {plus_hours('_end', -hours)}").drop("_end")
 
 
+def last_hours(rows: DataFrame, hours: int) -> DataFrame:
+    """The rows from ``hours`` before each site's last time onwards, without sorting any series."""
+    ends = summarise(rows, ["site_id"], _end="max(ts)")
+    joined = join_site_times(with_layout(rows), ends)
+    return joined.where(f"ts >= {plus_hours('_end', -hours)}").drop("_end")
+
+
+def history_tail(history: DataFrame, hours: int = 0) -> DataFrame:
+    """A short history that gives the same features from ``hours`` before each site's last AQI on.
+
+    That stretch and the row before it are kept. All earlier rows shrink to one, as do all later
+    ones, and this row holds each measure's nearest value for filling gaps. So the current state of
+    all sites costs three aggregates that reduce within each task, and never a sort of the history.
+    ``history`` may hold copies. Sites without any AQI are left out.
+    """
+    history = with_layout(history)
+    start = plus_hours("_end", -hours)
+    ends = summarise(history.where("aqi IS NOT NULL"), ["site_id"], _end="max(ts)")
+    stretches = summarise(
+        join_site_times(history, ends),
+        ["site_id", "_end"],
+        _first=f"coalesce(max(if(ts < {start}, ts, NULL)), {start})",
+    )
+    instant = "INTERVAL '0.000001' SECOND"
+    gathered = derive(
+        join_site_times(history, stretches),
+        ts=f"least(greatest(ts, _first - {instant}), _end + {instant})",
+        _distance="abs(ts - _end)",
+    )
+    nearest = {
+        name: f"min_by({name}, if({name} IS NULL, NULL, _distance))"
+        for name in history.columns
+        if name not in KEY
+    }
+    tail = summarise(gathered, KEY, **{**nearest, "aqi": "min_by(aqi, _distance)"})
+    return as_short_series(tail, layout_of(history))
+
+
 def lookup_at_offsets(rows: DataFrame, column: str, hours_ago: Mapping[str, int]) -> DataFrame:
     """Per site and time: ``column``, and under each given name its value that many hours earlier.
 

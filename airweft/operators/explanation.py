@@ -50,8 +50,8 @@ def shapley_values(features: DataFrame, models: Models) -> DataFrame:
         hours: double(model.intercept + (model.trees.expected_value() if model.trees else 0.0))
         for hours, model in models.items()
     }
-    explained = _explain(features, {hours: model.contributions() for hours, model in models.items()})
-    return derive(explained, base_value=by_horizon(bases, "DOUBLE"))
+    contributions = {hours: model.contributions() for hours, model in models.items()}
+    return derive(_explain(features, contributions), base_value=by_horizon(bases, "DOUBLE"))
 
 
 def against_background(model: Model, means: Mapping[str, float]) -> Model:

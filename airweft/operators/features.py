@@ -38,7 +38,7 @@ def aqi_features(history: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 
 def pm25_features(history: DataFrame) -> DataFrame:
-    """Key, ``ground_pm25`` and the 13 features of every hour that has them all; nothing is filled."""
+    """Key, ``ground_pm25`` and the 13 features of every hour that has them all unfilled."""
     memory = {name: rolling_mean("ground_pm25", *reach) for name, reach in PM25_MEMORY.items()}
     rows = with_cycles(with_calendar(with_neighbours(history, **memory)))
     columns = ["ground_pm25", *PM25_FEATURES]

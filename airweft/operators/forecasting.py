@@ -12,11 +12,10 @@ from airweft.models.model import Model, Models
 from airweft.models.recursion import walk, whole_sites
 from airweft.models.shipping import to_matrix
 from airweft.operators.cleaning import drop_incomplete
-from airweft.operators.clock import latest_rows, trailing_window
+from airweft.operators.clock import last_hours, latest_rows, trailing_window
 from airweft.operators.features import with_calendar, with_cycles
 from airweft.operators.frames import derive, project, summarise, union_all
 from airweft.operators.horizons import by_horizon, score
-from airweft.operators.series import with_site_summary
 from airweft.schemas import CALENDAR, FORECAST_HOURS, KEY, PM25_MEMORY
 
 FORECAST_SCHEMA = """
@@ -63,8 +62,8 @@ def forecast_recursive(covariates: DataFrame, history: DataFrame, model: Model)
     its forecast hours, and advances many sites at once.
     """
     deepest = max(farthest for _, farthest in PM25_MEMORY.values())
-    observed = with_site_summary(history.selectExpr(*KEY, "ground_pm25"), _end="max(ts)")
-    seeds = observed.where(f"ground_pm25 IS NOT NULL AND ts > {plus_hours('_end', -deepest)}")
+    last_day = last_hours(history.selectExpr(*KEY, "ground_pm25"), deepest)
+    seeds = last_day.where("ground_pm25 IS NOT NULL").distinct()
     unknown = dict.fromkeys(PM25_MEMORY, "double(NULL)")
     ahead = derive(with_cycles(with_calendar(covariates)), **unknown)
     rows = union_all([seeds, ahead]).selectExpr(
@@ -132,9 +131,9 @@ def daily_summary(forecast: DataFrame) -> DataFrame:
 
 
 def checkpoints(forecast: DataFrame, explanations: DataFrame, models: Models) -> DataFrame:
-    """The last hour of each forecast day, with its model, that model's error and its ``drivers``."""
+    """The last hour of each forecast day, with its model's name and error, and its ``drivers``."""
     names = {hours: text(model.name) for hours, model in models.items()}
-    errors = {hours: double(model.rmse) for hours, model in models.items() if model.rmse is not None}
+    errors = {h: double(model.rmse) for h, model in models.items() if model.rmse is not None}
     return project(
         forecast.where("step = horizon_hours").join(explanations, ["site_id", "horizon_hours"]),
         "site_id",

@@ -12,14 +12,17 @@ from airweft.schemas import KEY
 _HOURS_PER_STRETCH = 1024
 
 
+def usable_readings(readings: DataFrame) -> DataFrame:
+    """The readings that have a time and a finite value; zero, negative and repeated ones count."""
+    return readings.where(f"ts IS NOT NULL AND {finite('ground_pm25')} IS NOT NULL")
+
+
 def hourly_totals(readings: DataFrame, by: Sequence[str] = ("site_id",)) -> DataFrame:
     """Count (``n_readings``) and sum (``pm25_total``) of the usable readings per group and hour.
 
-    A reading is usable if it has a time and a finite value. Totals, unlike means, can be pooled
-    further, so the largest table is reduced before it meets any join.
+    Totals, unlike means, can be pooled further, so the largest table is reduced before any join.
     """
-    usable = readings.where(f"ts IS NOT NULL AND {finite('ground_pm25')} IS NOT NULL")
-    hours = project(usable, *by, "ground_pm25", ts=floor_hour("ts"))
+    hours = project(usable_readings(readings), *by, "ground_pm25", ts=floor_hour("ts"))
     return summarise(hours, [*by, "ts"], n_readings="count(*)", pm25_total="sum(ground_pm25)")
 
 

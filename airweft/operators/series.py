@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from airweft.functions.times import EPOCH, seconds_between
 from airweft.operators.frames import derive, keep_last, project, summarise
@@ -21,6 +22,9 @@ from airweft.schemas import KEY
 # The number of rows up to which a series is processed in one piece.
 MAX_ROWS_SETTING = "spark.airweft.series.maxRows"
 DEFAULT_MAX_ROWS = 200_000
+# The number of sites up to which a table with a few times per site is broadcast.
+MAX_BROADCAST_SITES_SETTING = "spark.airweft.series.maxBroadcastSites"
+DEFAULT_MAX_BROADCAST_SITES = 2_000_000
 
 _MAX_LISTED_SITES = 1000
 _METADATA_KEY = "airweft_layout"
@@ -35,8 +39,9 @@ _CHUNK = "PARTITION BY site_id, _chunk ORDER BY ts"
 
 @dataclass(frozen=True)
 class Layout:
-    """Which series are too long for one task, and how they are cut."""
+    """Whether the sites are few, which series are too long for one task, and how these are cut."""
 
+    few_sites: bool
     long_sites: list[int]
     block_rows: int
     block_seconds: float
@@ -62,21 +67,29 @@ def layout_of(rows: DataFrame) -> Layout:
     return Layout(**mark) if mark else _measure(rows)
 
 
-def as_series(rows: DataFrame, order: str | None = None, key: Sequence[str] = KEY) -> DataFrame:
-    """One row per ``key``, laid out for the other operators of this module.
+def with_layout(rows: DataFrame) -> DataFrame:
+    """The same rows, marked with their layout."""
+    return _marked(rows, layout_of(rows))
 
-    Of several rows the one with the highest ``order`` wins; without ``order`` they are taken to be
-    copies. Unless a site is too large, the one shuffle made here also serves all later windows.
-    """
 
-    def unique(frame: DataFrame) -> DataFrame:
-        return keep_last(frame, key, order) if order else frame.dropDuplicates(list(key))
+def as_short_series(rows: DataFrame, layout: Layout) -> DataFrame:
+    """Mark rows that hold only a short stretch of each of the series that ``layout`` describes."""
+    return _marked(rows, replace(layout, long_sites=[]))
+
 
+def as_series(rows: DataFrame, order: str | None = None) -> DataFrame:
+    """One row per site and time, laid out for the other operators of this module.
+
+    Of several rows the one with the highest ``order`` wins; without ``order`` they are taken to be
+    copies. Unless a site is too large, the one shuffle and sort made here serve all later windows.
+    """
     layout = _measure(rows)
     if not layout.long_sites:
-        return _marked(unique(rows.repartition("site_id")), layout)
-    # The site may only be large because of copies, which are combined before the shuffle.
-    series = unique(rows)
+        versions = f"{_SITE}, {order}" if order else _SITE
+        followed = derive(_marked(rows, layout), _next_ts=f"lead(ts) OVER ({versions})")
+        return followed.where("NOT _next_ts <=> ts").drop("_next_ts")
+    # The site may only be large because of repeats, which an aggregate combines before shuffling.
+    series = keep_last(rows, KEY, order) if order else rows.dropDuplicates(list(KEY))
     return _marked(series, _measure(series))
 
 
@@ -105,7 +118,8 @@ def fill_gaps(rows: DataFrame, columns: Sequence[str], default: str = "0D") -> D
             coalesce(last(_last_{name}, true) OVER ({_BLOCKS} {_EARLIER}),
                      first(_first_{name}, true) OVER ({_BLOCKS} {_WHOLE}))"""
         filled[name] = f"""
-            coalesce(last({name}, true) OVER ({_BLOCK} {_SO_FAR}), _carried_{name}, {default})"""
+            coalesce(last({name}, true) OVER ({_BLOCK} {_SO_FAR}), _carried_{name},
+                     first({name}, true) OVER ({_BLOCK} {_WHOLE}), {default})"""
     return derive(_across_blocks(rows, layout, ends, carried), **filled).selectExpr(*rows.columns)
 
 
@@ -196,19 +210,43 @@ def join_per_site(
     return salted.join(repeated, [*on, "_salt"], how).drop("_salt")
 
 
+def join_site_times(
+    rows: DataFrame, times: DataFrame, on: Sequence[str] = ("site_id",), how: str = "inner"
+) -> DataFrame:
+    """Join series to at most one narrow row for each of their sites.
+
+    If the sites were counted and found few, that table is broadcast and the series stay in place.
+    """
+    if layout_of(rows).few_sites:
+        return rows.join(F.broadcast(times), list(on), how)
+    return join_per_site(rows, times, on, how)
+
+
 def _measure(rows: DataFrame) -> Layout:
-    max_rows = int(rows.sparkSession.conf.get(MAX_ROWS_SETTING, str(DEFAULT_MAX_ROWS)))
+    setting = rows.sparkSession.conf.get
+    max_rows = int(setting(MAX_ROWS_SETTING, str(DEFAULT_MAX_ROWS)))
+    max_sites = int(setting(MAX_BROADCAST_SITES_SETTING, str(DEFAULT_MAX_BROADCAST_SITES)))
     block_rows = max(1, max_rows // 4)
     span = f"double({seconds_between('min(ts)', 'max(ts)')})"
     sizes = summarise(rows, ["site_id"], n_rows="count(*)", seconds=span)
-    long = sizes.where(f"n_rows > {max_rows}").orderBy("n_rows", ascending=False)
-    found = long.take(_MAX_LISTED_SITES + 1)
-    seconds_per_row = min([3600.0, *(site.seconds / site.n_rows for site in found if site.seconds)])
+    # Each long series keeps a row of its own, and all others share one.
+    groups = summarise(
+        derive(sizes, long_site=f"if(n_rows > {max_rows}, site_id, NULL)"),
+        ["long_site"],
+        n_sites="count(*)",
+        n_rows="max(n_rows)",
+        seconds="max(seconds)",
+    )
+    found = groups.take(_MAX_LISTED_SITES + 2)
+    long = [group for group in found if group.long_site is not None]
+    all_counted = len(long) <= _MAX_LISTED_SITES
+    seconds_per_row = min([3600.0, *(site.seconds / site.n_rows for site in long if site.seconds)])
     return Layout(
-        long_sites=[site.site_id for site in found],
+        few_sites=all_counted and sum(group.n_sites for group in found) <= max_sites,
+        long_sites=sorted(site.long_site for site in long),
         block_rows=block_rows,
         block_seconds=seconds_per_row * block_rows,
-        most_blocks=found[0].n_rows // block_rows if found else 1,
+        most_blocks=max((site.n_rows // block_rows for site in long), default=1),
     )
 
 

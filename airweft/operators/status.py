@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from airweft.functions import aqi
 from airweft.functions.scalars import round_half_even
-from airweft.operators.clock import latest_rows, trailing_window
+from airweft.operators.clock import last_hours, latest_rows
 from airweft.operators.frames import derive, project, summarise
 from airweft.schemas import KEY
 
@@ -70,8 +70,12 @@ def current_status(filled: DataFrame) -> DataFrame:
 
 
 def trend_points(history: DataFrame) -> DataFrame:
-    """The AQI of each site's last 24 hours, both ends included, to one decimal."""
-    return project(trailing_window(history), *KEY, aqi=round_half_even("aqi", 1))
+    """The AQI of each site's last 24 hours, both ends included, to one decimal.
+
+    ``history`` may hold copies.
+    """
+    last_day = last_hours(history.where("aqi IS NOT NULL").selectExpr(*KEY, "aqi"), 24)
+    return project(last_day.distinct(), *KEY, aqi=round_half_even("aqi", 1))
 
 
 def trend_stats(history: DataFrame) -> DataFrame:

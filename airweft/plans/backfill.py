@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from airweft.functions.aqi import mean_pm25_index
 from airweft.operators.alignment import align_sources
 from airweft.operators.features import with_calendar
-from airweft.operators.frames import derive, project, summarise, union_all
+from airweft.operators.frames import project, summarise, union_all
 from airweft.operators.proximity import locations_near_sites
 from airweft.operators.resampling import hourly_totals, means_of, pool_totals
 from airweft.operators.series import change_rate, lag, with_neighbours
@@ -23,6 +23,7 @@ from airweft.sources.landing import Landing
 from airweft.sources.quality import issues, report_issues
 from airweft.sources.sensor_pages import (
     BACKFILL_START,
+    PAGES,
     decode_locations,
     decode_measurements,
     sensors_at,
@@ -144,10 +145,7 @@ def site_sensors(landing: Landing) -> DataFrame:
 
 def _unusable_replies(landing: Landing) -> DataFrame:
     hourly = [feed.unusable(feed.replies(landing, "archive")) for feed in HOURLY_FEEDS]
-    paged = [
-        unusable_pages(landing.table(name), name) for name in ("location_pages", "measurement_pages")
-    ]
-    return union_all([*hourly, *paged])
+    return union_all([*hourly, *(unusable_pages(landing.table(name), name) for name in PAGES)])
 
 
 def _unmeasured_sites(

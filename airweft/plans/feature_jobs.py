@@ -11,7 +11,7 @@ from airweft.operators.frames import derive, keep_last, require_rows
 from airweft.operators.merging import merge_rows
 from airweft.operators.profiling import coverage
 from airweft.schemas import HISTORY_SCHEMA, KEY
-from airweft.session import checkpoint
+from airweft.session import checkpoint, materialize
 from airweft.sinks.feature_table import DEFAULT_VERSION, FeatureTable
 from airweft.sinks.files import export_csv
 from airweft.sinks.keyed_table import KeyedTable
@@ -86,7 +86,7 @@ def refresh_features(
 
     merged = history.read()
     require_labels(merged)
-    features = checkpoint(aqi_features(merged))
+    features = materialize(aqi_features(merged))
     export_csv(features, f"{output_dir}/features")
     if publish:
         FeatureTable(spark, table_dir or f"{output_dir}/feature_table").publish(features, version)

@@ -4,7 +4,10 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from airweft.errors import AirweftError
+from airweft.folders import modified_at
 from airweft.models.registry import load_models
+from airweft.operators.clock import history_tail
 from airweft.operators.features import aqi_features
 from airweft.operators.forecasting import forecast_latest
 from airweft.operators.merging import patch_latest
@@ -14,7 +17,6 @@ from airweft.operators.status import current_status, with_alert
 from airweft.schemas import HORIZONS
 from airweft.session import checkpoint
 from airweft.sinks.files import export_json, read_json
-from airweft.sources.folders import modified_at
 from airweft.sources.landing import Landing
 
 
@@ -38,7 +40,7 @@ def publish_reports(
         features=modified_at(spark, landing.path("hourly_history")),
         training=modified_at(spark, registry_dir),
     )
-    recent = checkpoint(recent_hours(landing.series()))
+    recent = checkpoint(recent_hours(landing.stored_history()))
     forecast = forecast_latest(recent, models)
     reports = build_reports(recent, forecast, models, landing.table("sites"), times)
     export_json(reports, f"{output_dir}/reports")
@@ -53,15 +55,17 @@ def live_forecast(
     That row is only patched into a view of the history; nothing is written.
     """
     if days < 1:
-        raise ValueError(f"A forecast needs at least one day, not {days}.")
+        raise AirweftError(f"A forecast needs at least one day, not {days}.")
     landing = Landing(spark, input_dir)
     models = load_models(spark, registry_dir or landing.path("deployed_models"), HORIZONS[:days])
-    features = aqi_features(patch_latest(landing.stored_history(), landing.live_rows()))
-    return with_alert(forecast_latest(features, models), "predicted_aqi")
+    return with_alert(forecast_latest(aqi_features(_live_tail(landing)), models), "predicted_aqi")
 
 
 def live_status(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each site's current AQI, PM2.5, category and alert, its newest row included."""
-    landing = Landing(spark, input_dir)
+    return current_status(fill_gaps(_live_tail(Landing(spark, input_dir)), ["modeled_pm25"]))
+
+
+def _live_tail(landing: Landing) -> DataFrame:
     patched = patch_latest(landing.stored_history(), landing.live_rows())
-    return current_status(fill_gaps(patched, ["modeled_pm25"]))
+    return history_tail(patched.drop("row_state"))

@@ -20,7 +20,7 @@ from airweft.operators.labels import horizon_targets, split_chronological, split
 from airweft.operators.series import join_per_site
 from airweft.plans.selection import Selection, select_models
 from airweft.schemas import AQI_FEATURES, KEY
-from airweft.session import checkpoint
+from airweft.session import checkpoint, materialize
 from airweft.sinks.feature_table import DEFAULT_VERSION, FeatureTable
 from airweft.sinks.files import export_json
 from airweft.sources.landing import Landing
@@ -47,8 +47,8 @@ def read_training_rows(
             return rows, served
     try:
         return fallback(), None
-    except MissingInput as missing:
-        raise MissingInput(f"There is neither a feature table nor a history. {missing}") from missing
+    except MissingInput as error:
+        raise MissingInput(f"There is neither a feature table nor a history. {error}") from error
 
 
 def run_training(
@@ -100,7 +100,7 @@ def predict_held_out(
     Without training rows there is no model, and no prediction.
     """
     spark = features.sparkSession
-    split = checkpoint(split_chronological(horizon_targets(features, [hours])))
+    split = materialize(split_chronological(horizon_targets(features, [hours])))
     test = split.where("is_test")
     try:
         training = TrainingSet.of(split.where("NOT is_test"), AQI_FEATURES, "target_aqi")

@@ -14,19 +14,19 @@ from airweft.sources.landing import Landing
 
 def pollutant_aqi(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hour's PM2.5 and PM10 sub-indices, and the larger of the two as its overall AQI."""
-    indexed = status.with_pollutant_indices(Landing(spark, data_dir).history())
+    concentrations = Landing(spark, data_dir).history("ground_pm25", "modeled_pm10")
+    indexed = status.with_pollutant_indices(concentrations)
     return indexed.selectExpr(*KEY, "pm25_index", "pm10_index", "composite_aqi")
 
 
 def aqi_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hour's AQI with its category and the health guidance that goes with it."""
-    return status.categorize(Landing(spark, data_dir).history().selectExpr(*KEY, "aqi"))
+    return status.categorize(Landing(spark, data_dir).history("aqi"))
 
 
 def history_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored hour with unhealthy air, as an alert with severity and message."""
-    hours = Landing(spark, data_dir).stored_history().selectExpr(*KEY, "aqi").distinct()
-    return status.alerts(hours)
+    return status.alerts(Landing(spark, data_dir).history("aqi"))
 
 
 def sensor_aqi_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,17 +37,17 @@ def sensor_aqi_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's latest AQI with its category, alert severity, pollutants and weather."""
-    return status.latest_snapshot(fill_history(Landing(spark, data_dir).series()))
+    return status.latest_snapshot(fill_history(Landing(spark, data_dir).tail()))
 
 
 def trailing_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points of each site's trend line: its AQI over its last 24 hours."""
-    return status.trend_points(Landing(spark, data_dir).series())
+    return status.trend_points(Landing(spark, data_dir).stored_history())
 
 
 def trend_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per site: what the AQI is now, its category, and how it moved over the last 24 hours."""
-    return status.trend_stats(Landing(spark, data_dir).series())
+    return status.trend_stats(Landing(spark, data_dir).stored_history())
 
 
 def live_current_status(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,10 +16,11 @@ from airweft.plans.selection import report_split
 from airweft.plans.training import read_training_rows
 from airweft.queries.ingest import landed_history_folder, read_history_files
 from airweft.schemas import AQI_FEATURES, KEY
-from airweft.session import checkpoint, concurrently, scratch_folder
+from airweft.session import concurrently, materialize, scratch_folder
 from airweft.sinks.feature_table import FeatureTable
 from airweft.sources.landing import Landing
 
+_LABEL_COLUMNS = (*KEY, "horizon_hours", "aqi", "target_ts", "target_aqi")
 _SPLIT_COLUMNS = (*KEY, "horizon_hours", "target_aqi", "is_test")
 
 
@@ -38,7 +39,13 @@ def pm25_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def horizon_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every hour that has an AQI, labelled with the AQI 24, 48 and 72 such hours later."""
     labelled = labels.horizon_targets(Landing(spark, data_dir).series())
-    return labelled.selectExpr(*KEY, "horizon_hours", "aqi", "target_ts", "target_aqi")
+    return labelled.selectExpr(*_LABEL_COLUMNS)
+
+
+def clock_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Like ``horizon_targets``, but by the clock: no gap moves a label beyond its horizon."""
+    labelled = labels.clock_targets(Landing(spark, data_dir).history("aqi"))
+    return labelled.selectExpr(*_LABEL_COLUMNS)
 
 
 def split_random(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,16 +57,16 @@ def split_random(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_chronological(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled hours, each site's last 15% marked as test rows. Both sides are logged."""
     labelled = labels.horizon_targets(Landing(spark, data_dir).series())
-    split = checkpoint(labels.split_chronological(labelled).selectExpr(*_SPLIT_COLUMNS))
+    split = materialize(labels.split_chronological(labelled).selectExpr(*_SPLIT_COLUMNS))
     report_split(split)
     return split
 
 
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows labelled one day ahead, scaled by the training rows alone; the scaler is saved."""
-    labelled = labels.horizon_targets(features.aqi_features(Landing(spark, data_dir).series()), [24])
-    split = labels.split_chronological(labelled)
-    rows = checkpoint(split.selectExpr(*KEY, "is_test", "target_aqi", *AQI_FEATURES))
+    clean = features.aqi_features(Landing(spark, data_dir).series())
+    split = labels.split_chronological(labels.horizon_targets(clean, [24]))
+    rows = materialize(split.selectExpr(*KEY, "is_test", "target_aqi", *AQI_FEATURES))
     try:
         scaler = Scaler.fit(rows.where("NOT is_test"), AQI_FEATURES)
     except NoUsableRows:

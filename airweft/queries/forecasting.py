@@ -13,7 +13,7 @@ from airweft.operators.clock import latest_rows
 from airweft.operators.explanation import ordered_drivers
 from airweft.operators.features import aqi_features
 from airweft.operators.frames import derive, summarise
-from airweft.operators.report import report_overview
+from airweft.operators.report import forecast_cards, report_overview
 from airweft.plans import inference, outlooks
 from airweft.schemas import KEY, KEY_SCHEMA, PM25_HORIZON
 from airweft.session import checkpoint, concurrently, scratch_folder
@@ -21,17 +21,19 @@ from airweft.sources.hourly_replies import AIR_FEED, HOURLY_FEEDS
 from airweft.sources.landing import Landing
 
 
-def features_and_models(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Models]:
-    """The AQI features of the landed history, and the landed AQI models."""
+def features_and_models(
+    spark: SparkSession, data_dir: str, last_hours: int | None = None
+) -> tuple[DataFrame, Models]:
+    """The landed AQI models, and the features of the landed history or just of its tail."""
     landing = Landing(spark, data_dir)
-    features, models = concurrently(
+    history, models = concurrently(
         spark,
         [
-            lambda: aqi_features(landing.series()),
+            lambda: landing.series() if last_hours is None else landing.tail(last_hours),
             lambda: load_models(spark, landing.path("deployed_models")),
         ],
     )
-    return features, models
+    return aqi_features(history), models
 
 
 def score_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,12 +43,12 @@ def score_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's next 72 hours from its latest clean hour: one level per day."""
-    return forecasting.forecast_latest(*features_and_models(spark, data_dir))
+    return forecasting.forecast_latest(*features_and_models(spark, data_dir, last_hours=0))
 
 
 def forecast_aligned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's next 72 hours as an hourly curve, each from the row one horizon before it."""
-    return forecasting.forecast_aligned(*features_and_models(spark, data_dir))
+    return forecasting.forecast_aligned(*features_and_models(spark, data_dir, last_hours=24))
 
 
 def forecast_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +58,7 @@ def forecast_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_checkpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's forecast at 24, 48 and 72 hours, with the model's error and what drives it."""
-    features, models = features_and_models(spark, data_dir)
+    features, models = features_and_models(spark, data_dir, last_hours=0)
     latest = checkpoint(latest_rows(features))
     days = forecasting.checkpoints(
         forecasting.forecast_latest(latest, models), ordered_drivers(latest, models), models
@@ -72,7 +74,7 @@ def forecast_recursive(spark: SparkSession, data_dir: str) -> DataFrame:
         schema = f"{KEY_SCHEMA}, predicted_pm25 DOUBLE, predicted_aqi INT, category STRING"
         return spark.createDataFrame([], schema)
     forecast = forecasting.forecast_recursive(
-        outlooks.forecast_covariates(landing), landing.series(), models[PM25_HORIZON]
+        outlooks.forecast_covariates(landing), landing.stored_history(), models[PM25_HORIZON]
     )
     return forecast.selectExpr(*KEY, "predicted_pm25", "predicted_aqi", "category")
 
@@ -80,7 +82,8 @@ def forecast_recursive(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_vs_provider(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's own AQI forecast beside the provider's for the same hours."""
     landing = Landing(spark, data_dir)
-    outlook = provider_outlook(*(feed.only("aqi").newest_forecast(landing) for feed in HOURLY_FEEDS))
+    weather, air = (feed.only("aqi").newest_forecast(landing) for feed in HOURLY_FEEDS)
+    outlook = provider_outlook(weather, air)
     return forecasting.beside_provider(forecast_latest(spark, data_dir), outlook)
 
 
@@ -88,7 +91,7 @@ def provider_forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The errors of the provider's past AQI forecasts by site and days ahead: the bar to beat."""
     landing = Landing(spark, data_dir)
     hours = AIR_FEED.only("aqi").decode(AIR_FEED.replies(landing, "forecast").distinct())
-    return evaluation.provider_accuracy(hours, landing.history())
+    return evaluation.provider_accuracy(hours, landing.history("aqi"))
 
 
 def live_forecast_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,6 +106,13 @@ def publish_forecast_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return report_overview(reports)
 
 
+def dashboard_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the reports, and word each site's three forecast cards for a dashboard."""
+    output_dir = scratch_folder(spark, "inference")
+    reports = inference.publish_reports(spark, data_dir, output_dir, datetime.now(timezone.utc))
+    return forecast_cards(reports)
+
+
 def train_and_forecast_aligned(spark: SparkSession, data_dir: str) -> DataFrame:
     """An hourly curve from the better of a forest and a ridge model, with both their errors."""
     output_dir = scratch_folder(spark, "aligned-outlook")

@@ -11,7 +11,7 @@ from airweft.streaming.live_history import history_table
 
 
 def merge_live_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save and return the history in which each hour's last live row has replaced the stored one."""
+    """Save and return the history in which each hour's last live row replaces the stored one."""
     landing = Landing(spark, data_dir)
     table = history_table(spark, scratch_folder(spark, "merged-history"))
     table.upsert(merging.merge_rows(landing.stored_history(), landing.live_rows()))
@@ -21,7 +21,7 @@ def merge_live_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def patch_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history with each site's newest live row on its end, unless that row is out of date."""
     landing = Landing(spark, data_dir)
-    return merging.patch_latest(landing.stored_history(), landing.live_rows())
+    return merging.patch_latest(landing.stored_history(), landing.live_rows()).distinct()
 
 
 def fill_history_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from airweft.operators import alignment, proximity, resampling
+from airweft.operators.frames import union_all
 from airweft.plans import backfill, feature_jobs, outlooks
 from airweft.session import scratch_folder
 from airweft.sources import conditions, history_csv, sensor_pages, stations
@@ -46,6 +47,14 @@ def decode_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     return conditions.decode_conditions(payloads.distinct())
 
 
+def unusable_replies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every hourly reply and page that decodes to nothing, with the reason: what to fetch again."""
+    landing = Landing(spark, data_dir)
+    hourly = [feed.unusable(landing.table(feed.table)) for feed in HOURLY_FEEDS]
+    paged = [sensor_pages.unusable_pages(landing.table(name), name) for name in sensor_pages.PAGES]
+    return union_all([*hourly, *paged])
+
+
 def station_times_utc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station reply's clock in UTC and its age, which shows stations that have gone stale."""
     landing = Landing(spark, data_dir)
@@ -95,7 +104,7 @@ def attach_ground(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each history hour with its sensor mean, and modeled PM2.5 where no sensor reported."""
     landing = Landing(spark, data_dir)
     means = resampling.hourly_means(landing.table("sensor_readings"))
-    return resampling.attach_ground(landing.history(), means)
+    return resampling.attach_ground(landing.history("modeled_pm25"), means)
 
 
 def backfill_history(spark: SparkSession, data_dir: str) -> DataFrame:

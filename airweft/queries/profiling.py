@@ -15,7 +15,7 @@ from airweft.sources.landing import Landing
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many values of every measure are missing at every site."""
-    return profiling.null_profile(Landing(spark, data_dir).history())
+    return profiling.null_profile(Landing(spark, data_dir).series())
 
 
 def site_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,13 +66,13 @@ def pm25_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def seasonal_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean measured PM2.5 at each site by hour of day and, separately, by month."""
-    profile = profiling.seasonal_profile(Landing(spark, data_dir).history(), "ground_pm25")
+    profile = profiling.seasonal_profile(Landing(spark, data_dir).series(), "ground_pm25")
     return profile.withColumnRenamed("mean_value", "mean_pm25")
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How measured PM2.5, weather and modeled particulates correlate at each site."""
-    return profiling.correlation_matrix(Landing(spark, data_dir).history())
+    return profiling.correlation_matrix(Landing(spark, data_dir).series())
 
 
 def ground_vs_modeled(spark: SparkSession, data_dir: str) -> DataFrame:

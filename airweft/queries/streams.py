@@ -6,6 +6,7 @@ from airweft.models.registry import load_models
 from airweft.schemas import KEY
 from airweft.session import scratch_folder
 from airweft.sinks.feature_table import FeatureTable
+from airweft.sources.hourly_replies import WEATHER_FEED
 from airweft.sources.landing import Landing
 from airweft.streaming.features import start_feature_stream
 from airweft.streaming.file_stream import FileStream, replay
@@ -36,6 +37,13 @@ def stream_air_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return hours_table(spark, output_dir).read()
 
 
+def stream_weather_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest version of every hour after all weather replies have streamed in."""
+    stream, output_dir = _replayed(Landing(spark, data_dir), WEATHER_FEED.table)
+    start_reply_ingest(spark, stream, output_dir, WEATHER_FEED).awaitTermination()
+    return hours_table(spark, output_dir, WEATHER_FEED).read()
+
+
 def stream_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table after all live rows have streamed into the stored history."""
     landing = Landing(spark, data_dir)

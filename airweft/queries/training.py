@@ -15,7 +15,7 @@ from airweft.operators.horizons import own_prediction
 from airweft.operators.labels import horizon_targets, split_chronological, split_random
 from airweft.plans import studies, training
 from airweft.schemas import AQI_FEATURES, KEY, PM25_FEATURES
-from airweft.session import checkpoint, scratch_folder
+from airweft.session import materialize, scratch_folder
 from airweft.sources.landing import Landing
 
 _ERRORS = ("n_test", "mae", "rmse", "r2")
@@ -42,13 +42,13 @@ def fit_ridge(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_ridge_per_site(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test errors of a separate ridge model for every site and horizon."""
     folder = scratch_folder(spark, "site-models")
-    errors = training.evaluate_site_ridges(checkpoint(_split_by_time(spark, data_dir)), folder)
+    errors = training.evaluate_site_ridges(materialize(_split_by_time(spark, data_dir)), folder)
     return errors.selectExpr("site_id", "horizon_hours", "n_train", *_ERRORS)
 
 
 def ridge_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ridge models' residuals on held-out hours, with the range for plotting them."""
-    split = checkpoint(_split_by_time(spark, data_dir))
+    split = materialize(_split_by_time(spark, data_dir))
     _, models = training.fit_horizon_ridges(split)
     predicted = split.where("is_test").withColumn("predicted", own_prediction(models))
     scored = predicted.selectExpr(*KEY, "horizon_hours", "target_aqi AS actual", "predicted")
@@ -58,7 +58,7 @@ def ridge_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
 def backtest_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the registered models against a fresh ridge model and against repeating the last AQI."""
     registered = load_models(spark, Landing(spark, data_dir).path("deployed_models"))
-    ranked = training.backtest(checkpoint(_split_by_time(spark, data_dir)), registered)
+    ranked = training.backtest(materialize(_split_by_time(spark, data_dir)), registered)
     return ranked.withColumnRenamed("model_name", "candidate")
 
 
@@ -76,7 +76,7 @@ def fit_boosted(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_pm25_network(spark: SparkSession, data_dir: str) -> DataFrame:
     """A small neural network's PM2.5 for every complete hour; a random fifth was held out."""
-    split = checkpoint(split_random(pm25_features(Landing(spark, data_dir).series())))
+    split = materialize(split_random(pm25_features(Landing(spark, data_dir).series())))
     shown = (*KEY, "ground_pm25", "is_test")
     try:
         rows = TrainingSet.of(split.where("NOT is_test"), PM25_FEATURES, "ground_pm25")

@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from airweft import folders
 from airweft.operators.frames import BEFORE_ANY_ID, derive, keep_last, project, summarise, union_all
 from airweft.sinks.files import JSON_OPTIONS
-from airweft.sources import folders
 
 # Narrows rows by their key, before the versions of each key are compared.
 Scope = Callable[[DataFrame], DataFrame]

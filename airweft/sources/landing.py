@@ -4,10 +4,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from airweft import folders
 from airweft.operators.cleaning import conform
+from airweft.operators.clock import history_tail
 from airweft.operators.series import as_series
-from airweft.schemas import HISTORY_SCHEMA, KEY, LIVE_MEASURES, MODEL_SCHEMA, doubles
-from airweft.sources import folders
+from airweft.schemas import HISTORY_SCHEMA, KEY, LIVE_MEASURES, MEASURES, MODEL_SCHEMA, doubles
 
 PAYLOAD_SCHEMA = """
     payload_id BIGINT, site_id BIGINT, request_kind STRING, fetched_at TIMESTAMP_NTZ, body STRING
@@ -61,14 +62,18 @@ class Landing:
         """The hourly history with finite measures, copies of a row included."""
         return conform(self.table("hourly_history"))
 
-    def history(self) -> DataFrame:
-        """The hourly history with finite measures and one row per site and hour."""
-        return self.stored_history().dropDuplicates(list(KEY))
+    def history(self, *measures: str) -> DataFrame:
+        """One row per site and hour, with the given finite measures or else all of them."""
+        return self.stored_history().selectExpr(*KEY, *(measures or MEASURES)).distinct()
 
     def series(self) -> DataFrame:
-        """The rows of ``history``, laid out for operators that work along each site's series."""
+        """The rows of ``history``, laid out for operators that work site by site."""
         return as_series(self.stored_history())
 
+    def tail(self, hours: int = 0) -> DataFrame:
+        """As little of the history as each site's last AQI and the ``hours`` before it need."""
+        return history_tail(self.stored_history(), hours)
+
     def live_rows(self) -> DataFrame:
         """The rows that have arrived since the history was stored, with finite measures."""
         return conform(self.table("live_rows"), LIVE_MEASURES)

@@ -10,8 +10,6 @@ from airweft.operators.frames import project, summarise
 
 log = logging.getLogger(__name__)
 
-ISSUE_SCHEMA = "source STRING, id BIGINT, problem STRING"
-
 
 def issues(rows: DataFrame, source: str, id_column: str, problem: str) -> DataFrame:
     """One issue for each row in which the expression ``problem`` is not null."""

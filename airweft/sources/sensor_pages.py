@@ -10,6 +10,7 @@ from airweft.functions.times import utc_time
 from airweft.operators.frames import keep_last, project
 from airweft.sources.quality import unusable_bodies
 
+PAGES = ("location_pages", "measurement_pages")
 BACKFILL_START = date(2024, 1, 1)
 UNNAMED_LOCATION = "Unknown Location"
 

@@ -31,7 +31,7 @@ def start_feature_stream(
     initial_history: DataFrame | None = None,
     version: int = DEFAULT_VERSION,
 ) -> StreamingQuery:
-    """Keep a version of the feature table in ``table_dir`` current, with its ``history`` beside it."""
+    """Keep a version of the feature table in ``table_dir`` current, and ``history`` beside it."""
     history = open_history(spark, f"{table_dir}/history", initial_history)
     features = FeatureTable(spark, table_dir).version(version)
     if not features.exists():

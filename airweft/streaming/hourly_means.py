@@ -1,10 +1,12 @@
 """Each site's hourly mean PM2.5, maintained from the stream of sensor readings."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from airweft.functions.times import EPOCH, plus_hours, seconds_between
 from airweft.operators.frames import derive, summarise, union_all
-from airweft.operators.resampling import hourly_totals
+from airweft.operators.resampling import hourly_totals, usable_readings
 from airweft.schemas import KEY, KEY_SCHEMA
 from airweft.session import checkpoint
 from airweft.sinks.keyed_table import KeyedTable
@@ -38,6 +40,24 @@ def add_readings(table: KeyedTable, readings: DataFrame, batch_id: int) -> None:
     table.upsert(derive(totals.where("NOT absorbed"), ground_pm25="pm25_total / n_readings"))
 
 
+def closed_hours(readings: DataFrame, max_delay: str = "3 days") -> DataFrame:
+    """A stream with each site's hourly mean once, for consumers that cannot take corrections.
+
+    An hour is emitted when the readings are ``max_delay`` past it, and its state is released then.
+    Readings that come later still are lost, which ``start_hourly_means`` avoids.
+    """
+    # Watermarks need a zoned time. Counting from the epoch keeps the session's zone out of it.
+    micros = f"bigint({seconds_between(EPOCH, 'ts')} * 1000000)"
+    timed = derive(usable_readings(readings), instant=f"timestamp_micros({micros})")
+    hours = (
+        timed.withWatermark("instant", max_delay)
+        .groupBy("site_id", F.window("instant", "1 hour"))
+        .agg(F.expr("count(*) AS n_readings"), F.expr("avg(ground_pm25) AS ground_pm25"))
+    )
+    start = plus_hours(EPOCH, "unix_seconds(window.start) div 3600")
+    return hours.selectExpr("site_id", f"{start} AS ts", "n_readings", "ground_pm25")
+
+
 def start_hourly_means(spark: SparkSession, stream: FileStream, table_dir: str) -> StreamingQuery:
     """Keep the table in ``table_dir`` current. It belongs to the stream's checkpoint."""
     table = means_table(spark, table_dir)

@@ -4,8 +4,9 @@ import os
 
 import pytest
 
-from airweft.operators.series import MAX_ROWS_SETTING
+from airweft.operators.series import MAX_BROADCAST_SITES_SETTING, MAX_ROWS_SETTING
 from airweft.session import build_session
+from tests.awkward_tables import land_awkward_tables
 
 
 @pytest.fixture(scope="session")
@@ -14,7 +15,7 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/St_Johns",
-        "spark.driver.memory": "8g",
+        "spark.driver.memory": "3g",
     }
     session = build_session("airweft-tests", "local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
@@ -31,8 +32,20 @@ def small_dir():
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(spark, tiny_dir, tmp_path_factory):
+    """The smallest tables together with hand-made rows for the rare cases."""
+    return land_awkward_tables(tiny_dir, tmp_path_factory.mktemp("awkward"))
+
+
 @pytest.fixture
-def max_series_rows(spark):
-    """A function that sets, for one test, the number of rows above which a series is cut."""
-    yield lambda rows: spark.conf.set(MAX_ROWS_SETTING, str(rows))
+def cut_series_above(spark):
+    """A function that makes one test take the plans meant for huge sites and countless sites."""
+
+    def cut(max_rows: int) -> None:
+        spark.conf.set(MAX_ROWS_SETTING, str(max_rows))
+        spark.conf.set(MAX_BROADCAST_SITES_SETTING, "0")
+
+    yield cut
     spark.conf.unset(MAX_ROWS_SETTING)
+    spark.conf.unset(MAX_BROADCAST_SITES_SETTING)

@@ -1,10 +1,8 @@
 """Building small tables, running the SQL statements and comparing results."""
 
-import inspect
-import pkgutil
+import json
 from datetime import datetime, timedelta
 from functools import cache
-from importlib import import_module
 from pathlib import Path
 
 import duckdb
@@ -15,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from airweft import queries
 from airweft.queries import sql
 from airweft.schemas import HISTORY_SCHEMA
 from airweft.sources.landing import TABLE_SCHEMAS
@@ -23,17 +20,6 @@ from airweft.sources.landing import TABLE_SCHEMAS
 START = datetime(2024, 3, 9)
 NAN, INF = float("nan"), float("inf")
 
-QUERIES = {
-    name: function
-    for module in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}.")
-    for name, function in vars(import_module(module.name)).items()
-    if inspect.isfunction(function)
-    and function.__module__ == module.name
-    and not name.startswith("_")
-    and list(inspect.signature(function).parameters) == ["spark", "data_dir"]
-    and inspect.signature(function).return_annotation is DataFrame
-}
-
 
 def at(hours: float) -> datetime:
     """The time that many hours after the start of the tests' series."""
@@ -105,7 +91,20 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
         found, wanted = actual[field.name], expected[field.name]
         if pa.types.is_floating(field.type):
             assert found.is_null().equals(wanted.is_null()), f"nulls differ in {field.name}"
-            np.testing.assert_allclose(found, wanted, rtol=1e-12, atol=tolerance, err_msg=field.name)
+            np.testing.assert_allclose(found, wanted, 1e-12, tolerance, err_msg=field.name)
         else:
             pairs = zip(found.to_pylist(), wanted.to_pylist())
             assert [pair for pair in pairs if pair[0] != pair[1]][:3] == [], field.name
+
+
+def json_documents(folder: Path) -> list[dict]:
+    """The documents in a folder of JSON lines, read by a parser that rejects NaN and infinities."""
+
+    def reject(constant: str) -> None:
+        raise ValueError(f"{constant} is not JSON")
+
+    return [
+        json.loads(line, parse_constant=reject)
+        for file in sorted(folder.glob("*.json"))
+        for line in file.read_bytes().splitlines()
+    ]

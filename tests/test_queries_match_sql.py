@@ -3,13 +3,40 @@
 import pytest
 
 from airweft.queries import sql
-from tests.support import QUERIES, assert_same_rows, stated
+from airweft.queries.catalog import QUERIES
+from tests.support import assert_same_rows, stated
 
 STATED = sorted(QUERIES.keys() & sql.names())
 
+# One query for each way in which a huge site, or a huge number of sites, changes the plan.
+SKEW_AWARE = [
+    "aqi_features",
+    "pm25_features",
+    "split_chronological",
+    "impute_median",
+    "iqr_profile",
+    "pm25_histogram",
+    "merge_live_rows",
+    "live_current_status",
+    "forecast_aligned",
+    "export_history_csv",
+]
+
 
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_statement(spark, small_dir, name):
-    expected = stated(name, small_dir)
+def test_query_matches_its_statement(spark, awkward_dir, name):
+    expected = stated(name, awkward_dir)
     assert expected.num_rows > 0
-    assert_same_rows(QUERIES[name](spark, small_dir), expected)
+    assert_same_rows(QUERIES[name](spark, awkward_dir), expected)
+
+
+@pytest.mark.parametrize("name", SKEW_AWARE)
+def test_cutting_long_series_changes_no_result(spark, awkward_dir, cut_series_above, name):
+    cut_series_above(100)
+    assert_same_rows(QUERIES[name](spark, awkward_dir), stated(name, awkward_dir))
+
+
+@pytest.mark.slow
+@pytest.mark.parametrize("name", STATED)
+def test_query_matches_its_statement_on_more_sites(spark, small_dir, name):
+    assert_same_rows(QUERIES[name](spark, small_dir), stated(name, small_dir))
