@@ -26,12 +26,19 @@ def parse_reply(body: str, schema: str) -> str:
     shape = StructType.fromDDL(schema).add("_misfit", "string")
     typed = f"from_json({body}, {text(shape.simpleString())}, {_STRICT_JSON})"
     salvaged = bind("document", f"try_parse_json({body})", _salvage("document", shape))
-    return bind("typed", typed, f"if(typed._misfit IS NULL, typed, {salvaged})")
+    reply = bind("typed", typed, f"if(typed._misfit IS NULL, typed, {salvaged})")
+    return f"if({ends_as_object(body)}, {reply}, NULL)"
+
+
+def ends_as_object(body: str) -> str:
+    """Whether a body ends with a closing brace. Spark's parsers ignore what follows a document."""
+    trimmed = rf"trim(TRAILING ' \t\r\n' FROM {body})"
+    return f"(endswith({body}, '}}') OR endswith({trimmed}, '}}'))"
 
 
 def is_json_object(body: str) -> str:
     """Whether a body is a complete JSON object; no value is converted to find out."""
-    return f"(json_object_keys({body}) IS NOT NULL)"
+    return f"({ends_as_object(body)} AND json_object_keys({body}) IS NOT NULL)"
 
 
 def json_string_at(body: str, path: str) -> str:

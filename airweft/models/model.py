@@ -94,8 +94,11 @@ class Model:
 
     def weighted(self, weights: tuple[float, ...]) -> list[str]:
         """Each feature's scaled value times its weight, as SQL."""
-        scaled = self.scaler.scaled().values()
-        return [f"{double(weight)} * {value}" for weight, value in zip(weights, scaled)]
+        terms = zip(self.features, self.scaler.centers, self.scaler.spreads, weights)
+        return [
+            f"({identifier(name)} - {double(center)}) * {double(weight / spread)}"
+            for name, center, spread, weight in terms
+        ]
 
     def batch_predictor(self) -> Callable[[np.ndarray], np.ndarray]:
         """A function for tasks, from a matrix of unscaled features to its predictions.

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from airweft.functions.scalars import finite
 from airweft.functions.times import utc_time
 from airweft.operators.frames import derive
-from airweft.operators.quantiles import site_quantiles
-from airweft.operators.series import fill_gaps, join_per_site
+from airweft.operators.quantiles import with_site_quantiles
+from airweft.operators.series import fill_gaps
 from airweft.schemas import FILLED_MEASURES, MEASURES
 
 
@@ -48,7 +48,7 @@ def impute_median(history: DataFrame, measures: Sequence[str] = MEASURES) -> Dat
     medians = {name: f"{name}_quantiles[0]" for name in measures}
     replaced = (f"int({name} IS NULL AND {median} IS NOT NULL)" for name, median in medians.items())
     imputed = derive(
-        join_per_site(history, site_quantiles(history, measures, [0.5])),
+        with_site_quantiles(history, measures, [0.5]),
         **{name: f"coalesce({name}, {median})" for name, median in medians.items()},
         n_imputed=" + ".join(replaced),
     )

@@ -7,13 +7,8 @@ from pyspark.sql import DataFrame
 from airweft.functions.scalars import array
 from airweft.functions.times import floor_hour, plus_hours
 from airweft.operators.frames import derive, keep_last, project, summarise
-from airweft.operators.series import (
-    as_short_series,
-    join_site_times,
-    layout_of,
-    with_layout,
-    with_site_summary,
-)
+from airweft.operators.layout import layout_of, with_layout
+from airweft.operators.series import join_per_site, with_site_summary
 from airweft.schemas import KEY
 
 
@@ -46,7 +41,7 @@ def trailing_window(rows: DataFrame, hours: int = 24, inclusive: bool = True) ->
 def last_hours(rows: DataFrame, hours: int) -> DataFrame:
     """The rows from ``hours`` before each site's last time onwards, without sorting any series."""
     ends = summarise(rows, ["site_id"], _end="max(ts)")
-    joined = join_site_times(with_layout(rows), ends)
+    joined = join_per_site(with_layout(rows), ends, numbers_per_site=1)
     return joined.where(f"ts >= {plus_hours('_end', -hours)}").drop("_end")
 
 
@@ -62,13 +57,13 @@ def history_tail(history: DataFrame, hours: int = 0) -> DataFrame:
     start = plus_hours("_end", -hours)
     ends = summarise(history.where("aqi IS NOT NULL"), ["site_id"], _end="max(ts)")
     stretches = summarise(
-        join_site_times(history, ends),
+        join_per_site(history, ends, numbers_per_site=1),
         ["site_id", "_end"],
         _first=f"coalesce(max(if(ts < {start}, ts, NULL)), {start})",
     )
     instant = "INTERVAL '0.000001' SECOND"
     gathered = derive(
-        join_site_times(history, stretches),
+        join_per_site(history, stretches, numbers_per_site=2),
         ts=f"least(greatest(ts, _first - {instant}), _end + {instant})",
         _distance="abs(ts - _end)",
     )
@@ -78,7 +73,7 @@ def history_tail(history: DataFrame, hours: int = 0) -> DataFrame:
         if name not in KEY
     }
     tail = summarise(gathered, KEY, **{**nearest, "aqi": "min_by(aqi, _distance)"})
-    return as_short_series(tail, layout_of(history))
+    return layout_of(history).shortened().mark(tail)
 
 
 def lookup_at_offsets(rows: DataFrame, column: str, hours_ago: Mapping[str, int]) -> DataFrame:

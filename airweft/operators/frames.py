@@ -57,4 +57,8 @@ def require_rows(rows: DataFrame, problem: str) -> DataFrame:
 
 
 def _aliased(expressions: dict[str, object]) -> list[str]:
-    return [f"{value} AS {identifier(name)}" for name, value in expressions.items()]
+    # Aliasing a column to its own name would hide from Spark that rows are partitioned by it.
+    return [
+        identifier(name) if value in (name, identifier(name)) else f"{value} AS {identifier(name)}"
+        for name, value in expressions.items()
+    ]

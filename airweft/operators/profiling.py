@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 
 from airweft.functions.scalars import array, double, struct, text
 from airweft.operators.frames import derive, project, stack, summarise
-from airweft.operators.quantiles import site_quantiles
-from airweft.operators.series import join_per_site, with_site_summary
+from airweft.operators.quantiles import site_quantiles, with_site_quantiles
+from airweft.operators.series import with_site_summary
 from airweft.schemas import COVARIATES, MEASURES
 
 QUARTILES = {"q1": 0.25, "q2": 0.5, "q3": 0.75}
@@ -80,23 +80,25 @@ def describe_approx(rows: DataFrame, column: str, by: Sequence[str] = ("site_id"
 
 def iqr_profile(rows: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
     """Box-plot figures per site and measure: exact quartiles, whiskers and outlier counts."""
-
-    def figures(name: str) -> dict[str, str]:
-        q1, q3 = f"{name}_quantiles[0]", f"{name}_quantiles[1]"
-        low, high = _outliers(name, q1, q3)
-        within = f"if({low} OR {high}, NULL, {name})"
-        return {
-            "q1": f"first({q1})",
-            "q3": f"first({q3})",
-            "iqr": f"first({q3}) - first({q1})",
-            "whisker_low": f"min({within})",
-            "whisker_high": f"max({within})",
-            "n_low": f"count_if({low})",
-            "n_high": f"count_if({high})",
-        }
-
-    fenced = join_per_site(rows, site_quantiles(rows, measures, [0.25, 0.75]))
-    return _per_measure(fenced, ["site_id"], measures, figures).where("q1 IS NOT NULL")
+    entries = (
+        struct(place=n, value=name, q1=f"{name}_quantiles[0]", q3=f"{name}_quantiles[1]")
+        for n, name in enumerate(measures)
+    )
+    values = stack(with_site_quantiles(rows, measures, [0.25, 0.75]), ["site_id"], entries)
+    low, high = _outliers("value", "q1", "q3")
+    boxes = summarise(
+        values.where("value IS NOT NULL"),
+        ["site_id", "place"],
+        q1="max(q1)",
+        q3="max(q3)",
+        iqr="max(q3) - max(q1)",
+        whisker_low=f"min(if({low}, NULL, value))",
+        whisker_high=f"max(if({high}, NULL, value))",
+        n_low=f"count_if({low})",
+        n_high=f"count_if({high})",
+    )
+    named = derive(boxes, place=f"{array(map(text, measures))}[place]")
+    return named.withColumnRenamed("place", "measure")
 
 
 def pooled_iqr_approx(rows: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:

@@ -1,96 +1,49 @@
-"""Window operations along each site's time series that stay exact when one site is huge.
+"""Operations along each site's time series that stay exact and parallel when one site is huge.
 
-A window by site sends all of a site's rows to one task. That is the cheapest plan for ordinary
-series, and hopeless for a site that holds a large share of the table. So the row counts are checked
-once, by a small job that reads only the key columns. Series that are too long are cut into blocks
-of time, and the little that a block needs from its neighbours is carried over separately.
-
-The outcome of the check travels in the metadata of ``site_id``, so a chain of operators pays for it
-once. It only selects the plan: results are the same whatever it says.
+All of them run their windows over the pieces that ``layout`` describes, so one shuffle and one sort
+serve a whole chain of them. The little that a block of a long series needs from the other blocks is
+gathered into one row per block and joined back.
 """
 
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass, replace
+from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airweft.functions.times import EPOCH, seconds_between
 from airweft.operators.frames import derive, keep_last, project, summarise
+from airweft.operators.layout import Layout, layout_of, measure_layout
 from airweft.schemas import KEY
 
-# The number of rows up to which a series is processed in one piece.
-MAX_ROWS_SETTING = "spark.airweft.series.maxRows"
-DEFAULT_MAX_ROWS = 200_000
-# The number of sites up to which a table with a few times per site is broadcast.
-MAX_BROADCAST_SITES_SETTING = "spark.airweft.series.maxBroadcastSites"
-DEFAULT_MAX_BROADCAST_SITES = 2_000_000
+# The size up to which a table with a few rows per site is broadcast.
+MAX_BROADCAST_SETTING = "spark.airweft.maxBroadcastBytes"
+DEFAULT_MAX_BROADCAST_BYTES = 128 << 20
 
-_MAX_LISTED_SITES = 1000
-_METADATA_KEY = "airweft_layout"
 _WHOLE = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 _SO_FAR = "ROWS UNBOUNDED PRECEDING"
 _EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-_SITE = "PARTITION BY site_id ORDER BY ts"
-_BLOCK = "PARTITION BY site_id, _block ORDER BY ts"
 _BLOCKS = "PARTITION BY site_id ORDER BY _block"
-_CHUNK = "PARTITION BY site_id, _chunk ORDER BY ts"
-
-
-@dataclass(frozen=True)
-class Layout:
-    """Whether the sites are few, which series are too long for one task, and how these are cut."""
-
-    few_sites: bool
-    long_sites: list[int]
-    block_rows: int
-    block_seconds: float
-    most_blocks: int
-
-    @property
-    def is_long(self) -> str:
-        """SQL that is true for the rows of long series; for all rows if these are too many."""
-        if len(self.long_sites) > _MAX_LISTED_SITES:
-            return "true"
-        return f"(site_id IN ({', '.join(str(int(site)) for site in self.long_sites)}))"
-
-    @property
-    def block(self) -> str:
-        """SQL that numbers a long series' blocks in time order; 0 for the other series."""
-        seconds = f"double({seconds_between(EPOCH, 'ts')})"
-        return f"if({self.is_long}, floor({seconds} / {float(self.block_seconds)!r}D), 0)"
-
-
-def layout_of(rows: DataFrame) -> Layout:
-    """The layout that ``rows`` are marked with, else the outcome of checking them now."""
-    mark = rows.schema["site_id"].metadata.get(_METADATA_KEY)
-    return Layout(**mark) if mark else _measure(rows)
-
-
-def with_layout(rows: DataFrame) -> DataFrame:
-    """The same rows, marked with their layout."""
-    return _marked(rows, layout_of(rows))
-
-
-def as_short_series(rows: DataFrame, layout: Layout) -> DataFrame:
-    """Mark rows that hold only a short stretch of each of the series that ``layout`` describes."""
-    return _marked(rows, replace(layout, long_sites=[]))
 
 
 def as_series(rows: DataFrame, order: str | None = None) -> DataFrame:
     """One row per site and time, laid out for the other operators of this module.
 
     Of several rows the one with the highest ``order`` wins; without ``order`` they are taken to be
-    copies. Unless a site is too large, the one shuffle and sort made here serve all later windows.
+    copies. Where repeats pile up, they are combined within each task before the shuffle.
     """
-    layout = _measure(rows)
-    if not layout.long_sites:
-        versions = f"{_SITE}, {order}" if order else _SITE
-        followed = derive(_marked(rows, layout), _next_ts=f"lead(ts) OVER ({versions})")
-        return followed.where("NOT _next_ts <=> ts").drop("_next_ts")
-    # The site may only be large because of repeats, which an aggregate combines before shuffling.
-    series = keep_last(rows, KEY, order) if order else rows.dropDuplicates(list(KEY))
-    return _marked(series, _measure(series))
+    layout = measure_layout(rows)
+    if layout.crowded:
+        rows = keep_last(rows, KEY, order) if order else rows.dropDuplicates(list(KEY))
+        layout = measure_layout(rows)
+    versions = [order] if order else []
+    laid_out = (
+        layout.mark(rows)
+        .repartition(*map(F.expr, layout.pieces))
+        .sortWithinPartitions(*map(F.expr, [*layout.pieces, "ts", *versions]))
+    )
+    followed = derive(laid_out, _next_ts=f"lead(ts) OVER ({', '.join([layout.window, *versions])})")
+    return followed.where("NOT _next_ts <=> ts").drop("_next_ts")
 
 
 def fill_gaps(rows: DataFrame, columns: Sequence[str], default: str = "0D") -> DataFrame:
@@ -100,36 +53,40 @@ def fill_gaps(rows: DataFrame, columns: Sequence[str], default: str = "0D") -> D
     the first of the series. One sort order therefore serves both directions.
     """
     layout = layout_of(rows)
-    rows = _marked(rows, layout)
-    if not layout.long_sites:
-        filled = {
-            name: f"""coalesce(last({name}, true) OVER ({_SITE} {_SO_FAR}),
-                               first({name}, true) OVER ({_SITE} {_WHOLE}), {default})"""
-            for name in columns
-        }
-        return derive(rows, **filled)
-
-    ends, carried, filled = {}, {}, {}
-    for name in columns:
-        when_present = f"if({name} IS NULL, NULL, ts)"
-        ends[f"_first_{name}"] = f"min_by({name}, {when_present})"
-        ends[f"_last_{name}"] = f"max_by({name}, {when_present})"
-        carried[f"_carried_{name}"] = f"""
-            coalesce(last(_last_{name}, true) OVER ({_BLOCKS} {_EARLIER}),
-                     first(_first_{name}, true) OVER ({_BLOCKS} {_WHOLE}))"""
-        filled[name] = f"""
-            coalesce(last({name}, true) OVER ({_BLOCK} {_SO_FAR}), _carried_{name},
-                     first({name}, true) OVER ({_BLOCK} {_WHOLE}), {default})"""
-    return derive(_across_blocks(rows, layout, ends, carried), **filled).selectExpr(*rows.columns)
+    rows = layout.mark(rows)
+    so_far, whole = f"OVER ({layout.window} {_SO_FAR})", f"OVER ({layout.window} {_WHOLE})"
+    filled = derive(
+        rows,
+        **{name: f"last({name}, true) {so_far}" for name in columns},
+        **{f"_first_{name}": f"first({name}, true) {whole}" for name in columns},
+    )
+    if layout.long_sites:
+        filled = derive(
+            _with_block_context(filled, rows, layout, *_block_values(columns)),
+            **{name: f"coalesce({name}, _carried_{name})" for name in columns},
+        )
+    rest = {name: f"coalesce({name}, _first_{name}, {default})" for name in columns}
+    return derive(filled, **rest).selectExpr(*rows.columns)
+
+
+class Shift(NamedTuple):
+    """A column's value a number of rows later; earlier if the number is negative."""
+
+    column: str
+    rows: int
+
+    @property
+    def name(self) -> str:
+        """The helper column that holds the value."""
+        return f"_{self.column}_{'after' if self.rows > 0 else 'before'}_{abs(self.rows)}"
 
 
 @dataclass(frozen=True)
 class RowWindow:
-    """An expression over a row's neighbours, and how many rows it reaches back and ahead."""
+    """An expression over a row's neighbours, with the shifted values that it reads."""
 
     sql: str
-    before: int = 0
-    after: int = 0
+    shifts: tuple[Shift, ...] = ()
 
     def otherwise(self, fallback: str) -> "RowWindow":
         """The same value, with ``fallback`` where it is null."""
@@ -141,67 +98,78 @@ POSITION = RowWindow("_position")
 LENGTH = RowWindow("_length")
 
 
-def lag(column: str, rows: int = 1) -> RowWindow:
-    """The value that many rows earlier, across any gap in time."""
-    return RowWindow(f"lag({column}, {rows}) OVER ({_CHUNK})" if rows else column, before=rows)
-
-
 def lead(column: str, rows: int) -> RowWindow:
     """The value that many rows later, across any gap in time."""
-    return RowWindow(f"lead({column}, {rows}) OVER ({_CHUNK})", after=rows)
+    shift = Shift(column, rows)
+    return RowWindow(shift.name, (shift,)) if rows else RowWindow(column)
+
+
+def lag(column: str, rows: int = 1) -> RowWindow:
+    """The value that many rows earlier, across any gap in time."""
+    return lead(column, -rows)
 
 
 def change_rate(column: str, delay: int = 1) -> RowWindow:
     """The difference between two consecutive values, the later of which is ``delay`` rows back."""
-    return RowWindow(f"({lag(column, delay).sql} - {lag(column, delay + 1).sql})", before=delay + 1)
+    later, earlier = lag(column, delay), lag(column, delay + 1)
+    return RowWindow(f"({later.sql} - {earlier.sql})", later.shifts + earlier.shifts)
 
 
 def rolling_mean(column: str, nearest: int, farthest: int) -> RowWindow:
     """The mean from ``nearest`` to ``farthest`` rows back; null unless all of them have a value."""
-    if nearest == farthest:
-        return lag(column, nearest)
-    frame = f"OVER ({_CHUNK} ROWS BETWEEN {farthest} PRECEDING AND {nearest} PRECEDING)"
-    complete = f"count({column}) {frame} = {farthest - nearest + 1}"
-    return RowWindow(f"if({complete}, avg({column}) {frame}, NULL)", before=farthest)
+    terms = [lag(column, rows) for rows in range(farthest, nearest - 1, -1)]
+    shifts = tuple(shift for term in terms for shift in term.shifts)
+    return RowWindow(f"(({' + '.join(term.sql for term in terms)}) / {len(terms)})", shifts)
 
 
 def with_neighbours(rows: DataFrame, /, **windows: RowWindow) -> DataFrame:
-    """Add one column per named row window, evaluated along each site's series.
-
-    A long series is cut into chunks by row number. Rows near a cut are lent to the chunk on the
-    other side as context, and only each row's own chunk gives its result.
-    """
+    """Add one column per named row window, evaluated along each site's series."""
     layout = layout_of(rows)
-    numbered = _numbered(_marked(rows, layout), layout)
-    expressions = {name: window.sql for name, window in windows.items()}
-    helpers = ("_position", "_length", "_own_chunk", "_chunk")
-    if not layout.long_sites:
-        return derive(derive(numbered, _chunk=0), **expressions).drop(*helpers)
-
-    def chunk_at(offset: int) -> str:
-        return f"if({layout.is_long}, greatest(_position + {offset}, 0) div {layout.block_rows}, 0)"
-
-    first = chunk_at(-max(window.after for window in windows.values()))
-    last = chunk_at(max(window.before for window in windows.values()))
-    lent = derive(numbered, _own_chunk=chunk_at(0), _chunk=f"explode(sequence({first}, {last}))")
-    return derive(lent, **expressions).where("_chunk = _own_chunk").drop(*helpers)
+    shifts = sorted({shift for window in windows.values() for shift in window.shifts})
+    rows = layout.mark(rows)
+    shifted = derive(
+        rows,
+        **{one.name: f"lead({one.column}, {one.rows}) OVER ({layout.window})" for one in shifts},
+        _position=f"bigint(row_number() OVER ({layout.window}))",
+        _length=f"count(*) OVER ({layout.window} {_WHOLE})",
+    )
+    if layout.long_sites:
+        shifted = derive(
+            _with_block_context(shifted, rows, layout, *_block_edges(shifts)),
+            **{shift.name: _beyond_block(shift) for shift in shifts},
+            _position="_position + coalesce(_rows_before, 0)",
+            _length="coalesce(_rows_in_all, _length)",
+        )
+    result = derive(shifted, **{name: window.sql for name, window in windows.items()})
+    return result.selectExpr(*dict.fromkeys([*rows.columns, *windows]))
 
 
 def with_site_summary(rows: DataFrame, /, **aggregates: str) -> DataFrame:
     """Add one column per named aggregate call, evaluated over all rows of the row's site."""
     layout = layout_of(rows)
-    rows = _marked(rows, layout)
+    rows = layout.mark(rows)
     if layout.long_sites:
-        return join_per_site(rows, summarise(rows, ["site_id"], **aggregates))
+        return join_per_site(rows, summarise(rows, ["site_id"], **aggregates), len(aggregates))
     windows = {name: f"{call} OVER (PARTITION BY site_id)" for name, call in aggregates.items()}
     return derive(rows, **windows)
 
 
 def join_per_site(
-    rows: DataFrame, per_site: DataFrame, on: Sequence[str] = ("site_id",), how: str = "inner"
+    rows: DataFrame,
+    per_site: DataFrame,
+    numbers_per_site: int | None = None,
+    on: Sequence[str] = ("site_id",),
+    how: str = "inner",
 ) -> DataFrame:
-    """Join series to a table with few rows per site, salting the key of long series."""
+    """Join series to a table that has a few rows for each of their sites.
+
+    If that table holds at most ``numbers_per_site`` numbers per site, and the counted sites make it
+    small enough, it is broadcast. Otherwise the join is shuffled, with a salt for long series.
+    """
     layout = layout_of(rows)
+    max_bytes = rows.sparkSession.conf.get(MAX_BROADCAST_SETTING, str(DEFAULT_MAX_BROADCAST_BYTES))
+    if numbers_per_site and layout.n_sites * (48 + 16 * numbers_per_site) <= int(max_bytes):
+        return rows.join(F.broadcast(per_site), list(on), how)
     if not layout.long_sites:
         return rows.join(per_site, list(on), how)
     salts = f"if({layout.is_long}, {int(layout.most_blocks)}, 1)"
@@ -210,77 +178,60 @@ def join_per_site(
     return salted.join(repeated, [*on, "_salt"], how).drop("_salt")
 
 
-def join_site_times(
-    rows: DataFrame, times: DataFrame, on: Sequence[str] = ("site_id",), how: str = "inner"
+def _with_block_context(
+    target: DataFrame,
+    rows: DataFrame,
+    layout: Layout,
+    aggregates: dict[str, str],
+    windows: dict[str, str],
 ) -> DataFrame:
-    """Join series to at most one narrow row for each of their sites.
+    """Reduce each block of ``rows`` to one row, run windows over these, and join to ``target``."""
+    long = derive(rows.where(layout.is_long), _block=layout.block)
+    blocks = summarise(long, ["site_id", "_block"], **aggregates)
+    context = project(blocks, "site_id", "_block", **windows)
+    return derive(target, _block=layout.block).join(context, ["site_id", "_block"], "left")
 
-    If the sites were counted and found few, that table is broadcast and the series stay in place.
-    """
-    if layout_of(rows).few_sites:
-        return rows.join(F.broadcast(times), list(on), how)
-    return join_per_site(rows, times, on, how)
-
-
-def _measure(rows: DataFrame) -> Layout:
-    setting = rows.sparkSession.conf.get
-    max_rows = int(setting(MAX_ROWS_SETTING, str(DEFAULT_MAX_ROWS)))
-    max_sites = int(setting(MAX_BROADCAST_SITES_SETTING, str(DEFAULT_MAX_BROADCAST_SITES)))
-    block_rows = max(1, max_rows // 4)
-    span = f"double({seconds_between('min(ts)', 'max(ts)')})"
-    sizes = summarise(rows, ["site_id"], n_rows="count(*)", seconds=span)
-    # Each long series keeps a row of its own, and all others share one.
-    groups = summarise(
-        derive(sizes, long_site=f"if(n_rows > {max_rows}, site_id, NULL)"),
-        ["long_site"],
-        n_sites="count(*)",
-        n_rows="max(n_rows)",
-        seconds="max(seconds)",
-    )
-    found = groups.take(_MAX_LISTED_SITES + 2)
-    long = [group for group in found if group.long_site is not None]
-    all_counted = len(long) <= _MAX_LISTED_SITES
-    seconds_per_row = min([3600.0, *(site.seconds / site.n_rows for site in long if site.seconds)])
-    return Layout(
-        few_sites=all_counted and sum(group.n_sites for group in found) <= max_sites,
-        long_sites=sorted(site.long_site for site in long),
-        block_rows=block_rows,
-        block_seconds=seconds_per_row * block_rows,
-        most_blocks=max((site.n_rows // block_rows for site in long), default=1),
-    )
 
+def _block_values(columns: Sequence[str]) -> tuple[dict[str, str], dict[str, str]]:
+    """Each block's first and last values, and from these the value that is carried into it."""
+    aggregates, windows = {}, {}
+    for name in columns:
+        when_present = f"if({name} IS NULL, NULL, ts)"
+        aggregates[f"_first_{name}"] = f"min_by({name}, {when_present})"
+        aggregates[f"_last_{name}"] = f"max_by({name}, {when_present})"
+        windows[f"_carried_{name}"] = f"""
+            coalesce(last(_last_{name}, true) OVER ({_BLOCKS} {_EARLIER}),
+                     first(_first_{name}, true) OVER ({_BLOCKS} {_WHOLE}))"""
+    return aggregates, windows
 
-def _marked(rows: DataFrame, layout: Layout) -> DataFrame:
-    metadata = {_METADATA_KEY: asdict(layout)}
-    if rows.schema["site_id"].metadata == metadata:
-        return rows
-    return rows.withMetadata("site_id", metadata)
 
+def _block_edges(shifts: Sequence[Shift]) -> tuple[dict[str, str], dict[str, str]]:
+    """What each block reports of itself, and what it then learns about the rest of its series.
 
-def _numbered(rows: DataFrame, layout: Layout) -> DataFrame:
-    if not layout.long_sites:
-        return derive(
-            rows,
-            _position=f"bigint(row_number() OVER ({_SITE}))",
-            _length=f"count(*) OVER ({_SITE} {_WHOLE})",
-        )
-    totals = {
+    That is the rows before it and in all, and arrays of the values just beyond either of its ends,
+    nearest first. No block is empty, so n blocks always cover n rows.
+    """
+    aggregates = {"_rows": "count(*)"}
+    windows = {
         "_rows_before": f"sum(_rows) OVER ({_BLOCKS} {_EARLIER})",
         "_rows_in_all": f"sum(_rows) OVER ({_BLOCKS} {_WHOLE})",
     }
-    return project(
-        _across_blocks(rows, layout, {"_rows": "count(*)"}, totals),
-        *rows.columns,
-        _position=f"coalesce(_rows_before, 0) + row_number() OVER ({_BLOCK})",
-        _length=f"coalesce(_rows_in_all, count(*) OVER ({_BLOCK} {_WHOLE}))",
-    )
+    for shift in sorted(shifts, key=lambda shift: abs(shift.rows)):
+        edge, reach, ahead = _edge(shift), abs(shift.rows), shift.rows > 0
+        values = f"sort_array(collect_list(struct(ts, {shift.column} AS value)), {ahead}).value"
+        aggregates[edge] = f"slice({values}, 1, {reach})"
+        frame = "1 FOLLOWING AND {} FOLLOWING" if ahead else "{} PRECEDING AND 1 PRECEDING"
+        blocks = f"collect_list({edge}) OVER ({_BLOCKS} ROWS BETWEEN {frame.format(reach)})"
+        windows[edge] = f"slice(flatten({blocks if ahead else f'reverse({blocks})'}), 1, {reach})"
+    return aggregates, windows
 
 
-def _across_blocks(
-    rows: DataFrame, layout: Layout, aggregates: dict[str, str], windows: dict[str, str]
-) -> DataFrame:
-    """Reduce each block of a long series to one row, run windows over these and join them back."""
-    blocked = derive(rows, _block=layout.block)
-    blocks = summarise(blocked.where(layout.is_long), ["site_id", "_block"], **aggregates)
-    carried = project(blocks, "site_id", "_block", **windows)
-    return blocked.join(carried, ["site_id", "_block"], "left")
+def _edge(shift: Shift) -> str:
+    return f"_{shift.column}_{'after' if shift.rows > 0 else 'before'}_block"
+
+
+def _beyond_block(shift: Shift) -> str:
+    """The shifted value, taken from the neighbouring blocks where it lies outside the row's own."""
+    to_edge = "_length - _position" if shift.rows > 0 else "_position - 1"
+    overhang = f"int({abs(shift.rows)} - ({to_edge}))"
+    return f"if({overhang} > 0, get({_edge(shift)}, {overhang} - 1), {shift.name})"

@@ -19,7 +19,7 @@ from airweft.operators.horizons import own_prediction
 from airweft.operators.labels import horizon_targets, split_chronological, split_random
 from airweft.operators.series import join_per_site
 from airweft.plans.selection import Selection, select_models
-from airweft.schemas import AQI_FEATURES, KEY
+from airweft.schemas import AQI_FEATURES, HORIZONS, KEY
 from airweft.session import checkpoint, materialize
 from airweft.sinks.feature_table import DEFAULT_VERSION, FeatureTable
 from airweft.sinks.files import export_json
@@ -131,8 +131,9 @@ def evaluate_site_ridges(split: DataFrame, model_dir: str, ridge: Ridge = Ridge(
     )
     fitted.write.mode("overwrite").parquet(model_dir)
     saved = split.sparkSession.read.schema(fitted.schema).parquet(model_dir)
+    numbers_per_site = len(HORIZONS) * (3 * len(AQI_FEATURES) + 3)
     scored = project(
-        join_per_site(split.where("is_test"), saved, on=group),
+        join_per_site(split.where("is_test"), saved.drop("features"), numbers_per_site, on=group),
         *group,
         "n_train",
         actual="target_aqi",

@@ -42,23 +42,23 @@ def fit_ridge(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_ridge_per_site(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test errors of a separate ridge model for every site and horizon."""
     folder = scratch_folder(spark, "site-models")
-    errors = training.evaluate_site_ridges(materialize(_split_by_time(spark, data_dir)), folder)
+    errors = training.evaluate_site_ridges(_split_by_time(spark, data_dir), folder)
     return errors.selectExpr("site_id", "horizon_hours", "n_train", *_ERRORS)
 
 
 def ridge_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ridge models' residuals on held-out hours, with the range for plotting them."""
-    split = materialize(_split_by_time(spark, data_dir))
+    split = _split_by_time(spark, data_dir)
     _, models = training.fit_horizon_ridges(split)
     predicted = split.where("is_test").withColumn("predicted", own_prediction(models))
     scored = predicted.selectExpr(*KEY, "horizon_hours", "target_aqi AS actual", "predicted")
-    return residuals(scored.where("predicted IS NOT NULL"), "horizon_hours")
+    return residuals(materialize(scored.where("predicted IS NOT NULL")), "horizon_hours")
 
 
 def backtest_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the registered models against a fresh ridge model and against repeating the last AQI."""
     registered = load_models(spark, Landing(spark, data_dir).path("deployed_models"))
-    ranked = training.backtest(materialize(_split_by_time(spark, data_dir)), registered)
+    ranked = training.backtest(_split_by_time(spark, data_dir), registered)
     return ranked.withColumnRenamed("model_name", "candidate")
 
 

@@ -4,7 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame
 
-from airweft.functions.documents import is_json_object
+from airweft.functions.documents import ends_as_object, is_json_object
 from airweft.functions.scalars import text
 from airweft.operators.frames import project, summarise
 
@@ -20,7 +20,7 @@ def issues(rows: DataFrame, source: str, id_column: str, problem: str) -> DataFr
 def unusable_bodies(replies: DataFrame, source: str, id_column: str, array_path: str) -> DataFrame:
     """One issue for each reply whose ``body`` lacks the JSON array that decoding starts from."""
     found = f"get_json_object(body, '$.{array_path}')"
-    problem = f"""CASE WHEN startswith({found}, '[') THEN NULL
+    problem = f"""CASE WHEN {ends_as_object("body")} AND startswith({found}, '[') THEN NULL
                        WHEN body IS NULL OR trim(body) = '' THEN 'empty body'
                        WHEN {is_json_object("body")} THEN 'no {array_path} array'
                        ELSE 'not a JSON object' END"""

@@ -60,7 +60,8 @@ def sites_scope(sites: DataFrame) -> Scope:
     """The scope of the rows whose ``site_id`` is one of the distinct ``sites``."""
     listed = [row.site_id for row in sites.take(_MAX_LISTED_SITES + 1)]
     if len(listed) > _MAX_LISTED_SITES:
-        return lambda rows: rows.join(sites, "site_id", "left_semi")
+        stored = checkpoint(sites)
+        return lambda rows: rows.join(stored, "site_id", "left_semi")
     return lambda rows: rows.where(f"site_id IN ({', '.join(map(str, listed)) or 'NULL'})")
 
 

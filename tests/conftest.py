@@ -4,7 +4,8 @@ import os
 
 import pytest
 
-from airweft.operators.series import MAX_BROADCAST_SITES_SETTING, MAX_ROWS_SETTING
+from airweft.operators.layout import MAX_ROWS_SETTING
+from airweft.operators.series import MAX_BROADCAST_SETTING
 from airweft.session import build_session
 from tests.awkward_tables import land_awkward_tables
 
@@ -44,8 +45,8 @@ def cut_series_above(spark):
 
     def cut(max_rows: int) -> None:
         spark.conf.set(MAX_ROWS_SETTING, str(max_rows))
-        spark.conf.set(MAX_BROADCAST_SITES_SETTING, "0")
+        spark.conf.set(MAX_BROADCAST_SETTING, "0")
 
     yield cut
     spark.conf.unset(MAX_ROWS_SETTING)
-    spark.conf.unset(MAX_BROADCAST_SITES_SETTING)
+    spark.conf.unset(MAX_BROADCAST_SETTING)

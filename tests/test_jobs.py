@@ -30,6 +30,7 @@ from tests.support import (
     stated,
 )
 
+REPORT_INPUTS = ("sites", "hourly_history")
 SMALL_FOREST = Forest(n_trees=4, max_depth=4)
 
 
@@ -103,11 +104,12 @@ def test_registered_models_feed_the_reports(spark, tiny_dir, tmp_path):
     FeatureTable(spark, table).publish(aqi_features(Landing(spark, tiny_dir).series()))
     train = ["train", str(tmp_path / "no-history"), str(tmp_path), "--table", table, "--register"]
     assert main([*train, "--candidates", "ridge_regression"], spark) == 0
-    report = ["report", tiny_dir, str(tmp_path), "--registry", registry]
+    fresh = {name: pq.read_table(f"{tiny_dir}/{name}.parquet") for name in REPORT_INPUTS}
+    report = ["report", land(tmp_path / "in", **fresh), str(tmp_path), "--registry", registry]
     assert main([*report, "--run-time", "2025-01-07T13:00+01:00"], spark) == 0
 
-    errors = {str(row["horizon_hours"]): row["rmse"] for row in json_documents(tmp_path / "metrics")}
-    reports = json_documents(tmp_path / "reports")
+    metrics, reports = json_documents(tmp_path / "metrics"), json_documents(tmp_path / "reports")
+    errors = {str(row["horizon_hours"]): row["rmse"] for row in metrics}
     assert len(reports) == stated("latest_snapshot", tiny_dir).num_rows
     for report in reports:
         assert report["updated_at"] == "2025-01-07T12:00:00"

@@ -123,7 +123,7 @@ def test_there_are_only_as_many_clusters_as_different_points(spark):
 
 
 def test_empty_clusters_are_replaced_by_cutting_the_widest(spark):
-    rows = frame(spark, series(1, co=[0.0, 1.0, 10.0, 100.0])).selectExpr("co", "2 AS cluster_number")
+    rows = frame(spark, series(1, co=[0, 1, 10, 100])).selectExpr("co", "2 AS cluster_number")
     assigned, _ = clustering.fill_empty_clusters(rows, ("co",), k=3)
     groups = pd.DataFrame(records(assigned, "co")).groupby("cluster_number").co.agg(list)
     assert sorted(groups) == [[0, 1], [10], [100]]

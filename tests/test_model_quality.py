@@ -28,7 +28,8 @@ def error_of_the_mean(rows: pd.DataFrame) -> float:
 
 
 def assert_fair_contest(metrics: pd.DataFrame, min_r2: float) -> None:
-    assert len(metrics) == 3 and (metrics.r2 >= min_r2).all() and (metrics.mae <= metrics.rmse).all()
+    assert len(metrics) == 3 and (metrics.r2 >= min_r2).all()
+    assert (metrics.mae <= metrics.rmse).all()
     assert ((metrics.n_test - metrics.n_rows / 5).abs() <= 2.5 * metrics.n_rows**0.5 + 1).all()
     assert np.ptp(metrics.rmse**2 / (1 - metrics.r2)) < 1e-6
     assert metrics[metrics.is_best].rmse.tolist() == [metrics.rmse.min()]

@@ -44,6 +44,13 @@ def test_one_shuffle_at_most_one_sort_and_no_python(plan_of, name):
     assert not re.search("Python|InArrow|SinglePartition|Join|Cartesian", plan)
 
 
+def test_cutting_long_series_adds_no_shuffle_of_the_wide_rows(spark, plan_of, cut_series_above):
+    cut_series_above(400)
+    shuffled = re.findall(r"^\(\d+\) Exchange\nInput \[\d+\]: (.*)", plan_of("aqi_features"), re.M)
+    # One carries all rows. The other feeds the block summaries, from the long series alone.
+    assert len([columns for columns in shuffled if " temperature#" in columns]) <= 2
+
+
 def test_all_tree_models_share_one_trip_to_python(plan_of):
     plan = plan_of("score_history")
     assert (count(plan, "ArrowEvalPython"), count(plan, "Exchange")) == (1, 1)

@@ -45,7 +45,8 @@ def test_predictions_and_shapley_values_equal_their_definition(spark, tmp_path,
     random = np.random.default_rng(6)
     # Multiples of five often scale to exactly a threshold.
     rows = series(1, **{name: random.integers(-3, 12, 8) * 5.0 for name in (*FEATURES, "pressure")})
-    models = load_models(spark, f"{land(tmp_path, deployed_models=[trees])}/deployed_models.parquet")
+    land(tmp_path, deployed_models=[trees])
+    models = load_models(spark, str(tmp_path / "deployed_models.parquet"))
     scored = records(score(frame(spark, rows), models), "ts")
     explained = records(shapley_values(frame(spark, rows).coalesce(2), models), "ts")
     for row, prediction, explanation in zip(rows, scored, explained, strict=True):
@@ -75,7 +76,8 @@ def test_the_recursive_forecast_equals_a_walk_hour_by_hour(spark, awkward_dir, t
             present = [value for value in before[1 : span + 1] if value is not None]
             row[f"pm25_roll_mean_{span}"] = np.mean(present) if present else None
         for part, turn in (("hour", ts.hour / 24), ("month", ts.month / 12)):
-            row |= {f"{part}_sin": math.sin(math.tau * turn), f"{part}_cos": math.cos(math.tau * turn)}
+            row[f"{part}_sin"] = math.sin(math.tau * turn)
+            row[f"{part}_cos"] = math.cos(math.tau * turn)
         known[site, ts] = brute_force.worth(model, row)
 
     landing = Landing(spark, awkward_dir)

@@ -68,7 +68,7 @@ def test_precedence_beats_the_order_of_writing(spark, tmp_path):
 def test_a_failed_write_changes_nothing_and_can_be_repeated(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["id"])
     table.upsert(pairs(spark, a=1))
-    failing = spark.range(97, 105).selectExpr("id", "if(id = 104, raise_error('lost'), 0L) AS value")
+    failing = spark.range(97, 105).selectExpr("id", "if(id = 104, raise_error('no'), id) AS value")
     with pytest.raises(PySparkException):
         table.upsert(failing)
     # A writer that dies while committing leaves data files without the marker.

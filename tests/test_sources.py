@@ -38,7 +38,7 @@ def test_the_newest_reply_with_hours_wins(spark):
     def reply(time, aqi):
         return {"hourly": {"time": [time], "us_aqi": [aqi]}}
 
-    landed = replies(spark, reply("2024-03-09T00:00", 1), reply("2024-03-09T01:00", 2), reply("", 3))
+    landed = replies(spark, *map(reply, ["2024-03-09T00:00", "2024-03-09T01:00", ""], [1, 2, 3]))
     assert column(AIR_FEED.decode_newest(landed), "aqi") == [2]
 
 
@@ -55,7 +55,8 @@ def test_unusable_bodies_are_counted_by_reason_and_logged(spark, caplog):
 
 
 def test_sensors_of_any_pollutant_can_be_listed(spark):
-    sensors = [{"id": n, "parameter": {"name": name}} for n, name in enumerate(["o3", "O3", "pm25"])]
+    names = ["o3", "O3", "pm25"]
+    sensors = [{"id": n, "parameter": {"name": name}} for n, name in enumerate(names)]
     body = json.dumps({"results": [{"id": 5, "sensors": sensors}]})
     locations = decode_locations(frame(spark, [{"page_id": 1, "body": body}], "location_pages"))
     (found,) = records(sensors_at(locations, "o3"))
@@ -79,7 +80,8 @@ def test_a_failed_station_feed_keeps_its_error(spark):
 
 
 def test_history_files_are_read_by_header_and_their_problems_reported(spark, tmp_path, caplog):
-    text = '\N{BOM}aqi,size,timestamp\n1,5" pipe,2024-03-09 00:00\n2,,never\n3,6",2024-03-09 01:00\n'
+    text = '\N{BOM}aqi,size,timestamp\n1,5" pipe,2024-03-09 00:00\n'
+    text += '2,,never\n3,6",2024-03-09 01:00\n'
     (tmp_path / "1_7_current.csv").write_text(text, encoding="utf-8")
     (tmp_path / "1_9_legacy.csv").write_text("timestamp,aqi\n2024-03-09 05:00,9\n")
     (tmp_path / "2_8_notes.csv").write_text(text, encoding="utf-8")
