@@ -11,7 +11,7 @@ from airweft.operators.frames import derive, keep_last, require_rows
 from airweft.operators.merging import merge_rows
 from airweft.operators.profiling import coverage
 from airweft.schemas import HISTORY_SCHEMA, KEY
-from airweft.session import checkpoint, materialize
+from airweft.session import checkpoint, concurrently, materialize
 from airweft.sinks.feature_table import DEFAULT_VERSION, FeatureTable
 from airweft.sinks.files import export_csv
 from airweft.sinks.keyed_table import KeyedTable
@@ -84,10 +84,11 @@ def refresh_features(
         rows = merge_rows(landing.stored_history(), derive(checkpoint(rows), is_new=1), "is_new")
     history.upsert(rows)
 
-    merged = history.read()
-    require_labels(merged)
-    features = materialize(aqi_features(merged))
-    export_csv(features, f"{output_dir}/features")
+    features = materialize(aqi_features(history.read_series()))
+    require_labels(features)
+    writes = [lambda: export_csv(features, f"{output_dir}/features")]
     if publish:
-        FeatureTable(spark, table_dir or f"{output_dir}/feature_table").publish(features, version)
+        table = FeatureTable(spark, table_dir or f"{output_dir}/feature_table")
+        writes.append(lambda: table.publish(features, version))
+    concurrently(spark, writes)
     return features

@@ -40,7 +40,7 @@ def publish_reports(
         features=modified_at(spark, landing.path("hourly_history")),
         training=modified_at(spark, registry_dir),
     )
-    recent = checkpoint(recent_hours(landing.stored_history()))
+    recent = checkpoint(recent_hours(landing.tail(24)))
     forecast = forecast_latest(recent, models)
     reports = build_reports(recent, forecast, models, landing.table("sites"), times)
     export_json(reports, f"{output_dir}/reports")

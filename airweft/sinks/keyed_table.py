@@ -13,11 +13,11 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from airweft import folders
 from airweft.operators.frames import BEFORE_ANY_ID, derive, keep_last, project, summarise, union_all
+from airweft.operators.series import as_series
 from airweft.sinks.files import JSON_OPTIONS
 
 # Narrows rows by their key, before the versions of each key are compared.
@@ -56,13 +56,18 @@ class KeyedTable:
     def read(self, scope: Scope | None = None) -> DataFrame:
         """The current rows, or those of them in ``scope``; none if the table does not exist."""
         writes = self._current_writes()
-        versions = self._load(writes)
-        if scope:
-            versions = scope(versions)
-        if len(writes) > 1:
-            order = f"coalesce({self.precedence}, {BEFORE_ANY_ID})" if self.precedence else "_write"
-            versions = keep_last(versions, self.key, order)
-        return versions.where("NOT _removed").selectExpr(*self._columns())
+        if len(writes) < 2:
+            return self._present(self._load(writes, scope))
+        if self.precedence:
+            return self._present(keep_last(self._load(writes, scope), self.key, self._order()))
+        # Changes are small beside the snapshot, which then passes through without a shuffle.
+        snapshot, changes = self._load(writes[:1], scope), self._load(writes[1:], scope)
+        untouched = snapshot.join(changes, list(self.key), "left_anti")
+        return self._present(untouched.unionByName(keep_last(changes, self.key, self._order())))
+
+    def read_series(self, scope: Scope | None = None) -> DataFrame:
+        """Like ``read`` for a table keyed by site and time, but laid out for series operators."""
+        return self._present(as_series(self._load(self._current_writes(), scope), self._order()))
 
     def read_changes(self, since: int) -> DataFrame:
         """The current rows, with a ``row_state`` that says what became of them after a write.
@@ -82,25 +87,27 @@ class KeyedTable:
         rows = summarise(self._load(self._current_writes()), self.key, **newest, row_state=state)
         return rows.where("NOT _removed").selectExpr(*columns, "row_state")
 
-    def differing(self, rows: DataFrame, scope: Scope | None = None) -> DataFrame:
-        """Those of ``rows`` that the table, or its part in ``scope``, does not hold as they are."""
-        if not self.exists():
-            return rows
-        whole = f"struct({', '.join(name for name in self._columns() if name not in self.key)})"
-        stored = project(self.read(scope), *self.key, _stored=whole)
-        compared = rows.join(stored, list(self.key), "left")
-        return compared.where(f"NOT _stored <=> {whole}").drop("_stored")
-
     def upsert(self, rows: DataFrame, removed: DataFrame | None = None) -> None:
         """Add or replace ``rows``, which have distinct keys, and withdraw the ``removed`` keys."""
-        n_writes = len(self._current_writes())
-        self._write(rows, removed, _CHANGES if n_writes else _SNAPSHOT)
-        if n_writes >= self.compact_after:
-            self.compact()
+        parts = [project(rows, *self._columns(), _removed="false")]
+        if removed is not None:
+            parts.append(project(removed, *self.key, _removed="true"))
+        self._append(union_all(parts))
+
+    def upsert_changed(self, rows: DataFrame) -> None:
+        """Like ``upsert``, but compare first and write only the rows that differ."""
+        if self.exists():
+            self._append(self._differences(rows, self.read(), "left"))
+        else:
+            self.upsert(rows)
+
+    def replace(self, rows: DataFrame, scope: Scope) -> None:
+        """Make ``rows`` the table's whole content in ``scope``, writing only the differences."""
+        self._append(self._differences(rows, self.read(scope), "full"))
 
     def compact(self) -> None:
         """Write the current rows as a snapshot; earlier folders are no longer read after that."""
-        self._write(self.read(), None, _SNAPSHOT)
+        self._write(derive(self.read(), _removed="false"), _SNAPSHOT)
 
     def superseded_folders(self) -> list[str]:
         """The folders that no new read needs, for a retention policy to expire."""
@@ -121,19 +128,33 @@ class KeyedTable:
     def _options(self) -> dict[str, str]:
         return JSON_OPTIONS if self.file_format == "json" else {}
 
-    def _load(self, writes: list[str]) -> DataFrame:
+    def _order(self) -> str:
+        return f"coalesce({self.precedence}, {BEFORE_ANY_ID})" if self.precedence else "_write"
+
+    def _load(self, writes: list[str], scope: Scope | None = None) -> DataFrame:
         schema = f"{self.schema}, _removed BOOLEAN, _write BIGINT"
-        return self.spark.read.load(writes, self.file_format, schema, **self._options())
+        versions = self.spark.read.load(writes, self.file_format, schema, **self._options())
+        return scope(versions) if scope else versions
 
-    def _write(self, rows: DataFrame, removed: DataFrame | None, kind: str) -> None:
-        parts = [project(rows, *self._columns(), _removed="false")]
-        if removed is not None:
-            parts.append(project(removed, *self.key, _removed="true"))
+    def _present(self, newest: DataFrame) -> DataFrame:
+        return newest.where("NOT _removed").selectExpr(*self._columns())
+
+    def _differences(self, rows: DataFrame, stored: DataFrame, how: str) -> DataFrame:
+        values = f"struct({', '.join(name for name in self._columns() if name not in self.key)})"
+        new, old = project(rows, *self.key, _new=values), project(stored, *self.key, _old=values)
+        changed = new.join(old, list(self.key), how).where("NOT _new <=> _old")
+        return project(changed, *self.key, "_new.*", _removed="_new IS NULL")
+
+    def _append(self, versions: DataFrame) -> None:
+        n_writes = len(self._current_writes())
+        self._write(versions, _CHANGES if n_writes else _SNAPSHOT)
+        if n_writes >= self.compact_after:
+            self.compact()
+
+    def _write(self, versions: DataFrame, kind: str) -> None:
         number = self.last_write() + 1
         # Sorted files have narrow key ranges per row group, which lets a scope skip most of them.
-        versions = derive(union_all(parts), _write=f"{number}L").sortWithinPartitions(
-            *map(F.expr, self.key)
-        )
+        ordered = derive(versions, _write=f"{number}L").sortWithinPartitions(*self.key)
         # The random part keeps a retry clear of whatever a failed attempt has left behind.
         target = f"{self.folder}/{number:09d}-{uuid.uuid4().hex[:8]}-{kind}"
-        versions.write.save(target, self.file_format, **self._options())
+        ordered.write.save(target, self.file_format, **self._options())

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from airweft.operators.features import aqi_features
-from airweft.schemas import KEY
 from airweft.sinks.feature_table import DEFAULT_VERSION, FeatureTable
 from airweft.sinks.keyed_table import KeyedTable
 from airweft.streaming.file_stream import FileStream, sites_scope
@@ -15,13 +14,11 @@ def apply_live_rows(history: KeyedTable, features: KeyedTable, live_rows: DataFr
     """Merge a batch into the history and bring the features of its sites up to date.
 
     A correction can change filled values anywhere in its series, so the changed sites are computed
-    again in full; only the rows that come out differently are written. An hour whose AQI was
-    corrected to null is withdrawn.
+    again in full. Only the differences are written, among them the withdrawal of an hour whose
+    AQI was corrected to null.
     """
     scope = sites_scope(record_arrivals(history, live_rows))
-    series = history.read(scope)
-    voided = series.where("aqi IS NULL").join(live_rows, list(KEY), "left_semi")
-    features.upsert(features.differing(aqi_features(series), scope), removed=voided)
+    features.replace(aqi_features(history.read_series(scope)), scope)
 
 
 def start_feature_stream(
@@ -35,7 +32,7 @@ def start_feature_stream(
     history = open_history(spark, f"{table_dir}/history", initial_history)
     features = FeatureTable(spark, table_dir).version(version)
     if not features.exists():
-        features.upsert(aqi_features(history.read()))
+        features.upsert(aqi_features(history.read_series()))
     return stream.start(
         stream.read(spark, "live_rows"), lambda batch, _: apply_live_rows(history, features, batch)
     )

@@ -84,10 +84,10 @@ def start_forecast_stream(
     history = open_history(spark, f"{output_dir}/history", initial_history)
     publisher = ForecastPublisher(spark, output_dir, models, sites)
     if not publisher.is_started():
-        publisher.publish(history.read())
+        publisher.publish(history.read_series())
 
     def refresh(live_rows: DataFrame, _: int) -> None:
         changed = record_arrivals(history, live_rows)
-        publisher.publish(history.read(sites_scope(changed)), changed)
+        publisher.publish(history.read_series(sites_scope(changed)), changed)
 
     return stream.start(stream.read(spark, "live_rows"), refresh)

@@ -51,11 +51,11 @@ def test_json_spells_out_nulls_and_has_iso_times(spark, tmp_path):
 def test_upserts_replace_add_and_withdraw_by_key(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["id"])
     assert not table.exists() and content(table.read()) == {}
-    table.upsert(pairs(spark, a=1, b=2, c=3))
-    table.upsert(table.differing(pairs(spark, a=1, b=None, d=None)), removed=pairs(spark, c=0))
-    assert content(table.read()) == {"a": 1, "b": None, "d": None}
+    table.upsert(pairs(spark, a=1, b=2, c=3, z=4))
+    table.replace(pairs(spark, a=1, b=None, d=None), lambda rows: rows.where("id < 122"))
+    assert content(table.read()) == {"a": 1, "b": None, "d": None, "z": 4}
     states = content(table.read_changes(since=1), "row_state")
-    assert states == {"a": "unchanged", "b": "updated", "d": "inserted"}
+    assert states == {"a": "unchanged", "b": "updated", "d": "inserted", "z": "unchanged"}
 
 
 def test_precedence_beats_the_order_of_writing(spark, tmp_path):
@@ -103,7 +103,8 @@ def test_versions_are_apart_and_reads_fall_back(spark, tmp_path):
     table.publish(features.limit(0), 1)
     table.publish(features.where("aqi = 1"), 2)
     table.publish(features, 10)
-    assert table.version(10).differing(features).isEmpty()
+    repeated = table.publish(features, 10).read_changes(since=1)
+    assert {row["row_state"] for row in records(repeated)} == {"unchanged"}
     assert table.versions() == [1, 2, 10]
     assert [served(version) for version in (1, 2, 3)] == [(7, None), (1, 2), (3, 10)]
 
