@@ -2,25 +2,35 @@
 
 from datetime import datetime, timezone
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder lies at ``path``."""
-    file_system, located = _locate(spark, path)
+    file_system, located = locate(spark, path)
     return file_system.exists(located)
 
 
 def completed_folders(spark: SparkSession, pattern: str) -> list[str]:
     """The folders that match a glob and whose write Spark has marked as successful, in order."""
-    file_system, markers = _locate(spark, f"{pattern}/_SUCCESS")
+    file_system, markers = locate(spark, f"{pattern}/_SUCCESS")
     found = file_system.globStatus(markers) or []
     return sorted(marker.getPath().toString().removesuffix("/_SUCCESS") for marker in found)
 
 
+def holds_only(spark: SparkSession, folder: str, pattern: str) -> bool:
+    """Whether ``folder`` is absent, or a folder whose entries all match a glob."""
+    file_system, located = locate(spark, folder)
+    if not file_system.exists(located):
+        return True
+    matching = file_system.globStatus(locate(spark, f"{folder}/{pattern}")[1]) or []
+    return len(matching) == len(file_system.listStatus(located))
+
+
 def modified_at(spark: SparkSession, path: str) -> datetime | None:
     """When ``path`` last changed; ``None`` if that is not known."""
-    file_system, located = _locate(spark, path)
+    file_system, located = locate(spark, path)
     if not file_system.exists(located):
         return None
     # Object stores report 0 for folders.
@@ -30,16 +40,17 @@ def modified_at(spark: SparkSession, path: str) -> datetime | None:
 
 def create(spark: SparkSession, folder: str) -> None:
     """Make a folder unless it exists."""
-    file_system, located = _locate(spark, folder)
+    file_system, located = locate(spark, folder)
     file_system.mkdirs(located)
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` as a full URI, with the file system that Spark would take for it."""
-    file_system, located = _locate(spark, path)
+    file_system, located = locate(spark, path)
     return file_system.makeQualified(located).toUri().toString()
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop ``FileSystem`` and ``Path`` behind a path."""
     located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located

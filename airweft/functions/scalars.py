@@ -37,6 +37,11 @@ def bind(name: str, value: str, body: str) -> str:
     return f"transform(array({value}), {name} -> {body})[0]"
 
 
+def once(value: str) -> str:
+    """A costly column as a one-row generator, so that a filter on it cannot compute it again."""
+    return f"explode(array({value}))"
+
+
 def finite(value: str) -> str:
     """The value, or null for NaN and the infinities."""
     return f"if(abs({value}) < double('inf'), {value}, NULL)"

@@ -14,7 +14,7 @@ _SHORT_OFFSET = r"[+-](?:0\d|1[0-7])(?:[0-5]\d)?"
 MINUTE_FORM = rf"^({_DATE}T\d\d:\d\d)()\z"
 SECOND_FORM = rf"^({_DATE}[ T]\d\d:\d\d:\d\d)({_OFFSET})?\z"
 CSV_FORM = rf"^({_DATE}[ T]\d\d:\d\d(?::\d\d)?)({_OFFSET})?\z"
-ISO_FORM = rf"^({_DATE}[ T]\d\d:\d\d(?::\d\d(?:\.\d+)?)?)({_OFFSET}|{_SHORT_OFFSET})?\z"
+ISO_FORM = rf"^({_DATE}(?:[ T]\d\d:\d\d(?::\d\d(?:\.\d+)?)?|\z))({_OFFSET}|{_SHORT_OFFSET})?\z"
 
 
 def plus_hours(ts: str, hours: str | int) -> str:

@@ -18,7 +18,7 @@ from airweft.models.model import Model, check_size
 from airweft.models.training_set import TrainingSet
 from airweft.operators.frames import project
 from airweft.operators.labels import SEED
-from airweft.session import scratch_folder
+from airweft.session import temporary_folder
 
 # Boosting makes thousands of light passes, in which starting a small task costs more than it saves.
 _MIN_BOOSTING_TASK_ROWS = 30_000
@@ -116,7 +116,7 @@ def _nodes(
     spark: SparkSession, fitted: MLWritable, tree_weights: Sequence[float], features: Sequence[str]
 ) -> pa.Table:
     """The nodes in the registry's layout, with each tree's weight folded into its leaves."""
-    folder = scratch_folder(spark, "ensemble")
+    folder = temporary_folder(spark, "ensemble")
     fitted.write().save(folder)
     saved = spark.read.schema(_SAVED_NODES).parquet(f"{folder}/data")
     weight = f"{array(map(double, tree_weights))}[treeID]"

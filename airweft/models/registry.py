@@ -14,6 +14,7 @@ from airweft.models.model import MAX_NODES, Model, Models, check_size
 from airweft.models.scaling import Scaler
 from airweft.operators.frames import derive
 from airweft.schemas import HORIZONS, MODEL_SCHEMA
+from airweft.sinks.files import replacing
 from airweft.sinks.keyed_table import KeyedTable
 
 _INPUT_FIELDS = ("feature", "display_name", "center", "spread", "coefficient", "importance")
@@ -62,7 +63,7 @@ def models_table(spark: SparkSession, models: Models) -> DataFrame:
 def save_scaler(spark: SparkSession, scaler: Scaler, folder: str) -> None:
     """Keep a scaler on its own, replacing the one in ``folder``."""
     table = pa.table({name: [list(values)] for name, values in vars(scaler).items()})
-    spark.createDataFrame(table, _SCALER_SCHEMA).write.mode("overwrite").parquet(folder)
+    replacing(spark.createDataFrame(table, _SCALER_SCHEMA), folder).parquet(folder)
 
 
 def load_scaler(spark: SparkSession, folder: str) -> Scaler:

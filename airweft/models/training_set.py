@@ -31,17 +31,21 @@ class TrainingSet:
     n_rows: int
 
     @classmethod
-    def of(cls, rows: DataFrame, features: Sequence[str], label: str) -> "TrainingSet":
+    def of(
+        cls, rows: DataFrame, features: Sequence[str], label: str, min_tasks: int | None = None
+    ) -> "TrainingSet":
         """Prepare rows that have a distinct ``site_id`` and ``ts``. They are read three times.
 
         Where a row goes depends only on its key. Each task thus sees a fair sample of all sites,
-        however uneven these are, and a seeded learner repeats its result.
+        however uneven these are, and a seeded learner repeats its result. By default every core
+        gets a task; a fixed ``min_tasks`` makes the result repeat on a cluster of any size.
         """
         spark = rows.sparkSession
         n_rows = rows.count()
         if not n_rows:
             raise NoUsableRows(f"There are no training rows for {label}.")
-        n_tasks = max(spark.sparkContext.defaultParallelism, math.ceil(n_rows / _MAX_ROWS_PER_TASK))
+        min_tasks = min_tasks or spark.sparkContext.defaultParallelism
+        n_tasks = max(min_tasks, math.ceil(n_rows / _MAX_ROWS_PER_TASK))
         needed = rows.selectExpr("site_id", "ts", *features, label)
         drawn = derive(needed, _lot=f"xxhash64(site_id, ts, {SEED})")
         shuffled = drawn.repartition(n_tasks, "_lot").sortWithinPartitions("_lot").drop("_lot")

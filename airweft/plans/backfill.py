@@ -16,7 +16,7 @@ from airweft.operators.proximity import locations_near_sites
 from airweft.operators.resampling import hourly_totals, means_of, pool_totals
 from airweft.operators.series import change_rate, lag, with_neighbours
 from airweft.schemas import CALENDAR, COVARIATES, KEY, MEASURES
-from airweft.session import checkpoint, concurrently
+from airweft.session import checkpoint, concurrently, materialize
 from airweft.sinks.files import export_csv
 from airweft.sources.hourly_replies import HOURLY_FEEDS
 from airweft.sources.landing import Landing
@@ -96,9 +96,9 @@ def run_backfill(
     aligned, sensors, totals, unusable = concurrently(
         spark,
         [
-            lambda: checkpoint(archived_hours(landing)),
+            lambda: materialize(archived_hours(landing)),
             lambda: checkpoint(site_sensors(landing)),
-            lambda: checkpoint(hourly_totals(readings, by=["sensor_id"])),
+            lambda: materialize(hourly_totals(readings, by=["sensor_id"])),
             lambda: checkpoint(_unusable_replies(landing)),
         ],
     )

@@ -22,7 +22,7 @@ from airweft.plans.selection import Selection, select_models
 from airweft.schemas import AQI_FEATURES, HORIZONS, KEY
 from airweft.session import checkpoint, materialize
 from airweft.sinks.feature_table import DEFAULT_VERSION, FeatureTable
-from airweft.sinks.files import export_json
+from airweft.sinks.files import export_json, replacing
 from airweft.sources.landing import Landing
 
 log = logging.getLogger(__name__)
@@ -33,14 +33,14 @@ SPLITS = {"random": split_random, "chronological": split_chronological}
 
 
 def read_training_rows(
-    table: FeatureTable | None, version: int, fallback: Callable[[], DataFrame]
+    table: FeatureTable, version: int, fallback: Callable[[], DataFrame]
 ) -> tuple[DataFrame, int | None]:
     """The requested version of the feature table, else its highest, with the version served.
 
     If the table is missing or that version is empty, the rows come from ``fallback`` and the
     version is ``None``.
     """
-    served = table.resolve(version) if table else None
+    served = table.resolve(version)
     if served is not None:
         rows = table.version(served).read()
         if not rows.isEmpty():
@@ -66,8 +66,9 @@ def run_training(
     """Choose a model per horizon, from the feature table if there is one, else from the history.
 
     ``output_dir`` gets the winners in ``models`` and every candidate's errors in ``metrics``. With
-    ``register`` the winners then replace the models in the registry, by default ``registry`` in
-    ``output_dir``; if that fails, it is logged and the saved models remain.
+    ``register`` the winners then replace the models in the registry; if that fails, it is logged
+    and the saved models remain. By default the feature table and the registry are ``feature_table``
+    and ``registry`` in ``output_dir``.
 
     A ``random`` split puts neighbouring hours on both sides, so its errors are optimistic.
     """
@@ -78,7 +79,7 @@ def run_training(
             raise MissingInput(f"Nothing lies at {landing.path('hourly_history')}.")
         return aqi_features(landing.series())
 
-    table = FeatureTable(spark, table_dir) if table_dir else None
+    table = FeatureTable(spark, table_dir or f"{output_dir}/feature_table")
     features, served = read_training_rows(table, version, from_history)
     log.info("Training on %s", "the history" if served is None else f"feature version {served}")
     selection = select_models(SPLITS[split](horizon_targets(features)), learners, refit)
@@ -129,7 +130,7 @@ def evaluate_site_ridges(split: DataFrame, model_dir: str, ridge: Ridge = Ridge(
         ridge.fit_groups(split.where("NOT is_test"), group, AQI_FEATURES, "target_aqi"),
         features=array(map(text, AQI_FEATURES)),
     )
-    fitted.write.mode("overwrite").parquet(model_dir)
+    replacing(fitted, model_dir).parquet(model_dir)
     saved = split.sparkSession.read.schema(fitted.schema).parquet(model_dir)
     numbers_per_site = len(HORIZONS) * (3 * len(AQI_FEATURES) + 3)
     scored = project(

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from airweft.functions.aqi import mean_pm25_index
+from airweft.functions.scalars import once
 from airweft.operators import status
 from airweft.operators.cleaning import fill_history
 from airweft.operators.frames import derive
@@ -32,7 +33,7 @@ def history_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def sensor_aqi_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts that ground sensors alone would raise, from the index of their hourly means."""
     means = hourly_means(Landing(spark, data_dir).table("sensor_readings"))
-    return status.alerts(derive(means, aqi=mean_pm25_index("ground_pm25")))
+    return status.alerts(derive(means, aqi=once(mean_pm25_index("ground_pm25"))))
 
 
 def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:

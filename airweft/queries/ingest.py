@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from airweft.operators import alignment, proximity, resampling
 from airweft.operators.frames import union_all
 from airweft.plans import backfill, feature_jobs, outlooks
-from airweft.session import scratch_folder
+from airweft.session import scratch_folder, temporary_folder
 from airweft.sources import conditions, history_csv, sensor_pages, stations
 from airweft.sources.hourly_replies import AIR_FEED, HOURLY_FEEDS, WEATHER_FEED, HourlyFeed
 from airweft.sources.landing import Landing
@@ -124,7 +124,7 @@ def backfill_pm25_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landed_history_folder(landing: Landing) -> str:
     """A new folder that holds the rows of ``history_files`` as files."""
-    folder = scratch_folder(landing.spark, "history-files")
+    folder = temporary_folder(landing.spark, "history-files")
     history_csv.land_history_files(landing.table("history_files"), folder)
     return folder
 

@@ -10,6 +10,7 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from airweft import folders
 from airweft.errors import AirweftError
 
 T = TypeVar("T")
@@ -64,6 +65,15 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/airweft-{application}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def temporary_folder(spark: SparkSession, purpose: str) -> str:
+    """A new scratch path for intermediate data, which is removed when the application ends."""
+    folder = scratch_folder(spark, purpose)
+    file_system, own_folder = folders.locate(spark, folder)
+    file_system.mkdirs(own_folder)
+    file_system.deleteOnExit(own_folder)
+    return f"{folder}/data"
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
@@ -72,7 +82,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Like ``checkpoint``, but as a Parquet table, so that later passes can skip columns."""
-    folder = scratch_folder(rows.sparkSession, "table")
+    folder = temporary_folder(rows.sparkSession, "table")
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 

@@ -1,8 +1,10 @@
 """CSV and JSON exports that read back without loss."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StringType, StructType
 
+from airweft import folders
+from airweft.errors import AirweftError
 from airweft.functions.documents import strictly_valid
 from airweft.functions.scalars import identifier
 from airweft.operators.frames import project
@@ -19,9 +21,16 @@ CSV_OPTIONS = {
 JSON_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss"}
 
 
+def replacing(rows: DataFrame, folder: str) -> DataFrameWriter:
+    """A writer that replaces an earlier export in ``folder``, which must hold nothing else."""
+    if not folders.holds_only(rows.sparkSession, folder, "{part-*,_SUCCESS,_temporary}"):
+        raise AirweftError(f"{folder} holds something other than an export, and is left as it is.")
+    return rows.write.mode("overwrite")
+
+
 def export_csv(rows: DataFrame, folder: str) -> DataFrame:
     """Replace the export in ``folder`` with ``rows``, and return them as read from the files."""
-    rows.write.mode("overwrite").options(**CSV_OPTIONS).csv(folder)
+    replacing(rows, folder).options(**CSV_OPTIONS).csv(folder)
     return read_csv(rows.sparkSession, folder, rows.schema)
 
 
@@ -45,7 +54,7 @@ def export_json(documents: DataFrame, folder: str) -> None:
 
     Nulls are written out, and times are ISO text.
     """
-    json_ready(documents).write.mode("overwrite").options(**JSON_OPTIONS).json(folder)
+    replacing(json_ready(documents), folder).options(**JSON_OPTIONS).json(folder)
 
 
 def read_json(spark: SparkSession, folder: str, schema: str) -> DataFrame:

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from airweft.functions.documents import parse_reply
-from airweft.functions.scalars import bind, finite
+from airweft.functions.scalars import bind, finite, once
 from airweft.functions.times import MINUTE_FORM, clock_time
 from airweft.operators.frames import derive, keep_last, project
 from airweft.sources.landing import Landing
@@ -59,7 +59,7 @@ class HourlyFeed:
         hours = project(
             columns.selectExpr(*kept, "utc_offset", f"inline({last_of_each_time})"),
             *kept,
-            ts=f"{clock_time('local_time', MINUTE_FORM)} - INTERVAL '1' SECOND * utc_offset",
+            ts=once(f"{clock_time('local_time', MINUTE_FORM)} - INTERVAL '1' SECOND * utc_offset"),
             **{name: finite(name) for name in self.arrays},
         )
         return hours.where("ts IS NOT NULL")

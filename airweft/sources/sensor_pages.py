@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from airweft.functions.documents import parse_reply
-from airweft.functions.scalars import finite, text
+from airweft.functions.scalars import finite, once, text
 from airweft.functions.times import utc_time
 from airweft.operators.frames import keep_last, project
 from airweft.sources.quality import unusable_bodies
@@ -68,8 +68,7 @@ def decode_measurements(
         "page_id",
         entry_number="pos + 1",
         sensor_id="sensor_id",
-        # A generator keeps the range filter from being pushed down into a second parse.
-        ts=f"explode(array({utc_time('col.period.datetimeFrom.utc')}))",
+        ts=once(utc_time("col.period.datetimeFrom.utc")),
         ground_pm25=finite("col.value"),
     )
     end = f"DATE '{last_day}'" if last_day else "date_sub(date(fetched_at), 1)"

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from airweft.functions.documents import json_string_at, parse_reply
-from airweft.functions.scalars import finite, text
+from airweft.functions.scalars import finite, once, text
 from airweft.functions.times import SECOND_FORM, seconds_between, utc_time
 from airweft.operators.frames import derive, keep_last, project
 
@@ -69,7 +69,8 @@ def station_times_utc(feeds: DataFrame, sites: DataFrame) -> DataFrame:
 def _successful(feeds: DataFrame, data_fields: str) -> DataFrame:
     """The feeds whose status is ``ok``, with just the given fields of ``data`` parsed."""
     reply = parse_reply("body", f"status STRING, data STRUCT<{data_fields}>")
-    return feeds.selectExpr("*", f"inline(array({reply}))").where("status = 'ok'")
+    parsed = derive(feeds, reply=once(reply)).where("reply.status = 'ok'")
+    return parsed.selectExpr(*feeds.columns, "reply.data")
 
 
 def _zone_names(spark: SparkSession) -> list[str]:

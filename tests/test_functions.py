@@ -91,8 +91,9 @@ def test_iso_text_becomes_utc(spark):
     moment = datetime(2024, 3, 10, 2, 30)
     valid = ["2024-03-10 02:30", "2024-03-10T02:30:00Z", "2024-03-10T08:15+05:45"]
     valid += ["2024-03-09T23:00:00.000-0330", "2024-03-10T04:30:00+02"]
-    invalid = ["", "2024-03-10", "2024-02-30 00:00", "2024-03-10 24:00", "2024-03-10 02:30+25:00"]
+    invalid = ["", "2024-03-10Z", "2024-02-30 00:00", "2024-03-10 24:00", "2024-03-10 02:30+25:00"]
     cases = dict.fromkeys(valid, moment) | dict.fromkeys([*invalid, None])
+    cases["2024-03-10"] = datetime(2024, 3, 10)
     check(spark, times.utc_time("x"), cases, "STRING")
 
 
