@@ -11,6 +11,8 @@ from airweft.operators.layout import layout_of, with_layout
 from airweft.operators.series import join_per_site, with_site_summary
 from airweft.schemas import KEY
 
+_END_OF_TIME = "TIMESTAMP_NTZ '+99999-01-01 00:00:00'"
+
 
 def latest_rows(rows: DataFrame) -> DataFrame:
     """Each site's last row."""
@@ -19,7 +21,7 @@ def latest_rows(rows: DataFrame) -> DataFrame:
 
 def current_hour(rows: DataFrame, as_of: str, by: Sequence[str] = ("site_id",)) -> DataFrame:
     """Per group, the row of the hour that holds ``as_of``; else the last row, past or future."""
-    return keep_last(rows, by, f"struct(ts = {floor_hour(as_of)}, ts)")
+    return keep_last(rows, by, f"if(ts = {floor_hour(as_of)}, {_END_OF_TIME}, ts)")
 
 
 def next_hours(rows: DataFrame, as_of: str, limit: int) -> DataFrame:

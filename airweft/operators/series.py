@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airweft.operators.frames import derive, keep_last, project, summarise
@@ -20,6 +20,9 @@ from airweft.schemas import KEY
 MAX_BROADCAST_SETTING = "spark.airweft.maxBroadcastBytes"
 DEFAULT_MAX_BROADCAST_BYTES = 128 << 20
 
+# Generous estimates of what a broadcast hash table needs.
+_BYTES_PER_KEY, _BYTES_PER_NUMBER = 48, 16
+
 _WHOLE = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 _SO_FAR = "ROWS UNBOUNDED PRECEDING"
 _EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -167,8 +170,7 @@ def join_per_site(
     small enough, it is broadcast. Otherwise the join is shuffled, with a salt for long series.
     """
     layout = layout_of(rows)
-    max_bytes = rows.sparkSession.conf.get(MAX_BROADCAST_SETTING, str(DEFAULT_MAX_BROADCAST_BYTES))
-    if numbers_per_site and layout.n_sites * (48 + 16 * numbers_per_site) <= int(max_bytes):
+    if numbers_per_site and fits_broadcast(rows.sparkSession, layout.n_sites, numbers_per_site):
         return rows.join(F.broadcast(per_site), list(on), how)
     if not layout.long_sites:
         return rows.join(per_site, list(on), how)
@@ -178,6 +180,12 @@ def join_per_site(
     return salted.join(repeated, [*on, "_salt"], how).drop("_salt")
 
 
+def fits_broadcast(spark: SparkSession, n_sites: int, numbers_per_site: int) -> bool:
+    """Whether that many numbers for each of that many sites are few enough to broadcast."""
+    max_bytes = int(spark.conf.get(MAX_BROADCAST_SETTING, str(DEFAULT_MAX_BROADCAST_BYTES)))
+    return n_sites * (_BYTES_PER_KEY + _BYTES_PER_NUMBER * numbers_per_site) <= max_bytes
+
+
 def _with_block_context(
     target: DataFrame,
     rows: DataFrame,

@@ -6,19 +6,18 @@ from pyspark.sql.streaming import StreamingQuery
 from airweft.operators.features import aqi_features
 from airweft.sinks.feature_table import DEFAULT_VERSION, FeatureTable
 from airweft.sinks.keyed_table import KeyedTable
-from airweft.streaming.file_stream import FileStream, sites_scope
+from airweft.streaming.file_stream import FileStream
 from airweft.streaming.live_history import open_history, record_arrivals
 
 
 def apply_live_rows(history: KeyedTable, features: KeyedTable, live_rows: DataFrame) -> None:
     """Merge a batch into the history and bring the features of its sites up to date.
 
-    A correction can change filled values anywhere in its series, so the changed sites are computed
-    again in full. Only the differences are written, among them the withdrawal of an hour whose
-    AQI was corrected to null.
+    Only the affected stretches are computed again, and only the differences are written, among
+    them the withdrawal of an hour whose AQI was corrected to null.
     """
-    scope = sites_scope(record_arrivals(history, live_rows))
-    features.replace(aqi_features(history.read_series(scope)), scope)
+    change = record_arrivals(history, live_rows)
+    features.replace(change.affected(aqi_features(change.history)), change.affected)
 
 
 def start_feature_stream(

@@ -17,7 +17,7 @@ from airweft.schemas import FORECAST_HOURS
 from airweft.session import checkpoint, concurrently
 from airweft.sinks.files import json_ready
 from airweft.sinks.keyed_table import KeyedTable
-from airweft.streaming.file_stream import FileStream, sites_scope
+from airweft.streaming.file_stream import FileStream
 from airweft.streaming.live_history import open_history, record_arrivals
 
 
@@ -87,7 +87,7 @@ def start_forecast_stream(
         publisher.publish(history.read_series())
 
     def refresh(live_rows: DataFrame, _: int) -> None:
-        changed = record_arrivals(history, live_rows)
-        publisher.publish(history.read_series(sites_scope(changed)), changed)
+        change = record_arrivals(history, live_rows, margin_hours=24)
+        publisher.publish(change.history, change.sites)
 
     return stream.start(stream.read(spark, "live_rows"), refresh)

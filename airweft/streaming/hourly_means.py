@@ -10,7 +10,8 @@ from airweft.operators.resampling import hourly_totals, usable_readings
 from airweft.schemas import KEY, KEY_SCHEMA
 from airweft.session import checkpoint
 from airweft.sinks.keyed_table import KeyedTable
-from airweft.streaming.file_stream import FileStream, keys_scope
+from airweft.streaming.file_stream import FileStream
+from airweft.streaming.scopes import keys_scope
 
 MEANS_SCHEMA = f"""
     {KEY_SCHEMA}, n_readings BIGINT, ground_pm25 DOUBLE, pm25_total DOUBLE, last_batch BIGINT

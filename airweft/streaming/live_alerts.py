@@ -7,7 +7,8 @@ from airweft.operators.cleaning import conform
 from airweft.operators.status import alerts
 from airweft.schemas import KEY, KEY_SCHEMA
 from airweft.sinks.keyed_table import KeyedTable
-from airweft.streaming.file_stream import FileStream, keys_scope
+from airweft.streaming.file_stream import FileStream
+from airweft.streaming.scopes import keys_scope
 
 ALERT_SCHEMA = f"""
     arrival_id BIGINT, {KEY_SCHEMA}, aqi DOUBLE, category STRING, severity STRING, message STRING

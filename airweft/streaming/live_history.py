@@ -1,11 +1,18 @@
 """The unfilled history into which the feature and forecast streams merge their live rows."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 
+from airweft.functions.times import plus_hours
 from airweft.operators.cleaning import conform
-from airweft.operators.frames import derive, keep_last
-from airweft.schemas import HISTORY_SCHEMA, KEY
-from airweft.sinks.keyed_table import KeyedTable
+from airweft.operators.frames import derive, keep_last, summarise
+from airweft.schemas import FILLED_MEASURES, HISTORY_SCHEMA, KEY
+from airweft.session import checkpoint
+from airweft.sinks.keyed_table import KeyedTable, Scope
+from airweft.streaming.scopes import ChangedSites
+
+_LEAD_IN_HOURS = 24
 
 
 def history_table(spark: SparkSession, folder: str) -> KeyedTable:
@@ -25,7 +32,38 @@ def open_history(spark: SparkSession, folder: str, initial: DataFrame | None) ->
     return history
 
 
-def record_arrivals(history: KeyedTable, live_rows: DataFrame) -> DataFrame:
-    """Merge a batch of live rows into the history, and return the sites that they belong to."""
+@dataclass(frozen=True)
+class Change:
+    """What one batch has changed.
+
+    ``affected`` covers every row of the ``sites`` whose features may now differ. ``history`` holds
+    those rows, and enough earlier ones to compute their features exactly.
+    """
+
+    sites: DataFrame
+    history: DataFrame
+    affected: Scope
+
+
+def record_arrivals(history: KeyedTable, live_rows: DataFrame, margin_hours: int = 0) -> Change:
+    """Merge a batch of live rows into the history, and find out how far back it reaches.
+
+    Usually a site is affected only from its earliest new row on, here less ``margin_hours``. That
+    holds if the day before has two rows and a value of every filled measure, and an AQI follows.
+    Otherwise a filled value or the site's last AQI may lie anywhere, and its whole series is taken.
+    """
     history.upsert(keep_last(conform(live_rows), KEY, "arrival_id"))
-    return live_rows.select("site_id").distinct()
+    firsts = checkpoint(summarise(live_rows, ["site_id"], _changed="min(ts)"))
+    sites = ChangedSites.of(firsts)
+    start = plus_hours("_changed", -margin_hours)
+    lead_in = plus_hours(start, -_LEAD_IN_HOURS)
+
+    settled = [f"count_if(ts < {start}) >= 2", "any(ts >= _changed AND aqi IS NOT NULL)"]
+    settled += [f"any(ts < {start} AND {name} IS NOT NULL)" for name in FILLED_MEASURES]
+    around = history.read(sites.since(firsts, lead_in)).join(firsts, "site_id")
+    reach = checkpoint(summarise(around, ["site_id", "_changed"], _settled=" AND ".join(settled)))
+    return Change(
+        sites=reach.select("site_id"),
+        history=history.read_series(sites.since(reach, f"if(_settled, {lead_in}, NULL)")),
+        affected=sites.since(reach, f"if(_settled, {start}, NULL)"),
+    )

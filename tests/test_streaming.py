@@ -1,17 +1,23 @@
 """Streams equal their batch jobs, also after restarts, replayed batches and redelivered rows."""
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
 from airweft.cli import main
+from airweft.operators.features import aqi_features
+from airweft.operators.series import as_series
+from airweft.schemas import MEASURES
 from airweft.sinks.feature_table import FeatureTable
-from airweft.streaming import file_stream
-from airweft.streaming.file_stream import FileStream, replay, sites_scope
+from airweft.streaming import scopes
+from airweft.streaming.features import apply_live_rows
+from airweft.streaming.file_stream import FileStream, replay
 from airweft.streaming.forecasts import forecast_table, report_table
 from airweft.streaming.hourly_means import closed_hours, means_table
 from airweft.streaming.live_alerts import alert_log
+from airweft.streaming.live_history import open_history, record_arrivals
 from airweft.streaming.reply_ingest import hours_table
-from tests.support import assert_same_rows, at, frame, land, records, stated
+from tests.support import assert_same_rows, at, frame, land, records, series, stated
 
 
 @pytest.fixture
@@ -74,11 +80,43 @@ def test_a_replay_takes_several_batches_and_loses_no_row(spark, tmp_path):
     assert len(sizes) == 3 and sum(sizes) == 100
 
 
-@pytest.mark.parametrize("n_sites", [0, 2, 5])
-def test_few_sites_are_filtered_and_many_are_joined(spark, monkeypatch, n_sites):
-    monkeypatch.setattr(file_stream, "_MAX_LISTED_SITES", 2)
-    scope = sites_scope(spark.range(n_sites).toDF("site_id"))
-    assert scope(spark.range(9).toDF("site_id")).count() == n_sites
+@pytest.mark.parametrize("many_sites", [False, True])
+def test_a_batch_reaches_back_only_as_far_as_it_must(
+    spark, tmp_path, monkeypatch, cut_series_above, many_sites
+):
+    if many_sites:
+        monkeypatch.setattr(scopes, "MAX_LISTED_SITES", 0)
+        cut_series_above(10**6)
+    complete = dict.fromkeys(MEASURES, [1.0] * 100)
+    stored = series(1, **complete) + series(2, **complete | {"co": [None] * 100})
+    history = open_history(spark, str(tmp_path), frame(spark, stored + series(3, **complete)))
+    live = [{"arrival_id": n, "site_id": n, "ts": at(100), "aqi": 5.0, "co": 7.0} for n in (1, 2)]
+    change = record_arrivals(history, frame(spark, live, "live_rows"))
+
+    def sizes(rows) -> dict:
+        return dict(rows.groupBy("site_id").count().collect())
+
+    # The second site's first CO value fills all of its earlier hours.
+    assert sizes(change.history) == {1: 25, 2: 101}
+    assert sizes(change.affected(change.history)) == {1: 1, 2: 101}
+
+
+def test_features_equal_a_full_recomputation_after_every_random_batch(spark, tmp_path):
+    random = np.random.default_rng(13)
+
+    def rows(count: int) -> list[dict]:
+        """Later sites have ever more gaps, so that values are carried over long distances."""
+        return [
+            {"site_id": site, "ts": at(int(random.integers(120))), "arrival_id": arrival}
+            | {name: random.random() for name in MEASURES if random.random() > (site / 60) ** 2}
+            for site, arrival in random.integers([60, 2**40], size=(count, 2))
+        ]
+
+    history = open_history(spark, f"{tmp_path}/history", as_series(frame(spark, rows(5000))))
+    features = FeatureTable(spark, str(tmp_path)).publish(aqi_features(history.read_series()))
+    for _ in range(2):
+        apply_live_rows(history, features, frame(spark, rows(150), "live_rows"))
+        assert_same_rows(features.read(), aqi_features(history.read_series()))
 
 
 def test_an_hour_is_closed_once_the_watermark_has_passed_it(spark, tmp_path):
