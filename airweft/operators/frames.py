@@ -20,7 +20,9 @@ def project(rows: DataFrame, /, *kept: str, **expressions: object) -> DataFrame:
 
 def derive(rows: DataFrame, /, **expressions: object) -> DataFrame:
     """All columns, with the named expressions replacing or following them."""
-    return project(rows, **{**{name: identifier(name) for name in rows.columns}, **expressions})
+    if expressions.keys().isdisjoint(rows.columns):
+        return project(rows, "*", **expressions)
+    return project(rows, **{name: identifier(name) for name in rows.columns} | expressions)
 
 
 def summarise(rows: DataFrame, by: Sequence[str], /, **aggregates: str) -> DataFrame:

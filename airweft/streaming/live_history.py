@@ -8,7 +8,7 @@ from airweft.functions.times import plus_hours
 from airweft.operators.cleaning import conform
 from airweft.operators.frames import derive, keep_last, summarise
 from airweft.schemas import FILLED_MEASURES, HISTORY_SCHEMA, KEY
-from airweft.session import checkpoint
+from airweft.session import checkpoint, concurrently
 from airweft.sinks.keyed_table import KeyedTable, Scope
 from airweft.streaming.scopes import ChangedSites
 
@@ -52,8 +52,13 @@ def record_arrivals(history: KeyedTable, live_rows: DataFrame, margin_hours: int
     holds if the day before has two rows and a value of every filled measure, and an AQI follows.
     Otherwise a filled value or the site's last AQI may lie anywhere, and its whole series is taken.
     """
-    history.upsert(keep_last(conform(live_rows), KEY, "arrival_id"))
-    firsts = checkpoint(summarise(live_rows, ["site_id"], _changed="min(ts)"))
+    _, firsts = concurrently(
+        history.spark,
+        [
+            lambda: history.upsert(keep_last(conform(live_rows), KEY, "arrival_id")),
+            lambda: checkpoint(summarise(live_rows, ["site_id"], _changed="min(ts)")),
+        ],
+    )
     sites = ChangedSites.of(firsts)
     start = plus_hours("_changed", -margin_hours)
     lead_in = plus_hours(start, -_LEAD_IN_HOURS)
