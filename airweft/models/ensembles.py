@@ -36,15 +36,16 @@ _SAVED_NODES = """
 class Forest:
     """A random forest, each tree on its own bootstrap sample.
 
-    ``feature_share`` of the features compete at each split, on ``bins`` quantiles each. A leaf
-    holds at least ``min_leaf_share`` of the rows, which bounds a deep tree's size at any scale.
+    ``feature_share`` of the features compete at each split, on ``bins`` quantiles each; MLlib's
+    usual 32 would put all of the worst pollution into one bin. A leaf holds at least
+    ``min_leaf_share`` of the rows, which bounds a deep tree's size at any scale.
     """
 
     n_trees: int = 30
     max_depth: int = 8
     feature_share: float = 1.0
     min_leaf_share: float = 0.0
-    bins: int = 64
+    bins: int = 128
     seed: int = SEED
     name: str = "random_forest"
 
