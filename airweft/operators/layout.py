@@ -6,12 +6,13 @@ are counted, by a small job that reads only the key columns, and series that are
 into blocks of time.
 
 The outcome travels in the metadata of ``site_id``, so a chain of operators pays for the check once.
-It only selects the plan: results are the same whatever it says.
+It only selects the plan: results are the same whatever it says. ``as_series`` always checks anew,
+so call it after adding rows to a table.
 """
 
 from dataclasses import asdict, dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from airweft.functions.scalars import double
 from airweft.functions.times import EPOCH, seconds_between
@@ -21,7 +22,8 @@ from airweft.operators.frames import derive, summarise
 MAX_ROWS_SETTING = "spark.airweft.maxSeriesRows"
 DEFAULT_MAX_ROWS = 200_000
 
-_BLOCKS_PER_MAX_ROWS = 8
+_NOT_WORTH_CUTTING = 20_000
+_BLOCKS_PER_LIMIT = 8
 _MAX_LISTED_SITES = 1000
 _METADATA_KEY = "airweft_layout"
 
@@ -63,7 +65,7 @@ class Layout:
 
     def mark(self, rows: DataFrame) -> DataFrame:
         """The same rows, known to have this layout."""
-        metadata = {_METADATA_KEY: asdict(self)}
+        metadata = {_METADATA_KEY: {_application(rows): asdict(self)}}
         if rows.schema["site_id"].metadata == metadata:
             return rows
         return rows.withMetadata("site_id", metadata)
@@ -74,8 +76,11 @@ class Layout:
 
 
 def layout_of(rows: DataFrame) -> Layout:
-    """The layout that ``rows`` are marked with, else the outcome of checking them now."""
-    mark = rows.schema["site_id"].metadata.get(_METADATA_KEY)
+    """The layout that ``rows`` are marked with, else the outcome of checking them now.
+
+    Parquet keeps metadata while tables grow, so a mark only counts in the application that made it.
+    """
+    mark = rows.schema["site_id"].metadata.get(_METADATA_KEY, {}).get(_application(rows))
     return Layout(**mark) if mark else measure_layout(rows)
 
 
@@ -86,28 +91,32 @@ def with_layout(rows: DataFrame) -> DataFrame:
 
 def measure_layout(rows: DataFrame) -> Layout:
     """Count the sites and find the long series, whatever ``rows`` are marked with."""
-    max_rows = int(rows.sparkSession.conf.get(MAX_ROWS_SETTING, str(DEFAULT_MAX_ROWS)))
     span = f"double({seconds_between('min(ts)', 'max(ts)')})"
     sizes = summarise(rows, ["site_id"], n_rows="count(*)", seconds=f"coalesce({span}, 0D)")
-    # Each long series keeps a row of its own, and all others share one.
-    groups = summarise(
-        derive(sizes, long_site=f"if(n_rows > {max_rows}, site_id, NULL)"),
-        ["long_site"],
-        n_sites="count(*)",
-        n_rows="max(n_rows)",
-        seconds="max(seconds)",
-    ).take(_MAX_LISTED_SITES + 2)
-    long = [group for group in groups if group.long_site is not None]
-    all_seen = len(long) <= _MAX_LISTED_SITES
-    n_sites = sum(group.n_sites for group in groups) if all_seen else sizes.count()
-    if not long:
-        return Layout(n_sites, [])
-    block_rows = max(1, max_rows // _BLOCKS_PER_MAX_ROWS)
-    seconds_per_row = min(3600.0, *(site.seconds / site.n_rows for site in long))
+    totals = summarise(sizes, [], n_sites="count(*)", total="sum(n_rows)", most="max(n_rows)")
+    table = totals.first()
+    limit = _row_limit(rows.sparkSession, table.total or 0)
+    if (table.most or 0) <= limit:
+        return Layout(table.n_sites, [])
+    long = derive(sizes.where(f"n_rows > {limit}"), seconds_per_row="seconds / n_rows")
+    densest = long.orderBy("seconds_per_row").take(_MAX_LISTED_SITES + 1)
+    seconds_per_row = min(3600.0, densest[0].seconds_per_row)
+    block_rows = max(1, limit // _BLOCKS_PER_LIMIT)
     return Layout(
-        n_sites,
-        long_sites=sorted(site.long_site for site in long),
+        table.n_sites,
+        long_sites=sorted(site.site_id for site in densest),
         block_seconds=max(1.0, seconds_per_row * block_rows),
-        most_blocks=max(site.n_rows // block_rows for site in long),
-        crowded=seconds_per_row < 1800 or not all_seen,
+        most_blocks=table.most // block_rows,
+        crowded=seconds_per_row < 1800,
     )
+
+
+def _row_limit(spark: SparkSession, total_rows: int) -> int:
+    """A series is long above the configured size, or if it would hold up the other cores."""
+    max_rows = int(spark.conf.get(MAX_ROWS_SETTING, str(DEFAULT_MAX_ROWS)))
+    half_a_share = total_rows // (2 * spark.sparkContext.defaultParallelism)
+    return min(max_rows, max(half_a_share, _NOT_WORTH_CUTTING))
+
+
+def _application(rows: DataFrame) -> str:
+    return rows.sparkSession.sparkContext.applicationId

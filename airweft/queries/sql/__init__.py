@@ -2,8 +2,8 @@
 
 These statements favour clarity over speed and share no code with the Spark jobs, so the tests use
 them as a second opinion. Each file is one ``SELECT``, and may read other files as if they were
-tables: a line ``-- uses: a, b`` names them. ``-- applies: a to b`` provides the table ``applied``,
-which is what ``a`` returns when the rows of ``b`` are the history.
+tables: a line ``-- uses: a, b`` names them. ``-- applies: a to b as c`` provides the table
+``applied``, which is what ``a`` returns when the rows of ``b`` stand in for ``c``.
 """
 
 import re
@@ -16,16 +16,16 @@ def names() -> set[str]:
     return {file.name.removesuffix(".sql") for file in files if file.name.endswith(".sql")}
 
 
-def statement(name: str, history: str | None = None) -> str:
+def statement(name: str, **stand_ins: str) -> str:
     """The named statement together with all that it reads, ready to run."""
-    parts = {"history": statement(history)} if history else {}
+    parts = {part: statement(stand_in) for part, stand_in in stand_ins.items()}
 
     def add(part: str) -> None:
         source = resources.files(__name__).joinpath(f"{part}.sql").read_text(encoding="utf-8")
         for used in re.findall(r"\w+", " ".join(re.findall(r"^-- uses: (.*)$", source, re.M))):
             add(used)
-        for rules, rows in re.findall(r"^-- applies: (\w+) to (\w+)$", source, re.M):
-            parts["applied"] = statement(rules, history=rows)
+        for rules, rows, role in re.findall(r"^-- applies: (\w+) to (\w+) as (\w+)$", source, re.M):
+            parts["applied"] = statement(rules, **{role: rows})
         parts.setdefault(part, source)
 
     add(name)

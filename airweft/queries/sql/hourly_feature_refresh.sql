@@ -1,3 +1,3 @@
 -- The features after all hourly runs.
--- applies: aqi_features to refreshed_history
+-- applies: aqi_features to refreshed_history as history
 SELECT * FROM applied

@@ -1,7 +1,8 @@
 -- The features of each site's latest hour, ranked by their rounded contribution.
--- uses: scaled_values, tree_shap
+-- uses: scaled_values
+-- applies: tree_shap to latest_features as aqi_features
 WITH explained AS (
-    SELECT * FROM tree_shap
+    SELECT * FROM applied
     UNPIVOT (shap FOR feature IN (COLUMNS(* EXCLUDE (site_id, ts, horizon_hours, base_value))))
 ),
 latest AS (SELECT * FROM scaled_values QUALIFY ts = max(ts) OVER (PARTITION BY site_id)),

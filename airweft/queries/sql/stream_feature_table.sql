@@ -1,3 +1,3 @@
 -- The features after all live rows.
--- applies: aqi_features to merge_live_rows
+-- applies: aqi_features to merge_live_rows as history
 SELECT * FROM applied
