@@ -85,7 +85,7 @@ def run_backfill(
     label: str = "provider_aqi",
     first_day: date = BACKFILL_START,
 ) -> Backfill:
-    """Build the history and replace ``history`` and ``issues`` in ``output_dir``, both as CSV.
+    """Build the history and replace ``backfill`` and ``issues`` in ``output_dir``, both as CSV.
 
     The archive replies decide which hours exist. Measured PM2.5 from ``first_day`` on is the mean
     of all readings by the PM2.5 sensors at the site's ten nearest locations within 25 km.
@@ -114,7 +114,7 @@ def run_backfill(
     history, problems = concurrently(
         spark,
         [
-            lambda: export_csv(labelled, f"{output_dir}/history"),
+            lambda: export_csv(labelled, f"{output_dir}/backfill"),
             lambda: export_csv(problems, f"{output_dir}/issues"),
         ],
     )

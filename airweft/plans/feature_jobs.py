@@ -10,11 +10,11 @@ from airweft.operators.features import aqi_features
 from airweft.operators.frames import derive, keep_last, require_rows
 from airweft.operators.merging import merge_rows
 from airweft.operators.profiling import coverage
-from airweft.schemas import HISTORY_SCHEMA, KEY
+from airweft.plans.workspace import Workspace
+from airweft.schemas import KEY
 from airweft.session import checkpoint, concurrently, materialize
 from airweft.sinks.feature_table import DEFAULT_VERSION, FeatureTable
 from airweft.sinks.files import export_csv
-from airweft.sinks.keyed_table import KeyedTable
 from airweft.sources.history_csv import read_history_files
 from airweft.sources.hourly_replies import HOURLY_FEEDS
 from airweft.sources.landing import TABLE_SCHEMAS, Landing
@@ -57,11 +57,6 @@ def current_rows(landing: Landing, aqi_from_pm25: bool = True) -> DataFrame:
     return assemble_current_rows(weather, air, stations, aqi_from_pm25)
 
 
-def refreshed_history(spark: SparkSession, output_dir: str) -> KeyedTable:
-    """The unfilled history that ``refresh_features`` keeps in ``output_dir``."""
-    return KeyedTable(spark, f"{output_dir}/history", HISTORY_SCHEMA, KEY)
-
-
 def refresh_features(
     spark: SparkSession,
     input_dir: str,
@@ -73,22 +68,21 @@ def refresh_features(
     """Merge the landed hourly runs into the history, recompute the features and return them.
 
     ``output_dir`` gets the unfilled ``history`` and the ``features`` as CSV. On the first run the
-    history starts from the landed one, if there is any; later runs only add their own rows. With
-    ``publish`` the features are upserted into the feature table, by default ``feature_table`` in
-    ``output_dir``. Every step can be repeated, so a rerun completes whatever a failure left undone.
+    history starts from the landed one or the backfill, if there is any; later runs only add their
+    own rows. With ``publish`` the features are upserted into the feature table, by default
+    ``feature_table`` in ``output_dir``. A rerun completes whatever a failure has left undone.
     """
-    landing = Landing(spark, input_dir)
-    history = refreshed_history(spark, output_dir)
-    rows = keep_last(current_rows(landing), KEY, "run_hour")
-    if not history.exists() and landing.has("hourly_history"):
-        rows = merge_rows(landing.stored_history(), derive(checkpoint(rows), is_new=1), "is_new")
+    work = Workspace(spark, input_dir, output_dir)
+    history = work.refreshed_history
+    rows = keep_last(current_rows(work.landing), KEY, "run_hour")
+    if not history.exists() and work.history_path():
+        rows = merge_rows(work.history(), derive(checkpoint(rows), is_new=1), "is_new")
     history.upsert(rows)
 
     features = materialize(aqi_features(history.read_series()))
     require_labels(features)
-    writes = [lambda: export_csv(features, f"{output_dir}/features")]
+    writes = [lambda: export_csv(features, work.path("features"))]
     if publish:
-        table = FeatureTable(spark, table_dir or f"{output_dir}/feature_table")
-        writes.append(lambda: table.publish(features, version))
+        writes.append(lambda: work.feature_table(table_dir).publish(features, version))
     concurrently(spark, writes)
     return features

@@ -14,6 +14,7 @@ from airweft.operators.merging import patch_latest
 from airweft.operators.report import REPORT_SCHEMA, RunTimes, build_reports, recent_hours
 from airweft.operators.series import fill_gaps
 from airweft.operators.status import current_status, with_alert
+from airweft.plans.workspace import Workspace
 from airweft.schemas import HORIZONS
 from airweft.session import checkpoint
 from airweft.sinks.files import export_json, read_json
@@ -29,22 +30,22 @@ def publish_reports(
 ) -> DataFrame:
     """Forecast and explain 72 hours, replace ``reports`` in ``output_dir`` and read them back.
 
-    Each site gets one JSON document, on a line of its own. The models come from ``registry_dir``,
-    by default the landed ``deployed_models``.
+    Each site gets one JSON document, on a line of its own. History and models are those that
+    earlier jobs have left in ``output_dir``, else the landed ones; ``registry_dir`` names others.
     """
-    landing = Landing(spark, input_dir)
-    registry_dir = registry_dir or landing.path("deployed_models")
+    work = Workspace(spark, input_dir, output_dir)
+    registry_dir = registry_dir or work.models_path()
     models = load_models(spark, registry_dir)
+    recent = checkpoint(recent_hours(history_tail(work.history(), 24)))
     times = RunTimes(
         report=run_time,
-        features=modified_at(spark, landing.path("hourly_history")),
+        features=modified_at(spark, work.history_path()),
         training=modified_at(spark, registry_dir),
     )
-    recent = checkpoint(recent_hours(landing.tail(24)))
     forecast = forecast_latest(recent, models)
-    reports = build_reports(recent, forecast, models, landing.table("sites"), times)
-    export_json(reports, f"{output_dir}/reports")
-    return read_json(spark, f"{output_dir}/reports", REPORT_SCHEMA)
+    reports = build_reports(recent, forecast, models, work.landing.table("sites"), times)
+    export_json(reports, work.path("reports"))
+    return read_json(spark, work.path("reports"), REPORT_SCHEMA)
 
 
 def live_forecast(

@@ -17,13 +17,13 @@ from airweft.operators.features import aqi_features
 from airweft.operators.frames import derive, project
 from airweft.operators.horizons import own_prediction
 from airweft.operators.labels import horizon_targets, split_chronological, split_random
-from airweft.operators.series import join_per_site
+from airweft.operators.series import as_series, join_per_site
 from airweft.plans.selection import Selection, select_models
+from airweft.plans.workspace import Workspace
 from airweft.schemas import AQI_FEATURES, HORIZONS, KEY
 from airweft.session import checkpoint, materialize
 from airweft.sinks.feature_table import DEFAULT_VERSION, FeatureTable
 from airweft.sinks.files import export_json, replacing
-from airweft.sources.landing import Landing
 
 log = logging.getLogger(__name__)
 
@@ -72,22 +72,17 @@ def run_training(
 
     A ``random`` split puts neighbouring hours on both sides, so its errors are optimistic.
     """
-    landing = Landing(spark, input_dir)
-
-    def from_history() -> DataFrame:
-        if not landing.has("hourly_history"):
-            raise MissingInput(f"Nothing lies at {landing.path('hourly_history')}.")
-        return aqi_features(landing.series())
-
-    table = FeatureTable(spark, table_dir or f"{output_dir}/feature_table")
-    features, served = read_training_rows(table, version, from_history)
+    work = Workspace(spark, input_dir, output_dir)
+    features, served = read_training_rows(
+        work.feature_table(table_dir), version, lambda: aqi_features(as_series(work.history()))
+    )
     log.info("Training on %s", "the history" if served is None else f"feature version {served}")
     selection = select_models(SPLITS[split](horizon_targets(features)), learners, refit)
-    save_models(spark, selection.winners, f"{output_dir}/models")
-    export_json(selection.metrics, f"{output_dir}/metrics")
+    save_models(spark, selection.winners, work.path("models"))
+    export_json(selection.metrics, work.path("metrics"))
     if register:
         try:
-            save_models(spark, selection.winners, registry_dir or f"{output_dir}/registry")
+            save_models(spark, selection.winners, registry_dir or work.path("registry"))
         except Exception:
             log.exception("Registering failed; the models remain in %s/models", output_dir)
     return selection

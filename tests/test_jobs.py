@@ -15,10 +15,11 @@ from airweft.models.registry import load_models
 from airweft.models.ridge import Ridge
 from airweft.operators.features import aqi_features
 from airweft.plans import backfill, feature_jobs, inference, outlooks, studies, training
+from airweft.plans.workspace import Workspace
 from airweft.queries.catalog import QUERIES
 from airweft.sinks.feature_table import FeatureTable
 from airweft.sources.history_csv import read_history_export
-from airweft.sources.landing import Landing
+from airweft.sources.landing import TABLE_SCHEMAS
 from tests.support import (
     NAN,
     assert_same_rows,
@@ -30,7 +31,6 @@ from tests.support import (
     stated,
 )
 
-REPORT_INPUTS = ("sites", "hourly_history")
 SMALL_FOREST = Forest(n_trees=4, max_depth=4)
 
 
@@ -50,7 +50,7 @@ def test_a_backfill_reports_its_gaps_and_a_rerun_leaves_the_same(spark, awkward_
     )
     problems = set(csv_table(tmp_path / "issues").problem)
     assert problems >= {"empty body", "not a JSON object", "no PM2.5 sensor nearby"}
-    assert read_history_export(spark, [str(tmp_path / "history")]).count() == expected.num_rows
+    assert read_history_export(spark, [str(tmp_path / "backfill")]).count() == expected.num_rows
 
 
 def test_a_rerun_completes_a_failed_publish(spark, tiny_dir, tmp_path, monkeypatch):
@@ -64,7 +64,7 @@ def test_a_rerun_completes_a_failed_publish(spark, tiny_dir, tmp_path, monkeypat
     expected = stated("hourly_feature_refresh", tiny_dir)
     assert_same_rows(FeatureTable(spark, f"{tmp_path}/feature_table").version().read(), expected)
     assert len(csv_table(tmp_path / "features")) == expected.num_rows
-    unfilled = feature_jobs.refreshed_history(spark, str(tmp_path)).read()
+    unfilled = Workspace(spark, tiny_dir, str(tmp_path)).refreshed_history.read()
     assert_same_rows(unfilled, stated("refreshed_history", tiny_dir))
 
 
@@ -99,18 +99,27 @@ def test_a_lone_test_row_gives_no_result(spark, tmp_path, name):
     assert records(QUERIES[name](spark, data_dir)) == []
 
 
-def test_registered_models_feed_the_reports(spark, tiny_dir, tmp_path):
-    table, registry = str(tmp_path / "table"), str(tmp_path / "registry")
-    FeatureTable(spark, table).publish(aqi_features(Landing(spark, tiny_dir).series()))
-    train = ["train", str(tmp_path / "no-history"), str(tmp_path), "--table", table, "--register"]
-    assert main([*train, "--candidates", "ridge_regression"], spark) == 0
-    fresh = {name: pq.read_table(f"{tiny_dir}/{name}.parquet") for name in REPORT_INPUTS}
-    report = ["report", land(tmp_path / "in", **fresh), str(tmp_path), "--registry", registry]
-    assert main([*report, "--run-time", "2025-01-07T13:00+01:00"], spark) == 0
-
+def test_the_jobs_lead_from_bare_replies_to_reports(spark, tiny_dir, tmp_path):
+    names = TABLE_SCHEMAS.keys() - {"hourly_history", "deployed_models"}
+    replies = {name: pq.read_table(f"{tiny_dir}/{name}.parquet") for name in names}
+    folders = [land(tmp_path / "in", **replies), str(tmp_path)]
+    assert main(["train", *folders], spark) == 1
+    for job, *options in (
+        ["backfill"],
+        ["refresh", "--publish"],
+        ["train", "--register", "--candidates", "ridge_regression"],
+        ["report", "--run-time", "2025-01-07T13:00+01:00"],
+    ):
+        assert main([job, *folders, *options], spark) == 0
+
+    backfilled = stated("backfill_history", tiny_dir).to_pylist()
+    same = land(tmp_path / "same", hourly_history=backfilled, **replies)
+    features = stated("hourly_feature_refresh", same)
+    assert_same_rows(Workspace(spark, *folders).feature_table().version().read(), features)
     metrics, reports = json_documents(tmp_path / "metrics"), json_documents(tmp_path / "reports")
     errors = {str(row["horizon_hours"]): row["rmse"] for row in metrics}
-    assert len(reports) == stated("latest_snapshot", tiny_dir).num_rows
+    latest = features.to_pandas().groupby("site_id").ts.max().map(pd.Timestamp.isoformat)
+    assert {one["site_id"]: one["current"]["timestamp"] for one in reports} == latest.to_dict()
     for report in reports:
         assert report["updated_at"] == "2025-01-07T12:00:00"
         assert None not in report["pipeline_metrics"].values()

@@ -13,6 +13,7 @@ from airweft.models.perceptron import Perceptron
 from airweft.models.ridge import Ridge
 from airweft.models.training_set import TrainingSet
 from airweft.operators.evaluation import leaderboard, regression_metrics
+from airweft.operators.explanation import against_background
 from airweft.operators.labels import split_chronological
 from airweft.plans.selection import compare_learners
 from airweft.queries.explanation import kmeans_background
@@ -122,6 +123,17 @@ def test_there_are_only_as_many_clusters_as_different_points(spark):
     assert {row["cluster_number"] for row in records(clustered)} == {0, 1, 2}
 
 
+def test_weighted_centres_serve_as_the_background_of_a_linear_model(planted):
+    training = TrainingSet.of(planted.where("co > 0"), FEATURES, "aqi")
+    model = Ridge().fit(TrainingSet.of(planted, FEATURES, "aqi"))
+    _, background = clustering.cluster_rows(training, k=3, max_passes=2)
+    centred = against_background(model, background.means())
+    both = training.rows.select(model.prediction().alias("a"), centred.prediction().alias("b"))
+    original, moved = both.toArrow().columns
+    np.testing.assert_allclose(moved, original)
+    assert centred.intercept == pytest.approx(np.mean(original))
+
+
 def test_empty_clusters_are_replaced_by_cutting_the_widest(spark):
     rows = frame(spark, series(1, co=[0, 1, 10, 100])).selectExpr("co", "2 AS cluster_number")
     assigned, _ = clustering.fill_empty_clusters(rows, ("co",), k=3)
