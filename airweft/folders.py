@@ -1,6 +1,7 @@
 """Looking at folders through the same Hadoop file systems that Spark reads and writes."""
 
 from datetime import datetime, timezone
+from pathlib import Path
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -38,16 +39,11 @@ def modified_at(spark: SparkSession, path: str) -> datetime | None:
     return datetime.fromtimestamp(seconds, timezone.utc) if seconds else None
 
 
-def create(spark: SparkSession, folder: str) -> None:
-    """Make a folder unless it exists."""
-    file_system, located = locate(spark, folder)
-    file_system.mkdirs(located)
-
-
-def qualified(spark: SparkSession, path: str) -> str:
-    """``path`` as a full URI, with the file system that Spark would take for it."""
+def mounted_path(spark: SparkSession, path: str) -> Path | None:
+    """``path`` as the operating system knows it; ``None`` if it lies in HDFS or an object store."""
     file_system, located = locate(spark, path)
-    return file_system.makeQualified(located).toUri().toString()
+    uri = file_system.makeQualified(located).toUri()
+    return Path(uri.getPath()) if uri.getScheme() == "file" else None
 
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:

@@ -35,6 +35,14 @@ class Scaler:
             raise NoUsableRows("There are no training rows to take a scale from.")
         return cls(tuple(features), tuple(found.centers), tuple(found.spreads))
 
+    def settled(self) -> "Scaler":
+        """The same scaler without the last digits, which depend on the order of summing."""
+        centers, spreads = (
+            tuple(float(f"{value:.12g}") for value in values)
+            for values in (self.centers, self.spreads)
+        )
+        return Scaler(self.features, centers, spreads)
+
     def scaled(self) -> dict[str, str]:
         """The standardised value of each feature as SQL, by feature name."""
         return {

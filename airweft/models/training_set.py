@@ -52,7 +52,7 @@ class TrainingSet:
         spread, scaler = concurrently(
             spark, [lambda: checkpoint(shuffled), lambda: Scaler.fit(rows, features)]
         )
-        return cls(spread, scaler, label, n_rows)
+        return cls(spread, scaler.settled(), label, n_rows)
 
     def with_larger_tasks(self, min_rows: int) -> "TrainingSet":
         """The same set in fewer tasks, if its tasks would have fewer than ``min_rows`` rows."""

@@ -52,7 +52,7 @@ def history_tail(history: DataFrame, hours: int = 0) -> DataFrame:
 
     That stretch and the row before it are kept. All earlier rows shrink to one, as do all later
     ones, and this row holds each measure's nearest value for filling gaps. So the current state of
-    all sites costs three aggregates that reduce within each task, and never a sort of the history.
+    all sites costs three aggregates that reduce within each task, and no window over the history.
     ``history`` may hold copies. Sites without any AQI are left out.
     """
     history = with_layout(history)

@@ -157,4 +157,5 @@ class KeyedTable:
         ordered = derive(versions, _write=f"{number}L").sortWithinPartitions(*self.key)
         # The random part keeps a retry clear of whatever a failed attempt has left behind.
         target = f"{self.folder}/{number:09d}-{uuid.uuid4().hex[:8]}-{kind}"
-        ordered.write.save(target, self.file_format, **self._options())
+        writer = ordered.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.save(target, self.file_format, **self._options())

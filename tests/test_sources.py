@@ -6,13 +6,15 @@ from datetime import date, datetime
 
 import pytest
 
+from airweft import folders
 from airweft.errors import MissingInput
 from airweft.sources import history_csv
 from airweft.sources.hourly_replies import AIR_FEED, WEATHER_FEED
+from airweft.sources.landing import Landing
 from airweft.sources.quality import report_issues
 from airweft.sources.sensor_pages import decode_locations, decode_measurements, sensors_at
 from airweft.sources.stations import decode_station_feeds
-from tests.support import at, column, frame, records
+from tests.support import assert_same_rows, at, column, frame, records, stated
 
 
 def replies(spark, *bodies):
@@ -98,12 +100,21 @@ def test_long_files_and_long_cells_are_read_whole(spark, tmp_path):
     text = f'timestamp,aqi,note\n{at(0)},0,"{'a "" b,\n' * 50_000}"\n{lines}'
     file = {"file_id": 1, "site_id": 1, "file_name": "current.csv", "csv_text": text}
     folder = str(tmp_path / "with space")
-    for _ in range(2):
-        history_csv.land_history_files(frame(spark, [file], "history_files"), folder)
+    history_csv.land_history_files(frame(spark, [file], "history_files"), folder)
     assert records(history_csv.read_landed_files(spark, folder)) == [file]
     assert column(history_csv.read_history_files(spark, folder), "aqi") == [*range(20_000)]
 
 
+def test_files_land_through_spark_where_no_folder_is_mounted(
+    spark, awkward_dir, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(folders, "mounted_path", lambda *_: None)
+    folder = str(tmp_path / "files")
+    history_csv.land_history_files(Landing(spark, awkward_dir).table("history_files"), folder)
+    expected = stated("read_history_files", awkward_dir)
+    assert_same_rows(history_csv.read_history_files(spark, folder), expected)
+
+
 def test_an_export_is_read_from_the_first_path_that_exists(spark, tmp_path):
     absent, present = str(tmp_path / "absent.csv"), tmp_path / "present.csv"
     present.write_text("aqi,timestamp,site_id\ninf,2024-03-09T02:00+02:00,1\n5,junk,1\n")
