@@ -20,6 +20,8 @@ from airweft.operators.frames import project
 from airweft.operators.labels import SEED
 from airweft.session import temporary_folder
 
+# Every running task holds this much of a forest's histograms; MLlib's default is sixteen times more.
+_FOREST_TASK_MEGABYTES = 16
 # Boosting makes thousands of light passes, in which starting a small task costs more than it saves.
 _MIN_BOOSTING_TASK_ROWS = 30_000
 
@@ -50,7 +52,7 @@ class Forest:
     name: str = "random_forest"
 
     def fit(self, training: TrainingSet) -> Model:
-        """Grow all trees together, one pass over the rows per level."""
+        """Grow the trees together, as many nodes per pass over the rows as a task has room for."""
         fitted = RandomForestRegressor(
             numTrees=self.n_trees,
             maxDepth=self.max_depth,
@@ -58,6 +60,7 @@ class Forest:
             minWeightFractionPerNode=self.min_leaf_share,
             maxBins=self.bins,
             cacheNodeIds=True,
+            maxMemoryInMB=_FOREST_TASK_MEGABYTES,
             seed=self.seed,
         ).fit(_labelled_vectors(training))
         return export_trees(self.name, fitted, training)

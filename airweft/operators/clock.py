@@ -41,7 +41,7 @@ def trailing_window(rows: DataFrame, hours: int = 24, inclusive: bool = True) ->
 
 
 def last_hours(rows: DataFrame, hours: int) -> DataFrame:
-    """The rows from ``hours`` before each site's last time onwards, without sorting any series."""
+    """The rows from ``hours`` before each site's last time onwards. They may hold copies."""
     ends = summarise(rows, ["site_id"], _end="max(ts)")
     joined = join_per_site(with_layout(rows), ends, numbers_per_site=1)
     return joined.where(f"ts >= {plus_hours('_end', -hours)}").drop("_end")

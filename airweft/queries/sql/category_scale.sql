@@ -8,7 +8,8 @@ FROM (VALUES
     ('100', '150', 'Unhealthy for Sensitive Groups', 'warning',
      'Sensitive groups: Reduce prolonged or heavy exertion outdoors.'),
     ('150', '200', 'Unhealthy', 'warning',
-     'Everyone: Reduce prolonged exertion outdoors. Sensitive groups should avoid outdoor activity.'),
+     'Everyone: Reduce prolonged exertion outdoors. '
+         || 'Sensitive groups should avoid outdoor activity.'),
     ('200', '300', 'Very Unhealthy', 'high',
      'Everyone: Avoid outdoor activities. Keep windows closed.'),
     ('300', '500', 'Hazardous', 'severe',

@@ -2,7 +2,8 @@
 WITH replies AS (
     SELECT fetch_id, site_id,
            (CASE WHEN json_valid(weather_body) THEN weather_body END)::JSON AS sky,
-           (CASE WHEN json_valid(pollution_body) THEN pollution_body END)::JSON -> '$.list[0]' AS air
+           (CASE WHEN json_valid(pollution_body) THEN pollution_body END)::JSON
+               -> '$.list[0]' AS air
     FROM (SELECT DISTINCT * FROM condition_payloads)
 )
 SELECT fetch_id, site_id,

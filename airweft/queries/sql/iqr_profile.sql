@@ -7,7 +7,8 @@ WITH fenced AS (
     WHERE value IS NOT NULL
 )
 SELECT site_id, measure, q1, q3, iqr,
-       min(value) FILTER (NOT is_low) AS whisker_low, max(value) FILTER (NOT is_high) AS whisker_high,
+       min(value) FILTER (NOT is_low) AS whisker_low,
+       max(value) FILTER (NOT is_high) AS whisker_high,
        count(*) FILTER (is_low) AS n_low, count(*) FILTER (is_high) AS n_high
 FROM fenced
 GROUP BY site_id, measure, q1, q3, iqr

@@ -1,9 +1,12 @@
--- Per leaf and feature on its path: the interval that leads there, and the share of the cover in it.
+-- Per leaf and feature on its path: the interval that leads there, and its share of the cover.
 -- A tree that is a single leaf gets one unbounded interval.
 -- uses: aqi_models
-WITH RECURSIVE tree_nodes AS (SELECT horizon_hours, unnest(nodes, recursive := true) FROM aqi_models),
+WITH RECURSIVE tree_nodes AS (
+    SELECT horizon_hours, unnest(nodes, recursive := true) FROM aqi_models
+),
 edges AS (
-    SELECT parent.horizon_hours, parent.tree, parent.node AS parent_node, child.node, parent.feature,
+    SELECT parent.horizon_hours, parent.tree, parent.node AS parent_node, child.node,
+           parent.feature,
            if(child.node = parent.right_node, parent.threshold, '-inf'::DOUBLE) AS above,
            if(child.node = parent.left_node, parent.threshold, 'inf'::DOUBLE) AS up_to,
            child.cover / parent.cover AS share

@@ -6,7 +6,8 @@ WITH distances AS (
                pow(sin(radians(l.latitude - s.latitude) / 2), 2)
                + cos(radians(s.latitude)) * cos(radians(l.latitude))
                  * pow(sin(radians(l.longitude - s.longitude) / 2), 2)))) AS distance_m
-    FROM sites AS s JOIN locations AS l ON l.latitude BETWEEN s.latitude - 0.23 AND s.latitude + 0.23
+    FROM sites AS s
+    JOIN locations AS l ON l.latitude BETWEEN s.latitude - 0.23 AND s.latitude + 0.23
     WHERE abs(s.latitude) <= 90 AND abs(s.longitude) <= 180
       AND abs(l.latitude) <= 90 AND abs(l.longitude) <= 180
 )

@@ -19,7 +19,8 @@ notes AS (
     SELECT horizon_hours,
            'D' || horizon_hours // 24 || ': '
                || array_to_string([upper(word[1]) || lower(word[2:])
-                                   FOR word IN regexp_split_to_array(model_name, '[_ ]')], ' ') AS note
+                                   FOR word IN regexp_split_to_array(model_name, '[_ ]')], ' ')
+               AS note
     FROM aqi_models
 )
 SELECT site_id, site_name, region_name, country_name, ts, aqi, category, pm25, pm10,

@@ -1,6 +1,8 @@
 -- Each AQI model's prediction for every clean hour, by walking down every tree.
 -- uses: scaled_values, aqi_models
-WITH RECURSIVE tree_nodes AS (SELECT horizon_hours, unnest(nodes, recursive := true) FROM aqi_models),
+WITH RECURSIVE tree_nodes AS (
+    SELECT horizon_hours, unnest(nodes, recursive := true) FROM aqi_models
+),
 linear AS (
     SELECT site_id, ts, horizon_hours, intercept + coalesce(sum(coefficient * scaled), 0) AS part
     FROM scaled_values

@@ -65,7 +65,7 @@ def record_arrivals(history: KeyedTable, live_rows: DataFrame, margin_hours: int
 
     settled = [f"count_if(ts < {start}) >= 2", "any(ts >= _changed AND aqi IS NOT NULL)"]
     settled += [f"any(ts < {start} AND {name} IS NOT NULL)" for name in FILLED_MEASURES]
-    around = history.read(sites.since(firsts, lead_in)).join(firsts, "site_id")
+    around = history.read(sites.since(firsts, lead_in)).join(sites.for_join(firsts), "site_id")
     reach = checkpoint(summarise(around, ["site_id", "_changed"], _settled=" AND ".join(settled)))
     return Change(
         sites=reach.select("site_id"),

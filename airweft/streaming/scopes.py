@@ -30,11 +30,14 @@ class ChangedSites:
             return cls(count, None)
         return cls(count, [row.site_id for row in per_site.select("site_id").collect()])
 
+    def for_join(self, per_site: DataFrame) -> DataFrame:
+        """A narrow table with one row for each of these sites, broadcast if they are few enough."""
+        fits = fits_broadcast(per_site.sparkSession, self.count, len(per_site.columns))
+        return F.broadcast(per_site) if fits else per_site
+
     def since(self, per_site: DataFrame, start: str) -> Scope:
         """The scope of these sites' rows from each one's ``start`` on; all where that is null."""
-        starts = per_site.selectExpr("site_id", f"{start} AS _since")
-        if fits_broadcast(per_site.sparkSession, self.count, numbers_per_site=1):
-            starts = F.broadcast(starts)
+        starts = self.for_join(per_site.selectExpr("site_id", f"{start} AS _since"))
 
         def narrow(rows: DataFrame) -> DataFrame:
             if self.listed:
