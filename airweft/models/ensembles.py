@@ -20,7 +20,7 @@ from airweft.operators.frames import project
 from airweft.operators.labels import SEED
 from airweft.session import temporary_folder
 
-# Every running task holds this much of a forest's histograms; MLlib's default is sixteen times more.
+# Every running task holds this much of a forest's histograms, where MLlib would take 256 MB.
 _FOREST_TASK_MEGABYTES = 16
 # Boosting makes thousands of light passes, in which starting a small task costs more than it saves.
 _MIN_BOOSTING_TASK_ROWS = 30_000
@@ -28,7 +28,7 @@ _MIN_BOOSTING_TASK_ROWS = 30_000
 # The part of MLlib's saved format that describes the nodes of an ensemble.
 _SAVED_NODES = """
     treeID INT,
-    nodeData STRUCT<id: INT, prediction: DOUBLE, impurityStats: ARRAY<DOUBLE>,
+    nodeData STRUCT<id: INT, prediction: DOUBLE, gain: DOUBLE, impurityStats: ARRAY<DOUBLE>,
                     leftChild: INT, rightChild: INT,
                     split: STRUCT<featureIndex: INT, leftCategoriesOrThreshold: ARRAY<DOUBLE>>>
 """
@@ -106,24 +106,41 @@ def _labelled_vectors(training: TrainingSet) -> DataFrame:
 def export_trees(
     name: str, fitted: RandomForestRegressionModel | GBTRegressionModel, training: TrainingSet
 ) -> Model:
-    """The portable form of an MLlib ensemble that was fitted on ``training.vector()``."""
+    """The portable form of an MLlib ensemble that was fitted on ``training.vector()``.
+
+    A feature's importance is its share of the squared error that all splits remove. MLlib's own
+    figure ignores the learning rate, and so lets the late trees, which mostly fit noise, drown the
+    first. Such a tree fits twice the residual, so at weight w it realises w(1 - w) of its gain.
+    """
     check_size(name, fitted.totalNumNodes)
-    tree_weights = fitted.treeWeights
+    weights = fitted.treeWeights
     if isinstance(fitted, RandomForestRegressionModel):
-        tree_weights = [1 / len(tree_weights)] * len(tree_weights)
-    nodes = _nodes(training.rows.sparkSession, fitted, tree_weights, training.scaler.features)
-    importances = tuple(fitted.featureImportances.toArray().tolist())
-    return Model(name, training.scaler, importances=importances, nodes=nodes)
+        weights = realised = [1 / len(weights)] * len(weights)
+    else:
+        realised = [1.0, *(weight * (1 - weight) for weight in weights[1:])]
+    features = training.scaler.features
+    nodes = _nodes(training.rows.sparkSession, fitted, features, weights, realised)
+    by_feature = nodes.group_by("feature").aggregate([("removed", "sum")]).to_pydict()
+    removed = dict(zip(by_feature["feature"], by_feature["removed_sum"]))
+    total = sum(removed.get(feature, 0.0) for feature in features)
+    shares = tuple(removed.get(f, 0.0) / total if total else 1 / len(features) for f in features)
+    return Model(name, training.scaler, importances=shares, nodes=nodes.drop_columns("removed"))
 
 
 def _nodes(
-    spark: SparkSession, fitted: MLWritable, tree_weights: Sequence[float], features: Sequence[str]
+    spark: SparkSession,
+    fitted: MLWritable,
+    features: Sequence[str],
+    weights: Sequence[float],
+    realised: Sequence[float],
 ) -> pa.Table:
-    """The nodes in the registry's layout, with each tree's weight folded into its leaves."""
+    """The nodes in the registry's layout, with weighted leaves and the error ``removed``."""
     folder = temporary_folder(spark, "ensemble")
     fitted.write().save(folder)
     saved = spark.read.schema(_SAVED_NODES).parquet(f"{folder}/data")
-    weight = f"{array(map(double, tree_weights))}[treeID]"
+
+    def of_tree(values: Sequence[float]) -> str:
+        return f"{array(map(double, values))}[treeID]"
 
     def at_splits(value: str) -> str:
         return f"if(leftChild >= 0, {value}, NULL)"
@@ -136,6 +153,7 @@ def _nodes(
         threshold=at_splits("get(split.leftCategoriesOrThreshold, 0)"),
         left_node=at_splits("leftChild"),
         right_node=at_splits("rightChild"),
-        leaf_value=f"if(leftChild < 0, prediction * {weight}, NULL)",
+        leaf_value=f"if(leftChild < 0, prediction * {of_tree(weights)}, NULL)",
         cover="impurityStats[0]",
+        removed=at_splits(f"gain * impurityStats[0] * {of_tree(realised)}"),
     ).toArrow()

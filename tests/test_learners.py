@@ -56,6 +56,17 @@ def test_exported_trees_predict_what_mllib_does(planted, estimator):
     np.testing.assert_allclose(both["own"], both["prediction"], atol=1e-9)
 
 
+def test_importances_are_shares_of_the_error_that_boosting_removes(spark):
+    # The first stump removes all of CO's variance, 25. The second takes half of the SO₂ effect,
+    # which removes three quarters of its variance, 4.
+    co, so2 = np.tile([0, 0, 1, 1], 10), np.tile([0, 1, 0, 1], 10)
+    rows = frame(spark, series(1, co=co * 1.0, so2=so2 * 1.0, aqi=10.0 * co + 4 * so2))
+    model = Boosting(2, 1, learning_rate=0.25).fit(TrainingSet.of(rows, ["co", "so2"], "aqi"))
+    left = rows.select(model.prediction() - rows.aqi).toArrow()[0].to_numpy()
+    assert np.mean(left**2) == pytest.approx(1)
+    assert model.importances == pytest.approx((25 / 28, 3 / 28))
+
+
 def test_the_network_gradient_equals_finite_differences():
     random = np.random.default_rng(10)
     network = Perceptron.initial((3, 5, 4, 1), seed=1)
