@@ -1,6 +1,7 @@
 """Tokenising batches of texts with a ``tokenizers`` file, each distinct word only once."""
 
 import json
+from functools import cached_property
 from itertools import chain
 
 import numpy as np
@@ -11,8 +12,9 @@ from tokenizers import Tokenizer
 from airweft.llm.arrays import as_binaries, bounds_of, ranges
 from airweft.llm.words import text_bytes
 
-MAX_REMEMBERED_BYTES = 8 << 20
-PARTS_PER_CALL = 4096
+MAX_REMEMBERED_BYTES = 24 << 20
+PARTS_PER_STRING = 64
+STRINGS_PER_CALL = 64
 
 # The first UTF-8 bytes of everything that Unicode counts as white space, and of control codes.
 MAY_OPEN_BLANK = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
@@ -27,50 +29,87 @@ class BatchTokenizer:
     """
 
     def __init__(self, definition: str):
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self.cuts_at_spaces = _cuts_at_spaces(self.tokenizer)
-        self._forget()
+        self.definition = definition
+        self.parts, self.ids = pa.array([], pa.binary()), np.zeros(0, "<u4")
+        self.bounds = np.zeros(1, np.int32)
+
+    @cached_property
+    def tokenizer(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self.definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
+    @cached_property
+    def token_bytes(self) -> np.ndarray:
+        """How many bytes each id of a byte-level vocabulary stands for."""
+        vocabulary = self.tokenizer.get_vocab()
+        lengths = np.zeros(max(vocabulary.values()) + 1, np.int32)
+        lengths[list(vocabulary.values())] = list(map(len, vocabulary))
+        for number, token in self.tokenizer.get_added_tokens_decoder().items():
+            lengths[number] = len(token.content.encode())
+        return lengths
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end, and each text's bounds. Null counts as empty."""
         data, text_bounds = text_bytes(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        if self.cuts_at_spaces:
-            is_cut[:-2] = (data[:-1] == ord(" ")) & ~MAY_OPEN_BLANK[data[1:]]
+        if not _cuts_at_spaces(self.tokenizer):
+            return self._encode_spans(data, text_bounds)
+        is_cut = _opens_token(data)
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
         parts = as_binaries(data, cuts).dictionary_encode()
-        known = self._remember(parts.dictionary)[parts.indices.to_numpy()]
-        sizes = self.sizes[known]
-        ids = self.ids[ranges(bounds_of(self.sizes)[known], sizes)]
-        return ids, bounds_of(sizes)[np.searchsorted(cuts, text_bounds)]
+        known = self._remember(parts.dictionary)
+        starts, sizes = self.bounds[known], self.bounds[known + 1] - self.bounds[known]
+        starts, sizes = starts[parts.indices], sizes[parts.indices]
+        return self.ids[ranges(starts, sizes)], bounds_of(sizes)[np.searchsorted(cuts, text_bounds)]
 
-    def _forget(self) -> None:
-        self.parts = pa.array([], pa.binary())
-        self.sizes, self.ids = np.zeros(0, np.int32), np.zeros(0, "<u4")
+    def _keep_first(self, count: int) -> None:
+        """Forget all but the parts that were met first, which tend to be the frequent ones."""
+        self.parts, self.bounds = self.parts[:count], self.bounds[: count + 1]
+        self.ids = self.ids[: self.bounds[-1]]
 
     def _remember(self, parts: pa.Array) -> np.ndarray:
         """Where these distinct parts are in the memory, after tokenising the new ones."""
         if self.parts.nbytes > MAX_REMEMBERED_BYTES:
-            self._forget()
+            self._keep_first(len(self.parts) // 2)
         found_as = pc.index_in(self.parts, parts).fill_null(-1).to_numpy()
         places = np.full(len(parts), -1)
         places[found_as[found_as >= 0]] = np.flatnonzero(found_as >= 0)
         new = parts.filter(places < 0)
         places[places < 0] = len(self.parts) + np.arange(len(new))
-        sizes, ids = [self.sizes], [self.ids]
-        for start in range(0, len(new), PARTS_PER_CALL):
-            strings = new.slice(start, PARTS_PER_CALL).view(pa.string()).to_pylist()
-            encodings = self.tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-            lists = [encoding.ids for encoding in encodings]
-            sizes.append(np.fromiter(map(len, lists), np.int32))
-            ids.append(np.fromiter(chain.from_iterable(lists), "<u4"))
+        ids, bounds = self._encode_parts(new)
         self.parts = pa.concat_arrays([self.parts, new])
-        self.sizes, self.ids = np.concatenate(sizes), np.concatenate(ids)
+        self.bounds = np.append(self.bounds, (len(self.ids) + bounds[1:]).astype(np.int32))
+        self.ids = np.append(self.ids, ids)
         return places
 
+    def _encode_parts(self, parts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Tokenise many parts as one string, which is quicker, and divide the ids by bytes."""
+        data, bounds = text_bytes(parts)
+        can_follow = _opens_token(data)[bounds] & (np.diff(bounds, append=0) > 1)
+        is_cut = ~can_follow | (np.arange(len(bounds)) % PARTS_PER_STRING == 0)
+        ids, _ = self._encode_spans(data, bounds[is_cut])
+        return ids, np.searchsorted(bounds_of(self.token_bytes[ids]), bounds)
+
+    def _encode_spans(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        strings = as_binaries(data, bounds).view(pa.string()).to_pylist()
+        sizes, ids = [], [np.zeros(0, "<u4")]
+        for start in range(0, len(strings), STRINGS_PER_CALL):
+            some = strings[start : start + STRINGS_PER_CALL]
+            encodings = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
+            lists = [encoding.ids for encoding in encodings]
+            sizes += map(len, lists)
+            ids.append(np.fromiter(chain.from_iterable(lists), "<u4"))
+        return np.concatenate(ids), bounds_of(np.array(sizes))
+
+
+def _opens_token(data: np.ndarray) -> np.ndarray:
+    """For each byte and the end, whether it is a space that a visible character follows."""
+    opens = np.zeros(len(data) + 1, bool)
+    opens[:-2] = (data[:-1] == ord(" ")) & ~MAY_OPEN_BLANK[data[1:]]
+    return opens
+
 
 def _cuts_at_spaces(tokenizer: Tokenizer) -> bool:
     if tokenizer.normalizer is not None or tokenizer.pre_tokenizer is None:
