@@ -1,29 +1,39 @@
 """The corpus operators with production settings, each over a whole table of a folder."""
 
 import os
+from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airweft.llm import jaccard, mixing, packing, substrings
-
+from airweft.llm import (
+    jaccard,
+    mixing,
+    neighbours,
+    packing,
+    quality_classifier,
+    quality_rules,
+    substrings,
+    surrogates,
+    toxicity,
+    warc,
+)
+from airweft.llm.labelled import Fold, binary_labels
+from airweft.llm.statistics import text_statistics
+from airweft.llm.window_network import WindowNetwork
+from airweft.session import materialize, temporary_folder
+
+QUALITY_HOLDOUT, QUALITY_THRESHOLD = Fold(5, 0), 0.3
+TOXICITY_HOLDOUT = Fold(3, 1)
 SOURCE_WEIGHTS = (3, 1, 2)
-TOKENIZER_FILE = "byte_bpe_50k.json"
-END_ID = 1
-
-
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``<name>.parquet`` of a folder."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+TOKENIZER_FILE, END_ID = "byte_bpe_50k.json", 1
+KEY_SETTING, PUBLIC_KEY = "spark.airweft.surrogateSecret", "airweft"
 
 
-def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of each document lies, with a checksum in place of its ids."""
-    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    pieces = packing.cut_pieces(docs, tokenizer, END_ID)
-    return packing.place_pieces(
-        pieces.selectExpr("doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens")
-    )
+def surrogate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with surrogates in place of its personal data."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return surrogates.replace_personal_data(docs, surrogate_key(spark))
 
 
 def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,14 +48,78 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixing.plan_mix(docs, mixing.cyclic_weights(docs, SOURCE_WEIGHTS))
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality by a rule ensemble that has not seen the held-out labels."""
+    statistics = materialize(text_statistics(read_table(spark, data_dir, "documents")))
+    labels = binary_labels(read_table(spark, data_dir, "labels"), "quality")
+    model = quality_classifier.fit_rule_ensemble(statistics, labels.where(~QUALITY_HOLDOUT.holds()))
+    return _predictions(statistics, QUALITY_HOLDOUT, model.score(), QUALITY_THRESHOLD)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity by a recurrent network that has not seen the held-out labels."""
+    docs = read_table(spark, data_dir, "documents")
+    score = toxicity.toxicity_score(spark, toxicity_network(docs, data_dir))
+    return _predictions(docs, TOXICITY_HOLDOUT, score, toxicity.THRESHOLD)
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents as pieces of sequences of 2,048 tokens."""
     return packing_manifest(read_table(spark, data_dir, "documents"))
 
 
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page as read back from WARC files in which copies revisit the first response."""
+    folder = temporary_folder(spark, "archives")
+    warc.write_archives(read_table(spark, data_dir, "pages"), folder, datetime.now(timezone.utc))
+    return warc.read_index(spark, folder).drop("url")
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 largest inner products of each vector whose id is divisible by 20."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return neighbours.nearest_neighbours(vectors.where("vec_id % 20 = 0"), vectors)
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document passes the base rules and the cutoffs certified for its language."""
+    labels = binary_labels(read_table(spark, data_dir, "labels"), "quality")
+    return quality_rules.screen_documents(read_table(spark, data_dir, "documents"), labels).verdicts
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What remains of each document without the 13-word windows that an earlier one has."""
     cleaned = substrings.remove_repeated_passages(read_table(spark, data_dir, "documents"), 13)
     kept_words = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
     digest = F.sha2(F.coalesce(kept_words, F.lit("")), 256).alias("kept_sha256")
     return cleaned.select("doc_id", "n_words", "n_removed", digest)
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The table ``<name>.parquet`` of a folder."""
+    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+
+
+def surrogate_key(spark: SparkSession) -> str:
+    """The session's key for surrogates. The default is public, so set your own for real data."""
+    return spark.conf.get(KEY_SETTING, PUBLIC_KEY)
+
+
+def toxicity_network(docs: DataFrame, data_dir: str) -> WindowNetwork | None:
+    """The network for these documents, from the folder's labels outside the held-out fold."""
+    labels = binary_labels(read_table(docs.sparkSession, data_dir, "labels"), "toxic")
+    return toxicity.fit_toxicity(docs, labels.where(~TOXICITY_HOLDOUT.holds()))
+
+
+def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of each document lies, with a checksum in place of its ids."""
+    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    pieces = packing.cut_pieces(docs, tokenizer, END_ID)
+    return packing.place_pieces(
+        pieces.selectExpr("doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens")
+    )
+
+
+def _predictions(rows: DataFrame, holdout: Fold, score: Column, threshold: float) -> DataFrame:
+    scored = rows.select("doc_id", holdout.holds().alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
