@@ -17,6 +17,10 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.driver.memory": "3g",
+        # Small tables are done before the optimising compiler would pay for itself.
+        "spark.driver.extraJavaOptions": (
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+        ),
     }
     session = build_session("airweft-tests", "local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
@@ -24,13 +28,20 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def tiny_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01.", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def small_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+def tiny_dir(data_root):
+    return f"{data_root}/sf0.001"
+
+
+@pytest.fixture(scope="session")
+def small_dir(data_root):
+    return f"{data_root}/sf0.01"
 
 
 @pytest.fixture(scope="session")
