@@ -41,7 +41,8 @@ def archive(spark, tmp_path_factory):
 
 def test_every_page_comes_back(spark, archive):
     found = records(warc.read_pages(spark, str(archive)))
-    assert Counter(tuple(row.values()) for row in found) == Counter(ROWS)
+    expected = [(page_id, url, html or "") for page_id, url, html in ROWS]
+    assert Counter(tuple(row.values()) for row in found) == Counter(expected)
 
 
 def test_copies_of_100_bytes_revisit_the_smallest_id(spark, archive):
