@@ -7,7 +7,7 @@ from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
@@ -27,8 +27,8 @@ class Predictor(Protocol):
 
     name: str
 
-    def prediction(self) -> Column:
-        """The predicted label, computed from the row's unscaled feature columns."""
+    def with_prediction(self, rows: DataFrame, name: str) -> DataFrame:
+        """The rows with a further column: the label predicted from their unscaled features."""
 
 
 @dataclass(frozen=True)
@@ -78,6 +78,10 @@ class Model:
 
         return F.arrow_udf(predict_trees, DoubleType())(*self._inputs())
 
+    def with_prediction(self, rows: DataFrame, name: str) -> DataFrame:
+        """The rows with the prediction as a further column."""
+        return rows.withColumn(name, self.prediction())
+
     def contributions(self) -> Column:
         """An array that says how far each feature moves the prediction.
 

@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.ml.functions import array_to_vector
@@ -17,8 +17,9 @@ from airweft.operators.frames import derive
 from airweft.operators.labels import SEED
 from airweft.session import checkpoint, concurrently
 
-# Learners cache a task's rows, a forest together with one bootstrap count per tree.
-_MAX_ROWS_PER_TASK = 250_000
+# Learners hold a task's rows in memory.
+MAX_ROWS_PER_TASK = 250_000
+MIN_TASKS = 8
 
 
 @dataclass(frozen=True)
@@ -29,34 +30,29 @@ class TrainingSet:
     scaler: Scaler
     label: str
     n_rows: int
+    n_tasks: int
 
     @classmethod
     def of(
-        cls, rows: DataFrame, features: Sequence[str], label: str, min_tasks: int | None = None
+        cls, rows: DataFrame, features: Sequence[str], label: str, min_tasks: int = MIN_TASKS
     ) -> "TrainingSet":
         """Prepare rows that have a distinct ``site_id`` and ``ts``. They are read three times.
 
         Where a row goes depends only on its key. Each task thus sees a fair sample of all sites,
-        however uneven these are, and a seeded learner repeats its result. By default every core
-        gets a task; a fixed ``min_tasks`` makes the result repeat on a cluster of any size.
+        however uneven these are, and a seeded learner repeats its result on a cluster of any size.
         """
         spark = rows.sparkSession
         n_rows = rows.count()
         if not n_rows:
             raise NoUsableRows(f"There are no training rows for {label}.")
-        min_tasks = min_tasks or spark.sparkContext.defaultParallelism
-        n_tasks = max(min_tasks, math.ceil(n_rows / _MAX_ROWS_PER_TASK))
+        n_tasks = max(min_tasks, math.ceil(n_rows / MAX_ROWS_PER_TASK))
         needed = rows.selectExpr("site_id", "ts", *features, label)
         drawn = derive(needed, _lot=f"xxhash64(site_id, ts, {SEED})")
         shuffled = drawn.repartition(n_tasks, "_lot").sortWithinPartitions("_lot").drop("_lot")
         spread, scaler = concurrently(
             spark, [lambda: checkpoint(shuffled), lambda: Scaler.fit(rows, features)]
         )
-        return cls(spread, scaler.settled(), label, n_rows)
-
-    def with_larger_tasks(self, min_rows: int) -> "TrainingSet":
-        """The same set in fewer tasks, if its tasks would have fewer than ``min_rows`` rows."""
-        return replace(self, rows=self.rows.coalesce(math.ceil(self.n_rows / min_rows)))
+        return cls(spread, scaler.settled(), label, n_rows, n_tasks)
 
     def vector(self) -> Column:
         """The standardised features as an MLlib vector."""

@@ -1,0 +1,87 @@
+"""Trees that stay in a table, and are scored and explained there in groups."""
+
+import math
+from collections.abc import Callable
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from airweft.functions.scalars import array, text
+from airweft.models.model import Model, check_size
+from airweft.models.scaling import Scaler
+from airweft.models.shipping import to_lists, to_matrix
+from airweft.models.training_set import MAX_ROWS_PER_TASK, MIN_TASKS
+from airweft.models.trees import Trees
+from airweft.operators.frames import derive, project, summarise
+from airweft.schemas import KEY, KEY_SCHEMA
+
+_NODES_PER_GROUP = 250_000
+
+
+@dataclass(frozen=True)
+class TreeTable:
+    """An ensemble whose prediction is the sum of one leaf per tree.
+
+    ``nodes`` has the registry's layout, except that ``feature`` is a place in the scaler's order,
+    and also the squared error that each split has ``removed``.
+    """
+
+    name: str
+    scaler: Scaler
+    nodes: DataFrame
+
+    def portable(self) -> Model:
+        """The same trees as one model. A feature's importance is its share of the error removed."""
+        check_size(self.name, self.nodes.count())
+        nodes, features = self._named_nodes().toArrow(), self.scaler.features
+        by_feature = nodes.group_by("feature").aggregate([("removed", "sum")]).to_pydict()
+        removed = dict(zip(by_feature["feature"], by_feature["removed_sum"]))
+        total = sum(removed.get(name, 0.0) for name in features)
+        shares = tuple(removed.get(f, 0.0) / total if total else 1 / len(features) for f in features)
+        return Model(self.name, self.scaler, importances=shares, nodes=nodes.drop_columns("removed"))
+
+    def with_prediction(self, rows: DataFrame, name: str) -> DataFrame:
+        """Rows that have a distinct site and time, with the prediction as a further column."""
+        sums = self._summed(rows, lambda trees, scaled: trees.predict(scaled)[:, None], width=1)
+        return rows.join(project(sums, *KEY, **{name: "sums[0]"}), list(KEY))
+
+    def shapley_values(self, rows: DataFrame) -> DataFrame:
+        """Site, time and the array ``contributions`` with each feature's exact Shapley value."""
+        sums = self._summed(rows, Trees.shapley_values, width=len(self.scaler.features))
+        return sums.withColumnRenamed("sums", "contributions")
+
+    def _named_nodes(self) -> DataFrame:
+        return derive(self.nodes, feature=f"get({array(map(text, self.scaler.features))}, feature)")
+
+    def _summed(
+        self, rows: DataFrame, evaluate: Callable[[Trees, np.ndarray], np.ndarray], width: int
+    ) -> DataFrame:
+        """Let each block of rows meet each group of trees, and add up what the groups say."""
+        features = self.scaler.features
+        n_groups = max(MIN_TASKS, math.ceil(self.nodes.count() / _NODES_PER_GROUP))
+        n_blocks = rows.count() // MAX_ROWS_PER_TASK + 1
+
+        def evaluate_pair(block: pa.Table, group: pa.Table) -> pa.Table:
+            values = np.zeros((len(block), width))
+            if len(block) and len(group):
+                scaled = to_matrix(block[name] for name in features)
+                values = evaluate(Trees.from_nodes(group, features), scaled)
+            return block.select(["site_id", "ts"]).append_column("part", to_lists(values))
+
+        blocks = project(
+            rows,
+            *KEY,
+            **self.scaler.scaled(),
+            _block=f"int(pmod(xxhash64(site_id, ts), {n_blocks}))",
+            _group=f"explode(sequence(0, {n_groups - 1}))",
+        )
+        groups = derive(
+            self._named_nodes().drop("removed"),
+            _block=f"explode(sequence(0, {n_blocks - 1}))",
+            _group=f"tree % {n_groups}",
+        )
+        pairs = blocks.groupBy("_block", "_group").cogroup(groups.groupBy("_block", "_group"))
+        parts = pairs.applyInArrow(evaluate_pair, f"{KEY_SCHEMA}, part ARRAY<DOUBLE>")
+        return summarise(parts, KEY, sums=array(f"sum(part[{n}])" for n in range(width)))

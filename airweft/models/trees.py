@@ -92,53 +92,75 @@ class Trees(NamedTuple):
             splits = np.concatenate(levels)
             right = by_feature[self.feature[splits]] > self.threshold[splits, None]
             examples, kind = _distinct_columns(right)
-            pieces = np.array_split(examples, 1 + len(examples) * len(splits) // _PIECE)
-            explained = [self._explain(levels, right[:, rows], scaled.shape[1]) for rows in pieces]
+            rows_per_piece = max(8, _PIECE // (4 * len(splits)))
+            pieces = np.array_split(examples, 1 + len(examples) // rows_per_piece)
+            explainer = _Explainer(self, levels, scaled.shape[1])
+            explained = [explainer.explain(right[:, rows]) for rows in pieces]
             values += np.concatenate(explained)[kind]
         return values
 
-    def _explain(self, levels: list[np.ndarray], right: np.ndarray, n_features: int) -> np.ndarray:
-        """Shapley values from one tree, given which way each row goes at each of its splits.
 
-        If each feature is known with chance t, the tree's mean value is a polynomial in t, and a
-        Shapley value is the integral over t of its derivative by one feature's chance (Owen, 1972).
-        A leaf's weight has one factor per feature on its path: t if the row passes all tests of
-        that feature, plus (1 - t) times the share of the cover that does. Gauss-Legendre points
-        integrate this exactly. One sweep down multiplies the factors and one sweep up adds the
-        leaves. Where a feature is tested again, its new factor replaces the one from above.
-        """
+class _Explainer:
+    """Shapley values from one tree.
+
+    If each feature is known with chance t, the tree's mean value is a polynomial in t, and a
+    Shapley value is the integral over t of its derivative by one feature's chance (Owen, 1972).
+    A leaf's weight has one factor per feature on its path: t if the row passes all tests of that
+    feature, plus (1 - t) times the share of the cover that does. Gauss-Legendre points integrate
+    this exactly. Where a feature is tested again, its new factor replaces the one from above. A row
+    passes neither, the earlier or both of these, so each node's three cases are worked out once.
+    """
+
+    def __init__(self, trees: Trees, levels: list[np.ndarray], n_features: int):
         points, weights = np.polynomial.legendre.leggauss((min(len(levels), n_features) + 1) // 2)
-        t, weights = (points[:, None] + 1) / 2, weights / 2
-        n_rows = right.shape[1]
-        nodes = np.concatenate([levels[0], self.children[np.concatenate(levels)].ravel()])
-        splits = np.flatnonzero(self.children[nodes, 0] != nodes)
-        parent = np.concatenate([[0], splits.repeat(2)])
-        tested = self.feature[nodes[parent]]
+        t, weights = (points + 1) / 2, weights / 2
+        nodes = np.concatenate([levels[0], trees.children[np.concatenate(levels)].ravel()])
+        is_split = trees.children[nodes, 0] != nodes
+        parent = np.concatenate([[0], np.flatnonzero(is_split).repeat(2)])
+        tested = trees.feature[nodes[parent]]
         ends = 1 + 2 * np.cumsum([0, *map(len, levels)])
-        tiers = [np.arange(start, end) for start, end in zip(ends, ends[1:])]
 
-        passes = np.ones((len(nodes), n_rows), dtype=bool)
-        passes[1::2], passes[2::2] = ~right, right
-        share = self.cover[nodes] / self.cover[nodes[parent]]
-        last_test = np.zeros((len(nodes), n_features), dtype=int)
-        earlier = np.zeros(len(nodes), dtype=int)
-        factor = np.ones((len(nodes), len(t), n_rows))
-        reach = factor.copy()
-        for tier in tiers:
+        share = trees.cover[nodes] / trees.cover[nodes[parent]]
+        last_test = np.zeros((len(nodes), n_features), dtype=np.int32)
+        self.earlier = np.zeros(len(nodes), dtype=int)
+        for tier in map(np.arange, ends, ends[1:]):
             last_test[tier] = last_test[parent[tier]]
-            earlier[tier] = above = last_test[tier, tested[tier]]
+            self.earlier[tier] = last_test[tier, tested[tier]]
             last_test[tier, tested[tier]] = tier
-            passes[tier] &= passes[above]
-            share[tier] *= share[above]
-            factor[tier] = t * passes[tier, None] + (1 - t) * share[tier, None, None]
-            reach[tier] = reach[parent[tier]] * factor[tier] / factor[above]
-
-        below = reach * self.value[nodes, None, None]
-        for tier in reversed(tiers):
-            below[parent[tier[::2]]] = below[tier[::2]] + below[tier[1::2]]
-        slope = (passes - share[:, None])[:, None] / factor
-        credit = weights @ (below * (slope - slope[earlier]))
-        return credit.T @ np.eye(n_features)[tested]
+            share[tier] *= share[self.earlier[tier]]
+
+        def factor_and_slope(passes: list[int], shares: np.ndarray) -> tuple[np.ndarray, ...]:
+            lift = np.array(passes)[:, None] - shares[:, None, None]
+            factor = shares[:, None, None] + t * lift
+            return factor, lift / factor
+
+        factor, slope = factor_and_slope([0, 0, 1], share)
+        factor_above, slope_above = factor_and_slope([0, 1, 1], share[self.earlier])
+        own_value = np.where(is_split, 1.0, trees.value[nodes])[:, None, None]
+        self.ratios = (own_value * factor / factor_above).reshape(-1, len(t))
+        self.credits = (weights * (slope - slope_above)).reshape(-1, len(t))
+        self.tiers = [(slice(a, b), parent[a:b:2]) for a, b in zip(ends, ends[1:])]
+        self.tested = np.eye(n_features)[tested]
+
+    def explain(self, right: np.ndarray) -> np.ndarray:
+        """The values per row and feature, given which way each row goes at each split.
+
+        One sweep down multiplies the factors, and one sweep up adds the leaves.
+        """
+        passes = np.ones((len(self.earlier), right.shape[1]), dtype=bool)
+        passes[1::2], passes[2::2] = ~right, right
+        for tier, _ in self.tiers:
+            passes[tier] &= passes.take(self.earlier[tier], axis=0)
+        cases = 3 * np.arange(len(passes))[:, None] + passes + passes.take(self.earlier, axis=0)
+
+        reach = self.ratios.take(cases, axis=0)
+        flat = reach.reshape(len(reach), -1)
+        siblings = [flat[tier].reshape(len(parents), 2, -1) for tier, parents in self.tiers]
+        for pairs, (_, parents) in zip(siblings, self.tiers):
+            pairs *= flat.take(parents, axis=0)[:, None]
+        for pairs, (_, parents) in zip(siblings[::-1], self.tiers[::-1]):
+            flat[parents] = pairs[:, 0] + pairs[:, 1]
+        return np.einsum("nrt,nrt->nr", reach, self.credits.take(cases, axis=0)).T @ self.tested
 
 
 def _distinct_columns(bits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

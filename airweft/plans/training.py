@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airweft.errors import MissingInput, NoUsableRows
 from airweft.functions.scalars import array, text
-from airweft.models.ensembles import Boosting, Forest
+from airweft.models.boosting import Boosting
+from airweft.models.forest import Forest
 from airweft.models.model import Model, Models
 from airweft.models.registry import load_models, save_models
 from airweft.models.ridge import Ridge, joined_prediction

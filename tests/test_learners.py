@@ -3,11 +3,12 @@
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
+from pyspark.ml.regression import GBTRegressor
 
 from airweft.errors import NoUsableRows
-from airweft.models import clustering, ensembles
-from airweft.models.ensembles import Boosting, Forest
+from airweft.models import boosting, clustering, splitting
+from airweft.models.boosting import Boosting
+from airweft.models.forest import Forest
 from airweft.models.network import Network
 from airweft.models.perceptron import Perceptron
 from airweft.models.ridge import Ridge
@@ -15,10 +16,11 @@ from airweft.models.training_set import TrainingSet
 from airweft.operators.evaluation import leaderboard, regression_metrics
 from airweft.operators.explanation import against_background
 from airweft.operators.labels import split_chronological
+from airweft.plans import outlooks, studies, training
 from airweft.plans.selection import compare_learners
 from airweft.queries.explanation import kmeans_background
 from airweft.schemas import AQI_FEATURES
-from tests.support import assert_same_rows, frame, records, series, stated
+from tests.support import assert_same_rows, column, frame, records, series, stated
 
 FEATURES = ("co", "so2", "no2")
 
@@ -35,7 +37,7 @@ def planted(spark):
 
 
 def test_nonlinear_learners_beat_ridge_which_beats_the_mean(planted):
-    learners = [Forest(8, 6), Boosting(6, 4, 0.2), Ridge(), Network(passes=5)]
+    learners = [Forest(8, 6), Boosting(6, 4, 0.4), Ridge(), Network(passes=5, batch_size=8)]
     result = compare_learners(planted, learners, FEATURES, "aqi", hours=0)
     r2 = {row["model_name"]: row["r2"] for row in records(result.metrics)}
     assert 0.2 < r2.pop("ridge_regression") < 0.5
@@ -45,23 +47,95 @@ def test_nonlinear_learners_beat_ridge_which_beats_the_mean(planted):
     assert sum(importances) == pytest.approx(1) and importances[2] < 0.02
 
 
-@pytest.mark.parametrize("estimator", [RandomForestRegressor, GBTRegressor])
-def test_exported_trees_predict_what_mllib_does(planted, estimator):
-    training = TrainingSet.of(planted, FEATURES, "aqi")
-    rows = training.rows.withColumn("features", training.vector())
-    sized = {"numTrees": 3} if estimator is RandomForestRegressor else {"maxIter": 3}
-    fitted = estimator(labelCol="aqi", maxDepth=3, **sized).fit(rows)
-    model = ensembles.export_trees("trees", fitted, training)
+def predictions(model, rows) -> list[float]:
+    return column(model.with_prediction(rows, "predicted"), "predicted")
+
+
+def test_the_jobs_use_their_documented_settings():
+    forest, ridge, boosted = training.CANDIDATES
+    assert (forest, ridge, boosted) == (Forest(), Ridge(), Boosting())
+    assert (forest.n_trees, forest.max_depth, forest.seed, ridge.penalty) == (30, 8, 42, 10)
+    assert boosted == Boosting(150, 6, 0.05, row_share=1, feature_share=1, seed=42)
+    assert studies.IMPORTANCE_BOOSTING == Boosting(500, 6, 0.05, row_share=0.8, feature_share=0.8)
+    assert (studies.STUDY_FOREST.n_trees, studies.STUDY_FOREST.max_depth) == (200, 16)
+    assert studies.STUDY_RIVALS == (Ridge(1), Network(hidden=(64, 32), passes=20))
+    assert outlooks.ALIGNED_CANDIDATES == (forest, ridge)
+    assert outlooks.RECURSIVE_FOREST == Forest(300, 10)
+    assert outlooks.MEAN_COVARIATE_FOREST == Forest(200, 10)
+
+
+def test_exported_trees_predict_what_mllib_does(planted):
+    prepared = TrainingSet.of(planted, FEATURES, "aqi")
+    rows = prepared.rows.withColumn("features", prepared.vector())
+    fitted = GBTRegressor(labelCol="aqi", maxDepth=3, maxIter=3).fit(rows)
+    model = boosting.export_trees("trees", fitted, prepared)
     both = fitted.transform(rows).select("prediction", model.prediction().alias("own")).toArrow()
     np.testing.assert_allclose(both["own"], both["prediction"], atol=1e-9)
 
 
+def test_a_second_tree_moves_a_residual_of_five_by_a_quarter(spark):
+    co, so2 = np.tile([0.0, 0, 1, 1], 10), np.tile([0.0, 1, 0, 1], 10)
+    rows = frame(spark, series(1, co=co, so2=so2, aqi=100 * co + 10 * so2))
+    model = Boosting(n_trees=2, max_depth=1).fit(TrainingSet.of(rows, ["co", "so2"], "aqi"))
+    assert predictions(model, rows)[:4] == pytest.approx([4.75, 5.25, 104.75, 105.25])
+
+
+def test_a_forest_depends_on_neither_cores_nor_where_subtrees_are_finished(planted, monkeypatch):
+    def grown(cores: int, subtree_rows: int) -> list[dict]:
+        monkeypatch.setattr(type(planted.sparkSession.sparkContext), "defaultParallelism", cores)
+        prepared = TrainingSet.of(planted.repartition(cores), FEATURES, "aqi")
+        assert prepared.rows.rdd.getNumPartitions() == 8
+        return records(Forest(3, 5, subtree_rows).grow(prepared).nodes, "tree", "node")
+
+    assert grown(cores=2, subtree_rows=10**6) == grown(cores=13, subtree_rows=0)
+
+
+def test_every_split_is_the_best_of_all_features_and_bins():
+    random = np.random.default_rng(8)
+    bins = random.integers(0, 128, (300, 3), dtype=np.uint8)
+    sample = splitting.Sample(bins, random.integers(0, 1000, 300), random.integers(1, 4, 300))
+
+    def error(rows: np.ndarray) -> float:
+        labels = sample.labels[rows].repeat(sample.weights[rows])
+        return labels.var() * len(labels) if len(labels) else 0.0
+
+    members = {0: np.ones(300, bool)}
+    for level in splitting.grow_below(sample, 0, 7, np.ones(3)):
+        for node, feature, last_bin, gain in zip(*level[:4]):
+            rows, chosen = members[node], bins[:, feature] <= last_bin
+            sides = [chosen, *(values <= cut for values in bins.T for cut in set(values[rows]))]
+            gains = [error(rows) - error(rows & side) - error(rows & ~side) for side in sides]
+            assert (gains[0], max(gains)) == pytest.approx((gain, gain), abs=1e-5)
+            members[2 * node + 1], members[2 * node + 2] = rows & chosen, rows & ~chosen
+
+
+def test_stored_trees_score_and_explain_like_portable_ones(planted):
+    stored = Forest(10, 12).grow(TrainingSet.of(planted.where("NOT is_test"), FEATURES, "aqi"))
+    model, rows = stored.portable(), planted.where("is_test AND site_id = 1")
+    assert predictions(stored, rows) == pytest.approx(predictions(model, rows))
+    values = np.array(column(stored.shapley_values(rows), "contributions"))
+    assert values.sum(1) + model.trees.expected_value() == pytest.approx(predictions(model, rows))
+    assert sum(model.importances) == pytest.approx(1) and model.importances[2] < 0.02
+
+
+def test_a_forest_on_one_row_predicts_its_label(spark):
+    rows = frame(spark, series(1, co=[1.0], aqi=[7.5]))
+    assert predictions(Forest(3).fit(TrainingSet.of(rows, ["co"], "aqi")), rows) == [7.5]
+
+
+def test_the_network_converges_over_many_shards_and_legs(planted):
+    prepared = TrainingSet.of(planted, FEATURES, "aqi", min_tasks=16)
+    model = Network(passes=3, batch_size=4, steps_apart=40).fit(prepared)
+    actual = np.array(column(planted, "aqi"))
+    assert np.mean((actual - predictions(model, planted)) ** 2) < 0.05 * actual.var()
+
+
 def test_importances_are_shares_of_the_error_that_boosting_removes(spark):
     # The first stump removes all of CO's variance, 25. The second takes half of the SO₂ effect,
     # which removes three quarters of its variance, 4.
     co, so2 = np.tile([0, 0, 1, 1], 10), np.tile([0, 1, 0, 1], 10)
     rows = frame(spark, series(1, co=co * 1.0, so2=so2 * 1.0, aqi=10.0 * co + 4 * so2))
-    model = Boosting(2, 1, learning_rate=0.25).fit(TrainingSet.of(rows, ["co", "so2"], "aqi"))
+    model = Boosting(2, 1, learning_rate=0.5).fit(TrainingSet.of(rows, ["co", "so2"], "aqi"))
     left = rows.select(model.prediction() - rows.aqi).toArrow()[0].to_numpy()
     assert np.mean(left**2) == pytest.approx(1)
     assert model.importances == pytest.approx((25 / 28, 3 / 28))
@@ -135,11 +209,11 @@ def test_there_are_only_as_many_clusters_as_different_points(spark):
 
 
 def test_weighted_centres_serve_as_the_background_of_a_linear_model(planted):
-    training = TrainingSet.of(planted.where("co > 0"), FEATURES, "aqi")
+    prepared = TrainingSet.of(planted.where("co > 0"), FEATURES, "aqi")
     model = Ridge().fit(TrainingSet.of(planted, FEATURES, "aqi"))
-    _, background = clustering.cluster_rows(training, k=3, max_passes=2)
+    _, background = clustering.cluster_rows(prepared, k=3, max_passes=2)
     centred = against_background(model, background.means())
-    both = training.rows.select(model.prediction().alias("a"), centred.prediction().alias("b"))
+    both = prepared.rows.select(model.prediction().alias("a"), centred.prediction().alias("b"))
     original, moved = both.toArrow().columns
     np.testing.assert_allclose(moved, original)
     assert centred.intercept == pytest.approx(np.mean(original))
