@@ -1,5 +1,7 @@
 """Looking at folders through the same Hadoop file systems that Spark reads and writes."""
 
+from collections.abc import Iterator
+from contextlib import closing
 from datetime import datetime, timezone
 from pathlib import Path
 
@@ -15,9 +17,39 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 def completed_folders(spark: SparkSession, pattern: str) -> list[str]:
     """The folders that match a glob and whose write Spark has marked as successful, in order."""
-    file_system, markers = locate(spark, f"{pattern}/_SUCCESS")
-    found = file_system.globStatus(markers) or []
-    return sorted(marker.getPath().toString().removesuffix("/_SUCCESS") for marker in found)
+    return [marker.removesuffix("/_SUCCESS") for marker in matching(spark, f"{pattern}/_SUCCESS")]
+
+
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders that match a glob, in order."""
+    file_system, located = locate(spark, pattern)
+    return sorted(found.getPath().toString() for found in file_system.globStatus(located) or [])
+
+
+def completed_backwards(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """Like ``completed_folders`` from the last one back, looking only into those asked for."""
+    file_system, located = locate(spark, pattern)
+    found = file_system.globStatus(located) or []
+    for place in reversed(range(len(found))):
+        folder = found[place].getPath()
+        if file_system.exists(folder.suffix("/_SUCCESS")):
+            yield folder.toString()
+
+
+def write_note(spark: SparkSession, path: str, note: str) -> None:
+    """Keep a short text in the file ``path``."""
+    file_system, located = locate(spark, path)
+    with closing(file_system.create(located)) as file:
+        file.write(note.encode())
+
+
+def read_note(spark: SparkSession, path: str) -> str | None:
+    """The text in a small file; ``None`` if there is none."""
+    file_system, located = locate(spark, path)
+    if not file_system.exists(located):
+        return None
+    with closing(file_system.open(located)) as file:
+        return file.readAllBytes().decode()
 
 
 def holds_only(spark: SparkSession, folder: str, pattern: str) -> bool:
@@ -46,6 +78,12 @@ def mounted_path(spark: SparkSession, path: str) -> Path | None:
     return Path(uri.getPath()) if uri.getScheme() == "file" else None
 
 
+def uri(spark: SparkSession, path: str) -> str:
+    """``path`` as a complete, escaped URI."""
+    file_system, located = locate(spark, path)
+    return file_system.makeQualified(located).toUri().toString().replace(":///", ":/")
+
+
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop ``FileSystem`` and ``Path`` behind a path."""
     located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)

@@ -7,7 +7,9 @@ from pyspark.sql.types import (
     FloatType,
     MapType,
     NumericType,
+    StructField,
     StructType,
+    VariantType,
 )
 
 from airweft.functions.scalars import bind, finite, identifier, struct, text
@@ -17,33 +19,25 @@ _STRICT_JSON = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'f
 
 
 def parse_reply(body: str, schema: str) -> str:
-    """A JSON body as a struct of the DDL ``schema``.
+    """A JSON body as a struct of the DDL ``schema``; null unless all of it is one JSON object.
 
-    A body that is not valid JSON has no fields. A value of the wrong type becomes null on its own,
-    without shifting or dropping its neighbours. ``from_json`` alone would lose the whole array
-    around such a value, so the few bodies that it rejects are read again, value by value.
+    A value of the wrong type becomes null on its own, without shifting or dropping its neighbours.
+    ``from_json`` alone would lose the whole array around such a value, so the few bodies that it
+    rejects are read again, value by value. Of a repeated key, the last value counts.
     """
-    shape = StructType.fromDDL(schema).add("_misfit", "string")
-    typed = f"from_json({body}, {text(shape.simpleString())}, {_STRICT_JSON})"
-    salvaged = bind("document", f"try_parse_json({body})", _salvage("document", shape))
-    reply = bind("typed", typed, f"if(typed._misfit IS NULL, typed, {salvaged})")
-    return f"if({ends_as_object(body)}, {reply}, NULL)"
-
-
-def ends_as_object(body: str) -> str:
-    """Whether a body ends with a closing brace. Spark's parsers ignore what follows a document."""
-    trimmed = rf"trim(TRAILING ' \t\r\n' FROM {body})"
-    return f"(endswith({body}, '}}') OR endswith({trimmed}, '}}'))"
-
-
-def is_json_object(body: str) -> str:
-    """Whether a body is a complete JSON object; no value is converted to find out."""
-    return f"({ends_as_object(body)} AND json_object_keys({body}) IS NOT NULL)"
-
-
-def json_string_at(body: str, path: str) -> str:
-    """The JSON string at ``path`` in a body; null if something else, or nothing, is there."""
-    value = f"try_variant_get(try_parse_json({body}), {text(path)})"
+    shape = StructType.fromDDL(schema)
+    typed = f"from_json({_enveloped(body)}, {_envelope_of(shape)}, {_STRICT_JSON})"
+    salvaged = bind(
+        "document", _document(body, shape), f"nvl2(document, {_salvage('document', shape)}, NULL)"
+    )
+    whole = "if(typed.closed AND size(typed.bodies) = 1, typed.bodies[0], NULL)"
+    return bind("typed", typed, f"if(typed._misfit IS NULL, {whole}, {salvaged})")
+
+
+def json_string_in(body: str, field: str) -> str:
+    """The JSON string in a body's ``field``; null if something else, or nothing, is there."""
+    document = _document(body, StructType().add(field, "string"))
+    value = f"try_variant_get({document}, '$.{field}')"
     return bind("found", value, "if(schema_of_variant(found) = 'STRING', string(found), NULL)")
 
 
@@ -66,6 +60,39 @@ def strictly_valid(value: str, shape: DataType, depth: int = 0) -> str:
     return value
 
 
+def _enveloped(body: str) -> str:
+    """Spark's parsers ignore what follows a document, but not what follows it within another."""
+    return f"""concat('{{"bodies":[', {body}, '],"closed":true}}')"""
+
+
+def _envelope_of(shape: DataType) -> str:
+    return text(f"bodies ARRAY<{shape.simpleString()}>, closed BOOLEAN, _misfit STRING")
+
+
+def _document(body: str, shape: StructType) -> str:
+    """A body as a variant; null unless all of it is one JSON object.
+
+    A variant cannot hold a key twice, so such a body is read along ``shape`` down to its values.
+    """
+    envelope = _enveloped(body)
+    by_shape = f"from_json({envelope}, {_envelope_of(_with_variants(shape))}, {_STRICT_JSON})"
+    parsed = f"coalesce(try_parse_json({envelope}), to_variant_object({by_shape}))"
+    is_valid = f"json_object_keys({envelope}) = array('bodies', 'closed')"
+    bodies = f"if({is_valid}, try_variant_get({parsed}, '$.bodies', 'ARRAY<VARIANT>'), NULL)"
+    is_object = "size(bodies) = 1 AND startswith(to_json(get(bodies, 0)), '{')"
+    return bind("bodies", bodies, f"if({is_object}, bodies[0], NULL)")
+
+
+def _with_variants(shape: DataType) -> DataType:
+    if isinstance(shape, StructType):
+        return StructType([StructField(each.name, _with_variants(each.dataType)) for each in shape])
+    if isinstance(shape, ArrayType):
+        return ArrayType(_with_variants(shape.elementType))
+    if isinstance(shape, MapType):
+        return MapType(shape.keyType, _with_variants(shape.valueType))
+    return VariantType()
+
+
 def _salvage(variant: str, shape: DataType, depth: int = 0) -> str:
     """Convert a variant to ``shape``, with null for each part that does not fit."""
     item = f"item_{depth}"

@@ -99,7 +99,7 @@ def run_backfill(
             lambda: materialize(archived_hours(landing)),
             lambda: checkpoint(site_sensors(landing)),
             lambda: materialize(hourly_totals(readings, by=["sensor_id"])),
-            lambda: checkpoint(_unusable_replies(landing)),
+            lambda: checkpoint(_unusable_replies(landing, first_day)),
         ],
     )
     ground = means_of(pool_totals(totals.join(sensors, "sensor_id")))
@@ -143,9 +143,10 @@ def site_sensors(landing: Landing) -> DataFrame:
     return near.join(sensors_at(locations), "location_id").select("site_id", "sensor_id").distinct()
 
 
-def _unusable_replies(landing: Landing) -> DataFrame:
+def _unusable_replies(landing: Landing, first_day: date) -> DataFrame:
     hourly = [feed.unusable(feed.replies(landing, "archive")) for feed in HOURLY_FEEDS]
-    return union_all([*hourly, *(unusable_pages(landing.table(name), name) for name in PAGES)])
+    paged = [unusable_pages(landing.table(name), name, first_day) for name in PAGES]
+    return union_all([*hourly, *paged])
 
 
 def _unmeasured_sites(

@@ -12,6 +12,8 @@ from airweft.operators.frames import derive, keep_last, project
 from airweft.sources.landing import Landing
 from airweft.sources.quality import unusable_bodies
 
+_IS_VALID_TIME = f"{clock_time('entry', MINUTE_FORM)} IS NOT NULL"
+
 
 @dataclass(frozen=True)
 class HourlyFeed:
@@ -20,6 +22,12 @@ class HourlyFeed:
     table: str
     arrays: Mapping[str, str]
 
+    @property
+    def schema(self) -> str:
+        """The part of a reply that is read, as DDL."""
+        arrays = "".join(f", {field}: ARRAY<DOUBLE>" for field in self.arrays.values())
+        return f"utc_offset_seconds DOUBLE, hourly STRUCT<time: ARRAY<STRING>{arrays}>"
+
     def only(self, *measures: str) -> "HourlyFeed":
         """The same feed, with the arrays of all other measures skipped when parsing."""
         wanted = {name: field for name, field in self.arrays.items() if name in measures}
@@ -38,10 +46,8 @@ class HourlyFeed:
         reply's own row, without a shuffle, so it works on streams too.
         """
         kept = [name for name in replies.columns if name != "body"]
-        arrays = "".join(f", {field}: ARRAY<DOUBLE>" for field in self.arrays.values())
-        schema = f"utc_offset_seconds DOUBLE, hourly STRUCT<time: ARRAY<STRING>{arrays}>"
         columns = project(
-            derive(replies, reply=parse_reply("body", schema)),
+            derive(replies, reply=parse_reply("body", self.schema)),
             *kept,
             utc_offset="coalesce(try_cast(reply.utc_offset_seconds AS INT), 0)",
             local_time="reply.hourly.time",
@@ -70,7 +76,7 @@ class HourlyFeed:
         Of the other replies only the times are parsed.
         """
         times = f"{parse_reply('body', 'hourly STRUCT<time: ARRAY<STRING>>')}.hourly.time"
-        has_hours = f"exists({times}, entry -> {clock_time('entry', MINUTE_FORM)} IS NOT NULL)"
+        has_hours = f"exists({times}, entry -> {_IS_VALID_TIME})"
         return self.decode(keep_last(replies.where(has_hours), by, "payload_id"))
 
     def newest_forecast(self, landing: Landing) -> DataFrame:
@@ -78,8 +84,9 @@ class HourlyFeed:
         return self.decode_newest(self.replies(landing, "forecast"))
 
     def unusable(self, replies: DataFrame) -> DataFrame:
-        """One issue for each reply that has no array of times."""
-        return unusable_bodies(replies, self.table, "payload_id", "hourly.time")
+        """One issue for each reply that decodes to no hour."""
+        needs = {"no valid time": _IS_VALID_TIME}
+        return unusable_bodies(replies, self.table, "payload_id", self.schema, "hourly.time", needs)
 
 
 # Our measures and the provider's names for their arrays.

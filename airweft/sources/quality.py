@@ -1,12 +1,13 @@
 """Finding and reporting input that cannot be used. Bad input never stops a job."""
 
 import logging
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from airweft.functions.documents import ends_as_object, is_json_object
-from airweft.functions.scalars import text
-from airweft.operators.frames import project, summarise
+from airweft.functions.documents import parse_reply
+from airweft.functions.scalars import once, text
+from airweft.operators.frames import derive, project, summarise
 
 log = logging.getLogger(__name__)
 
@@ -17,14 +18,29 @@ def issues(rows: DataFrame, source: str, id_column: str, problem: str) -> DataFr
     return found.where("problem IS NOT NULL")
 
 
-def unusable_bodies(replies: DataFrame, source: str, id_column: str, array_path: str) -> DataFrame:
-    """One issue for each reply whose ``body`` lacks the JSON array that decoding starts from."""
-    found = f"get_json_object(body, '$.{array_path}')"
-    problem = f"""CASE WHEN {ends_as_object("body")} AND startswith({found}, '[') THEN NULL
-                       WHEN body IS NULL OR trim(body) = '' THEN 'empty body'
-                       WHEN {is_json_object("body")} THEN 'no {array_path} array'
-                       ELSE 'not a JSON object' END"""
-    return issues(replies, source, id_column, problem).distinct()
+def unusable_bodies(
+    replies: DataFrame,
+    source: str,
+    id_column: str,
+    schema: str,
+    array_path: str,
+    needs: Mapping[str, str],
+) -> DataFrame:
+    """One issue for each reply whose ``body``, parsed as its decoder does, gives no row.
+
+    ``needs`` maps problems to conditions, of which some ``entry`` of the array must meet each.
+    """
+    entries = f"reply.{array_path}"
+    unmet = " ".join(
+        f"WHEN exists({entries}, entry -> {condition}) IS NOT TRUE THEN {text(problem)}"
+        for problem, condition in needs.items()
+    )
+    problem = f"""CASE WHEN body IS NULL OR trim(body) = '' THEN 'empty body'
+                       WHEN reply IS NULL THEN 'not a JSON object'
+                       WHEN {entries} IS NULL THEN 'no {array_path} array'
+                       WHEN size({entries}) = 0 THEN 'empty array' {unmet} END"""
+    parsed = derive(replies, reply=once(parse_reply("body", schema)))
+    return issues(parsed, source, id_column, problem).distinct()
 
 
 def report_issues(found: DataFrame) -> dict[tuple[str, str], int]:

@@ -71,11 +71,27 @@ def decode_measurements(
         ts=once(utc_time("col.period.datetimeFrom.utc")),
         ground_pm25=finite("col.value"),
     )
-    end = f"DATE '{last_day}'" if last_day else "date_sub(date(fetched_at), 1)"
-    in_range = f"date(ts) BETWEEN DATE '{first_day}' AND {end}"
+    in_range = _in_range("ts", first_day, last_day)
     return readings.where(f"ground_pm25 IS NOT NULL AND {in_range}").drop("fetched_at")
 
 
-def unusable_pages(pages: DataFrame, source: str) -> DataFrame:
-    """One issue for each page that has no list of results."""
-    return unusable_bodies(pages, source, "page_id", "results")
+def unusable_pages(
+    pages: DataFrame, source: str, first_day: date = BACKFILL_START, last_day: date | None = None
+) -> DataFrame:
+    """One issue for each page of one of the ``PAGES`` that decodes to no location or reading."""
+    if source == "location_pages":
+        schema, needs = LOCATION_PAGE, {"no location id": "entry.id IS NOT NULL"}
+    else:
+        schema, time = MEASUREMENT_PAGE, utc_time("entry.period.datetimeFrom.utc")
+        has_value = f"{finite('entry.value')} IS NOT NULL"
+        needs = {
+            "no valid time": f"{time} IS NOT NULL",
+            "no value": has_value,
+            "no entry in range": f"{has_value} AND {_in_range(time, first_day, last_day)}",
+        }
+    return unusable_bodies(pages, source, "page_id", schema, "results", needs)
+
+
+def _in_range(time: str, first_day: date, last_day: date | None) -> str:
+    end = f"DATE '{last_day}'" if last_day else "date_sub(date(fetched_at), 1)"
+    return f"date({time}) BETWEEN DATE '{first_day}' AND {end}"

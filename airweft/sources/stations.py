@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airweft.functions.documents import json_string_at, parse_reply
+from airweft.functions.documents import json_string_in, parse_reply
 from airweft.functions.scalars import finite, once, text
 from airweft.functions.times import SECOND_FORM, seconds_between, utc_time
 from airweft.operators.frames import derive, keep_last, project
@@ -20,7 +20,7 @@ def decode_station_feeds(feeds: DataFrame) -> DataFrame:
     """One row per feed and pollutant; one row for a feed that has no pollutants or has failed."""
     ids = ("feed_id", "site_id")
     is_ok = "reply.status <=> 'ok'"
-    error = f"coalesce({json_string_at('body', '$.data')}, 'unreadable')"
+    error = f"coalesce({json_string_in('body', 'data')}, 'unreadable')"
     outcomes = project(
         derive(feeds, reply=parse_reply("body", STATION_FEED)),
         *ids,

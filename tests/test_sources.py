@@ -7,7 +7,8 @@ from datetime import date, datetime
 import pytest
 
 from airweft import folders
-from airweft.errors import MissingInput
+from airweft.errors import AirweftError, MissingInput
+from airweft.queries.catalog import QUERIES
 from airweft.sources import history_csv
 from airweft.sources.hourly_replies import AIR_FEED, WEATHER_FEED
 from airweft.sources.landing import Landing
@@ -56,6 +57,42 @@ def test_unusable_bodies_are_counted_by_reason_and_logged(spark, caplog):
     assert "no hourly.time array (1 in all; see id 4)" in caplog.text
 
 
+def test_a_body_counts_only_if_all_of_it_is_one_document(spark):
+    whole = '{"hourly": {"time": ["2024-03-09T00:00", "2024-03-09T01:00"], "us_aqi": [1, %s]}}'
+    tails = ["{}", " <html> }", "}", "]", ",{}", ",", "]}", ',"a":{}']
+    broken = [whole % value + tail for value in (2, '"x"') for tail in tails] + [whole % "NaN"]
+    landed = replies(spark, *broken, f" {whole % 2}\r\n")
+    assert column(AIR_FEED.decode(landed), "aqi") == [1, 2]
+    assert report_issues(AIR_FEED.unusable(landed)) == {
+        ("air_payloads", "not a JSON object"): len(broken)
+    }
+
+
+def test_a_repeated_key_and_a_junk_element_lose_no_row(spark):
+    times = '"time": ["2024-03-09T00:00", "2024-03-09T01:00", "2024-03-09T02:00"]'
+    landed = replies(spark, f'{{"a": 1, "a": 2, "hourly": {{{times}, "us_aqi": [1, "2", 3]}}}}')
+    assert column(AIR_FEED.decode(landed), "aqi") == [1, None, 3]
+    assert records(AIR_FEED.unusable(landed)) == []
+
+
+def test_replies_without_a_valid_time_are_listed(spark):
+    landed = replies(spark, {"hourly": {"time": []}}, {"hourly": {"time": ["junk", None]}})
+    found = records(AIR_FEED.unusable(landed), "id")
+    assert [row["problem"] for row in found] == ["empty array", "no valid time"]
+
+
+def test_every_reply_and_page_either_gives_rows_or_is_listed(spark, awkward_dir):
+    listed = records(QUERIES["unusable_replies"](spark, awkward_dir))
+    for table, decoder, key in (
+        ("weather_payloads", "decode_weather_hours", "payload_id"),
+        ("air_payloads", "decode_air_hours", "payload_id"),
+        ("measurement_pages", "decode_measurements", "page_id"),
+    ):
+        landed = {row[key] for row in records(Landing(spark, awkward_dir).table(table))}
+        decoded = {row[key] for row in records(QUERIES[decoder](spark, awkward_dir))}
+        assert {row["id"] for row in listed if row["source"] == table} == landed - decoded
+
+
 def test_sensors_of_any_pollutant_can_be_listed(spark):
     names = ["o3", "O3", "pm25"]
     sensors = [{"id": n, "parameter": {"name": name}} for n, name in enumerate(names)]
@@ -75,9 +112,10 @@ def test_measurements_keep_zero_and_both_ends_of_the_date_range(spark):
 
 def test_a_failed_station_feed_keeps_its_error(spark):
     bodies = ['{"status": "error", "data": "Over quota"}', '{"status": "error", "data": 7}', "<p>"]
+    bodies += ['{"status": "ok", "data": {"aqi": 5}}}', '{"status": "error", "data": "x"}{}']
     feeds = frame(spark, [{"feed_id": n, "body": b} for n, b in enumerate(bodies)], "station_feeds")
     found = records(decode_station_feeds(feeds), "feed_id")
-    assert [row["error_text"] for row in found] == ["Over quota", "unreadable", "unreadable"]
+    assert [row["error_text"] for row in found] == ["Over quota", *["unreadable"] * 4]
     assert {(row["is_ok"], row["dominant"]) for row in found} == {(False, None)}
 
 
@@ -93,6 +131,15 @@ def test_history_files_are_read_by_header_and_their_problems_reported(spark, tmp
     assert [(row["site_id"], row["aqi"]) for row in records(history, "ts")] == [(1, 1), (1, 3)]
     assert "line dropped for its time (1 in all; see id 1)" in caplog.text
     assert "site without a candidate file (1 in all; see id 2)" in caplog.text
+    assert "skipped for its name (1 in all; see" in caplog.text and "readme.txt" in caplog.text
+
+
+def test_files_that_did_not_reach_the_folder_are_an_error(spark, tmp_path, monkeypatch):
+    (tmp_path / "shared").mkdir()
+    monkeypatch.setattr(folders, "mounted_path", lambda *_: tmp_path / "an executor's own disk")
+    files = frame(spark, [{"file_id": 1, "site_id": 1, "file_name": "a"}], "history_files")
+    with pytest.raises(AirweftError, match="Only 0 of 1 files"):
+        history_csv.land_history_files(files, str(tmp_path / "shared"))
 
 
 def test_long_files_and_long_cells_are_read_whole(spark, tmp_path):
@@ -122,3 +169,6 @@ def test_an_export_is_read_from_the_first_path_that_exists(spark, tmp_path):
     assert (found["ts"], found["aqi"], found["co"]) == (datetime(2024, 3, 9), None, None)
     with pytest.raises(MissingInput):
         history_csv.read_history_export(spark, [absent])
+    present.write_text("aqi,timestamp\n")
+    with pytest.raises(AirweftError, match="no site_id"):
+        history_csv.read_history_export(spark, [str(present)])
