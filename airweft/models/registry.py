@@ -53,6 +53,15 @@ def load_models(
     return {horizon: _from_row(found.slice(n, 1)) for n, horizon in enumerate(hours)}
 
 
+def registry_version(spark: SparkSession, path: str) -> str:
+    """A text that changes whenever the models at ``path`` do; no model is read for it."""
+    last_write = next(folders.completed_backwards(spark, f"{path}/[0-9]*"), None)
+    if last_write:
+        return last_write
+    files = folders.matching(spark, f"{path}/*")
+    return " ".join([path, str(folders.modified_at(spark, path)), *files])
+
+
 def models_table(spark: SparkSession, models: Models) -> DataFrame:
     """The models as rows of the registry."""
     schema = StructType.fromDDL(MODEL_SCHEMA)

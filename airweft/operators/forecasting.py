@@ -32,6 +32,19 @@ def forecast_latest(features: DataFrame, models: Models) -> DataFrame:
     return _finish(derive(score(latest_rows(features), models), step=_STEPS_OF_HORIZON))
 
 
+def forecast_with_sources(features: DataFrame, models: Models) -> DataFrame:
+    """``forecast_latest`` with the ``latest_aqi``, the ``model_name`` and its own ``raw_aqi``."""
+    names = {hours: text(model.name) for hours, model in models.items()}
+    steps = derive(
+        score(latest_rows(features), models, keep=(*KEY, "aqi")),
+        step=_STEPS_OF_HORIZON,
+        latest_aqi="aqi",
+        model_name=by_horizon(names, "STRING"),
+        raw_aqi="prediction",
+    )
+    return _finish(steps, "latest_aqi", "model_name", "raw_aqi")
+
+
 def forecast_aligned(features: DataFrame, models: Models) -> DataFrame:
     """Forecast a true hourly curve: each hour from the row exactly one horizon before it.
 

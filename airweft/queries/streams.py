@@ -2,9 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airweft.models.registry import load_models
+from airweft.models.registry import load_models, save_models
+from airweft.models.ridge import Ridge
+from airweft.operators.features import aqi_features
+from airweft.operators.labels import horizon_targets, split_chronological
+from airweft.plans.training import fit_horizon_ridges
 from airweft.schemas import KEY
 from airweft.session import scratch_folder
+from airweft.sinks.alert_log import AlertLog
 from airweft.sinks.feature_table import FeatureTable
 from airweft.sources.hourly_replies import WEATHER_FEED
 from airweft.sources.landing import Landing
@@ -12,9 +17,12 @@ from airweft.streaming.features import start_feature_stream
 from airweft.streaming.file_stream import FileStream, replay
 from airweft.streaming.forecasts import forecast_table, start_forecast_stream
 from airweft.streaming.hourly_means import means_table, start_hourly_means
-from airweft.streaming.live_alerts import alert_log, start_live_alerts
+from airweft.streaming.live_alerts import start_live_alerts
 from airweft.streaming.reply_ingest import hours_table, start_reply_ingest
 
+_STEP = ("site_id", "step", "ts", "horizon_hours")
+_PUBLISHED = ("predicted_aqi", "predicted_pm25", "category", "severity", "message")
+
 
 def stream_hourly_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of hourly mean PM2.5 after all sensor readings have streamed in."""
@@ -27,7 +35,7 @@ def stream_live_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alert log after all live rows have streamed in: one alert per unhealthy row."""
     stream, output_dir = _replayed(Landing(spark, data_dir), "live_rows")
     start_live_alerts(spark, stream, output_dir).awaitTermination()
-    return alert_log(spark, output_dir).read()
+    return AlertLog(spark, output_dir).read()
 
 
 def stream_air_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,11 +64,39 @@ def stream_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every site's forecast and alerts after all live rows have streamed into the history."""
     landing = Landing(spark, data_dir)
     stream, output_dir = _replayed(landing, "live_rows")
-    models = load_models(spark, landing.path("deployed_models"))
-    start_forecast_stream(
-        spark, stream, output_dir, models, landing.table("sites"), landing.series()
-    ).awaitTermination()
-    return forecast_table(spark, output_dir).read()
+    registry, sites = landing.path("deployed_models"), landing.table("sites")
+    query = start_forecast_stream(spark, stream, output_dir, registry, sites, landing.series())
+    query.awaitTermination()
+    return forecast_table(spark, output_dir).read().select(*_STEP, *_PUBLISHED)
+
+
+def stream_model_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forecasts of a stream during which fresh ridge models replace the registered ones."""
+    landing, folder = Landing(spark, data_dir), scratch_folder(spark, "handover")
+    registry, output_dir = f"{folder}/registry", f"{folder}/output"
+    stream = FileStream(f"{folder}/source", f"{folder}/checkpoint", interval="200 milliseconds")
+    history, sites = landing.series(), landing.table("sites")
+
+    def deliver(half: int) -> None:
+        rows = landing.table("live_rows").where(f"pmod(xxhash64(arrival_id), 2) = {half}")
+        rows.write.parquet(f"{stream.source_dir}/{half}")
+
+    save_models(spark, load_models(spark, landing.path("deployed_models")), registry)
+    deliver(0)
+    query = start_forecast_stream(spark, stream, output_dir, registry, sites, history)
+    try:
+        split = split_chronological(horizon_targets(aqi_features(history)))
+        _, fresh = fit_horizon_ridges(split, Ridge(name="fresh_ridge"))
+        query.processAllAvailable()
+        save_models(spark, fresh, registry)
+        deliver(1)
+        # The first wait may be ended by a trigger that listed the source before the delivery.
+        query.processAllAvailable()
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    forecast = forecast_table(spark, output_dir).read()
+    return forecast.select(*_STEP, "model_name", "raw_aqi", *_PUBLISHED)
 
 
 def _replayed(landing: Landing, table: str) -> tuple[FileStream, str]:

@@ -5,12 +5,16 @@ rewriting partitions would rewrite the table. Instead each write adds a numbered
 its own rows, and a read takes the newest version of each key. A folder only counts once Spark has
 marked it as complete, so a failed write changes nothing and can simply be repeated.
 
+A table with ``ts`` in its key is partitioned by month. Reads compare versions only in the months
+that have changes, and compaction rewrites only those: a snapshot lists where the others lie.
+
 A table takes one writer at a time, and any number of readers.
 """
 
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -18,13 +22,18 @@ from pyspark.sql.types import StructType
 from airweft import folders
 from airweft.operators.frames import BEFORE_ANY_ID, derive, keep_last, project, summarise, union_all
 from airweft.operators.series import as_series
-from airweft.sinks.files import JSON_OPTIONS
+from airweft.session import checkpoint
+from airweft.sinks.months import MONTH, month_of, within
 
 # Narrows rows by their key, before the versions of each key are compared.
 Scope = Callable[[DataFrame], DataFrame]
 
 _SNAPSHOT = "snapshot"
 _CHANGES = "changes"
+_INHERITED = "_inherited"
+
+# The folders that this process has written and not yet expired. It removes no others.
+_own_writes: set[str] = set()
 
 
 @dataclass(frozen=True)
@@ -33,7 +42,8 @@ class KeyedTable:
 
     The version written last wins, unless ``precedence`` names an integer column. Then its highest
     value wins, whichever write brought it. After ``compact_after`` upserts the current rows are
-    written as a new snapshot, so that reads do not slow down.
+    written as a new snapshot, so that reads do not slow down. Just before, whatever this process
+    wrote and the snapshot before has superseded is removed, by when no reader still needs it.
     """
 
     spark: SparkSession
@@ -41,33 +51,30 @@ class KeyedTable:
     schema: str
     key: Sequence[str]
     precedence: str | None = None
-    file_format: str = "parquet"
     compact_after: int = 48
 
     def exists(self) -> bool:
         """Whether any write to the table has completed."""
-        return bool(self._writes())
+        return self.last_write() > 0
 
     def last_write(self) -> int:
         """The number of the last completed write, from 1; 0 if there is none."""
-        writes = self._writes()
-        return int(writes[-1].rpartition("/")[2].partition("-")[0]) if writes else 0
+        last = next(folders.completed_backwards(self.spark, f"{self.folder}/[0-9]*"), "0")
+        return int(_name(last).partition("-")[0])
 
     def read(self, scope: Scope | None = None) -> DataFrame:
         """The current rows, or those of them in ``scope``; none if the table does not exist."""
-        writes = self._current_writes()
-        if len(writes) < 2:
-            return self._present(self._load(writes, scope))
-        if self.precedence:
-            return self._present(keep_last(self._load(writes, scope), self.key, self._order()))
-        # Changes are small beside the snapshot, which then passes through without a shuffle.
-        snapshot, changes = self._load(writes[:1], scope), self._load(writes[1:], scope)
-        untouched = snapshot.join(changes, list(self.key), "left_anti")
-        return self._present(untouched.unionByName(keep_last(changes, self.key, self._order())))
+        snapshot, changes = self._current_parts()
+        touched = _touched(snapshot, changes)
+        untouched = [part for part in snapshot if part not in touched]
+        rows = [self._newest(touched, changes, scope)] if changes else []
+        if untouched or not rows:
+            rows.append(self._present(self._load(untouched, [], scope)))
+        return union_all(rows)
 
     def read_series(self, scope: Scope | None = None) -> DataFrame:
         """Like ``read`` for a table keyed by site and time, but laid out for series operators."""
-        return self._present(as_series(self._load(self._current_writes(), scope), self._order()))
+        return self._present(as_series(self._load(*self._current_parts(), scope), self._order()))
 
     def read_changes(self, since: int) -> DataFrame:
         """The current rows, with a ``row_state`` that says what became of them after a write.
@@ -84,7 +91,7 @@ class KeyedTable:
         existed = f"NOT max_by(_removed, if(_write <= {since}, _write, NULL))"
         state = f"""CASE WHEN max(_write) <= {since} THEN 'unchanged'
                          WHEN {existed} THEN 'updated' ELSE 'inserted' END"""
-        rows = summarise(self._load(self._current_writes()), self.key, **newest, row_state=state)
+        rows = summarise(self._load(*self._current_parts()), self.key, **newest, row_state=state)
         return rows.where("NOT _removed").selectExpr(*columns, "row_state")
 
     def upsert(self, rows: DataFrame, removed: DataFrame | None = None) -> None:
@@ -95,46 +102,112 @@ class KeyedTable:
         self._append(union_all(parts))
 
     def upsert_changed(self, rows: DataFrame) -> None:
-        """Like ``upsert``, but compare first and write only the rows that differ."""
-        if self.exists():
-            self._append(self._differences(rows, self.read(), "left"))
-        else:
+        """Like ``upsert``, but compare with the stored rows of that time, and write what differs."""
+        if not self.exists():
             self.upsert(rows)
+        elif self._is_monthly():
+            rows = checkpoint(rows)
+            span = rows.selectExpr("min(ts)", "max(ts)").first()
+            stored = self.read(lambda versions: within(versions, *span))
+            self._append(self._differences(rows, stored, "left"))
+        else:
+            self._append(self._differences(rows, self.read(), "left"))
 
     def replace(self, rows: DataFrame, scope: Scope) -> None:
         """Make ``rows`` the table's whole content in ``scope``, writing only the differences."""
         self._append(self._differences(rows, self.read(scope), "full"))
 
     def compact(self) -> None:
-        """Write the current rows as a snapshot; earlier folders are no longer read after that."""
-        self._write(derive(self.read(), _removed="false"), _SNAPSHOT)
+        """Fold the changes into a new snapshot, which leaves untouched months where they are."""
+        snapshot, changes = self._current_parts()
+        touched = _touched(snapshot, changes)
+        inherited = [part for part in snapshot if part not in touched]
+        if len(self._current_writes()) > 1:
+            rows = derive(self._newest(touched, changes), _removed="false")
+            self._write(rows, _SNAPSHOT, inherited)
 
     def superseded_folders(self) -> list[str]:
         """The folders that no new read needs, for a retention policy to expire."""
-        current = self._current_writes()
-        return [folder for folder in self._writes() if folder < current[0]] if current else []
+        writes = folders.completed_folders(self.spark, f"{self.folder}/[0-9]*")
+        needed = {part for parts in self._current_parts() for part in parts}
+        holders = {part.partition("/")[0] for part in needed} | set(self._current_writes())
+        superseded = []
+        for write in map(_name, writes):
+            superseded += sorted(set(self._parts(write)) - needed) if write in holders else [write]
+        return [f"{self.folder}/{part}" for part in superseded]
+
+    def _expire_own_writes(self) -> None:
+        for folder in self.superseded_folders():
+            part = folder.removeprefix(f"{self.folder}/")
+            if part.partition("/")[0] in _own_writes:
+                file_system, located = folders.locate(self.spark, folder)
+                file_system.delete(located, True)
+                _own_writes.discard(part)
 
     def _columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).names
 
-    def _writes(self) -> list[str]:
-        return folders.completed_folders(self.spark, f"{self.folder}/[0-9]*")
+    def _is_monthly(self) -> bool:
+        return "ts" in self.key
 
     def _current_writes(self) -> list[str]:
-        writes = self._writes()
-        snapshots = [n for n, folder in enumerate(writes) if folder.endswith(_SNAPSHOT)]
-        return writes[max(snapshots, default=0) :]
-
-    def _options(self) -> dict[str, str]:
-        return JSON_OPTIONS if self.file_format == "json" else {}
+        """The names of the last snapshot and the writes after it."""
+        writes = []
+        for folder in folders.completed_backwards(self.spark, f"{self.folder}/[0-9]*"):
+            writes.insert(0, _name(folder))
+            if folder.endswith(_SNAPSHOT):
+                break
+        return writes
+
+    def _parts(self, write: str) -> list[str]:
+        """The folders with a write's files, relative to the table: its months, or itself."""
+        if not self._is_monthly():
+            return [write]
+        months = folders.matching(self.spark, f"{self.folder}/{write}/{MONTH}=*")
+        return [f"{write}/{_name(month)}" for month in months]
+
+    def _current_parts(self) -> tuple[list[str], list[str]]:
+        """The parts that make up the last snapshot, and those of the changes since."""
+        writes = self._current_writes()
+        if not writes:
+            return [], []
+        inherited = folders.read_note(self.spark, f"{self.folder}/{writes[0]}/{_INHERITED}") or ""
+        changes = [part for write in writes[1:] for part in self._parts(write)]
+        return inherited.split() + self._parts(writes[0]), changes
 
     def _order(self) -> str:
         return f"coalesce({self.precedence}, {BEFORE_ANY_ID})" if self.precedence else "_write"
 
-    def _load(self, writes: list[str], scope: Scope | None = None) -> DataFrame:
+    def _load(
+        self, snapshot: list[str], changes: list[str], scope: Scope | None = None
+    ) -> DataFrame:
+        """All versions in some parts. A snapshot's months are partitions that a scope can prune."""
         schema = f"{self.schema}, _removed BOOLEAN, _write BIGINT"
-        versions = self.spark.read.load(writes, self.file_format, schema, **self._options())
-        return scope(versions) if scope else versions
+
+        def scan(parts: Sequence[str], **options: str) -> DataFrame:
+            paths = [f"{self.folder}/{part}" for part in parts]
+            return self.spark.read.load(paths, "parquet", schema, **options)
+
+        if self._is_monthly():
+            by_write = groupby(snapshot, lambda part: part.partition("/")[0])
+            scans = [scan(list(own), basePath=f"{self.folder}/{name}") for name, own in by_write]
+            if changes or not scans:
+                scans.append(derive(scan(changes, recursiveFileLookup="true"), **{MONTH: month_of()}))
+        else:
+            scans = [scan(snapshot + changes)]
+        versions = union_all(scans)
+        return (scope(versions) if scope else versions).drop(MONTH)
+
+    def _newest(
+        self, snapshot: list[str], changes: list[str], scope: Scope | None = None
+    ) -> DataFrame:
+        if self.precedence:
+            versions = self._load(snapshot, changes, scope)
+            return self._present(keep_last(versions, self.key, self._order()))
+        # The snapshot is shuffled only once the changed keys have outgrown a broadcast.
+        older, newer = self._load(snapshot, [], scope), self._load([], changes, scope)
+        unchanged = older.join(newer, list(self.key), "left_anti")
+        return self._present(unchanged.unionByName(keep_last(newer, self.key, self._order())))
 
     def _present(self, newest: DataFrame) -> DataFrame:
         return newest.where("NOT _removed").selectExpr(*self._columns())
@@ -149,13 +222,30 @@ class KeyedTable:
         n_writes = len(self._current_writes())
         self._write(versions, _CHANGES if n_writes else _SNAPSHOT)
         if n_writes >= self.compact_after:
+            self._expire_own_writes()
             self.compact()
 
-    def _write(self, versions: DataFrame, kind: str) -> None:
+    def _write(self, versions: DataFrame, kind: str, inherited: Sequence[str] = ()) -> None:
         number = self.last_write() + 1
-        # Sorted files have narrow key ranges per row group, which lets a scope skip most of them.
-        ordered = derive(versions, _write=f"{number}L").sortWithinPartitions(*self.key)
         # The random part keeps a retry clear of whatever a failed attempt has left behind.
-        target = f"{self.folder}/{number:09d}-{uuid.uuid4().hex[:8]}-{kind}"
-        writer = ordered.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.save(target, self.file_format, **self._options())
+        name = f"{number:09d}-{uuid.uuid4().hex[:16]}-{kind}"
+        rows, partitions = derive(versions, _write=f"{number}L"), []
+        if self._is_monthly():
+            rows, partitions = derive(rows, **{MONTH: month_of()}).hint("rebalance", MONTH), [MONTH]
+        if inherited:
+            folders.write_note(self.spark, f"{self.folder}/{name}/{_INHERITED}", "\n".join(inherited))
+        # Sorted files have narrow key ranges per row group, which lets a scope skip most of them.
+        writer = rows.sortWithinPartitions(*partitions, *self.key).write
+        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.parquet(f"{self.folder}/{name}", "append", partitions or None)
+        _own_writes.add(name)
+
+
+def _name(path: str) -> str:
+    return path.rpartition("/")[2]
+
+
+def _touched(snapshot: list[str], changes: list[str]) -> list[str]:
+    """The parts of a snapshot whose month, if the table has months, also has changes."""
+    months = {part.partition("/")[2] for part in changes}
+    return [part for part in snapshot if part.partition("/")[2] in months]

@@ -1,5 +1,6 @@
 """A folder of arriving Parquet files as a stream."""
 
+import json
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -7,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from airweft import folders
 from airweft.operators.frames import derive
 from airweft.sources.landing import TABLE_SCHEMAS
 
@@ -31,6 +33,11 @@ class FileStream:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         return reader.parquet(self.source_dir)
 
+    def identity(self, spark: SparkSession) -> str:
+        """The id that the checkpoint keeps across restarts; empty before the first start."""
+        metadata = folders.read_note(spark, f"{self.checkpoint_dir}/metadata")
+        return json.loads(metadata)["id"] if metadata else ""
+
     def start(self, rows: DataFrame, merge: Callable[[DataFrame, int], None]) -> StreamingQuery:
         """Hand each batch of ``rows`` and its number to ``merge``, at least once."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}

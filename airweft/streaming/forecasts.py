@@ -1,73 +1,90 @@
 """Refreshing forecast, alerts and report of every site that the stream of live rows changes."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import datetime, timezone
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from airweft import folders
 from airweft.models.model import Models
-from airweft.operators.forecasting import FORECAST_SCHEMA, forecast_latest
-from airweft.operators.frames import derive
+from airweft.models.registry import load_models, registry_version
+from airweft.operators.forecasting import FORECAST_SCHEMA, forecast_with_sources
 from airweft.operators.report import REPORT_SCHEMA, RunTimes, build_reports, recent_hours
 from airweft.operators.status import with_alert
-from airweft.schemas import FORECAST_HOURS
 from airweft.session import checkpoint, concurrently
-from airweft.sinks.files import json_ready
 from airweft.sinks.keyed_table import KeyedTable
+from airweft.sinks.site_documents import SiteDocuments
 from airweft.streaming.file_stream import FileStream
 from airweft.streaming.live_history import open_history, record_arrivals
 
 
 def forecast_table(spark: SparkSession, output_dir: str) -> KeyedTable:
-    """Each site's current forecast hours with their alerts."""
-    schema = f"{FORECAST_SCHEMA}, severity STRING, message STRING"
+    """Each site's current forecast hours with their alerts, models and raw predictions."""
+    alert, source = "severity STRING, message STRING", "model_name STRING, raw_aqi DOUBLE"
+    schema = f"{FORECAST_SCHEMA}, {alert}, {source}"
     return KeyedTable(spark, f"{output_dir}/forecast", schema, ("site_id", "step"))
 
 
-def report_table(spark: SparkSession, output_dir: str) -> KeyedTable:
-    """Each site's current report, kept as JSON documents."""
-    folder = f"{output_dir}/reports"
-    return KeyedTable(spark, folder, REPORT_SCHEMA, ("site_id",), file_format="json")
+def report_documents(spark: SparkSession, output_dir: str) -> SiteDocuments:
+    """Each site's current report, as one plain JSON document."""
+    return SiteDocuments(spark, f"{output_dir}/reports", f"{output_dir}/report_state", REPORT_SCHEMA)
 
 
-@dataclass(frozen=True)
+@dataclass
 class ForecastPublisher:
     """Writes the forecasts and reports in ``output_dir``; ``sites`` supplies location names."""
 
-    spark: SparkSession
+    history: KeyedTable
     output_dir: str
-    models: Models
+    registry_dir: str
     sites: DataFrame
     clock: Callable[[], datetime] = partial(datetime.now, timezone.utc)
+    _models: Models = field(default_factory=dict, init=False)
+    _version: str | None = field(default=None, init=False)
 
-    def is_started(self) -> bool:
-        """Whether both outputs have been written at least once."""
-        tables = (forecast_table, report_table)
-        return all(table(self.spark, self.output_dir).exists() for table in tables)
+    def apply(self, live_rows: DataFrame) -> None:
+        """Merge a batch, and publish its sites with the models that are registered now."""
+        change = record_arrivals(self.history, live_rows, margin_hours=24)
+        if not self.adopt_new_models(change.sites):
+            self._publish(change.history, change.sites)
 
-    def publish(self, history: DataFrame, changed: DataFrame | None = None) -> None:
+    def adopt_new_models(self, changed: DataFrame | None = None) -> bool:
+        """Publish all sites anew unless they have the registered models; says whether it did.
+
+        The registry's version is noted only afterwards, so a failed handover is repeated.
+        """
+        spark, note = self.history.spark, f"{self.output_dir}/published_models"
+        version = registry_version(spark, self.registry_dir)
+        if version != self._version:
+            self._models, self._version = load_models(spark, self.registry_dir), version
+        if folders.read_note(spark, note) == version:
+            return False
+        self._publish(self.history.read_series(), changed)
+        folders.write_note(spark, note, version)
+        return True
+
+    def _publish(self, history: DataFrame, changed: DataFrame | None) -> None:
         """Replace the outputs of the sites in ``history``.
 
         Those of the ``changed`` sites that are left without any AQI have theirs withdrawn.
         """
+        spark, models, now = self.history.spark, self._models, self.clock()
         recent = checkpoint(recent_hours(history))
-        forecast = checkpoint(forecast_latest(recent, self.models))
-        now = self.clock()
-        reports = build_reports(recent, forecast, self.models, self.sites, RunTimes(now, now))
-        gone = steps_gone = None
-        if changed is not None:
-            gone = changed.join(recent, "site_id", "left_anti")
-            steps_gone = derive(gone, step=f"explode(sequence(1, {FORECAST_HOURS}))")
-        forecasts = forecast_table(self.spark, self.output_dir)
-        documents = report_table(self.spark, self.output_dir)
+        forecast = checkpoint(with_alert(forecast_with_sources(recent, models), "predicted_aqi"))
+        times = RunTimes(now, now, folders.modified_at(spark, self.registry_dir))
+        reports = build_reports(recent, forecast, models, self.sites, times)
+        gone = changed and checkpoint(changed.join(recent, "site_id", "left_anti"))
+        replaced = recent.select("site_id").union(gone) if gone else recent.select("site_id")
         concurrently(
-            self.spark,
+            spark,
             [
-                lambda: forecasts.upsert(with_alert(forecast, "predicted_aqi"), steps_gone),
-                lambda: documents.upsert(json_ready(reports), gone),
+                lambda: report_documents(spark, self.output_dir).update(reports, gone),
+                lambda: forecast_table(spark, self.output_dir).replace(
+                    forecast, lambda rows: rows.join(replaced.distinct(), "site_id", "left_semi")
+                ),
             ],
         )
 
@@ -76,18 +93,15 @@ def start_forecast_stream(
     spark: SparkSession,
     stream: FileStream,
     output_dir: str,
-    models: Models,
+    registry_dir: str,
     sites: DataFrame,
     initial_history: DataFrame | None = None,
 ) -> StreamingQuery:
-    """Keep ``history``, ``forecast`` and ``reports`` in ``output_dir`` current."""
-    history = open_history(spark, f"{output_dir}/history", initial_history)
-    publisher = ForecastPublisher(spark, output_dir, models, sites)
-    if not publisher.is_started():
-        publisher.publish(history.read_series())
+    """Keep ``history``, ``forecast`` and ``reports`` in ``output_dir`` current.
 
-    def refresh(live_rows: DataFrame, _: int) -> None:
-        change = record_arrivals(history, live_rows, margin_hours=24)
-        publisher.publish(change.history, change.sites)
-
-    return stream.start(stream.read(spark, "live_rows"), refresh)
+    Every batch looks at the registry. New models reach all sites, also those without live rows.
+    """
+    history = open_history(spark, f"{output_dir}/history", initial_history)
+    publisher = ForecastPublisher(history, output_dir, registry_dir, sites)
+    publisher.adopt_new_models()
+    return stream.start(stream.read(spark, "live_rows"), lambda batch, _: publisher.apply(batch))

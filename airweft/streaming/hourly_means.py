@@ -1,17 +1,17 @@
 """Each site's hourly mean PM2.5, maintained from the stream of sensor readings."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from airweft.functions.times import EPOCH, plus_hours, seconds_between
+from airweft import folders
+from airweft.errors import AirweftError
 from airweft.operators.frames import derive, summarise, union_all
-from airweft.operators.resampling import hourly_totals, usable_readings
+from airweft.operators.resampling import hourly_totals
 from airweft.schemas import KEY, KEY_SCHEMA
 from airweft.session import checkpoint
 from airweft.sinks.keyed_table import KeyedTable
 from airweft.streaming.file_stream import FileStream
-from airweft.streaming.scopes import keys_scope
+from airweft.streaming.scopes import hours_scope
 
 MEANS_SCHEMA = f"""
     {KEY_SCHEMA}, n_readings BIGINT, ground_pm25 DOUBLE, pm25_total DOUBLE, last_batch BIGINT
@@ -29,7 +29,7 @@ def add_readings(table: KeyedTable, readings: DataFrame, batch_id: int) -> None:
     Each hour remembers the last batch that it has absorbed, so a replayed batch adds nothing.
     """
     arrived = checkpoint(derive(hourly_totals(readings), last_batch=f"{batch_id}L"))
-    stored = derive(table.read(keys_scope(arrived, KEY)), absorbed=f"last_batch = {batch_id}")
+    stored = derive(table.read(hours_scope(arrived)), absorbed=f"last_batch = {batch_id}")
     totals = summarise(
         union_all([stored, arrived]),
         KEY,
@@ -41,26 +41,18 @@ def add_readings(table: KeyedTable, readings: DataFrame, batch_id: int) -> None:
     table.upsert(derive(totals.where("NOT absorbed"), ground_pm25="pm25_total / n_readings"))
 
 
-def closed_hours(readings: DataFrame, max_delay: str = "3 days") -> DataFrame:
-    """A stream with each site's hourly mean once, for consumers that cannot take corrections.
+def start_hourly_means(spark: SparkSession, stream: FileStream, table_dir: str) -> StreamingQuery:
+    """Keep the table in ``table_dir`` current.
 
-    An hour is emitted when the readings are ``max_delay`` past it, and its state is released then.
-    Readings that come later still are lost, which ``start_hourly_means`` avoids.
+    Batch numbers only mean something within one checkpoint, so the table refuses any other.
     """
-    # Watermarks need a zoned time. Counting from the epoch keeps the session's zone out of it.
-    micros = f"bigint({seconds_between(EPOCH, 'ts')} * 1000000)"
-    timed = derive(usable_readings(readings), instant=f"timestamp_micros({micros})")
-    hours = (
-        timed.withWatermark("instant", max_delay)
-        .groupBy("site_id", F.window("instant", "1 hour"))
-        .agg(F.expr("count(*) AS n_readings"), F.expr("avg(ground_pm25) AS ground_pm25"))
-    )
-    start = plus_hours(EPOCH, "unix_seconds(window.start) div 3600")
-    return hours.selectExpr("site_id", f"{start} AS ts", "n_readings", "ground_pm25")
+    table, owner = means_table(spark, table_dir), f"{table_dir}/_stream"
+    if table.exists() and folders.read_note(spark, owner) != stream.identity(spark):
+        raise AirweftError(f"{table_dir} belongs to another checkpoint than {stream.checkpoint_dir}.")
 
+    def add_batch(readings: DataFrame, number: int) -> None:
+        if not table.exists():
+            folders.write_note(spark, owner, stream.identity(spark))
+        add_readings(table, readings, number)
 
-def start_hourly_means(spark: SparkSession, stream: FileStream, table_dir: str) -> StreamingQuery:
-    """Keep the table in ``table_dir`` current. It belongs to the stream's checkpoint."""
-    table = means_table(spark, table_dir)
-    readings = stream.read(spark, "sensor_readings").select(*KEY, "ground_pm25")
-    return stream.start(readings, lambda batch, number: add_readings(table, batch, number))
+    return stream.start(stream.read(spark, "sensor_readings").select(*KEY, "ground_pm25"), add_batch)

@@ -1,33 +1,17 @@
 """A log with exactly one health alert for every live row that reports unhealthy air."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from airweft.operators.cleaning import conform
 from airweft.operators.status import alerts
-from airweft.schemas import KEY, KEY_SCHEMA
-from airweft.sinks.keyed_table import KeyedTable
+from airweft.schemas import KEY
+from airweft.sinks.alert_log import AlertLog
 from airweft.streaming.file_stream import FileStream
-from airweft.streaming.scopes import keys_scope
-
-ALERT_SCHEMA = f"""
-    arrival_id BIGINT, {KEY_SCHEMA}, aqi DOUBLE, category STRING, severity STRING, message STRING
-"""
-
-
-def alert_log(spark: SparkSession, log_dir: str) -> KeyedTable:
-    """The alert log in ``log_dir``."""
-    return KeyedTable(spark, log_dir, ALERT_SCHEMA, ["arrival_id"])
-
-
-def append_new_alerts(log: KeyedTable, raised: DataFrame) -> None:
-    """Append the alerts that the log lacks, so that whoever follows its files sees each once."""
-    logged = log.read(keys_scope(raised, log.key))
-    log.upsert(raised.distinct().join(logged, "arrival_id", "left_anti"))
 
 
 def start_live_alerts(spark: SparkSession, stream: FileStream, log_dir: str) -> StreamingQuery:
     """Keep the log in ``log_dir`` current."""
-    log = alert_log(spark, log_dir)
+    log = AlertLog(spark, log_dir)
     rows = conform(stream.read(spark, "live_rows").select("arrival_id", *KEY, "aqi"), ["aqi"])
-    return stream.start(alerts(rows), lambda batch, _: append_new_alerts(log, batch))
+    return stream.start(alerts(rows), lambda batch, _: log.append(batch))

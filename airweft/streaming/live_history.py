@@ -6,13 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airweft.functions.times import plus_hours
 from airweft.operators.cleaning import conform
-from airweft.operators.frames import derive, keep_last, summarise
+from airweft.operators.frames import derive, keep_last, project, summarise, union_all
+from airweft.operators.series import as_series, join_per_site
 from airweft.schemas import FILLED_MEASURES, HISTORY_SCHEMA, KEY
 from airweft.session import checkpoint, concurrently
 from airweft.sinks.keyed_table import KeyedTable, Scope
-from airweft.streaming.scopes import ChangedSites
+from airweft.streaming.scopes import since_scope
 
 _LEAD_IN_HOURS = 24
+_TRACKED = (*FILLED_MEASURES, "aqi")
+_STATE = (
+    "first_ts",
+    *(f"{name}_{part}" for name in _TRACKED for part in ("last", "at", "ever")),
+)
+_STATE_SCHEMA = "site_id BIGINT, first_ts TIMESTAMP_NTZ, " + ", ".join(
+    f"{name}_last DOUBLE, {name}_at TIMESTAMP_NTZ, {name}_ever BOOLEAN" for name in _TRACKED
+)
 
 
 def history_table(spark: SparkSession, folder: str) -> KeyedTable:
@@ -29,6 +38,8 @@ def open_history(spark: SparkSession, folder: str, initial: DataFrame | None) ->
     history = history_table(spark, folder)
     if initial is not None and not history.exists():
         history.upsert(derive(initial, arrival_id="bigint(NULL)"))
+    if not _site_states(history).exists():
+        _site_states(history).upsert(_merged_states(_as_states(history.read())))
     return history
 
 
@@ -48,27 +59,101 @@ class Change:
 def record_arrivals(history: KeyedTable, live_rows: DataFrame, margin_hours: int = 0) -> Change:
     """Merge a batch of live rows into the history, and find out how far back it reaches.
 
-    Usually a site is affected only from its earliest new row on, here less ``margin_hours``. That
-    holds if the day before has two rows and a value of every filled measure, and an AQI follows.
-    Otherwise a filled value or the site's last AQI may lie anywhere, and its whole series is taken.
+    A site is affected from its earliest new row on; with ``margin_hours``, from that long before
+    this row or its last AQI. Only that stretch and the day before it are read. A measure that they
+    lack comes from the site's state, which knows its last value or that it never had one. The whole
+    series is taken only if that is not enough, as when a site's first value fills all before it.
     """
-    _, firsts = concurrently(
+    states = _site_states(history)
+    changed = summarise(live_rows, ["site_id"], _changed="min(ts)")
+    known = derive(
+        changed.join(states.read(), "site_id", "left"),
+        first_ts="least(first_ts, _changed)",
+        _pivot="least(_changed, aqi_at)" if margin_hours else "_changed",
+    )
+    known = derive(
+        known,
+        _start=plus_hours("_pivot", -margin_hours),
+        _lead_in=plus_hours("_pivot", -margin_hours - _LEAD_IN_HOURS),
+    )
+    _, known = concurrently(
         history.spark,
         [
             lambda: history.upsert(keep_last(conform(live_rows), KEY, "arrival_id")),
-            lambda: checkpoint(summarise(live_rows, ["site_id"], _changed="min(ts)")),
+            lambda: checkpoint(known),
+        ],
+    )
+    n_sites = known.count()
+    stretches = checkpoint(history.read(since_scope(known, "_lead_in", n_sites)))
+    sites = checkpoint(_with_settled(known, stretches, needs_last_aqi=margin_hours > 0))
+    settled = sites.where("_settled")
+    parts = [
+        stretches.join(settled, "site_id", "left_semi"),
+        history.read(since_scope(sites.where("NOT _settled"), "first_ts", n_sites)),
+        _carried_rows(settled),
+    ]
+    rows = checkpoint(as_series(union_all(parts)))
+
+    remembered = sites.select("site_id", "first_ts", *(f"{name}_ever" for name in _TRACKED))
+    _, affected = concurrently(
+        history.spark,
+        [
+            lambda: states.upsert(_merged_states(union_all([_as_states(rows), remembered]))),
+            lambda: since_scope(sites, "if(_settled, _start, first_ts)", n_sites),
         ],
     )
-    sites = ChangedSites.of(firsts)
-    start = plus_hours("_changed", -margin_hours)
-    lead_in = plus_hours(start, -_LEAD_IN_HOURS)
-
-    settled = [f"count_if(ts < {start}) >= 2", "any(ts >= _changed AND aqi IS NOT NULL)"]
-    settled += [f"any(ts < {start} AND {name} IS NOT NULL)" for name in FILLED_MEASURES]
-    around = history.read(sites.since(firsts, lead_in)).join(sites.for_join(firsts), "site_id")
-    reach = checkpoint(summarise(around, ["site_id", "_changed"], _settled=" AND ".join(settled)))
-    return Change(
-        sites=reach.select("site_id"),
-        history=history.read_series(sites.since(reach, f"if(_settled, {lead_in}, NULL)")),
-        affected=sites.since(reach, f"if(_settled, {start}, NULL)"),
+    return Change(sites.select("site_id"), rows, affected)
+
+
+def _site_states(history: KeyedTable) -> KeyedTable:
+    """Per site: its first hour, and each measure's last value, its time and whether it had any."""
+    return KeyedTable(history.spark, f"{history.folder}/sites", _STATE_SCHEMA, ["site_id"])
+
+
+def _as_states(rows: DataFrame) -> DataFrame:
+    values = (
+        value
+        for name in _TRACKED
+        for value in (name, f"if({name} IS NULL, NULL, ts)", f"{name} IS NOT NULL")
+    )
+    return project(rows, "site_id", **dict(zip(_STATE, ("ts", *values))))
+
+
+def _merged_states(states: DataFrame) -> DataFrame:
+    merged = (
+        aggregate
+        for name in _TRACKED
+        for aggregate in (f"max_by({name}_last, {name}_at)", f"max({name}_at)", f"any({name}_ever)")
+    )
+    return summarise(states, ["site_id"], **dict(zip(_STATE, ("min(first_ts)", *merged))))
+
+
+def _with_settled(known: DataFrame, stretches: DataFrame, needs_last_aqi: bool) -> DataFrame:
+    """Add ``_settled``: whether a site's stretch and state say all that its features need."""
+    bounds = known.select("site_id", "_start", "_pivot")
+    found = summarise(
+        join_per_site(stretches, bounds, numbers_per_site=2),
+        ["site_id"],
+        _rows_before="count_if(ts < _start)",
+        _aqi_follows="any(ts >= _pivot AND aqi IS NOT NULL)",
+        **{f"_first_{name}": f"min(if({name} IS NULL, NULL, ts))" for name in FILLED_MEASURES},
+    )
+    conditions = ["_rows_before >= 2"] + [
+        f"(_first_{name} < _start OR {name}_at < _lead_in"
+        f" OR _first_{name} IS NULL AND NOT {name}_ever)"
+        for name in FILLED_MEASURES
+    ]
+    if needs_last_aqi:
+        conditions.append("(_aqi_follows OR NOT aqi_ever)")
+    is_settled = f"coalesce({' AND '.join(conditions)}, false)"
+    return project(known.join(found, "site_id"), *known.columns, _settled=is_settled)
+
+
+def _carried_rows(sites: DataFrame) -> DataFrame:
+    """The last values that lie before a site's stretch, as rows at their own times."""
+    times = f"array_distinct(array({', '.join(f'{name}_at' for name in _TRACKED)}))"
+    return project(
+        derive(sites, ts=f"explode({times})").where("ts < _lead_in"),
+        *KEY,
+        **{name: f"if({name}_at = ts, {name}_last, NULL)" for name in _TRACKED},
     )

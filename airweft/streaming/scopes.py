@@ -1,65 +1,49 @@
 """Narrowing a stored table to the part that one batch can affect."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airweft.functions.scalars import text
-from airweft.operators.frames import summarise
 from airweft.operators.series import fits_broadcast
+from airweft.schemas import KEY
 from airweft.sinks.keyed_table import Scope
+from airweft.sinks.months import within
 
-# Up to this many sites are also named in a filter, with which a scan skips other sites' row groups.
+# Up to this many sites are named in a filter, with which a scan skips other sites' row groups.
 MAX_LISTED_SITES = 200
 
 
-@dataclass(frozen=True)
-class ChangedSites:
-    """The number of sites in a batch, and their ids if they are few."""
+def since_scope(per_site: DataFrame, start: str, n_sites: int) -> Scope:
+    """The scope of the rows of at most ``n_sites`` sites, from each one's ``start`` on.
 
-    count: int
-    listed: Sequence[int] | None
-
-    @classmethod
-    def of(cls, per_site: DataFrame) -> "ChangedSites":
-        """Those of a table that has one row per site."""
-        count = per_site.count()
-        if count > MAX_LISTED_SITES:
-            return cls(count, None)
-        return cls(count, [row.site_id for row in per_site.select("site_id").collect()])
-
-    def for_join(self, per_site: DataFrame) -> DataFrame:
-        """A narrow table with one row for each of these sites, broadcast if they are few enough."""
-        fits = fits_broadcast(per_site.sparkSession, self.count, len(per_site.columns))
-        return F.broadcast(per_site) if fits else per_site
-
-    def since(self, per_site: DataFrame, start: str) -> Scope:
-        """The scope of these sites' rows from each one's ``start`` on; all where that is null."""
-        starts = self.for_join(per_site.selectExpr("site_id", f"{start} AS _since"))
-
-        def narrow(rows: DataFrame) -> DataFrame:
-            if self.listed:
-                rows = rows.where(f"site_id IN ({', '.join(map(str, self.listed))})")
-            return rows.join(starts, "site_id").where("ts >= coalesce(_since, ts)").drop("_since")
+    The scan gets literal bounds. The sites that reach furthest back are read by their ids, so that
+    a few late corrections do not open the older months for all other sites as well.
+    """
+    starts = per_site.selectExpr("site_id", f"{start} AS since")
+    earliest = starts.orderBy("since").take(MAX_LISTED_SITES + 1)
+    for_all = earliest[-1].since if len(earliest) > MAX_LISTED_SITES else None
+    listed = [site for site in earliest if for_all is None or site.since < for_all]
+    if fits_broadcast(per_site.sparkSession, n_sites, numbers_per_site=1):
+        starts = F.broadcast(starts)
 
-        return narrow
+    def narrow(rows: DataFrame) -> DataFrame:
+        bounded = within(rows, for_all) if for_all else rows.limit(0)
+        if listed:
+            older = within(rows, listed[0].since, for_all and for_all - timedelta.resolution)
+            ids = ", ".join(str(site.site_id) for site in listed)
+            bounded = bounded.union(older.where(f"site_id IN ({ids})"))
+        return bounded.join(starts, "site_id").where("ts >= since").drop("since")
 
+    return narrow
 
-def keys_scope(batch: DataFrame, key: Sequence[str]) -> Scope:
-    """The scope of the rows whose ``key`` occurs in a batch.
 
-    The range of the key's last column, a time or an arrival number, goes into a filter that skips
-    the older files of a table.
-    """
-    column = key[-1]
-    kind = dict(batch.dtypes)[column]
-    ends = summarise(batch, [], low=f"string(min({column}))", high=f"string(max({column}))").first()
-    low, high = (f"CAST({text(end)} AS {kind})" for end in ends)
+def hours_scope(batch: DataFrame) -> Scope:
+    """The scope of the sites' hours that occur in a batch."""
+    first, last = batch.selectExpr("min(ts)", "max(ts)").first()
 
     def narrow(rows: DataFrame) -> DataFrame:
-        in_range = rows.where(f"{column} BETWEEN {low} AND {high}")
-        return in_range.join(batch.select(*key), list(key), "left_semi")
+        in_range = within(rows, first, last) if first else rows.limit(0)
+        return in_range.join(batch.select(*KEY), list(KEY), "left_semi")
 
     return narrow

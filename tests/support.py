@@ -105,6 +105,6 @@ def json_documents(folder: Path) -> list[dict]:
 
     return [
         json.loads(line, parse_constant=reject)
-        for file in sorted(folder.glob("*.json"))
+        for file in sorted(folder.rglob("*.json"))
         for line in file.read_bytes().splitlines()
     ]

@@ -2,15 +2,20 @@
 
 from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
 from airweft.errors import MissingInput
 from airweft.operators.features import aqi_features
 from airweft.plans.training import read_training_rows
+from airweft.schemas import KEY, KEY_SCHEMA
+from airweft.sinks import keyed_table
+from airweft.sinks.alert_log import ALERT_SCHEMA, AlertLog
 from airweft.sinks.feature_table import FeatureTable
 from airweft.sinks.files import export_csv, export_json
 from airweft.sinks.keyed_table import KeyedTable
+from airweft.sinks.site_documents import SiteDocuments
 from airweft.sources.history_csv import read_history_files
 from tests.support import INF, NAN, at, frame, json_documents, records, series
 
@@ -90,6 +95,41 @@ def test_compaction_keeps_the_rows_and_frees_earlier_folders(spark, tmp_path):
     assert content(table.read()) == {"a": 2, "c": 3}
 
 
+def test_compaction_rewrites_touched_months_and_expires_only_its_own_folders(spark, tmp_path):
+    def hours(**values: float):
+        months = {"january": at(-1000), "february": at(-500), "march": at(0)}
+        return frame(spark, [{"site_id": 1, "ts": months[m], "aqi": x} for m, x in values.items()])
+
+    table = KeyedTable(spark, str(tmp_path), f"{KEY_SCHEMA}, aqi DOUBLE", KEY, compact_after=1)
+    table.upsert(hours(january=1, february=2, march=3))
+    # From here on the first write counts as that of an earlier run.
+    keyed_table._own_writes.clear()
+    first_files = sorted(tmp_path.rglob("*.parquet"))
+    table.upsert(hours(march=4), removed=hours(february=0))
+    table.upsert(hours(march=5))
+    table.upsert(hours(march=6))
+    assert [row["aqi"] for row in records(table.read(), "ts")] == [1, 6]
+    assert min(table.read().inputFiles()).endswith(first_files[0].name)
+    assert all(file.exists() for file in first_files)
+    assert sorted(int(folder.name[:9]) for folder in tmp_path.iterdir()) == [1, 5, 6, 7]
+    assert [folder[-6:] for folder in table.superseded_folders()[:2]] == ["202402", "202403"]
+
+
+def test_the_files_of_the_alert_log_hold_each_alert_once(spark, tmp_path):
+    log = AlertLog(spark, str(tmp_path))
+    for ids in ([], [1, 2, 2], [2, 3], [1], [4, 3]):
+        log.append(frame(spark, [{"arrival_id": n, "ts": at(400 * n)} for n in ids], ALERT_SCHEMA))
+    files = [pq.read_table(file)["arrival_id"].to_pylist() for file in tmp_path.rglob("*.parquet")]
+    assert sorted(files) == [[1], [2], [3], [4]]
+
+
+def test_a_bucket_whose_last_site_is_withdrawn_is_emptied(spark, tmp_path):
+    documents = SiteDocuments(spark, f"{tmp_path}/json", f"{tmp_path}/state", "site_id LONG, co DOUBLE")
+    documents.update(frame(spark, series(1, co=[1.0]) + series(2, co=[2.0])))
+    documents.update(frame(spark, series(1, co=[NAN])), withdrawn=frame(spark, series(2, co=[0.0])))
+    assert json_documents(tmp_path / "json") == [{"site_id": 1, "co": None}]
+
+
 def test_versions_are_apart_and_reads_fall_back(spark, tmp_path):
     table = FeatureTable(spark, str(tmp_path / "table"))
     features = aqi_features(frame(spark, series(1, aqi=[1, 2, 3])))

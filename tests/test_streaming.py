@@ -1,23 +1,39 @@
 """Streams equal their batch jobs, also after restarts, replayed batches and redelivered rows."""
 
+import re
+
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
 from airweft.cli import main
+from airweft.models.registry import load_models, models_table, save_models
 from airweft.operators.features import aqi_features
+from airweft.operators.labels import horizon_targets, split_chronological
 from airweft.operators.series import as_series
+from airweft.plans.training import fit_horizon_ridges
+from airweft.queries.streams import stream_model_updates
 from airweft.schemas import MEASURES
+from airweft.sinks.alert_log import AlertLog
 from airweft.sinks.feature_table import FeatureTable
+from airweft.sources.landing import Landing
 from airweft.streaming import scopes
 from airweft.streaming.features import apply_live_rows
-from airweft.streaming.file_stream import FileStream, replay
-from airweft.streaming.forecasts import forecast_table, report_table
-from airweft.streaming.hourly_means import closed_hours, means_table
-from airweft.streaming.live_alerts import alert_log
+from airweft.streaming.file_stream import replay
+from airweft.streaming.forecasts import ForecastPublisher, forecast_table, report_documents
+from airweft.streaming.hourly_means import means_table
 from airweft.streaming.live_history import open_history, record_arrivals
 from airweft.streaming.reply_ingest import hours_table
-from tests.support import assert_same_rows, at, frame, land, records, series, stated
+from tests.support import (
+    assert_same_rows,
+    at,
+    frame,
+    json_documents,
+    land,
+    records,
+    series,
+    stated,
+)
 
 
 @pytest.fixture
@@ -49,7 +65,7 @@ def test_hourly_means(spark, awkward_dir, run_interrupted):
 def test_each_alert_is_written_once(spark, awkward_dir, run_interrupted):
     output = run_interrupted("alerts", "live_rows")
     expected = stated("stream_live_alerts", awkward_dir)
-    assert_same_rows(alert_log(spark, output).read(), expected)
+    assert_same_rows(AlertLog(spark, output).read(), expected)
     assert pq.read_table(output).num_rows == expected.num_rows
 
 
@@ -63,13 +79,47 @@ def test_features(spark, awkward_dir, run_interrupted):
     assert_same_rows(table.version().read(), stated("stream_feature_table", awkward_dir))
 
 
-def test_forecasts_and_reports(spark, awkward_dir, run_interrupted):
+def test_forecasts_and_reports(spark, awkward_dir, run_interrupted, tmp_path):
     output = run_interrupted("forecasts", "live_rows")
     expected = stated("stream_forecasts", awkward_dir)
-    assert_same_rows(forecast_table(spark, output).read(), expected)
-    hours = report_table(spark, output).read().selectExpr("site_id", "inline(forecast_hourly)")
+    assert_same_rows(forecast_table(spark, output).read().select(expected.column_names), expected)
+    hours = report_documents(spark, output).read().selectExpr("*", "inline(forecast_hourly)")
     reported = hours.selectExpr("site_id", "timestamp AS ts", "predicted_aqi")
     assert_same_rows(reported, expected.select(reported.columns))
+    documents = json_documents(tmp_path / "output" / "reports")
+    assert sorted(one["site_id"] for one in documents) == sorted({*expected["site_id"].to_pylist()})
+    assert not any(field.startswith("_") for one in documents for field in one)
+
+
+def test_models_registered_during_a_run_reach_every_site(spark, tiny_dir, tmp_path):
+    split = split_chronological(horizon_targets(aqi_features(Landing(spark, tiny_dir).series())))
+    fresh = models_table(spark, fit_horizon_ridges(split)[1]).toArrow()
+    names = "hourly_history", "live_rows"
+    tables = {name: pq.read_table(f"{tiny_dir}/{name}.parquet") for name in names}
+    expected = stated("stream_forecasts", land(tmp_path, deployed_models=fresh, **tables))
+    found = stream_model_updates(spark, tiny_dir).toArrow()
+    assert_same_rows(found.select(expected.column_names), expected)
+    assert found["model_name"].unique().to_pylist() == ["fresh_ridge"]
+
+
+def test_nothing_remains_of_a_horizon_that_the_new_registry_lacks(spark, tiny_dir, tmp_path):
+    history = open_history(spark, f"{tmp_path}/history", frame(spark, series(1, aqi=[5.0, 6.0])))
+    landing, smaller = Landing(spark, tiny_dir), f"{tmp_path}/registry"
+    deployed = landing.path("deployed_models")
+    save_models(spark, load_models(spark, deployed, [24]), smaller)
+    for registry, is_new in ((deployed, True), (smaller, True), (smaller, False)):
+        publisher = ForecastPublisher(history, str(tmp_path), registry, landing.table("sites"))
+        assert publisher.adopt_new_models() == is_new
+    (report,) = json_documents(tmp_path / "reports")
+    assert forecast_table(spark, str(tmp_path)).read().count() == len(report["forecast_hourly"]) == 24
+
+
+def test_the_hourly_means_refuse_another_checkpoint(spark, tmp_path, caplog):
+    land(tmp_path / "source", sensor_readings=series(1, ground_pm25=[10.0]))
+    command = ["stream", "hourly-means", f"{tmp_path}/source", f"{tmp_path}/means"]
+    assert [main([*command, f"{tmp_path}/{name}"], spark) for name in "aba"] == [0, 1, 0]
+    assert "belongs to another checkpoint" in caplog.text
+    assert [row["n_readings"] for row in records(means_table(spark, command[-1]).read())] == [1]
 
 
 def test_a_replay_takes_several_batches_and_loses_no_row(spark, tmp_path):
@@ -114,17 +164,36 @@ def test_features_equal_a_full_recomputation_after_every_random_batch(spark, tmp
 
     history = open_history(spark, f"{tmp_path}/history", as_series(frame(spark, rows(5000))))
     features = FeatureTable(spark, str(tmp_path)).publish(aqi_features(history.read_series()))
-    for _ in range(2):
-        apply_live_rows(history, features, frame(spark, rows(150), "live_rows"))
+    batches = [frame(spark, rows(150), "live_rows") for _ in range(3)]
+    for batch in batches:
+        if batch is batches[1]:
+            # A first attempt that fails before it writes any feature.
+            record_arrivals(history, batch)
+        apply_live_rows(history, features, batch)
         assert_same_rows(features.read(), aqi_features(history.read_series()))
 
 
-def test_an_hour_is_closed_once_the_watermark_has_passed_it(spark, tmp_path):
-    stream, closed = FileStream(str(tmp_path / "source"), str(tmp_path / "progress")), []
-    arrivals = [[(26.1, 10), (27.5, 1)], [(26.9, 20), (29.5, 1)], [(26.5, 99)]]
-    for number, readings in enumerate(arrivals):
-        rows = [{"site_id": 1, "ts": at(hour), "ground_pm25": value} for hour, value in readings]
-        land(tmp_path / "source" / str(number), sensor_readings=rows)
-        hours = closed_hours(stream.read(spark, "sensor_readings"), max_delay="2 hours")
-        stream.start(hours, lambda batch, _: closed.extend(records(batch))).awaitTermination()
-    assert closed == [{"site_id": 1, "ts": at(26), "n_readings": 2, "ground_pm25": 15}]
+def test_a_measure_that_is_long_gone_or_was_never_there_costs_nothing(spark, tmp_path):
+    complete = dict.fromkeys(MEASURES, [1.0] * 100)
+    stored = series(1, **complete | {"co": [None] * 100})
+    stored += series(2, **complete | {"co": [3.0, 4.0] + [None] * 98})
+    history = open_history(spark, str(tmp_path), frame(spark, stored))
+    for hour in (100, 101):
+        live = [{"arrival_id": hour, "site_id": n, "ts": at(hour), "aqi": 5.0} for n in (1, 2)]
+        change = record_arrivals(history, frame(spark, live, "live_rows"))
+        features = records(change.affected(aqi_features(change.history)), "site_id")
+        assert [row["co"] for row in features] == [0, 4] and change.history.count() == 51
+
+
+def test_a_batch_of_many_sites_opens_old_months_only_for_late_corrections(spark, tmp_path, capsys):
+    stored = [{"site_id": n, "ts": at(24 * day)} for n in range(300) for day in (-60, -30, 0, 1)]
+    history = open_history(spark, str(tmp_path), frame(spark, stored))
+    starts = frame(spark, [{"site_id": n, "ts": at(-800 if n == 7 else 5)} for n in range(300)])
+    rows = history.read(scopes.since_scope(starts, "ts", 300))
+    rows.explain("formatted")
+    scans = re.findall(r"PartitionFilters: .*>= (\d+).*\nPushedFilters: (.*)", capsys.readouterr().out)
+    assert [(month, "site_id,7" in pushed) for month, pushed in scans] == [
+        ("202403", False),
+        ("202402", True),
+    ]
+    assert rows.count() == 302
