@@ -8,8 +8,21 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from airweft.errors import AirweftError
-from airweft.models.registry import load_models
-from airweft.plans import backfill, feature_jobs, inference, outlooks, studies, training
+from airweft.operators.clock import history_tail
+from airweft.operators.features import aqi_features
+from airweft.operators.series import as_series
+from airweft.plans import (
+    backfill,
+    cold_start,
+    explainers,
+    feature_jobs,
+    imports,
+    inference,
+    outlooks,
+    studies,
+    training,
+)
+from airweft.plans.workspace import Workspace
 from airweft.queries.catalog import QUERIES
 from airweft.session import build_session
 from airweft.sinks.feature_table import DEFAULT_VERSION
@@ -35,6 +48,7 @@ _ARGUMENTS = {
     "--table": {"metavar": "FOLDER", "help": "the versioned feature table"},
     "--version": {"type": int, "default": DEFAULT_VERSION, "help": "the feature table's version"},
     "--registry": {"metavar": "FOLDER", "help": "the model registry"},
+    "--work": {"metavar": "FOLDER", "help": "the output folder of refresh and train"},
     "--run-time": {"type": datetime.fromisoformat, "help": "the reports' time; by default now"},
 }
 
@@ -70,6 +84,11 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("--label", choices=backfill.LABELS, default="provider_aqi")
     job.add_argument("--first-day", type=date.fromisoformat, default=BACKFILL_START)
 
+    add(_cold_start, "input", "output", "--run-time")
+    job = add(_import_history, "output")
+    job.add_argument("files", nargs="+", type=_site_and_file, metavar="SITE=FILE")
+    job.add_argument("--input", help="the landing folder whose history a new one starts from")
+
     job = add(_load_features, "--version")
     job.add_argument("files", help="the folder of history CSV files")
     job.add_argument("table", help="the versioned feature table")
@@ -85,7 +104,11 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("--candidates", nargs="+", choices=names, default=names)
 
     add(_report, "input", "output", "--registry", "--run-time")
-    job = add(_forecast, "input", "--registry", "--save")
+    add(_live_report, "input", "output", "--registry", "--run-time", "--save")
+    add(_status, "input", "--work", "--save")
+    job = add(_explain, "input", "output", "--save")
+    job.add_argument("--train", action="store_true", help="first save new models and centres")
+    job = add(_forecast, "input", "--work", "--registry", "--save")
     job.add_argument("--days", type=int, default=3, help="at most three are forecast")
     add(_outlook, "input", "output", "--run-time", method=("aligned", "recursive", "means"))
     add(_study, "input", "output")
@@ -108,6 +131,16 @@ def _backfill(spark: SparkSession, options: Options) -> None:
     backfill.run_backfill(spark, options.input, options.output, options.label, options.first_day)
 
 
+def _cold_start(spark: SparkSession, options: Options) -> None:
+    """Backfill, publish features, train, register and report, all into an empty folder."""
+    cold_start.run_cold_start(spark, options.input, options.output, _run_time(options))
+
+
+def _import_history(spark: SparkSession, options: Options) -> None:
+    """Merge CSV files that each hold one site's history into the saved history."""
+    imports.import_site_files(spark, options.files, options.output, options.input)
+
+
 def _load_features(spark: SparkSession, options: Options) -> None:
     """Fill the feature table from history CSV files."""
     feature_jobs.load_feature_table(spark, options.files, options.table, options.version)
@@ -138,20 +171,43 @@ def _train(spark: SparkSession, options: Options) -> None:
 
 def _report(spark: SparkSession, options: Options) -> None:
     """Forecast and explain 72 hours, and write one JSON report per site."""
-    run_time = options.run_time or datetime.now(timezone.utc)
-    inference.publish_reports(spark, options.input, options.output, run_time, options.registry)
+    folders = options.input, options.output
+    inference.publish_reports(spark, *folders, _run_time(options), options.registry)
+
+
+def _live_report(spark: SparkSession, options: Options) -> None:
+    """Write one JSON report per site that includes its newest live row."""
+    folders = options.input, options.output
+    _deliver(inference.live_reports(spark, *folders, _run_time(options), options.registry), options)
+
+
+def _status(spark: SparkSession, options: Options) -> None:
+    """Show each site's current air, its newest live row included."""
+    _deliver(inference.live_status(spark, options.input, options.work), options)
+
+
+def _explain(spark: SparkSession, options: Options) -> None:
+    """Explain each site's ridge forecasts against saved k-means centres."""
+    work = Workspace(spark, options.input, options.output)
+    history, folder = work.history(), work.path("explainer")
+    if options.train:
+        explainers.train_explainable_models(aqi_features(as_series(history)), folder)
+    latest = aqi_features(history_tail(history))
+    _deliver(explainers.explain_latest_hours(spark, latest, folder), options)
 
 
 def _forecast(spark: SparkSession, options: Options) -> None:
     """Forecast from each site's newest live row and flag the unhealthy hours."""
-    _deliver(inference.live_forecast(spark, options.input, options.days, options.registry), options)
+    forecast = inference.live_forecast(
+        spark, options.input, options.days, options.registry, options.work
+    )
+    _deliver(forecast, options)
 
 
 def _outlook(spark: SparkSession, options: Options) -> None:
     """Train a model and forecast with it in one go."""
     if options.method == "aligned":
-        run_time = options.run_time or datetime.now(timezone.utc)
-        outlooks.run_aligned_outlook(spark, options.input, options.output, run_time)
+        outlooks.run_aligned_outlook(spark, options.input, options.output, _run_time(options))
     elif options.method == "recursive":
         outlooks.run_recursive_outlook(spark, options.input, options.output)
     else:
@@ -176,9 +232,9 @@ def _stream(spark: SparkSession, options: Options) -> None:
         case "forecasts":
             if landing is None:
                 raise AirweftError("The forecast stream needs --input for its sites and history.")
-            models = load_models(spark, options.registry or landing.path("deployed_models"))
+            registry = options.registry or landing.path("deployed_models")
             query = start_forecast_stream(
-                spark, stream, options.output, models, landing.table("sites"), landing.history()
+                spark, stream, options.output, registry, landing.table("sites"), landing.history()
             )
         case "hourly-means":
             query = start_hourly_means(spark, stream, options.output)
@@ -195,6 +251,15 @@ def _query(spark: SparkSession, options: Options) -> None:
     _deliver(QUERIES[options.name](spark, options.input), options)
 
 
+def _site_and_file(argument: str) -> tuple[str, int]:
+    site, _, path = argument.partition("=")
+    return path, int(site)
+
+
+def _run_time(options: Options) -> datetime:
+    return options.run_time or datetime.now(timezone.utc)
+
+
 def _deliver(rows: DataFrame, options: Options) -> None:
     if options.save:
         rows.write.parquet(options.save)

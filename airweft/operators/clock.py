@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame
 from airweft.functions.scalars import array
 from airweft.functions.times import floor_hour, plus_hours
 from airweft.operators.frames import derive, keep_last, project, summarise
-from airweft.operators.layout import layout_of, with_layout
+from airweft.operators.layout import layout_of, measure_layout, site_sizes, with_layout
 from airweft.operators.series import join_per_site, with_site_summary
 from airweft.schemas import KEY
+from airweft.session import checkpoint
 
 _END_OF_TIME = "TIMESTAMP_NTZ '+99999-01-01 00:00:00'"
 
@@ -55,9 +56,10 @@ def history_tail(history: DataFrame, hours: int = 0) -> DataFrame:
     all sites costs three aggregates that reduce within each task, and no window over the history.
     ``history`` may hold copies. Sites without any AQI are left out.
     """
-    history = with_layout(history)
+    sizes = checkpoint(site_sizes(history, _end="max(if(aqi IS NULL, NULL, ts))"))
+    history = measure_layout(history, sizes).mark(history)
     start = plus_hours("_end", -hours)
-    ends = summarise(history.where("aqi IS NOT NULL"), ["site_id"], _end="max(ts)")
+    ends = sizes.where("_end IS NOT NULL").select("site_id", "_end")
     stretches = summarise(
         join_per_site(history, ends, numbers_per_site=1),
         ["site_id", "_end"],

@@ -36,8 +36,13 @@ def score_candidates(
     return stack(wide, keep, candidates)
 
 
-def regression_metrics(scored: DataFrame, by: Sequence[str] = ("model_name",)) -> DataFrame:
-    """Per group: ``n_test``, MAE, RMSE, R² (null if all labels are equal) and MAPE in percent."""
+def regression_metrics(
+    scored: DataFrame, by: Sequence[str] = ("model_name",), **further: str
+) -> DataFrame:
+    """Per group: ``n_test``, MAE, RMSE, R², MAPE in percent and any ``further`` aggregates.
+
+    R² is null if all labels are equal.
+    """
     errors = error_aggregates()
     unexplained = "try_divide(avg((actual - predicted) * (actual - predicted)), var_pop(actual))"
     return summarise(
@@ -48,6 +53,7 @@ def regression_metrics(scored: DataFrame, by: Sequence[str] = ("model_name",)) -
         rmse=errors["rmse"],
         r2=f"if(min(actual) < max(actual), 1 - {unexplained}, NULL)",
         mape=f"100 * avg(abs(actual - predicted) / greatest(actual, {_MAPE_FLOOR}))",
+        **further,
     )
 
 

@@ -138,12 +138,28 @@ def rank_drivers(ordered: DataFrame) -> DataFrame:
     )
 
 
+def ranked_values(explained: DataFrame, models: Models) -> DataFrame:
+    """One row per Shapley value, unrounded but ranked like drivers, with the ``prediction``."""
+    drivers = _ranked(models, "contributions[n]", by=round_half_even("contributions[n]", 2))
+    total = "aggregate(contributions, base_value, (total, value) -> total + value)"
+    return project(
+        derive(explained, prediction=total).selectExpr("*", f"posexplode({drivers})"),
+        "site_id",
+        "horizon_hours",
+        "col.feature",
+        shap_value="col.contribution",
+        driver_rank="pos + 1",
+        base_value="base_value",
+        prediction="prediction",
+    )
+
+
 def _explain(features: DataFrame, contributions: Mapping[int, Column]) -> DataFrame:
     return per_horizon(features, KEY, contributions, "contributions ARRAY<DOUBLE>")
 
 
-def _ranked(models: Models, value: str) -> str:
-    """The row's features with their ``value`` at index n, ordered by falling absolute size."""
+def _ranked(models: Models, value: str, by: str | None = None) -> str:
+    """The row's features with their ``value`` at index n, by falling size of it or of ``by``."""
     inputs = {
         hours: array(
             struct(feature=text(name), display_name=text(label))
@@ -153,5 +169,5 @@ def _ranked(models: Models, value: str) -> str:
     }
     named = by_horizon(inputs, "ARRAY<STRUCT<feature: STRING, display_name: STRING>>")
     entry = struct(feature="input.feature", display_name="input.display_name", contribution=value)
-    keyed = struct(strength=f"-abs({value})", place="n", entry=entry)
+    keyed = struct(strength=f"-abs({by or value})", place="n", entry=entry)
     return f"sort_array(transform({named}, (input, n) -> {keyed})).entry"

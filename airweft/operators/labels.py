@@ -38,14 +38,16 @@ def horizon_targets(rows: DataFrame, horizons: Sequence[int] = HORIZONS) -> Data
 
 
 def clock_targets(rows: DataFrame, horizons: Sequence[int] = HORIZONS) -> DataFrame:
-    """One row per hour and horizon for which the AQI exactly that many hours later is known."""
+    """One row per hour and horizon for which the AQI exactly that many hours later is known.
+
+    It has the key, ``aqi`` and the label, and takes one aggregate. ``rows`` may hold copies.
+    """
     later = lookup_at_offsets(rows, "aqi", {f"_aqi_{hours}": -hours for hours in horizons})
     labels = (
         struct(horizon_hours=hours, target_ts=plus_hours("ts", hours), target_aqi=f"_aqi_{hours}")
         for hours in horizons
     )
-    labelled = stack(rows.join(later.drop("aqi"), list(KEY)), rows.columns, labels)
-    return labelled.where("aqi IS NOT NULL AND target_aqi IS NOT NULL")
+    return stack(later, [*KEY, "aqi"], labels).where("aqi IS NOT NULL AND target_aqi IS NOT NULL")
 
 
 def split_chronological(rows: DataFrame, train_percent: int = 85) -> DataFrame:

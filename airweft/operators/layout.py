@@ -15,7 +15,7 @@ from dataclasses import asdict, dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 
 from airweft.functions.scalars import double
-from airweft.functions.times import EPOCH, seconds_between
+from airweft.functions.times import EPOCH, floor_hour, seconds_between
 from airweft.operators.frames import derive, summarise
 
 # The number of rows up to which a series is processed in one piece.
@@ -89,16 +89,28 @@ def with_layout(rows: DataFrame) -> DataFrame:
     return layout_of(rows).mark(rows)
 
 
-def measure_layout(rows: DataFrame) -> Layout:
-    """Count the sites and find the long series, whatever ``rows`` are marked with."""
-    span = f"double({seconds_between('min(ts)', 'max(ts)')})"
-    sizes = summarise(rows, ["site_id"], n_rows="count(*)", seconds=f"coalesce({span}, 0D)")
+def site_sizes(rows: DataFrame, **further: str) -> DataFrame:
+    """Per site: ``n_rows``, the ``seconds`` that they span, and any ``further`` aggregates."""
+    span = f"coalesce(double({seconds_between('min(ts)', 'max(ts)')}), 0D)"
+    return summarise(rows, ["site_id"], n_rows="count(*)", seconds=span, **further)
+
+
+def measure_layout(rows: DataFrame, sizes: DataFrame | None = None) -> Layout:
+    """Count the sites and find the long series, whatever ``rows`` are marked with.
+
+    A caller that has the ``site_sizes`` already saves a pass by handing them in.
+    """
+    sizes = sizes or site_sizes(rows)
     totals = summarise(sizes, [], n_sites="count(*)", total="sum(n_rows)", most="max(n_rows)")
     table = totals.first()
     limit = _row_limit(rows.sparkSession, table.total or 0)
     if (table.most or 0) <= limit:
         return Layout(table.n_sites, [])
-    long = derive(sizes.where(f"n_rows > {limit}"), seconds_per_row="seconds / n_rows")
+    # One stray date can stretch a span at will, but adds only one to the hours that have rows.
+    sizes = site_sizes(rows, n_hours=f"approx_count_distinct({floor_hour('ts')})")
+    long = derive(
+        sizes.where(f"n_rows > {limit}"), seconds_per_row="least(seconds, 3600D * n_hours) / n_rows"
+    )
     densest = long.orderBy("seconds_per_row").take(_MAX_LISTED_SITES + 1)
     seconds_per_row = min(3600.0, densest[0].seconds_per_row)
     block_rows = max(1, limit // _BLOCKS_PER_LIMIT)

@@ -8,11 +8,10 @@ from airweft.functions.times import floor_hour
 from airweft.operators.alignment import RUN, assemble_current_rows
 from airweft.operators.features import aqi_features
 from airweft.operators.frames import derive, keep_last, require_rows
-from airweft.operators.merging import merge_rows
 from airweft.operators.profiling import coverage
 from airweft.plans.workspace import Workspace
 from airweft.schemas import KEY
-from airweft.session import checkpoint, concurrently, materialize
+from airweft.session import concurrently, materialize
 from airweft.sinks.feature_table import DEFAULT_VERSION, FeatureTable
 from airweft.sinks.files import export_csv
 from airweft.sources.history_csv import read_history_files
@@ -57,6 +56,11 @@ def current_rows(landing: Landing, aqi_from_pm25: bool = True) -> DataFrame:
     return assemble_current_rows(weather, air, stations, aqi_from_pm25)
 
 
+def refresh_history(work: Workspace) -> None:
+    """Save the current row of every landed hourly run; an hour's last run wins."""
+    work.save_hours(keep_last(current_rows(work.landing), KEY, "run_hour"))
+
+
 def refresh_features(
     spark: SparkSession,
     input_dir: str,
@@ -73,13 +77,8 @@ def refresh_features(
     ``feature_table`` in ``output_dir``. A rerun completes whatever a failure has left undone.
     """
     work = Workspace(spark, input_dir, output_dir)
-    history = work.refreshed_history
-    rows = keep_last(current_rows(work.landing), KEY, "run_hour")
-    if not history.exists() and work.history_path():
-        rows = merge_rows(work.history(), derive(checkpoint(rows), is_new=1), "is_new")
-    history.upsert(rows)
-
-    features = materialize(aqi_features(history.read_series()))
+    refresh_history(work)
+    features = materialize(aqi_features(work.saved_history.read_series()))
     require_labels(features)
     writes = [lambda: export_csv(features, work.path("features"))]
     if publish:

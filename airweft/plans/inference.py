@@ -1,16 +1,19 @@
 """Jobs that apply the registered models: the published reports and the live views."""
 
+import logging
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airweft.errors import AirweftError
-from airweft.folders import modified_at
+from airweft import folders
+from airweft.errors import AirweftError, MissingInput
+from airweft.models.model import Models
 from airweft.models.registry import load_models
 from airweft.operators.clock import history_tail
 from airweft.operators.features import aqi_features
 from airweft.operators.forecasting import forecast_latest
-from airweft.operators.merging import patch_latest
+from airweft.operators.merging import apply_patches, latest_patches
 from airweft.operators.report import REPORT_SCHEMA, RunTimes, build_reports, recent_hours
 from airweft.operators.series import fill_gaps
 from airweft.operators.status import current_status, with_alert
@@ -18,7 +21,10 @@ from airweft.plans.workspace import Workspace
 from airweft.schemas import HORIZONS
 from airweft.session import checkpoint
 from airweft.sinks.files import export_json, read_json
-from airweft.sources.landing import Landing
+
+log = logging.getLogger(__name__)
+
+LIVE_REPORT_SCHEMA = f"{REPORT_SCHEMA}, live_state STRING"
 
 
 def publish_reports(
@@ -34,39 +40,95 @@ def publish_reports(
     earlier jobs have left in ``output_dir``, else the landed ones; ``registry_dir`` names others.
     """
     work = Workspace(spark, input_dir, output_dir)
-    registry_dir = registry_dir or work.models_path()
-    models = load_models(spark, registry_dir)
-    recent = checkpoint(recent_hours(history_tail(work.history(), 24)))
-    times = RunTimes(
-        report=run_time,
-        features=modified_at(spark, work.history_path()),
-        training=modified_at(spark, registry_dir),
-    )
-    forecast = forecast_latest(recent, models)
-    reports = build_reports(recent, forecast, models, work.landing.table("sites"), times)
-    export_json(reports, work.path("reports"))
+    models = _models(work, registry_dir)
+    export_json(_reports(work, work.history(), models, registry_dir, run_time), work.path("reports"))
     return read_json(spark, work.path("reports"), REPORT_SCHEMA)
 
 
+def live_reports(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    run_time: datetime,
+    registry_dir: str | None = None,
+) -> DataFrame:
+    """Like ``publish_reports``, but into ``live_reports`` and with each site's newest live row.
+
+    ``live_state`` says whether that row was ``appended``, ``patched`` or ``ignored``, or is
+    ``none``. The saved history stays as it is. Without a history or models, the reports that were
+    published last are returned instead.
+    """
+    work = Workspace(spark, input_dir, output_dir)
+    try:
+        history, models = work.history(), _models(work, registry_dir)
+        if not models:
+            raise MissingInput("No AQI model is registered.")
+    except MissingInput as error:
+        published = folders.completed_folders(spark, work.path("{reports,live_reports}"))
+        if not published:
+            raise MissingInput(f"{error} There are no earlier reports either.") from error
+        last = max(published, key=lambda folder: folders.modified_at(spark, f"{folder}/_SUCCESS"))
+        log.warning("%s Delivering the reports in %s instead.", error, last)
+        return read_json(spark, last, LIVE_REPORT_SCHEMA).fillna("none", "live_state")
+
+    patches = latest_patches(history, work.landing.live_rows())
+    reports = _reports(work, _patched(history, patches), models, registry_dir, run_time)
+    states = patches.selectExpr("site_id", "row_state AS live_state")
+    reports = reports.join(states, "site_id", "left").fillna("none", "live_state")
+    export_json(reports, work.path("live_reports"))
+    return read_json(spark, work.path("live_reports"), LIVE_REPORT_SCHEMA)
+
+
 def live_forecast(
-    spark: SparkSession, input_dir: str, days: int = 3, registry_dir: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    days: int = 3,
+    registry_dir: str | None = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """The hourly forecast with alerts for up to three ``days``, from each site's newest row.
 
-    That row is only patched into a view of the history; nothing is written.
+    History and models are those that other jobs have left in ``output_dir``, else the landed ones.
+    The live row is only patched into a view of the history; nothing is written.
     """
     if days < 1:
         raise AirweftError(f"A forecast needs at least one day, not {days}.")
-    landing = Landing(spark, input_dir)
-    models = load_models(spark, registry_dir or landing.path("deployed_models"), HORIZONS[:days])
-    return with_alert(forecast_latest(aqi_features(_live_tail(landing)), models), "predicted_aqi")
+    work = Workspace(spark, input_dir, output_dir or input_dir)
+    models = _models(work, registry_dir, HORIZONS[:days])
+    return with_alert(forecast_latest(aqi_features(_live_tail(work)), models), "predicted_aqi")
+
+
+def live_status(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Each site's current AQI, PM2.5, category and alert, from the rows of ``live_forecast``."""
+    work = Workspace(spark, input_dir, output_dir or input_dir)
+    return current_status(fill_gaps(_live_tail(work), ["modeled_pm25"]))
+
+
+def _models(work: Workspace, registry_dir: str | None, horizons: Sequence[int] = HORIZONS) -> Models:
+    return load_models(work.spark, registry_dir or work.models_path(), horizons)
+
+
+def _reports(
+    work: Workspace,
+    history: DataFrame,
+    models: Models,
+    registry_dir: str | None,
+    run_time: datetime,
+) -> DataFrame:
+    recent = checkpoint(recent_hours(history_tail(history, 24)))
+    times = RunTimes(
+        report=run_time,
+        features=folders.modified_at(work.spark, work.history_path()),
+        training=folders.modified_at(work.spark, registry_dir or work.models_path()),
+    )
+    forecast = forecast_latest(recent, models)
+    return build_reports(recent, forecast, models, work.landing.table("sites"), times)
 
 
-def live_status(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Each site's current AQI, PM2.5, category and alert, its newest row included."""
-    return current_status(fill_gaps(_live_tail(Landing(spark, input_dir)), ["modeled_pm25"]))
+def _patched(history: DataFrame, patches: DataFrame) -> DataFrame:
+    return apply_patches(history, patches).drop("row_state")
 
 
-def _live_tail(landing: Landing) -> DataFrame:
-    patched = patch_latest(landing.stored_history(), landing.live_rows())
-    return history_tail(patched.drop("row_state"))
+def _live_tail(work: Workspace) -> DataFrame:
+    history = work.history()
+    return history_tail(_patched(history, latest_patches(history, work.landing.live_rows())))

@@ -44,7 +44,7 @@ def horizon_targets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clock_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Like ``horizon_targets``, but by the clock: no gap moves a label beyond its horizon."""
-    labelled = labels.clock_targets(Landing(spark, data_dir).history("aqi"))
+    labelled = labels.clock_targets(Landing(spark, data_dir).stored_history())
     return labelled.selectExpr(*_LABEL_COLUMNS)
 
 

@@ -14,7 +14,9 @@ from airweft.operators.explanation import ordered_drivers
 from airweft.operators.features import aqi_features
 from airweft.operators.frames import derive, summarise
 from airweft.operators.report import forecast_cards, report_overview
-from airweft.plans import inference, outlooks
+from airweft.plans import feature_jobs, inference, outlooks
+from airweft.plans.cold_start import run_cold_start
+from airweft.plans.workspace import Workspace
 from airweft.schemas import KEY, KEY_SCHEMA, PM25_HORIZON
 from airweft.session import checkpoint, concurrently, scratch_folder
 from airweft.sources.hourly_replies import AIR_FEED, HOURLY_FEEDS
@@ -106,6 +108,23 @@ def publish_forecast_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return report_overview(reports)
 
 
+def live_forecast_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh the history, report on it with each site's newest live row, and read that back."""
+    work = Workspace(spark, data_dir, scratch_folder(spark, "live-report"))
+    feature_jobs.refresh_history(work)
+    reports = inference.live_reports(spark, data_dir, work.output_dir, datetime.now(timezone.utc))
+    return report_overview(reports, live=True)
+
+
+def backfill_train_and_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Start from the landed replies alone: backfill, train, register, report and forecast."""
+    output_dir, now = scratch_folder(spark, "cold-start"), datetime.now(timezone.utc)
+    forecast = run_cold_start(spark, data_dir, output_dir, now, split="random", refit=False)
+    model = ("n_rows", "model_name", "rmse", "r2")
+    values = ("raw_aqi", "predicted_aqi", "predicted_pm25", "category")
+    return forecast.select("site_id", "step", "ts", "horizon_hours", "latest_aqi", *model, *values)
+
+
 def dashboard_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the reports, and word each site's three forecast cards for a dashboard."""
     output_dir = scratch_folder(spark, "inference")

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airweft.operators import cleaning, clock, merging
 from airweft.operators.frames import require_rows
-from airweft.plans import exports
+from airweft.plans import exports, imports
+from airweft.plans.workspace import Workspace
 from airweft.session import scratch_folder
 from airweft.sources.landing import Landing
 from airweft.streaming.live_history import history_table
@@ -24,6 +25,12 @@ def patch_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     return merging.patch_latest(landing.stored_history(), landing.live_rows()).distinct()
 
 
+def import_site_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Import every site's CSV files into the stored history, and return it as saved."""
+    work = Workspace(spark, data_dir, scratch_folder(spark, "import"))
+    return imports.import_texts(work, work.landing.table("history_files"))
+
+
 def fill_history_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history with model inputs filled along time, and ground PM2.5 from the modeled value."""
     return cleaning.fill_history(Landing(spark, data_dir).series())

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airweft.errors import NoUsableRows
 from airweft.functions.scalars import struct, text
-from airweft.models.ensembles import Boosting, Forest
+from airweft.models.boosting import Boosting
+from airweft.models.forest import Forest
 from airweft.models.network import Network
 from airweft.models.registry import load_models, save_models
 from airweft.models.training_set import TrainingSet
@@ -13,7 +14,8 @@ from airweft.operators.features import aqi_features, pm25_features
 from airweft.operators.frames import project, stack
 from airweft.operators.horizons import own_prediction
 from airweft.operators.labels import horizon_targets, split_chronological, split_random
-from airweft.plans import studies, training
+from airweft.plans import backtests, studies, training
+from airweft.queries.forecasting import features_and_models
 from airweft.schemas import AQI_FEATURES, KEY, PM25_FEATURES
 from airweft.session import materialize, scratch_folder
 from airweft.sources.landing import Landing
@@ -62,6 +64,17 @@ def backtest_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked.withColumnRenamed("model_name", "candidate")
 
 
+def backtest_daily_retraining(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's errors of ridge models that were retrained on the labels known by then."""
+    return backtests.backtest_retraining(aqi_features(Landing(spark, data_dir).series()))
+
+
+def backtest_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hits, misses and false alarms of the registered models' alerts, per site and horizon."""
+    features, models = features_and_models(spark, data_dir)
+    return backtests.backtest_alerts(features, Landing(spark, data_dir).history("aqi"), models)
+
+
 def fit_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """A random forest's predictions of the AQI one day ahead, for each site's held-out hours."""
     features = aqi_features(Landing(spark, data_dir).series())

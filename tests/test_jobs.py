@@ -9,12 +9,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from airweft.cli import main
-from airweft.errors import AirweftError, NoUsableRows
-from airweft.models.ensembles import Boosting, Forest
+from airweft.errors import AirweftError, MissingInput, NoUsableRows
+from airweft.models.boosting import Boosting
+from airweft.models.forest import Forest, StoredForest
 from airweft.models.registry import load_models
 from airweft.models.ridge import Ridge
 from airweft.operators.features import aqi_features
 from airweft.plans import backfill, feature_jobs, inference, outlooks, studies, training
+from airweft.plans.cold_start import run_cold_start
 from airweft.plans.workspace import Workspace
 from airweft.queries.catalog import QUERIES
 from airweft.sinks.feature_table import FeatureTable
@@ -23,6 +25,7 @@ from airweft.sources.landing import TABLE_SCHEMAS
 from tests.support import (
     NAN,
     assert_same_rows,
+    at,
     frame,
     json_documents,
     land,
@@ -64,7 +67,7 @@ def test_a_rerun_completes_a_failed_publish(spark, tiny_dir, tmp_path, monkeypat
     expected = stated("hourly_feature_refresh", tiny_dir)
     assert_same_rows(FeatureTable(spark, f"{tmp_path}/feature_table").version().read(), expected)
     assert len(csv_table(tmp_path / "features")) == expected.num_rows
-    unfilled = Workspace(spark, tiny_dir, str(tmp_path)).refreshed_history.read()
+    unfilled = Workspace(spark, tiny_dir, str(tmp_path)).history()
     assert_same_rows(unfilled, stated("refreshed_history", tiny_dir))
 
 
@@ -132,6 +135,56 @@ def test_the_jobs_lead_from_bare_replies_to_reports(spark, tiny_dir, tmp_path):
             assert len(sizes) == 17 and sizes == sorted(sizes, reverse=True)
             assert day["predicted_aqi"] == hour["predicted_aqi"]
 
+    saved = Workspace(spark, *folders).history().toArrow()
+    models = pq.read_table(tmp_path / "registry").drop_columns(["_removed", "_write"])
+    same = land(tmp_path / "live", hourly_history=saved, deployed_models=models, **replies)
+    for job, name in (("forecast", "live_forecast_alerts"), ("status", "live_current_status")):
+        assert main([job, folders[0], "--work", folders[1], "--save", f"{same}/{job}"], spark) == 0
+        assert_same_rows(pq.read_table(f"{same}/{job}"), stated(name, same))
+
+
+def test_a_cold_start_ignores_the_landed_history_and_models(spark, tiny_dir, tmp_path):
+    now, learners = datetime(2025, 1, 7), [SMALL_FOREST, Ridge()]
+    forecast = run_cold_start(spark, tiny_dir, str(tmp_path), now, "random", False, learners).toArrow()
+    models = pq.read_table(tmp_path / "registry").drop_columns(["_removed", "_write"])
+    backfilled = stated("backfill_history", tiny_dir).to_pylist()
+    same = land(tmp_path / "same", hourly_history=backfilled, deployed_models=models)
+    expected = stated("forecast_latest", same)
+    assert_same_rows(forecast.select(expected.column_names), expected)
+    assert_same_rows(Workspace(spark, tiny_dir, str(tmp_path)).history(), stated("history", same))
+    n_rows = stated("horizon_targets", same).to_pandas().horizon_hours.value_counts().to_dict()
+    assert {row["horizon_hours"]: row["n_rows"] for row in forecast.to_pylist()} == n_rows
+    assert len(json_documents(tmp_path / "metrics")) == 6
+    assert 72 * len(json_documents(tmp_path / "reports")) == expected.num_rows
+
+
+def test_one_site_files_start_a_history_and_importing_again_changes_nothing(spark, tmp_path, caplog):
+    texts = {
+        "old town.csv": "timestamp,no,aqi\n2024-03-09 00:00,1,10\n2024-03-09 01:00,2,20\nnever,3,30",
+        "newer.txt": "no,nitric_oxide,timestamp\n9,4,2024-03-09 01:00\n",
+        "empty.csv": "",
+    }
+    for name, text in texts.items():
+        (tmp_path / name).write_text(text)
+    work = Workspace(spark, "", f"{tmp_path}/work")
+    command = ["import-history", work.output_dir, *(f"7={tmp_path / name}" for name in texts)]
+    for _ in range(2):
+        assert main(command, spark) == 0
+        saved = work.saved_history.read().select("site_id", "ts", "nitric_oxide", "aqi", "file_id")
+        found = [tuple(row.values()) for row in records(saved, "ts")]
+        assert found == [(7, at(0), 1, 10, 1), (7, at(1), 4, None, 2)]
+    assert "file without a valid line (1 in all; see id 3)" in caplog.text
+    assert "line dropped for its time (1 in all; see id 1)" in caplog.text
+
+
+def test_without_history_the_live_report_falls_back_to_the_last_one(spark, tiny_dir, tmp_path):
+    now, nothing = datetime(2025, 1, 7), f"{tmp_path}/nothing"
+    with pytest.raises(MissingInput, match="no earlier reports"):
+        inference.live_reports(spark, nothing, str(tmp_path), now)
+    published = records(inference.publish_reports(spark, tiny_dir, str(tmp_path), now), "site_id")
+    delivered = records(inference.live_reports(spark, nothing, str(tmp_path), now), "site_id")
+    assert delivered == [report | {"live_state": "none"} for report in published]
+
 
 def test_a_failed_registration_keeps_the_saved_models(spark, tiny_dir, tmp_path, caplog):
     (tmp_path / "registry").write_text("a file where the folder should be")
@@ -208,7 +261,8 @@ def test_the_mean_outlook_holds_measures_at_the_site_mean(spark, tiny_dir, tmp_p
 
 
 def test_the_study_delivers_residuals_and_explains_its_forest(spark, tiny_dir, tmp_path):
-    study = studies.compare_pm25_models(spark, tiny_dir, str(tmp_path), [SMALL_FOREST, Ridge(1)])
+    forest = StoredForest(n_trees=4, max_depth=16)
+    study = studies.compare_pm25_models(spark, tiny_dir, str(tmp_path), forest, [Ridge(1)])
     residuals = csv_table(tmp_path / "residuals").groupby("model_name").residual
     for row in records(study.metrics):
         assert row["mae"] == pytest.approx(residuals.get_group(row["model_name"]).abs().mean())

@@ -6,8 +6,10 @@ from types import SimpleNamespace
 import pytest
 
 from airweft.errors import AirweftError
+from airweft.operators.layout import measure_layout
 from airweft.queries.catalog import QUERIES
 from airweft.session import scratch_folder, shared_folder
+from tests.support import at, frame
 
 
 @pytest.fixture
@@ -30,6 +32,7 @@ def count(plan: str, operator: str) -> int:
         "pm25_features",
         "split_random",
         "clock_lags",
+        "clock_targets",
         "null_profile",
         "correlation_matrix",
         "pm25_histogram",
@@ -51,6 +54,17 @@ def test_cutting_long_series_adds_no_shuffle_of_the_wide_rows(spark, plan_of, cu
     assert len([columns for columns in shuffled if " temperature#" in columns]) <= 2
 
 
+@pytest.mark.parametrize(("name", "scans"), [("clock_targets", 1), ("latest_snapshot", 2)])
+def test_the_history_is_scanned_no_more_often_than_needed(plan_of, name, scans):
+    assert count(plan_of(name), "Scan parquet") == scans
+
+
+def test_a_stray_date_does_not_hide_a_pile_of_versions(spark, cut_series_above):
+    cut_series_above(100)
+    rows = [{"site_id": 1, "ts": at(hour)} for hour in [0] * 500 + [10**6]]
+    assert measure_layout(frame(spark, rows)).crowded
+
+
 def test_all_tree_models_share_one_trip_to_python(plan_of):
     plan = plan_of("score_history")
     assert (count(plan, "ArrowEvalPython"), count(plan, "Exchange")) == (1, 1)
