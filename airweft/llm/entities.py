@@ -23,6 +23,7 @@ MALE_NAMES = """
 FEMALE_TITLES = "Mrs Ms Miss Madame Mme Frau Señora Sra Госпожа Κυρία".split()
 MALE_TITLES = "Mr Sir Monsieur Herr Señor Sr Господин Κύριος".split()
 NEUTRAL_TITLES = "Dr Prof".split()
+ABBREVIATED_TITLES = "Mr Mrs Ms Mme Sr Sra Dr Prof".split()
 
 OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 HEXTET = "[0-9A-Fa-f]{1,4}"
@@ -55,7 +56,8 @@ NAME_WORD = r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}\p{L}{0,40}+(?:-\p{Lu}\p{L}{1,40}+)?"
 NOT_AFTER_WORD, NOT_BEFORE_WORD = r"(?<![\p{L}\d])", r"(?![\p{L}\d])"
 ANY_IDENTIFIER = "|".join(pattern for pattern, _ in IDENTIFIERS.values())
 GIVEN_NAME = "|".join(FEMALE_NAMES + MALE_NAMES)
-TITLES = rf"(?:(?:{'|'.join(FEMALE_TITLES + MALE_TITLES + NEUTRAL_TITLES)})\.? ){{1,3}}+"
+TITLE = "|".join(FEMALE_TITLES + MALE_TITLES + NEUTRAL_TITLES)
+TITLES = rf"(?:(?:(?:{'|'.join(ABBREVIATED_TITLES)})\.|{TITLE}) ){{1,3}}+"
 PERSON = (
     rf"(?=\p{{Lu}}){NOT_AFTER_WORD}(?:{TITLES}|(?:{GIVEN_NAME}) (?:\p{{Lu}}\. )?)"
     rf"{NAME_WORD}(?: {NAME_WORD})?{NOT_BEFORE_WORD}"
