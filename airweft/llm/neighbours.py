@@ -72,7 +72,7 @@ def nearest_neighbours(
 def measure_recall(queries: DataFrame, vectors: DataFrame, search: Search = Search()) -> float:
     """The share of the neighbours by brute force that the search finds; 1 if there are none."""
     exact = nearest_neighbours(queries, vectors, replace(search, recall=1.0, trees=1))
-    found = nearest_neighbours(queries, vectors, search).selectExpr("query_id", "vec_id", "1 AS hit")
+    found = nearest_neighbours(queries, vectors, search).withColumn("hit", F.lit(1))
     hits = exact.join(found, ["query_id", "vec_id"], "left")
     return hits.selectExpr("coalesce(avg(coalesce(hit, 0)), 1D)").first()[0]
 

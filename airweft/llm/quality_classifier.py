@@ -40,8 +40,8 @@ class RuleEnsemble:
 
     def describe(self) -> list[str]:
         """One line per rule, the weightiest first."""
-        rules = sorted(self.weights, key=lambda rule: -abs(self.weights[rule]))
-        return [f"{self.weights[rule]:+.2f} if {' and '.join(map(_worded, rule))}" for rule in rules]
+        rules = sorted(self.weights.items(), key=lambda item: -abs(item[1]))
+        return [f"{weight:+.2f} if {' and '.join(map(_worded, rule))}" for rule, weight in rules]
 
 
 def fit_rule_ensemble(

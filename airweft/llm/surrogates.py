@@ -67,8 +67,9 @@ def assign_surrogates(known: DataFrame, key: str, store: Store) -> DataFrame:
             known.selectExpr("kind", "identity AS surrogate"),
         )
         free = store(_draws(pending, key, done)).join(taken, ["kind", "surrogate"], "anti")
-        claims = free.groupBy("kind", "surrogate").agg(F.expr("min(struct(attempt, identity)) AS by"))
-        won = claims.select("kind", "surrogate", "by.*").groupBy(*ENTITY)
+        winner = F.min(F.struct("attempt", "identity")).alias("winner")
+        claims = free.groupBy("kind", "surrogate").agg(winner)
+        won = claims.select("kind", "surrogate", "winner.*").groupBy(*ENTITY)
         assigned.append(store(won.agg(F.min_by("surrogate", "attempt").alias("surrogate"))))
         pending = store(pending.join(assigned[-1], ENTITY, "anti"))
         if pending.isEmpty():
@@ -83,11 +84,13 @@ def _draws(pending: DataFrame, key: str, done: int) -> DataFrame:
         "extra": F.lit(done // PASSES_PER_FORMAT),
         "is_hex": F.col("identity").rlike("^[0-9A-Fa-f:]+$"),
     }
+    # Coming from a generator, the inputs are computed once and not again for every character.
     return (
         pending.withColumn("attempt", F.explode(F.lit(list(attempts))))
         .select("*", F.inline(F.array(F.struct(*(v.alias(name) for name, v in inputs.items())))))
         .withColumn("drawn", F.expr(surrogate_forms.candidate()))
-        .selectExpr(*ENTITY, "attempt", f"{surrogate_forms.with_check_digits('drawn')} AS surrogate")
+        .withColumn("surrogate", F.expr(surrogate_forms.with_check_digits("drawn")))
+        .select(*ENTITY, "attempt", "surrogate")
     )
 
 
@@ -106,7 +109,7 @@ def _edits(found: DataFrame, key: str, store: Store) -> DataFrame:
     mentions = found.selectExpr("row_key", "posexplode(mentions) AS (place, mention)")
     mentions = store(entities.with_entities(mentions))
 
-    # A name's role is its gender, if any use shows one. A phone's is the length of its country code.
+    # A name's role is its gender, if any use shows one; a phone's is its country code's length.
     names = entities.with_entities(found.selectExpr("inline(names) AS (mention, role)"))
     country_code = r"length(regexp_extract(body, r'^\+(\d{1,3}(?=\D)|\d\d)', 1))"
     others = mentions.where("kind != 'name'").selectExpr(*ENTITY, f"string({country_code}) AS role")
@@ -117,5 +120,5 @@ def _edits(found: DataFrame, key: str, store: Store) -> DataFrame:
     written = mentions.join(assign_surrogates(known, key, store), ENTITY).selectExpr(
         "row_key", f"struct(place, {surrogate_forms.written_like_mention()} AS new) AS edit"
     )
-    edits = written.groupBy("row_key").agg(F.expr("sort_array(collect_list(edit)).new replacements"))
-    return edits.join(found.select("row_key", "names"), "row_key")
+    in_order = F.sort_array(F.collect_list("edit"))["new"].alias("replacements")
+    return written.groupBy("row_key").agg(in_order).join(found.select("row_key", "names"), "row_key")

@@ -36,8 +36,8 @@ def fit_toxicity(
     return train_network(sample["text"], sample["label"].to_numpy(), seed)
 
 
-def toxicity_score(spark: SparkSession, network: WindowNetwork | None, text: str = "text") -> Column:
-    """The probability that the text in a column is toxic."""
+def toxicity_score(spark: SparkSession, network: WindowNetwork | None) -> Column:
+    """The probability that a row's ``text`` is toxic."""
     if network is None:
         return F.lit(0.0)
     # The embedding tables have a fixed size of 16 MB.
@@ -50,7 +50,7 @@ def toxicity_score(spark: SparkSession, network: WindowNetwork | None, text: str
             scores = [pa.array(shared.value.scores(part["text"])) for part in parts]
             yield pa.chunked_array(scores, pa.float64()).combine_chunks()
 
-    return score(F.make_valid_utf8(text))
+    return score(F.make_valid_utf8("text"))
 
 
 def drop_toxic(

@@ -12,7 +12,9 @@ from airweft.session import materialize
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 PAGE_ID_FIELD = "Airweft-Page-ID"
 UNKNOWN_URL = "about:blank"
-HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+HTTP_HEAD = (
+    "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 
 
 def write_archives(
@@ -39,12 +41,13 @@ def write_archives(
     headers = materialize(large.drop("payload"))
     first = F.expr("min(struct(page_id IS NULL, page_id, record_id, url))").alias("original")
     copies = F.count("*").alias("copies")
-    revisits = with_group_values(headers, ["digest"], "record_id", first, copies, having="copies > 1")
-    revisits = revisits.where("record_id != original.record_id").select("record_id", "original")
+    shared = with_group_values(headers, ["digest"], "record_id", first, copies, having="copies > 1")
+    revisits = shared.where("record_id != original.record_id").select("record_id", "original")
 
     # Shuffling by record id and sorting give every attempt of a task the same rows in one order.
     records = captures.repartition("record_id").dropDuplicates(["record_id"])
-    records = records.join(revisits.distinct(), "record_id", "left").sortWithinPartitions("record_id")
+    records = records.join(revisits.distinct(), "record_id", "left")
+    records = records.sortWithinPartitions("record_id")
     head = F.format_string(HTTP_HEAD, F.octet_length("payload")).cast("binary")
     block = F.when(F.col("original").isNull(), F.concat(head, "payload")).otherwise(head)
     return write_records(
@@ -102,8 +105,8 @@ def _resolve_revisits(captures: DataFrame, content: Column) -> DataFrame:
 
 def _captures(pages: DataFrame, date: str) -> DataFrame:
     """Pages with their payload, its digest and a record id that follows from what they hold."""
-    encoded = "transform(split(url, ''), c -> if(c RLIKE r'[\\x00-\\x20]', '%' || hex(c), c))"
-    url = f"if(url RLIKE r'[\\x00-\\x20]', array_join({encoded}, ''), url)"
+    encoded = "transform(split(url, ''), c -> if(c <= ' ', '%' || hex(c), c))"
+    url = rf"if(url RLIKE r'[\x00-\x20]', array_join({encoded}, ''), url)"
     rows = pages.selectExpr(
         "bigint(page_id) AS page_id",
         f"coalesce({url}, '{UNKNOWN_URL}') AS url",

@@ -21,7 +21,11 @@ GZIP_MAGIC, GZIP_WINDOW, GZIP_LEVEL = b"\x1f\x8b", 31, 3
 MAX_FILE_BYTES = 32 << 20
 BATCH_BYTES = 4 << 20
 RECORD_SCHEMA = "file string, fields map<string, string>, block binary"
-RECORD_TYPES = {"file": pa.string(), "fields": pa.map_(pa.string(), pa.string()), "block": pa.binary()}
+RECORD_TYPES = {
+    "file": pa.string(),
+    "fields": pa.map_(pa.string(), pa.string()),
+    "block": pa.binary(),
+}
 
 
 def write_records(records: DataFrame, folder: str, max_file_bytes: int = MAX_FILE_BYTES) -> int:
@@ -76,8 +80,8 @@ def parse_records(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
             if line[0] in " \t":
                 fields[name] = f"{fields.get(name, '')} {line.strip()}"
             else:
-                name, _, value = line.partition(":")
-                fields[name := name.lower()] = value.strip(" \t")
+                name = line.partition(":")[0].lower()
+                fields[name] = line.partition(":")[2].strip(" \t")
         block = stream.read(int(fields["content-length"]))
         if stream.read(len(RECORD_END)) != RECORD_END:
             raise ValueError(f"Record {fields.get('warc-record-id')} is cut off.")
@@ -89,8 +93,9 @@ def _numbered_members(
 ) -> Iterator[tuple[int, bytes]]:
     written = 0
     for batch in batches:
-        for header, block in zip(batch["header"].to_pylist(), batch["block"]):
-            head = f"{header}\r\nContent-Length: {len(block := block.as_py())}\r\n\r\n".encode()
+        blocks = (block.as_py() for block in batch["block"])
+        for header, block in zip(batch["header"].to_pylist(), blocks):
+            head = f"{header}\r\nContent-Length: {len(block)}\r\n\r\n".encode()
             record = b"".join([VERSION_LINE, head, block, RECORD_END])
             yield written // max_file_bytes, zlib.compress(record, GZIP_LEVEL, GZIP_WINDOW)
             written += len(record)

@@ -70,7 +70,7 @@ class Windows:
         )
 
     def words_of(self, windows: np.ndarray | slice) -> tuple[np.ndarray, np.ndarray]:
-        """Steps × windows: the distinct word at each step, and whether the window has that step."""
+        """Steps × windows: the distinct word at each step, and whether there is one."""
         steps = np.arange(WINDOW_WORDS)[:, None]
         words = self.tokens.take(self.starts[windows] + steps, mode="clip")
         return words, steps < self.lengths[windows]

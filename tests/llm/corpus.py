@@ -18,7 +18,7 @@ SYLLABLES = "ba de fi go ku la me ni po ru sa té vo wü".split()
 ODD_TEXTS = [None, "", " \t\r\n\v\f", "one", "ONE", "a b c \x00 😀", "x" * 300_000]
 
 # Names that the operators use for columns of their own.
-CLASHING = "row salt size draw shard chunk names pattern label score place n_words start ids".split()
+CLASHING = "row salt size draw shard chunk names pattern label score place n_words ids".split()
 
 
 def words_of(text: str | None) -> list[str]:

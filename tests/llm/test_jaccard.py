@@ -43,7 +43,8 @@ def texts() -> list:
 def test_components_equal_brute_force_when_cells_need_many_tiles(spark, texts):
     sets = {n: brute_force.shingles(text, 4) for n, text in enumerate(texts)}
     roots = brute_force.components(sets, brute_force.links(sets, Fraction(85, 100)))
-    found = jaccard.similarity_components(documents(spark, texts), jaccard.Similarity(4, 0.85, 3000))
+    similarity = jaccard.Similarity(4, 0.85, block_shingles=3000)
+    found = jaccard.similarity_components(documents(spark, texts), similarity)
     assert records(found, "doc_id") == [
         {"doc_id": n, "n_shingles": len(sets[n]), "component_id": roots[n]} for n in sets
     ]
@@ -52,7 +53,8 @@ def test_components_equal_brute_force_when_cells_need_many_tiles(spark, texts):
 def test_pairs_hold_every_link_between_different_sets(spark, texts):
     sets = {n: brute_force.shingles(text, 2) for n, text in enumerate(texts)}
     classes = {n: list(sets.values()).index(sets[n]) if sets[n] else n for n in sets}
-    pairs, members = jaccard.similar_pairs(documents(spark, texts), jaccard.Similarity(2, 0.9, 8000))
+    similarity = jaccard.Similarity(2, 0.9, block_shingles=8000)
+    pairs, members = jaccard.similar_pairs(documents(spark, texts), similarity)
     assert {row["doc_id"]: row["class_id"] for row in records(members)} == classes
     expected = brute_force.links({n: sets[n] for n in classes.values()}, Fraction(9, 10))
     assert sorted(tuple(row.values()) for row in records(pairs)) == sorted(expected)

@@ -31,7 +31,8 @@ def assert_meets_targets(plan: list[dict], rows: list[dict]) -> None:
     for row in rows:
         sizes[row["source"]] += len(words_of(row["text"]))
     in_order = sorted(sizes, key=lambda source: (source is None, source))
-    targets = brute_force.capped_targets(sizes, dict(zip(in_order, itertools.cycle([3, 1, 2]))), 1.5, 2)
+    weights = dict(zip(in_order, itertools.cycle([3, 1, 2])))
+    targets = brute_force.capped_targets(sizes, weights, share=1.5, cap=2)
     assert Counter((row["doc_id"], row["size"]) for row in plan) == Counter(
         (row["doc_id"], len(words_of(row["text"]))) for row in rows
     )

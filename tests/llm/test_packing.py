@@ -19,6 +19,7 @@ from tests.llm.corpus import ODD_TEXTS, documents, prose, table_rows
 from tests.support import records
 
 FRAGMENTS = [" ", "  ", "\n", " ", "　", "\x1c", "a", "é", "'s", "'", "7", "<|endoftext|>"]
+TRICKY_TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=2)).map("".join)
 
 
 def tokenizer_file(name: str = queries.TOKENIZER_FILE) -> str:
@@ -44,7 +45,7 @@ def assert_same_ids(texts: list, name: str = queries.TOKENIZER_FILE) -> None:
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=2)).map("".join), min_size=1))
+@given(st.lists(TRICKY_TEXTS, min_size=1))
 def test_remembered_words_give_the_tokenizer_s_own_ids(texts):
     assert_same_ids([*texts, None])
 

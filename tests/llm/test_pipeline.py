@@ -46,8 +46,10 @@ def test_all_stages_but_the_last_keep_the_columns(outputs):
 
 def test_toxic_documents_go_and_clean_ones_stay(outputs, small_dir):
     kept = texts_by_id(outputs["toxicity"])
-    outcomes = Counter((row["toxic"], row["doc_id"] in kept) for row in table_rows(small_dir, "labels"))
-    assert outcomes[1, False] > 3 * outcomes[1, True] and outcomes[0, True] > 50 * outcomes[0, False]
+    labels = table_rows(small_dir, "labels")
+    outcomes = Counter((row["toxic"], row["doc_id"] in kept) for row in labels)
+    assert outcomes[1, False] > 3 * outcomes[1, True]
+    assert outcomes[0, True] > 50 * outcomes[0, False]
 
 
 def test_the_first_of_each_group_stays(outputs):

@@ -39,7 +39,8 @@ def test_base_counts_equal_brute_force(spark):
 def test_cutoffs_keep_their_promise_in_each_stratum(spark):
     """Symbols mark junk, except in code. One stratum has too few labels to certify anything."""
     rng, rows, truth = random.Random(9), [], {}
-    for lang, count, highest in (("en", 1500, 0.1), (None, 1500, 0.1), ("code", 1500, 1), ("x", 60, 0)):
+    strata = ("en", 1500, 0.1), (None, 1500, 0.1), ("code", 1500, 1), ("x", 60, 0)
+    for lang, count, highest in strata:
         for _ in range(count):
             truth[len(rows)] = good = int(rng.random() < 0.6)
             share = rng.uniform(0, highest) if good else rng.uniform(0.4, 1)
@@ -50,7 +51,8 @@ def test_cutoffs_keep_their_promise_in_each_stratum(spark):
     found = found.assign(good=truth.values(), lang=[str(row["lang"]) for row in rows])
     kept = found[found.doc_id % 2 == 0].groupby(["good", "lang"]).kept.mean()
     assert kept[1].min() >= 0.95
-    assert max(kept[0]["en"], kept[0]["None"]) < 0.05 and kept[0]["code"] > 0.8 and kept[0]["x"] == 1
+    assert max(kept[0]["en"], kept[0]["None"]) < 0.05
+    assert kept[0]["code"] > 0.8 and kept[0]["x"] == 1
     for certificate in records(screening.certificates):
         assert certificate["rung"] == 0 or certificate["p_value"] <= 0.05 / 4
 

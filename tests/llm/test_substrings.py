@@ -36,10 +36,11 @@ def test_removal_equals_brute_force(spark, window):
 
 
 def test_white_space_stays_and_rows_of_one_id_are_one_document(spark):
-    rows = [(-1, "b c"), (-1, "b c"), (None, "x y"), (7, " x\n\nb\tc  y b"), (7, " a"), (8, "b c\n")]
+    rows = [(-1, "b c")] * 2 + [(None, "x y"), (7, " x\n\nb\tc  y b"), (7, " a"), (8, "b c\n")]
     docs = documents(spark, [{"doc_id": doc_id, "text": text} for doc_id, text in rows])
     found = records(remove_repeated_passages(docs, 2), "doc_id")
-    assert [(row["doc_id"], row["text"]) for row in found] == [(-1, "b c"), (7, " x\n\ny b"), (8, "")]
+    assert [row["doc_id"] for row in found] == [-1, 7, 8]
+    assert [row["text"] for row in found] == ["b c", " x\n\ny b", ""]
 
 
 def test_the_query_matches_its_statement(spark, small_dir):

@@ -51,7 +51,8 @@ def test_windows_overlap_and_cover_every_word():
     for count in range(1, 4 * WINDOW_WORDS):
         windows = Windows.of(pa.array([None, "word " * count]))
         ends = windows.starts + windows.lengths
-        assert (windows.starts[0], ends[-1]) == (0, count) and (windows.starts[1:] < ends[:-1]).all()
+        assert (windows.starts[0], ends[-1]) == (0, count)
+        assert (windows.starts[1:] < ends[:-1]).all()
 
 
 def test_an_insult_counts_anywhere_and_in_unseen_forms(network):
@@ -68,7 +69,8 @@ def test_only_toxic_rows_are_dropped(spark, network):
     docs = documents(spark, rows)
     kept = toxicity.drop_toxic(docs, network)
     assert kept.columns == docs.columns
-    assert [row["doc_id"] for row in records(kept, "doc_id")] == [*range(len(ODD_TEXTS)), None, None]
+    ids = [row["doc_id"] for row in records(kept, "doc_id")]
+    assert ids == [*range(len(ODD_TEXTS)), None, None]
 
 
 def test_without_both_labels_nothing_is_toxic(spark):

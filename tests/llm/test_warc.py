@@ -18,10 +18,11 @@ NOW = datetime(2024, 3, 9, 12, tzinfo=timezone.utc)
 PAGES = "page_id BIGINT, url STRING, html STRING"
 # A made-up page that looks like the end of one record and the start of another.
 TRICKY = "é\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n\x00" * 5
+SHORT = [None, "", "x" * 99, "x" * 99, "é" * 50, "é" * 50]
 ROWS = [
     *((n, f"http://example.com/{n}", TRICKY) for n in range(50, 10, -1)),
     (None, "http://example.com/nameless", TRICKY),
-    *((n, None, html) for n, html in enumerate([None, "", "x" * 99, "x" * 99, "é" * 50, "é" * 50])),
+    *((n, None, html) for n, html in enumerate(SHORT)),
     (7, "http://example.com/long", "long " * 400_000),
 ]
 
@@ -34,8 +35,8 @@ def pages(spark, rows):
 @pytest.fixture(scope="module")
 def archive(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("warc") / "with space"
-    written = warc.write_archives(pages(spark, ROWS + ROWS[:2]), str(folder), NOW, max_file_bytes=9000)
-    assert written == len(ROWS)
+    with_repeats = pages(spark, ROWS + ROWS[:2])
+    assert warc.write_archives(with_repeats, str(folder), NOW, max_file_bytes=9000) == len(ROWS)
     return folder
 
 
@@ -71,7 +72,8 @@ def test_each_record_is_a_gzip_member_and_each_payload_is_stored_once(archive):
         fields = dict(line.split(": ", 1) for line in lines)
         assert (version, fields["WARC-Date"]) == ("WARC/1.1", "2024-03-09T12:00:00Z")
         assert block[int(fields["Content-Length"]) :] == b"\r\n\r\n"
-        assert ({"WARC-Profile", "WARC-Refers-To"} <= {*fields}) == (fields["WARC-Type"] == "revisit")
+        refers_back = {"WARC-Profile", "WARC-Refers-To"} <= fields.keys()
+        assert refers_back == (fields["WARC-Type"] == "revisit")
 
 
 def test_a_url_cannot_add_a_header(spark, tmp_path):
