@@ -38,9 +38,10 @@ class TreeTable:
         nodes, features = self._named_nodes().toArrow(), self.scaler.features
         by_feature = nodes.group_by("feature").aggregate([("removed", "sum")]).to_pydict()
         removed = dict(zip(by_feature["feature"], by_feature["removed_sum"]))
-        total = sum(removed.get(name, 0.0) for name in features)
-        shares = tuple(removed.get(f, 0.0) / total if total else 1 / len(features) for f in features)
-        return Model(self.name, self.scaler, importances=shares, nodes=nodes.drop_columns("removed"))
+        parts = [removed.get(name, 0.0) for name in features]
+        shares = tuple(part / sum(parts) if any(parts) else 1 / len(parts) for part in parts)
+        nodes = nodes.drop_columns("removed")
+        return Model(self.name, self.scaler, importances=shares, nodes=nodes)
 
     def with_prediction(self, rows: DataFrame, name: str) -> DataFrame:
         """Rows that have a distinct site and time, with the prediction as a further column."""

@@ -100,7 +100,7 @@ def measure_layout(rows: DataFrame, sizes: DataFrame | None = None) -> Layout:
 
     A caller that has the ``site_sizes`` already saves a pass by handing them in.
     """
-    sizes = sizes or site_sizes(rows)
+    sizes = site_sizes(rows) if sizes is None else sizes
     totals = summarise(sizes, [], n_sites="count(*)", total="sum(n_rows)", most="max(n_rows)")
     table = totals.first()
     limit = _row_limit(rows.sparkSession, table.total or 0)

@@ -40,8 +40,8 @@ def publish_reports(
     earlier jobs have left in ``output_dir``, else the landed ones; ``registry_dir`` names others.
     """
     work = Workspace(spark, input_dir, output_dir)
-    models = _models(work, registry_dir)
-    export_json(_reports(work, work.history(), models, registry_dir, run_time), work.path("reports"))
+    reports = _reports(work, work.history(), _models(work, registry_dir), registry_dir, run_time)
+    export_json(reports, work.path("reports"))
     return read_json(spark, work.path("reports"), REPORT_SCHEMA)
 
 
@@ -104,8 +104,8 @@ def live_status(spark: SparkSession, input_dir: str, output_dir: str | None = No
     return current_status(fill_gaps(_live_tail(work), ["modeled_pm25"]))
 
 
-def _models(work: Workspace, registry_dir: str | None, horizons: Sequence[int] = HORIZONS) -> Models:
-    return load_models(work.spark, registry_dir or work.models_path(), horizons)
+def _models(work: Workspace, registry_dir: str | None, hours: Sequence[int] = HORIZONS) -> Models:
+    return load_models(work.spark, registry_dir or work.models_path(), hours)
 
 
 def _reports(

@@ -18,14 +18,16 @@ def names() -> set[str]:
 
 def statement(name: str, **stand_ins: str) -> str:
     """The named statement together with all that it reads, ready to run."""
-    parts = {part: statement(stand_in) for part, stand_in in stand_ins.items()}
+    parts = {}
+    for role, rows in stand_ins.items():
+        parts[role] = statement(rows, **{earlier: stand_ins[earlier] for earlier in parts})
 
     def add(part: str) -> None:
         source = resources.files(__name__).joinpath(f"{part}.sql").read_text(encoding="utf-8")
         for used in re.findall(r"\w+", " ".join(re.findall(r"^-- uses: (.*)$", source, re.M))):
             add(used)
         for rules, rows, role in re.findall(r"^-- applies: (\w+) to (\w+) as (\w+)$", source, re.M):
-            parts["applied"] = statement(rules, **{role: rows})
+            parts["applied"] = statement(rules, **stand_ins | {role: rows})
         parts.setdefault(part, source)
 
     add(name)

@@ -16,13 +16,14 @@ SELECT source, id,
                 THEN 'no ' || path || ' array'
             WHEN json_array_length(reply, '$.' || path) = 0 THEN 'empty array'
             WHEN source = 'location_pages' THEN if(
-                list_count([TRY_CAST(n::VARCHAR AS BIGINT) FOR n IN (reply -> '$.results[*].id')]) = 0,
+                list_count([TRY_CAST(n::VARCHAR AS BIGINT)
+                            FOR n IN json_extract(reply, '$.results[*].id')]) = 0,
                 'no location id', NULL)
-            WHEN list_count([TRY_CAST(moment AS TIMESTAMP) FOR moment
-                             IN (reply ->> '$.results[*].period.datetimeFrom.utc')]) = 0
+            WHEN list_count([TRY_CAST(moment AS TIMESTAMP) FOR moment IN json_extract_string(
+                                 reply, '$.results[*].period.datetimeFrom.utc')]) = 0
                 THEN 'no valid time'
-            WHEN list_count([TRY_CAST(n::VARCHAR AS DOUBLE) FOR n
-                             IN (reply -> '$.results[*].value')]) = 0
+            WHEN list_count([TRY_CAST(n::VARCHAR AS DOUBLE)
+                             FOR n IN json_extract(reply, '$.results[*].value')]) = 0
                 THEN 'no value'
             ELSE 'no entry in range' END AS problem
 FROM (SELECT *, (CASE WHEN json_valid(body) THEN body END)::JSON AS reply FROM replies)

@@ -17,7 +17,7 @@ ALERT_SCHEMA = f"""
 
 @dataclass(frozen=True)
 class AlertLog:
-    """Plain Parquet files in ``folder``, by month. None is ever rewritten, so it can be followed."""
+    """Plain Parquet files in ``folder``, by month. None is rewritten, so they can be followed."""
 
     spark: SparkSession
     folder: str

@@ -102,7 +102,7 @@ class KeyedTable:
         self._append(union_all(parts))
 
     def upsert_changed(self, rows: DataFrame) -> None:
-        """Like ``upsert``, but compare with the stored rows of that time, and write what differs."""
+        """Like ``upsert``, but write only what differs from the stored rows of that time."""
         if not self.exists():
             self.upsert(rows)
         elif self._is_monthly():
@@ -192,7 +192,8 @@ class KeyedTable:
             by_write = groupby(snapshot, lambda part: part.partition("/")[0])
             scans = [scan(list(own), basePath=f"{self.folder}/{name}") for name, own in by_write]
             if changes or not scans:
-                scans.append(derive(scan(changes, recursiveFileLookup="true"), **{MONTH: month_of()}))
+                newer = scan(changes, recursiveFileLookup="true")
+                scans.append(derive(newer, **{MONTH: month_of()}))
         else:
             scans = [scan(snapshot + changes)]
         versions = union_all(scans)
@@ -232,12 +233,13 @@ class KeyedTable:
         rows, partitions = derive(versions, _write=f"{number}L"), []
         if self._is_monthly():
             rows, partitions = derive(rows, **{MONTH: month_of()}).hint("rebalance", MONTH), [MONTH]
+        target = f"{self.folder}/{name}"
         if inherited:
-            folders.write_note(self.spark, f"{self.folder}/{name}/{_INHERITED}", "\n".join(inherited))
+            folders.write_note(self.spark, f"{target}/{_INHERITED}", "\n".join(inherited))
         # Sorted files have narrow key ranges per row group, which lets a scope skip most of them.
         writer = rows.sortWithinPartitions(*partitions, *self.key).write
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(f"{self.folder}/{name}", "append", partitions or None)
+        writer.parquet(target, "append", partitions or None)
         _own_writes.add(name)
 
 

@@ -39,7 +39,7 @@ class SiteDocuments:
         state.upsert(documents, withdrawn)
 
         bucket = f"pmod(xxhash64(site_id), {self.buckets})"
-        sites = union_all(rows.select("site_id") for rows in (documents, withdrawn) if rows)
+        sites = documents if withdrawn is None else union_all([documents, withdrawn])
         touched = set(sites.selectExpr(f"collect_set({bucket})").first()[0])
         if not touched:
             return
@@ -47,6 +47,6 @@ class SiteDocuments:
         current = derive(state.read(lambda rows: rows.where(is_touched)), bucket=bucket)
         writer = current.hint("rebalance", "bucket").write.partitionBy("bucket").mode("overwrite")
         writer.options(**JSON_OPTIONS, partitionOverwriteMode="dynamic").json(self.folder)
-        if withdrawn and not withdrawn.isEmpty():
+        if withdrawn is not None and not withdrawn.isEmpty():
             for emptied in touched - set(current.selectExpr("collect_set(bucket)").first()[0]):
                 export_json(documents.limit(0), f"{self.folder}/bucket={emptied}")

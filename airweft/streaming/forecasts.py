@@ -30,7 +30,8 @@ def forecast_table(spark: SparkSession, output_dir: str) -> KeyedTable:
 
 def report_documents(spark: SparkSession, output_dir: str) -> SiteDocuments:
     """Each site's current report, as one plain JSON document."""
-    return SiteDocuments(spark, f"{output_dir}/reports", f"{output_dir}/report_state", REPORT_SCHEMA)
+    state = f"{output_dir}/report_state"
+    return SiteDocuments(spark, f"{output_dir}/reports", state, REPORT_SCHEMA)
 
 
 @dataclass
@@ -76,8 +77,10 @@ class ForecastPublisher:
         forecast = checkpoint(with_alert(forecast_with_sources(recent, models), "predicted_aqi"))
         times = RunTimes(now, now, folders.modified_at(spark, self.registry_dir))
         reports = build_reports(recent, forecast, models, self.sites, times)
-        gone = changed and checkpoint(changed.join(recent, "site_id", "left_anti"))
-        replaced = recent.select("site_id").union(gone) if gone else recent.select("site_id")
+        gone, replaced = None, recent.select("site_id")
+        if changed is not None:
+            gone = checkpoint(changed.join(recent, "site_id", "left_anti"))
+            replaced = replaced.union(gone)
         concurrently(
             spark,
             [

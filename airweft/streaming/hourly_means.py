@@ -48,11 +48,12 @@ def start_hourly_means(spark: SparkSession, stream: FileStream, table_dir: str)
     """
     table, owner = means_table(spark, table_dir), f"{table_dir}/_stream"
     if table.exists() and folders.read_note(spark, owner) != stream.identity(spark):
-        raise AirweftError(f"{table_dir} belongs to another checkpoint than {stream.checkpoint_dir}.")
+        raise AirweftError(f"{table_dir} belongs to another checkpoint; start it with that one.")
 
     def add_batch(readings: DataFrame, number: int) -> None:
         if not table.exists():
             folders.write_note(spark, owner, stream.identity(spark))
         add_readings(table, readings, number)
 
-    return stream.start(stream.read(spark, "sensor_readings").select(*KEY, "ground_pm25"), add_batch)
+    arriving = stream.read(spark, "sensor_readings").select(*KEY, "ground_pm25")
+    return stream.start(arriving, add_batch)

@@ -145,7 +145,7 @@ def test_the_jobs_lead_from_bare_replies_to_reports(spark, tiny_dir, tmp_path):
 
 def test_a_cold_start_ignores_the_landed_history_and_models(spark, tiny_dir, tmp_path):
     now, learners = datetime(2025, 1, 7), [SMALL_FOREST, Ridge()]
-    forecast = run_cold_start(spark, tiny_dir, str(tmp_path), now, "random", False, learners).toArrow()
+    forecast = run_cold_start(spark, tiny_dir, str(tmp_path), now, "random", False, learners)
     models = pq.read_table(tmp_path / "registry").drop_columns(["_removed", "_write"])
     backfilled = stated("backfill_history", tiny_dir).to_pylist()
     same = land(tmp_path / "same", hourly_history=backfilled, deployed_models=models)
@@ -153,14 +153,14 @@ def test_a_cold_start_ignores_the_landed_history_and_models(spark, tiny_dir, tmp
     assert_same_rows(forecast.select(expected.column_names), expected)
     assert_same_rows(Workspace(spark, tiny_dir, str(tmp_path)).history(), stated("history", same))
     n_rows = stated("horizon_targets", same).to_pandas().horizon_hours.value_counts().to_dict()
-    assert {row["horizon_hours"]: row["n_rows"] for row in forecast.to_pylist()} == n_rows
+    assert {row["horizon_hours"]: row["n_rows"] for row in records(forecast)} == n_rows
     assert len(json_documents(tmp_path / "metrics")) == 6
     assert 72 * len(json_documents(tmp_path / "reports")) == expected.num_rows
 
 
-def test_one_site_files_start_a_history_and_importing_again_changes_nothing(spark, tmp_path, caplog):
+def test_importing_starts_a_history_and_a_repeat_changes_nothing(spark, tmp_path, caplog):
     texts = {
-        "old town.csv": "timestamp,no,aqi\n2024-03-09 00:00,1,10\n2024-03-09 01:00,2,20\nnever,3,30",
+        "old town.csv": "timestamp,no,aqi\n2024-03-09 00:00,1,10\n2024-03-09 01:00,2,20\nnever,3",
         "newer.txt": "no,nitric_oxide,timestamp\n9,4,2024-03-09 01:00\n",
         "empty.csv": "",
     }

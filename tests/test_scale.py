@@ -78,7 +78,9 @@ def test_only_the_needed_measure_is_read(plan_of, name):
 
 def test_the_request_kind_reaches_the_scan_and_each_body_is_parsed_once(plan_of):
     plan = plan_of("align_sources")
-    assert plan.count("EqualTo(request_kind,archive)") == plan.count("from_json(") == 2
+    # The parse into variants is reached only by a body that the typed one has rejected.
+    typed = [call for call in re.findall(r"from_json\((.*?)closed", plan) if "Variant" not in call]
+    assert plan.count("EqualTo(request_kind,archive)") == len(typed) == 2
 
 
 def test_per_site_tables_are_not_broadcast_beyond_their_bound(spark, plan_of, cut_series_above):

@@ -124,7 +124,8 @@ def test_the_files_of_the_alert_log_hold_each_alert_once(spark, tmp_path):
 
 
 def test_a_bucket_whose_last_site_is_withdrawn_is_emptied(spark, tmp_path):
-    documents = SiteDocuments(spark, f"{tmp_path}/json", f"{tmp_path}/state", "site_id LONG, co DOUBLE")
+    schema = "site_id BIGINT, co DOUBLE"
+    documents = SiteDocuments(spark, f"{tmp_path}/json", f"{tmp_path}/state", schema)
     documents.update(frame(spark, series(1, co=[1.0]) + series(2, co=[2.0])))
     documents.update(frame(spark, series(1, co=[NAN])), withdrawn=frame(spark, series(2, co=[0.0])))
     assert json_documents(tmp_path / "json") == [{"site_id": 1, "co": None}]

@@ -111,7 +111,8 @@ def test_nothing_remains_of_a_horizon_that_the_new_registry_lacks(spark, tiny_di
         publisher = ForecastPublisher(history, str(tmp_path), registry, landing.table("sites"))
         assert publisher.adopt_new_models() == is_new
     (report,) = json_documents(tmp_path / "reports")
-    assert forecast_table(spark, str(tmp_path)).read().count() == len(report["forecast_hourly"]) == 24
+    assert forecast_table(spark, str(tmp_path)).read().count() == 24
+    assert len(report["forecast_hourly"]) == 24
 
 
 def test_the_hourly_means_refuse_another_checkpoint(spark, tmp_path, caplog):
@@ -191,7 +192,8 @@ def test_a_batch_of_many_sites_opens_old_months_only_for_late_corrections(spark,
     starts = frame(spark, [{"site_id": n, "ts": at(-800 if n == 7 else 5)} for n in range(300)])
     rows = history.read(scopes.since_scope(starts, "ts", 300))
     rows.explain("formatted")
-    scans = re.findall(r"PartitionFilters: .*>= (\d+).*\nPushedFilters: (.*)", capsys.readouterr().out)
+    plan = capsys.readouterr().out
+    scans = re.findall(r"PartitionFilters: .*>= (\d+).*\nPushedFilters: (.*)", plan)
     assert [(month, "site_id,7" in pushed) for month, pushed in scans] == [
         ("202403", False),
         ("202402", True),
