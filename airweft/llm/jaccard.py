@@ -8,6 +8,9 @@
 4. The blocks of a large cell are first compared within themselves and with the cell's most typical
    document. Whatever links to it is *settled*, and two settled blocks need no tile. The work on a
    huge pile of near copies therefore grows with the pile, not with its square.
+5. A document is *loose* in a cell if the rarer shingles that it has are more than its half of what
+   two similar sets may differ by. Two loose blocks need no tile either, which does the same for
+   a pile of documents that fill in one template.
 
 Shingles are compared by 64-bit hashes. For all functions here: a null, empty or blank text has no
 shingles and links with nothing; a text shorter than a shingle is one shingle; long texts are read
@@ -34,9 +37,16 @@ CELL = ("anchor", "band")
 TILE = (*CELL, "low_block", "high_block")
 OUTCOME_SCHEMA = """
     anchor long, band int, doc_id long, n_shingles long,
-    is_split boolean, settled boolean, partners array<long>"""
+    is_split boolean, loose boolean, settled boolean, partners array<long>"""
 # A shorter document takes this much room in a block, which bounds the documents per tile.
 LEAST_ROOM = 256
+# The kinds of block in a split cell, each with the first and last kind that it must meet.
+KINDS = {
+    "loose AND NOT settled": (1, 2),
+    "NOT loose AND NOT settled": (0, 3),
+    "NOT loose AND settled": (0, 1),
+    "loose AND settled": (1, 1),
+}
 
 
 @dataclass(frozen=True)
@@ -128,13 +138,16 @@ def _join(
 
 def _cells(sets: DataFrame, ratio: Fraction) -> DataFrame:
     """Each set under each of its anchors, in its size band and those of its smaller partners."""
-    entries = sets.selectExpr("doc_id", "n_shingles", "n_private", "explode(rarest) AS shingle")
+    entries = sets.selectExpr("*", "posexplode(rarest) AS (place, shingle)")
+    entries = entries.selectExpr("doc_id", "n_shingles", "shingle", "n_private + place AS rarer")
     holders = F.min("doc_id").alias("anchor"), F.count("*").alias("holders")
     anchored = with_group_values(entries, ["shingle"], "doc_id", *holders, having="holders > 1")
     smallest_partner = f"greatest(1, n_shingles * {ratio.numerator} DIV {ratio.denominator})"
     bands = F.expr(f"sequence(length(bin({smallest_partner})), length(bin(n_shingles)))")
-    members = anchored.select("anchor", "doc_id", "n_shingles", "n_private").distinct()
-    return members.withColumn("band", F.explode(bands))
+    members = anchored.groupBy("anchor", "doc_id", "n_shingles").agg(F.min("rarer").alias("rarer"))
+    slack = (1 - ratio) / (1 + ratio)
+    loose = F.col("rarer") * slack.denominator > F.col("n_shingles") * slack.numerator
+    return members.select("*", loose.alias("loose"), F.explode(bands).alias("band"))
 
 
 def _block_count(block_shingles: int, among: str = "true") -> Column:
@@ -143,46 +156,49 @@ def _block_count(block_shingles: int, among: str = "true") -> Column:
 
 
 def _tiles_within_blocks(cells: DataFrame, block_shingles: int) -> DataFrame:
-    """One tile per block. The leader, with the least share of private shingles, is in all."""
+    """One tile per block. The leader, with the least share of rarer shingles, is in all."""
     cells = with_group_values(
         cells,
         CELL,
         "doc_id",
         F.count("*").alias("members"),
         _block_count(block_shingles).alias("blocks"),
-        F.expr("min_by(doc_id, struct(n_private / n_shingles, doc_id))").alias("leader"),
-        having="members > 1",
+        F.expr("min_by(doc_id, struct(rarer / n_shingles, doc_id))").alias("leader"),
+        F.every("loose").alias("all_loose"),
+        having="members > 1 AND NOT all_loose",
     )
     blocks = "if(doc_id = leader, sequence(0, blocks - 1), array(pmod(xxhash64(doc_id), blocks)))"
     return cells.selectExpr(
         *CELL,
         "doc_id",
         "blocks > 1 AS is_split",
+        "loose",
         "doc_id = leader AS settled",
         f"explode({blocks}) AS block",
     ).withColumns({"low_block": F.col("block"), "high_block": F.col("block")})
 
 
 def _tiles_across_blocks(split: DataFrame, block_shingles: int) -> DataFrame:
-    """New blocks, the unsettled ones first, and a tile for each pair that has an unsettled one."""
-    cells = with_group_values(
-        split.select(*CELL, "doc_id", "n_shingles", "is_split", "settled").distinct(),
-        CELL,
-        "doc_id",
-        _block_count(block_shingles, "NOT settled").alias("open"),
-        _block_count(block_shingles, "settled").alias("closed"),
-        having="open > 0",
+    """New blocks, kind after kind, and a tile for each pair of blocks that must meet."""
+    member = *CELL, "doc_id", "is_split", "loose", "settled"
+    counts = F.array(*(_block_count(block_shingles, kind) for kind in KINDS)).alias("counts")
+    members = split.select(*member, "n_shingles").distinct()
+    cells = with_group_values(members, CELL, "doc_id", counts)
+
+    def first_block(kind: int) -> Column:
+        return sum((F.col("counts")[earlier] for earlier in range(kind)), F.lit(0))
+
+    blocks, others = [], []
+    for kind, (condition, (first, last)) in enumerate(KINDS.items()):
+        own = first_block(kind) + F.pmod(F.xxhash64("doc_id"), F.col("counts")[kind])
+        start, end = first_block(first), first_block(last + 1)
+        blocks.append(F.when(F.expr(condition), own))
+        others.append(F.when(F.expr(condition) & (start < end), F.sequence(start, end - 1)))
+    placed = cells.select(
+        *member, F.coalesce(*blocks).alias("block"), F.explode(F.coalesce(*others)).alias("other")
     )
-    block = "if(settled, open + pmod(xxhash64(doc_id), closed), pmod(xxhash64(doc_id), open))"
-    others = "sequence(0, if(settled, open, open + closed) - 1)"
-    return cells.selectExpr("*", f"{block} AS block", f"explode({others}) AS other").selectExpr(
-        *CELL,
-        "doc_id",
-        "is_split",
-        "settled",
-        "block",
-        "least(block, other) AS low_block",
-        "greatest(block, other) AS high_block",
+    return placed.withColumns(
+        {"low_block": F.least("block", "other"), "high_block": F.greatest("block", "other")}
     )
 
 
@@ -205,7 +221,7 @@ def _compare(rows: pa.Table, similarity: Similarity, every_link: bool) -> pa.Tab
         partners[one].append(ids[other])
     return pa.table(
         {
-            **{name: rows[name] for name in (*CELL, "doc_id", "is_split")},
+            **{name: rows[name] for name in (*CELL, "doc_id", "is_split", "loose")},
             "n_shingles": tile.sizes,
             "settled": settled,
             "partners": pa.array(partners, pa.list_(pa.int64())),

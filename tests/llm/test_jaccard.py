@@ -74,6 +74,24 @@ def test_the_query_matches_its_statement(spark, small_dir):
     assert_same_rows(queries.jaccard_components(spark, small_dir), expected)
 
 
+def test_piles_of_near_copies_and_of_filled_in_templates_need_few_tiles(spark, monkeypatch):
+    rng, placed, across = random.Random(20), [], jaccard._tiles_across_blocks
+    original, template = prose(rng, 200), prose(rng, 200)
+    texts = [edited(rng, original, 1) for _ in range(400)]
+    texts += [" ".join([template, *(f"{n}-{k}" for k in range(30))]) for n in range(400)]
+    texts += [f"{template} {prose(rng, 10)}"]
+
+    def counted(*arguments):
+        placed.append(across(*arguments).count())
+        return across(*arguments)
+
+    monkeypatch.setattr(jaccard, "_tiles_across_blocks", counted)
+    similarity = jaccard.Similarity(4, 0.85, block_shingles=5000)
+    found = records(jaccard.similarity_components(documents(spark, texts), similarity), "doc_id")
+    assert [row["component_id"] for row in found] == [0] * 400 + [*range(400, 801)]
+    assert placed[0] < len(texts)
+
+
 def test_a_shuffled_path_is_one_component(spark):
     nodes = random.Random(2).sample(range(-20, 20), 40)
     links = frame(spark, [{"a": a, "b": b} for a, b in zip(nodes, nodes[1:])], "a LONG, b LONG")
