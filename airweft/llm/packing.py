@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from airweft.llm.arrays import as_binaries, bounds_of, owners_of, ranges, text_slices
 from airweft.llm.packing_plan import Combination, plan_sequences
-from airweft.llm.tables import CHUNK_BYTES
+from airweft.llm.tables import prefer_small_batches
 from airweft.llm.tokens import BatchTokenizer
 from airweft.session import materialize
 
@@ -37,12 +37,13 @@ def cut_pieces(
     Returns ``doc_id``, the piece's ``start`` in its document, its ``length``, ``doc_tokens`` and
     ``ids``; other columns of ``docs`` are ignored. Executors need not see the tokenizer's file.
     """
+    prefer_small_batches(docs.sparkSession)
     # As a broadcast, a worker's tokenizer and what it remembers last from task to task.
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     tokenizer = docs.sparkSession.sparkContext.broadcast(BatchTokenizer(definition))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, CHUNK_BYTES):
+        for batch in text_slices(batches):
             ids, bounds = tokenizer.value.encode(batch["text"])
             totals = np.diff(bounds) + 1
             counts = -(-totals // sequence_tokens)

@@ -16,6 +16,7 @@ BROADCAST_ROW_BYTES = 128
 CHUNK_BYTES = 4 << 20
 MIN_CHUNKS = 16
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
 
 Store = Callable[[DataFrame], DataFrame]
 
@@ -63,6 +64,16 @@ def chunk_count(texts: DataFrame) -> int:
     return max(MIN_CHUNKS, -(-size // CHUNK_BYTES))
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Unless the session says otherwise, send texts to Python in batches of a few megabytes.
+
+    Spark's default suits narrow rows. With whole documents, the JVM and the worker each hold
+    several copies of a batch outside the heap.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
 @contextmanager
 def scratch_tables(spark: SparkSession) -> Iterator[Store]:
     """Yields a function that writes rows to the shared folder and returns them as read back.

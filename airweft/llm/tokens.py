@@ -1,6 +1,7 @@
 """Tokenising batches of texts with a ``tokenizers`` file, each distinct word only once."""
 
 import json
+import os
 from functools import cached_property
 from itertools import chain
 
@@ -12,7 +13,7 @@ from tokenizers import Tokenizer
 from airweft.llm.arrays import as_binaries, bounds_of, ranges
 from airweft.llm.words import text_bytes
 
-MAX_REMEMBERED_BYTES = 24 << 20
+MAX_REMEMBERED_BYTES = 8 << 20
 PARTS_PER_STRING = 64
 STRINGS_PER_CALL = 64
 
@@ -35,6 +36,8 @@ class BatchTokenizer:
 
     @cached_property
     def tokenizer(self) -> Tokenizer:
+        # A task has one core; further threads would only add their own memory.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self.definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()

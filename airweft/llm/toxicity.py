@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from airweft.llm.arrays import text_slices
 from airweft.llm.labelled import balanced_texts
+from airweft.llm.tables import prefer_small_batches
 from airweft.llm.window_network import WindowNetwork, train_network
 
 THRESHOLD = 0.7
@@ -40,6 +41,7 @@ def toxicity_score(spark: SparkSession, network: WindowNetwork | None) -> Column
     """The probability that a row's ``text`` is toxic."""
     if network is None:
         return F.lit(0.0)
+    prefer_small_batches(spark)
     # The embedding tables have a fixed size of 16 MB.
     shared = spark.sparkContext.broadcast(network)
 
