@@ -57,6 +57,17 @@ def test_daily_training(run):
         assert_fair_contest(metrics, min_r2=0.6)
 
 
+def test_a_cold_start_forecasts_near_the_latest_aqi(run, small_dir):
+    found = run("backfill_train_and_forecast")
+    history = stated("backfill_history", small_dir).to_pandas().dropna(subset="aqi")
+    latest = history.sort_values("ts").groupby("site_id").aqi.last()
+    assert len(found) == 72 * len(latest) and found.r2.min() >= 0.6
+    assert found.latest_aqi.tolist() == latest[found.site_id].tolist()
+    for _, rows in found.groupby("horizon_hours"):
+        distance = (rows.raw_aqi - rows.latest_aqi).abs().mean()
+        assert distance < (history.aqi.mean() - rows.latest_aqi).abs().mean()
+
+
 def test_pm25_study(run):
     assert_fair_contest(run("compare_pm25_models"), min_r2=0.8)
 
