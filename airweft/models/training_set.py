@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
+import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,13 +14,14 @@ from airweft.errors import NoUsableRows
 from airweft.functions.scalars import array
 from airweft.models.model import Predictor
 from airweft.models.scaling import Scaler
-from airweft.operators.frames import derive
+from airweft.operators.frames import derive, project
 from airweft.operators.labels import SEED
 from airweft.session import checkpoint, concurrently
 
 # Learners hold a task's rows in memory.
 MAX_ROWS_PER_TASK = 250_000
 MIN_TASKS = 8
+_EDGE_SAMPLE_ROWS = 50_000
 
 
 @dataclass(frozen=True)
@@ -54,6 +56,27 @@ class TrainingSet:
         )
         return cls(spread, scaler.settled(), label, n_rows, n_tasks)
 
+    def scaled(self) -> DataFrame:
+        """The standardised features, followed by the label as ``_label``."""
+        return project(self.rows, **self.scaler.scaled(), _label=self.label)
+
+    def bin_edges(self, bins: int) -> np.ndarray:
+        """Per feature, the rising upper ends of its bins, at quantiles of about 50,000 rows.
+
+        Each lies midway between two values. The last bin, and any that is not needed, has no end.
+        """
+        is_drawn = f"pmod(xxhash64(ts, site_id), {self.n_rows}) < {_EDGE_SAMPLE_ROWS}"
+        columns = project(self.rows.where(is_drawn), **self.scaler.scaled()).toArrow().columns
+        edges = np.full((len(columns), bins), np.inf)
+        for own, column in zip(edges, columns):
+            values, counts = np.unique(column, return_counts=True)
+            cuts = np.arange(len(values) - 1)
+            if len(values) > bins:
+                ranks = np.arange(1, bins) * len(column) / bins
+                cuts = np.unique(np.minimum(np.searchsorted(np.cumsum(counts), ranks), cuts[-1]))
+            own[: len(cuts)] = (values[cuts] + values[cuts + 1]) / 2
+        return edges
+
     def vector(self) -> Column:
         """The standardised features as an MLlib vector."""
         return array_to_vector(F.expr(array(self.scaler.scaled().values())))

@@ -64,15 +64,47 @@ def test_the_jobs_use_their_documented_settings():
     assert outlooks.MEAN_COVARIATE_FOREST == Forest(200, 10)
 
 
-def test_exported_trees_predict_what_mllib_does(planted):
-    prepared = TrainingSet.of(planted, FEATURES, "aqi")
+def test_trees_that_do_not_overlap_predict_what_mllib_does(planted):
+    # With few distinct values, both learners can split between any two of them.
+    coarse = planted.selectExpr("site_id", "ts", "aqi", *(f"round({n}, 1) {n}" for n in FEATURES))
+    prepared = TrainingSet.of(coarse, FEATURES, "aqi")
     rows = prepared.rows.withColumn("features", prepared.vector())
-    fitted = GBTRegressor(labelCol="aqi", maxDepth=3, maxIter=3).fit(rows)
-    model = boosting.export_trees("trees", fitted, prepared)
+    # MLlib fits each tree to twice the residual.
+    fitted = GBTRegressor(labelCol="aqi", maxDepth=3, maxIter=4, stepSize=0.15).fit(rows)
+    model = Boosting(4, 3, learning_rate=0.3, passes_apart=3).fit(prepared)
     both = fitted.transform(rows).select("prediction", model.prediction().alias("own")).toArrow()
     np.testing.assert_allclose(both["own"], both["prediction"], atol=1e-9)
 
 
+def test_overlapping_trees_take_their_leaves_from_the_current_residuals(planted):
+    prepared = TrainingSet.of(planted, FEATURES, "aqi")
+    trees = Boosting(8, 4, learning_rate=0.2, trees_per_checkpoint=3).fit(prepared).trees
+    *features, residuals = (np.array(values) for values in prepared.scaled().toArrow().columns)
+    assert len(trees.roots) == 8
+    for root, rate in zip(trees.roots, [1] + [0.2] * 7):
+        added = trees._replace(roots=np.array([root])).predict(np.column_stack(features))
+        leaf_means = pd.Series(residuals).groupby(added).transform("mean")
+        np.testing.assert_allclose(added, rate * leaf_means, atol=1e-5)
+        residuals -= added
+
+
+def test_boosting_depends_on_neither_checkpoints_nor_where_sums_are_merged(planted, monkeypatch):
+    prepared = TrainingSet.of(planted, FEATURES, "aqi")
+    settings = {"n_trees": 3, "max_depth": 2, "row_share": 0.5, "feature_share": 0.67}
+    direct = Boosting(**settings).fit(prepared)
+    monkeypatch.setattr(boosting, "FAN_IN", 2)
+    merged = Boosting(**settings, trees_per_checkpoint=1).fit(prepared)
+    assert predictions(merged, planted) == pytest.approx(predictions(direct, planted))
+    nodes = direct.nodes.to_pandas()
+    assert nodes[nodes.node == 0].cover.between(2100, 2400).all()
+    assert nodes.groupby("tree").feature.nunique().max() <= 2
+
+
+def test_boosting_on_one_row_predicts_its_label(spark):
+    rows = frame(spark, series(1, co=[1.0], aqi=[7.5]))
+    assert predictions(Boosting(3, 2).fit(TrainingSet.of(rows, ["co"], "aqi")), rows) == [7.5]
+
+
 def test_a_second_tree_moves_a_residual_of_five_by_a_quarter(spark):
     co, so2 = np.tile([0.0, 0, 1, 1], 10), np.tile([0.0, 1, 0, 1], 10)
     rows = frame(spark, series(1, co=co, so2=so2, aqi=100 * co + 10 * so2))
