@@ -24,10 +24,22 @@ FEMALE_TITLES = "Mrs Ms Miss Madame Mme Frau Señora Sra Госпожа Κυρί
 MALE_TITLES = "Mr Sir Monsieur Herr Señor Sr Господин Κύριος".split()
 NEUTRAL_TITLES = "Dr Prof".split()
 ABBREVIATED_TITLES = "Mr Mrs Ms Mme Sr Sra Dr Prof".split()
+# The phrases with which people introduce themselves.
+INTRODUCTIONS = "my name is", "je m'appelle", "ich heiße", "mein name ist", "me llamo", "меня зовут"
+# The words that end an English street address, and their abbreviations.
+STREET_TYPES = {
+    "Avenue": "Ave",
+    "Boulevard": "Blvd",
+    "Lane": "Ln",
+    "Road": "Rd",
+    "Square": "Sq",
+    "Street": "St",
+}
 
 OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 HEXTET = "[0-9A-Fa-f]{1,4}"
 ASSIGNMENT = r"""(?i:token|secret|password|passwd|api[_-]?key)["']? {0,3}[=:] {0,3}["']?"""
+STREET_TYPE = "|".join([*STREET_TYPES, *STREET_TYPES.values()])
 KEY_PREFIX = "AKIA|gh[pousr]_|[ps]k_(?:live|test)_|xox[abp]-"
 
 # Each kind's pattern and the start of a mention that stays as it is. The first match counts.
@@ -45,6 +57,8 @@ IDENTIFIERS = {
     "ssn": (r"\d{3}-\d\d-\d{4}", ""),
     "ipv4": (rf"(?<!\d\.)(?:{OCTET}\.){{3}}{OCTET}(?!\.\d)", ""),
     "ipv6": (rf"(?:{HEXTET}:){{7}}{HEXTET}|(?:{HEXTET}:){{2,6}}(?::{HEXTET}){{1,5}}", ""),
+    "mac": (r"(?:[0-9A-Fa-f]{2}:){5}[0-9A-Fa-f]{2}", ""),
+    "street": (rf"[1-9]\d{{0,4}}(?: [A-Z][a-z]{{1,30}}+){{1,3}} (?:{STREET_TYPE})", ""),
     "phone": (
         r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}"
         r"|\+\d{1,3}(?:[ .-]?\(\d{1,4}\))?(?:[ .-]?\d){7,12}",
@@ -58,8 +72,9 @@ ANY_IDENTIFIER = "|".join(pattern for pattern, _ in IDENTIFIERS.values())
 GIVEN_NAME = "|".join(FEMALE_NAMES + MALE_NAMES)
 TITLE = "|".join(FEMALE_TITLES + MALE_TITLES + NEUTRAL_TITLES)
 TITLES = rf"(?:(?:(?:{'|'.join(ABBREVIATED_TITLES)})\.|{TITLE}) ){{1,3}}+"
+INTRODUCED = f"(?<=(?iu:{'|'.join(INTRODUCTIONS)}) )"
 PERSON = (
-    rf"(?=\p{{Lu}}){NOT_AFTER_WORD}(?:{TITLES}|(?:{GIVEN_NAME}) (?:\p{{Lu}}\. )?)"
+    rf"(?=\p{{Lu}}){NOT_AFTER_WORD}(?:{TITLES}|(?:{GIVEN_NAME}) (?:\p{{Lu}}\. )?|{INTRODUCED})"
     rf"{NAME_WORD}(?: {NAME_WORD})?{NOT_BEFORE_WORD}"
 )
 # A Russian family name takes this ending for a woman, and is the same name without it.
@@ -67,7 +82,7 @@ FEMININE_ENDING = "(?<=ов|ев|ин)а$"
 
 
 def persons(text: Column) -> Column:
-    """The names in a text that follow a title or start with a known given name."""
+    """The names in a text that follow a title or an introduction, or start with a given name."""
     return F.array_distinct(F.regexp_extract_all(text, F.lit(PERSON), 0))
 
 
@@ -115,6 +130,7 @@ def with_entities(mentions: DataFrame) -> DataFrame:
     identity = (
         F.when(kind.isin("iban", "card", "ssn", "phone"), F.regexp_replace(body, r"[^A-Z\d]", ""))
         .when(kind == "secret", body)
+        .when(kind == "street", F.lower(F.regexp_replace(body, r" \w+$", "")))
         .when(body.isin(FEMALE_NAMES), F.lower(body))
         .otherwise(F.lower(F.regexp_replace(body, FEMININE_ENDING, "")))
     )

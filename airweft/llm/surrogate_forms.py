@@ -31,8 +31,11 @@ def candidate() -> str:
     octet = f"""CASE WHEN extra > 0 THEN {_draw(256)} WHEN length(part) = 1 THEN 1 + {_draw(9)}
         WHEN length(part) = 2 THEN 10 + {_draw(90)} ELSE 100 + {_draw(124)} END"""
     kept = "CASE kind WHEN 'iban' THEN 2 WHEN 'card' THEN 1 ELSE coalesce(int(role), 0) END"
+    more_digits = _repeated("instr(identity, ' ') - 2", _pick(DIGITS, "'house', i"))
+    house_number = f"""concat({_pick(DIGITS[1:], "'house'")}, {more_digits})"""
     return f"""CASE kind
         WHEN 'name' THEN {_name()}
+        WHEN 'street' THEN concat({house_number}, ' ', {_syllables("Latin")})
         WHEN 'ipv4' THEN concat_ws('.', transform(split(identity, '[.]'), (part, i) -> {octet}))
         WHEN 'email' THEN concat({_repeated("extra", _pick(DIGITS, "-i"))}, {mailbox}, {top_level})
         ELSE concat(left(identity, {kept}), substr({same_shape}, {kept} + 1)) END"""
@@ -58,7 +61,8 @@ def written_like_mention() -> str:
     ending = f"if(identity = lower(body), '', regexp_extract(body, '{FEMININE_ENDING}', 0))"
     return f"""concat(lead, CASE
         WHEN kind IN ('iban', 'card', 'ssn', 'phone') THEN array_join({spaced}, '')
-        WHEN kind IN ('email', 'ipv6') THEN array_join({capitals}, '')
+        WHEN kind IN ('email', 'ipv6', 'mac') THEN array_join({capitals}, '')
+        WHEN kind = 'street' THEN concat(initcap(surrogate), ' ', substring_index(body, ' ', -1))
         WHEN kind = 'name' THEN concat(initcap(surrogate), {ending})
         ELSE surrogate END)"""
 
@@ -88,18 +92,23 @@ def _redrawn(text: str) -> str:
     return f"array_join(transform(split({text}, ''), (c, i) -> {character}), '')"
 
 
+def _syllables(script: str) -> str:
+    consonants, vowels, _ = NAME_PARTS[script]
+    syllable = f"concat({_pick(consonants)}, {_pick(vowels, '-1 - i')})"
+    return _repeated(f"{SYLLABLES} + extra", syllable)
+
+
 def _name() -> str:
     """At first a listed given name of the same gender and script, later an invented name."""
     by_script = {}
-    for script, (consonants, vowels, endings) in NAME_PARTS.items():
-        syllable = f"concat({_pick(consonants)}, {_pick(vowels, '-1 - i')})"
+    for script, (_, _, endings) in NAME_PARTS.items():
         ending = " ".join(f"WHEN '{role}' THEN '{text}'" for role, text in endings.items())
         listed = " ".join(
             f"WHEN role = '{role}' AND attempt < {LISTED_NAME_ATTEMPTS}"
             f" THEN {_one_of([name for name in names if name[0].lower() in ALPHABETS[script]])}"
             for role, names in (("female", FEMALE_NAMES), ("male", MALE_NAMES))
         )
-        invented = f"concat({_repeated(f'{SYLLABLES} + extra', syllable)}, CASE role {ending} END)"
+        invented = f"concat({_syllables(script)}, CASE role {ending} END)"
         by_script[script] = f"CASE {listed} ELSE {invented} END"
     latin = by_script.pop("Latin")
     others = (rf"WHEN identity RLIKE r'^\p{{Is{s}}}' THEN {name}" for s, name in by_script.items())

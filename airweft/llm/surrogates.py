@@ -1,9 +1,10 @@
 """Replacing personal data with keyed look-alikes, in Spark SQL alone.
 
-Names, e-mail addresses, phone, card, account and social security numbers, IP addresses and secrets
-each get a surrogate of the same kind. It keeps the script, the gender of a name, and the length,
-separators, capitals and check digits of an identifier. Throughout the corpus, one entity has one
-surrogate however it is written, no two entities share one, and none is an entity found there.
+Names, street, e-mail, IP and hardware addresses, phone, card, account and social security numbers
+and secrets each get a surrogate of the same kind. It keeps the script, the gender of a name, and
+the length, separators, capitals and check digits of an identifier. Throughout the corpus, one
+entity has one surrogate however it is written, no two entities share one, and none is an entity
+found there.
 """
 
 import hashlib
