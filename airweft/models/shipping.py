@@ -1,5 +1,6 @@
 """Helpers for the few NumPy routines that run inside Spark tasks."""
 
+import gc
 import sys
 from collections.abc import Iterable
 
@@ -13,6 +14,16 @@ def ship_with_tasks(module_name: str) -> None:
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
 
 
+def expect_short_tasks() -> None:
+    """Within a task, exempt the worker's long-lived objects from garbage collection, once.
+
+    A reused worker collects after every task, and walking all its imported modules takes longer
+    than one step of an iterative learner.
+    """
+    if len(gc.get_objects()) > gc.get_freeze_count():
+        gc.freeze()
+
+
 def to_matrix(columns: Iterable[pa.Array]) -> np.ndarray:
     """Numeric Arrow columns as a matrix of doubles with one row per row; null becomes NaN."""
     return np.stack([column.to_numpy(zero_copy_only=False) for column in columns], 1, dtype=float)
