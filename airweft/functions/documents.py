@@ -1,5 +1,7 @@
 """Tolerant reading and strictly valid writing of nested JSON documents."""
 
+import secrets
+
 from pyspark.sql.types import (
     ArrayType,
     DataType,
@@ -16,6 +18,8 @@ from airweft.functions.scalars import bind, finite, identifier, struct, text
 
 _STRICT_JSON = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
                       'columnNameOfCorruptRecord', '_misfit')"""
+# The last key of the envelope around a body. No body can know it, so none can end the envelope.
+_SEAL = f"closed_{secrets.token_hex(8)}"
 
 
 def parse_reply(body: str, schema: str) -> str:
@@ -30,7 +34,7 @@ def parse_reply(body: str, schema: str) -> str:
     salvaged = bind(
         "document", _document(body, shape), f"nvl2(document, {_salvage('document', shape)}, NULL)"
     )
-    whole = "if(typed.closed AND size(typed.bodies) = 1, typed.bodies[0], NULL)"
+    whole = f"if(typed.{_SEAL} AND size(typed.bodies) = 1, typed.bodies[0], NULL)"
     return bind("typed", typed, f"if(typed._misfit IS NULL, {whole}, {salvaged})")
 
 
@@ -62,11 +66,11 @@ def strictly_valid(value: str, shape: DataType, depth: int = 0) -> str:
 
 def _enveloped(body: str) -> str:
     """Spark's parsers ignore what follows a document, but not what follows it within another."""
-    return f"""concat('{{"bodies":[', {body}, '],"closed":true}}')"""
+    return f"""concat('{{"bodies":[', {body}, '],"{_SEAL}":true}}')"""
 
 
 def _envelope_of(shape: DataType) -> str:
-    return text(f"bodies ARRAY<{shape.simpleString()}>, closed BOOLEAN, _misfit STRING")
+    return text(f"bodies ARRAY<{shape.simpleString()}>, {_SEAL} BOOLEAN, _misfit STRING")
 
 
 def _document(body: str, shape: StructType) -> str:
@@ -77,7 +81,7 @@ def _document(body: str, shape: StructType) -> str:
     envelope = _enveloped(body)
     by_shape = f"from_json({envelope}, {_envelope_of(_with_variants(shape))}, {_STRICT_JSON})"
     parsed = f"coalesce(try_parse_json({envelope}), to_variant_object({by_shape}))"
-    is_valid = f"json_object_keys({envelope}) = array('bodies', 'closed')"
+    is_valid = f"json_object_keys({envelope}) = array('bodies', '{_SEAL}')"
     bodies = f"if({is_valid}, try_variant_get({parsed}, '$.bodies', 'ARRAY<VARIANT>'), NULL)"
     is_object = "size(bodies) = 1 AND startswith(to_json(get(bodies, 0)), '{')"
     return bind("bodies", bodies, f"if({is_object}, bodies[0], NULL)")

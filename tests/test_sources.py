@@ -59,7 +59,7 @@ def test_unusable_bodies_are_counted_by_reason_and_logged(spark, caplog):
 
 def test_a_body_counts_only_if_all_of_it_is_one_document(spark):
     whole = '{"hourly": {"time": ["2024-03-09T00:00", "2024-03-09T01:00"], "us_aqi": [1, %s]}}'
-    tails = ["{}", " <html> }", "}", "]", ",{}", ",", "]}", ',"a":{}']
+    tails = ["{}", " <html> }", "}", "]", ",{}", ",", "]}", ',"a":{}', '],"closed":true}']
     broken = [whole % value + tail for value in (2, '"x"') for tail in tails] + [whole % "NaN"]
     landed = replies(spark, *broken, f" {whole % 2}\r\n")
     assert column(AIR_FEED.decode(landed), "aqi") == [1, 2]
