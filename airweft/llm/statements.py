@@ -49,11 +49,12 @@ ARCHIVED_PAGES = """
 WITH payloads AS (
     SELECT page_id, url, strlen(coalesce(html, '')) AS payload_bytes,
            sha256(coalesce(html, '')) AS payload_digest,
-           min(page_id) OVER (PARTITION BY html) AS first_page
+           min(page_id) OVER (PARTITION BY html) AS first_page,
+           row_number() OVER (PARTITION BY html ORDER BY page_id NULLS LAST) AS place
     FROM pages
 )
 SELECT page_id, payload_bytes, payload_digest,
-       if(payload_bytes >= 100 AND page_id > first_page, 'revisit', 'response') AS record_type,
+       if(payload_bytes >= 100 AND place > 1, 'revisit', 'response') AS record_type,
        if(record_type = 'revisit', first_page, NULL) AS refers_to
 FROM payloads
 """

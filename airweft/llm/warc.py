@@ -12,6 +12,7 @@ from airweft.session import materialize
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 PAGE_ID_FIELD = "Airweft-Page-ID"
 UNKNOWN_URL = "about:blank"
+REPEATS_PER_RUN = 100_000
 HTTP_HEAD = (
     "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 )
@@ -32,23 +33,23 @@ def write_archives(
 
     A null ``html`` is an empty payload, a long one is stored whole, and a null ``url`` is written
     as ``about:blank``; white space and control codes in one are percent-encoded. A null ``page_id``
-    comes after all others, and equal ids go by record id. Rows alike in all three columns are one
-    capture. Other columns are ignored, and an empty table gives a folder without archives.
+    comes after all others, and equal ids go by record id. A repeated row gets a record each time,
+    like any other copy. Other columns are ignored, and an empty table gives a folder without
+    archives.
     """
     date = captured_at.astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     captures = _captures(pages, date)
-    large = captures.where(F.octet_length("payload") >= min_revisit_bytes)
-    headers = materialize(large.drop("payload"))
-    first = F.expr("min(struct(page_id IS NULL, page_id, record_id, url))").alias("original")
-    copies = F.count("*").alias("copies")
-    shared = with_group_values(headers, ["digest"], "record_id", first, copies, having="copies > 1")
-    revisits = shared.where("record_id != original.record_id").select("record_id", "original")
-
+    is_large = F.col("size") >= min_revisit_bytes
+    headers = captures.withColumn("payload", F.when(~is_large, F.col("payload")))
+    headers = materialize(headers.groupBy(*captures.columns).count())
+    originals = materialize(_originals(headers.where(is_large)))
+
+    revisits = originals.where("record_id != original.record_id")
+    firsts = captures.dropDuplicates(["record_id"]).join(revisits, "record_id", "left")
+    repeats = _repeats(headers.where("count > 1").join(originals, "record_id", "left"))
     # Shuffling by record id and sorting give every attempt of a task the same rows in one order.
-    records = captures.repartition("record_id").dropDuplicates(["record_id"])
-    records = records.join(revisits.distinct(), "record_id", "left")
-    records = records.sortWithinPartitions("record_id")
-    head = F.format_string(HTTP_HEAD, F.octet_length("payload")).cast("binary")
+    records = firsts.unionByName(repeats).sortWithinPartitions("record_id")
+    head = F.format_string(HTTP_HEAD, "size").cast("binary")
     block = F.when(F.col("original").isNull(), F.concat(head, "payload")).otherwise(head)
     return write_records(
         records.select(_header(date).alias("header"), block.alias("block")), folder, max_file_bytes
@@ -111,10 +112,32 @@ def _captures(pages: DataFrame, date: str) -> DataFrame:
         "bigint(page_id) AS page_id",
         f"coalesce({url}, '{UNKNOWN_URL}') AS url",
         "binary(coalesce(html, '')) AS payload",
-    ).withColumn("digest", F.sha2("payload", 256))
-    name = F.md5(F.concat_ws(" ", F.lit(date), "page_id", "url", "digest"))
+    ).withColumns({"digest": F.sha2("payload", 256), "size": F.octet_length("payload")})
+    return rows.withColumn("record_id", _record_id(F.lit(date), "page_id", "url", "digest"))
+
+
+def _record_id(*parts: Column | str) -> Column:
+    name = F.md5(F.concat_ws(" ", *parts))
     uuid = F.regexp_replace(name, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "$1-$2-3$3-8$4-$5")
-    return rows.withColumn("record_id", F.concat(F.lit("<urn:uuid:"), uuid, F.lit(">")))
+    return F.concat(F.lit("<urn:uuid:"), uuid, F.lit(">"))
+
+
+def _originals(headers: DataFrame) -> DataFrame:
+    """For each record whose payload occurs more than once, the first record with that payload."""
+    first = F.expr("min(struct(page_id IS NULL, page_id, record_id, url))").alias("original")
+    copies = F.sum("count").alias("copies")
+    shared = with_group_values(headers, ["digest"], "record_id", first, copies, having="copies > 1")
+    return shared.select("record_id", "original")
+
+
+def _repeats(headers: DataFrame) -> DataFrame:
+    """``count - 1`` more records per header, with ids of their own, spread over tasks in runs."""
+    starts = F.expr(f"explode(sequence(1L, count - 1, {REPEATS_PER_RUN}L))")
+    numbers = F.expr(f"explode(sequence(start, least(start + {REPEATS_PER_RUN}, count) - 1))")
+    runs = headers.withColumn("start", starts).repartition("record_id", "start")
+    rows = runs.withColumn("number", numbers)
+    rows = rows.withColumn("record_id", _record_id("record_id", "number"))
+    return rows.drop("count", "start", "number")
 
 
 def _header(date: str) -> Column:

@@ -35,8 +35,8 @@ def pages(spark, rows):
 @pytest.fixture(scope="module")
 def archive(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("warc") / "with space"
-    with_repeats = pages(spark, ROWS + ROWS[:2])
-    assert warc.write_archives(with_repeats, str(folder), NOW, max_file_bytes=9000) == len(ROWS)
+    written = warc.write_archives(pages(spark, ROWS), str(folder), NOW, max_file_bytes=9000)
+    assert written == len(ROWS)
     return folder
 
 
@@ -76,6 +76,24 @@ def test_each_record_is_a_gzip_member_and_each_payload_is_stored_once(archive):
         assert refers_back == (fields["WARC-Type"] == "revisit")
 
 
+def test_a_repeated_row_gets_a_record_each_time(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warc, "REPEATS_PER_RUN", 3)
+    times = {(1, "a", TRICKY): 8, (2, "b", TRICKY): 2, (3, "c", "tiny"): 4, (4, "d", "x" * 100): 2}
+    rows, folder = list(Counter(times).elements()), f"{tmp_path}/a"
+    assert warc.write_archives(pages(spark, rows), folder, NOW) == len(rows)
+    assert Counter(map(tuple, warc.read_pages(spark, folder).collect())) == times
+    assert warc.read_captures(spark, folder).select("record_id").distinct().count() == len(rows)
+    index = warc.read_index(spark, folder).select("page_id", "record_type", "refers_to")
+    assert Counter(map(tuple, index.collect())) == {
+        (1, "response", None): 1,
+        (1, "revisit", 1): 7,
+        (2, "revisit", 1): 2,
+        (3, "response", None): 4,
+        (4, "response", None): 1,
+        (4, "revisit", 4): 1,
+    }
+
+
 def test_a_url_cannot_add_a_header(spark, tmp_path):
     warc.write_archives(pages(spark, [(1, "a b\r\nWARC-Type: revisit", "x")]), f"{tmp_path}/a", NOW)
     (found,) = records(warc.read_captures(spark, f"{tmp_path}/a"))
