@@ -38,9 +38,11 @@ STREET_TYPES = {
 
 OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 HEXTET = "[0-9A-Fa-f]{1,4}"
-ASSIGNMENT = r"""(?i:token|secret|password|passwd|api[_-]?key)["']? {0,3}[=:] {0,3}["']?"""
+SECRET_WORD = "(?i:token|secret|password|passwd|api[_-]?key)"
+ASSIGNMENT = rf"""(?:{SECRET_WORD}["']? {{0,3}}[=:] {{0,3}}["']?|Bearer )"""
 STREET_TYPE = "|".join([*STREET_TYPES, *STREET_TYPES.values()])
 KEY_PREFIX = "AKIA|gh[pousr]_|[ps]k_(?:live|test)_|xox[abp]-"
+WEB_TOKEN = r"eyJ[\w-]{8,}+\.[\w-]{8,}+\.[\w-]{8,}+"
 
 # Each kind's pattern and the start of a mention that stays as it is. The first match counts.
 IDENTIFIERS = {
@@ -49,8 +51,9 @@ IDENTIFIERS = {
         "",
     ),
     "secret": (
-        rf"(?:{ASSIGNMENT}(?=[A-Za-z_+/-]{{0,64}}\d)[\w+/-]{{8,}}+|(?:{KEY_PREFIX})[\w-]{{16,}}+)",
-        f"(?:{ASSIGNMENT})?(?:{KEY_PREFIX})?",
+        rf"{ASSIGNMENT}(?:{WEB_TOKEN}|(?=[A-Za-z_+/-]{{0,64}}\d)[\w+/-]{{8,}}+)"
+        rf"|(?:{KEY_PREFIX})[\w-]{{16,}}+|{WEB_TOKEN}",
+        f"{ASSIGNMENT}?(?:{KEY_PREFIX}|eyJ)?",
     ),
     "iban": (r"[A-Z]{2}\d\d ?[A-Z\d]{4}(?: ?\d{4}){2,6}(?: ?\d{1,3})?", ""),
     "card": (r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}", ""),
@@ -108,9 +111,13 @@ def name_words(found: Column) -> Column:
 def mention_pattern(text: Column, names: Column) -> Column:
     """The pattern of a text's identifiers and of every use of its ``name_words``.
 
-    It is null for the many texts that have neither a name, a digit, an at sign nor a colon.
+    A name also counts in capitals, unless these change its spelling. The pattern is null for the
+    many texts that have neither a name, a digit, an at sign nor a colon.
     """
-    choices = F.concat_ws("|", F.lit(ANY_IDENTIFIER), F.sort_array(names["word"], asc=False))
+    words = names["word"]
+    same_in_capitals = F.filter(words, lambda word: F.lower(F.upper(word)) == F.lower(word))
+    words = F.concat(words, F.transform(same_in_capitals, lambda word: F.upper(word)))
+    choices = F.concat_ws("|", F.lit(ANY_IDENTIFIER), F.sort_array(words, asc=False))
     pattern = F.concat(F.lit(f"{NOT_AFTER_WORD}(?:"), choices, F.lit(f"){NOT_BEFORE_WORD}"))
     return F.when((F.size(names) > 0) | text.rlike(r"[\d@:]"), pattern)
 
@@ -131,8 +138,8 @@ def with_entities(mentions: DataFrame) -> DataFrame:
         F.when(kind.isin("iban", "card", "ssn", "phone"), F.regexp_replace(body, r"[^A-Z\d]", ""))
         .when(kind == "secret", body)
         .when(kind == "street", F.lower(F.regexp_replace(body, r" \w+$", "")))
-        .when(body.isin(FEMALE_NAMES), F.lower(body))
-        .otherwise(F.lower(F.regexp_replace(body, FEMININE_ENDING, "")))
+        .when(F.lower(body).isin([name.lower() for name in FEMALE_NAMES]), F.lower(body))
+        .otherwise(F.regexp_replace(F.lower(body), FEMININE_ENDING, ""))
     )
     return (
         mentions.withColumn("kind", F.coalesce(*kinds, F.lit("name")))

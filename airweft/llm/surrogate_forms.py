@@ -58,12 +58,13 @@ def written_like_mention() -> str:
     spaced = f"zip_with({separators}, split(surrogate, ''), (gap, c) -> concat_ws('', gap, c))"
     capitals = """zip_with(split(surrogate, ''), split(body, ''),
         (c, was) -> if(was != lower(was), upper(c), c))"""
-    ending = f"if(identity = lower(body), '', regexp_extract(body, '{FEMININE_ENDING}', 0))"
+    ending = f"if(identity = lower(body), '', regexp_extract(lower(body), '{FEMININE_ENDING}', 0))"
+    name = f"concat(surrogate, {ending})"
     return f"""concat(lead, CASE
         WHEN kind IN ('iban', 'card', 'ssn', 'phone') THEN array_join({spaced}, '')
         WHEN kind IN ('email', 'ipv6', 'mac') THEN array_join({capitals}, '')
         WHEN kind = 'street' THEN concat(initcap(surrogate), ' ', substring_index(body, ' ', -1))
-        WHEN kind = 'name' THEN concat(initcap(surrogate), {ending})
+        WHEN kind = 'name' THEN if(body = upper(body), upper({name}), initcap({name}))
         ELSE surrogate END)"""
 
 
