@@ -7,6 +7,7 @@ from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
@@ -26,11 +27,24 @@ class Predictor(Protocol):
     """Anything that can be compared with other models on a table of features."""
 
     name: str
+    features: tuple[str, ...]
 
     def with_prediction(self, rows: DataFrame, name: str) -> DataFrame:
         """The rows with a further column: the label predicted from their unscaled features."""
 
 
+class Forecaster(Predictor, Protocol):
+    """What the registry holds, and the forecasts and reports take. ``rmse`` is from training."""
+
+    scaler: Scaler
+    display_names: tuple[str, ...]
+    base_value: float
+    rmse: float | None
+
+    def with_contributions(self, rows: DataFrame, name: str) -> DataFrame:
+        """The rows with an array of what each feature adds to the ``base_value``."""
+
+
 @dataclass(frozen=True)
 class Model:
     """A prediction is the intercept, plus coefficient times scaled value, plus a leaf per tree.
@@ -47,6 +61,21 @@ class Model:
     labels: tuple[str, ...] | None = None
     rmse: float | None = None
 
+    @classmethod
+    def of_trees(
+        cls, name: str, scaler: Scaler, nodes: pa.Table, intercept: float = 0.0
+    ) -> "Model":
+        """A model from the registry's ``nodes``, but with each ``feature`` as a place in the order.
+
+        A feature's importance is its share of the ``gain`` of all splits.
+        """
+        splits, features = nodes.filter(pc.field("gain").is_valid()), scaler.features
+        gains = np.bincount(splits["feature"].to_numpy(), splits["gain"].to_numpy(), len(features))
+        shares = gains / gains.sum() if gains.any() else np.full(len(gains), 1 / len(gains))
+        names = pa.array(features).take(nodes["feature"])
+        named = nodes.set_column(nodes.column_names.index("feature"), "feature", names)
+        return cls(name, scaler, intercept, None, tuple(shares.tolist()), named.combine_chunks())
+
     @property
     def features(self) -> tuple[str, ...]:
         """The columns that the model reads, in order."""
@@ -67,6 +96,11 @@ class Model:
         """The trees, ready for evaluation; ``None`` for a linear model."""
         return Trees.from_nodes(self.nodes, self.features) if self.nodes else None
 
+    @property
+    def base_value(self) -> float:
+        """The prediction if no feature is known."""
+        return self.intercept + (self.trees.expected_value() if self.trees else 0.0)
+
     def prediction(self) -> Column:
         """The unclamped prediction. A linear model stays in the JVM; trees take Arrow batches."""
         if self.trees is None:
@@ -96,6 +130,10 @@ class Model:
 
         return F.arrow_udf(explain_trees, ArrayType(DoubleType()))(*self._inputs())
 
+    def with_contributions(self, rows: DataFrame, name: str) -> DataFrame:
+        """The rows with the contributions as a further column."""
+        return rows.withColumn(name, self.contributions())
+
     def weighted(self, weights: tuple[float, ...]) -> list[str]:
         """Each feature's scaled value times its weight, as SQL."""
         terms = zip(self.features, self.scaler.centers, self.scaler.spreads, weights)
@@ -124,7 +162,7 @@ class Model:
 
 
 # The models of one forecaster, by the number of hours that each looks ahead.
-Models = Mapping[int, Model]
+Models = Mapping[int, Forecaster]
 
 
 def check_size(name: str, n_nodes: int) -> None:

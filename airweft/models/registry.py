@@ -1,8 +1,14 @@
-"""Models as a Parquet table with one row per horizon, scaler and feature order included."""
+"""Models as a Parquet table with one row per horizon, scaler and feature order included.
 
-from collections.abc import Sequence
+Linear and tree models lie in the table itself. An MLlib model is saved beside it, in MLlib's own
+format, and its row says where.
+"""
+
+import uuid
+from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -10,10 +16,11 @@ from pyspark.sql.types import StructType
 from airweft import folders
 from airweft.errors import AirweftError, MissingInput
 from airweft.functions.scalars import finite
-from airweft.models.model import MAX_NODES, Model, Models, check_size
+from airweft.models.mllib import MLlibModel
+from airweft.models.model import MAX_NODES, Forecaster, Model, Models, check_size
 from airweft.models.scaling import Scaler
 from airweft.operators.frames import derive
-from airweft.schemas import HORIZONS, MODEL_SCHEMA
+from airweft.schemas import HORIZONS, REGISTRY_SCHEMA
 from airweft.sinks.files import replacing
 from airweft.sinks.keyed_table import KeyedTable
 
@@ -26,12 +33,17 @@ def save_models(spark: SparkSession, models: Models, folder: str) -> None:
 
     The change is all or nothing: until it is complete, readers see the previous models.
     """
-    _table(spark, folder).upsert(models_table(spark, models))
+    mllib_paths = {}
+    for horizon, model in models.items():
+        if isinstance(model, MLlibModel):
+            mllib_paths[horizon] = f"mllib/{uuid.uuid4().hex}"
+            model.pipeline.save(f"{folder}/{mllib_paths[horizon]}")
+    _table(spark, folder).upsert(models_table(spark, models, mllib_paths))
 
 
 def load_models(
     spark: SparkSession, path: str, horizons: Sequence[int] = HORIZONS
-) -> dict[int, Model]:
+) -> dict[int, Forecaster]:
     """The models for those of ``horizons`` that have one, in rising order.
 
     ``path`` is a folder written by ``save_models``, or any Parquet table with the same columns.
@@ -39,7 +51,7 @@ def load_models(
     if not folders.exists(spark, path):
         raise MissingInput(f"There are no models in {path}.")
     table = _table(spark, path)
-    rows = table.read() if table.exists() else spark.read.schema(MODEL_SCHEMA).parquet(path)
+    rows = table.read() if table.exists() else spark.read.schema(REGISTRY_SCHEMA).parquet(path)
     bounded = derive(
         rows.where(f"horizon_hours IN ({', '.join(map(str, horizons))})"),
         rmse=finite("rmse"),
@@ -50,7 +62,7 @@ def load_models(
     hours = found["horizon_hours"].to_pylist()
     if len(set(hours)) < len(hours):
         raise AirweftError(f"{path} holds more than one model for a horizon.")
-    return {horizon: _from_row(found.slice(n, 1)) for n, horizon in enumerate(hours)}
+    return {horizon: _from_row(found.slice(n, 1), path) for n, horizon in enumerate(hours)}
 
 
 def registry_version(spark: SparkSession, path: str) -> str:
@@ -62,10 +74,12 @@ def registry_version(spark: SparkSession, path: str) -> str:
     return " ".join([path, str(folders.modified_at(spark, path)), *files])
 
 
-def models_table(spark: SparkSession, models: Models) -> DataFrame:
-    """The models as rows of the registry."""
-    schema = StructType.fromDDL(MODEL_SCHEMA)
-    rows = [_to_row(horizon, model) for horizon, model in models.items()]
+def models_table(
+    spark: SparkSession, models: Models, mllib_paths: Mapping[int, str] | None = None
+) -> DataFrame:
+    """The models as rows of the registry; those of MLlib need the path of their files."""
+    schema, paths = StructType.fromDDL(REGISTRY_SCHEMA), mllib_paths or {}
+    rows = [_to_row(horizon, model, paths.get(horizon)) for horizon, model in models.items()]
     return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(schema)), schema)
 
 
@@ -81,10 +95,14 @@ def load_scaler(spark: SparkSession, folder: str) -> Scaler:
 
 
 def _table(spark: SparkSession, folder: str) -> KeyedTable:
-    return KeyedTable(spark, folder, MODEL_SCHEMA, ["horizon_hours"], compact_after=8)
+    return KeyedTable(spark, folder, REGISTRY_SCHEMA, ["horizon_hours"], compact_after=8)
 
 
-def _to_row(horizon: int, model: Model) -> dict:
+def _to_row(horizon: int, model: Forecaster, mllib_path: str | None) -> dict:
+    if mllib_path:
+        model = Model(model.name, model.scaler, rmse=model.rmse)
+    elif not isinstance(model, Model):
+        raise AirweftError(f"Model {model.name!r} has no form that a row of the registry can hold.")
     absent = [None] * len(model.features)
     inputs = zip(
         model.features,
@@ -101,16 +119,21 @@ def _to_row(horizon: int, model: Model) -> dict:
         "intercept": model.intercept,
         "inputs": [dict(zip(_INPUT_FIELDS, entry)) for entry in inputs],
         "nodes": model.nodes.to_pylist() if model.nodes else [],
+        "mllib_path": mllib_path,
     }
 
 
-def _from_row(table: pa.Table) -> Model:
+def _from_row(table: pa.Table, folder: str) -> Forecaster:
     row = table.drop_columns("nodes").to_pylist()[0]
     check_size(row["model_name"], row["n_nodes"])
     inputs = {name: tuple(entry[name] for entry in row["inputs"]) for name in _INPUT_FIELDS}
+    scaler = Scaler(inputs["feature"], inputs["center"], inputs["spread"])
+    if row["mllib_path"]:
+        pipeline = PipelineModel.load(f"{folder}/{row['mllib_path']}")
+        return MLlibModel(row["model_name"], scaler, pipeline, row["rmse"])
     return Model(
         name=row["model_name"],
-        scaler=Scaler(inputs["feature"], inputs["center"], inputs["spread"]),
+        scaler=scaler,
         intercept=row["intercept"],
         coefficients=inputs["coefficient"],
         importances=inputs["importance"],

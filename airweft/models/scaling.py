@@ -35,6 +35,11 @@ class Scaler:
             raise NoUsableRows("There are no training rows to take a scale from.")
         return cls(tuple(features), tuple(found.centers), tuple(found.spreads))
 
+    @classmethod
+    def identity(cls, features: Sequence[str]) -> "Scaler":
+        """The scaler that leaves every feature in its own unit."""
+        return cls(tuple(features), (0.0,) * len(features), (1.0,) * len(features))
+
     def settled(self) -> "Scaler":
         """The same scaler without the last digits, which depend on the order of summing."""
         centers, spreads = (

@@ -1,12 +1,15 @@
 """Helpers for the few NumPy routines that run inside Spark tasks."""
 
 import gc
+import pickle
 import sys
 from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
+import pyarrow.compute as pc
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import SparkSession
 
 
 def ship_with_tasks(module_name: str) -> None:
@@ -14,6 +17,19 @@ def ship_with_tasks(module_name: str) -> None:
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
 
 
+def broadcast(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast a value of bounded size together with the shipped code of its classes.
+
+    A plain broadcast only names these classes, which fails on executors without the package.
+    """
+
+    class WithCode:
+        def __reduce__(self):
+            return pickle.loads, (cloudpickle.dumps(value),)
+
+    return spark.sparkContext.broadcast(WithCode())
+
+
 def expect_short_tasks() -> None:
     """Within a task, exempt the worker's long-lived objects from garbage collection, once.
 
@@ -35,4 +51,9 @@ def to_lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
+def from_lists(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """An Arrow column of equally long lists, at least one, as a matrix; null becomes NaN."""
+    return pc.list_flatten(lists).to_numpy(zero_copy_only=False).reshape(len(lists), -1)
+
+
 ship_with_tasks(__name__)

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from airweft.errors import NoUsableRows
 from airweft.functions.scalars import array
+from airweft.models import sketch
+from airweft.models.blocks import Blocks
 from airweft.models.model import Predictor
 from airweft.models.scaling import Scaler
 from airweft.operators.frames import derive, project
@@ -21,7 +23,8 @@ from airweft.session import checkpoint, concurrently
 # Learners hold a task's rows in memory.
 MAX_ROWS_PER_TASK = 250_000
 MIN_TASKS = 8
-_EDGE_SAMPLE_ROWS = 50_000
+# Starting a task takes about as long as one pass over this many rows.
+_ROWS_WORTH_A_TASK = 15_000
 
 
 @dataclass(frozen=True)
@@ -36,12 +39,18 @@ class TrainingSet:
 
     @classmethod
     def of(
-        cls, rows: DataFrame, features: Sequence[str], label: str, min_tasks: int = MIN_TASKS
+        cls,
+        rows: DataFrame,
+        features: Sequence[str],
+        label: str,
+        min_tasks: int = MIN_TASKS,
+        scaler: Scaler | None = None,
     ) -> "TrainingSet":
         """Prepare rows that have a distinct ``site_id`` and ``ts``. They are read three times.
 
         Where a row goes depends only on its key. Each task thus sees a fair sample of all sites,
         however uneven these are, and a seeded learner repeats its result on a cluster of any size.
+        Unless a ``scaler`` is given, it is fitted to these rows.
         """
         spark = rows.sparkSession
         n_rows = rows.count()
@@ -52,30 +61,26 @@ class TrainingSet:
         drawn = derive(needed, _lot=f"xxhash64(site_id, ts, {SEED})")
         shuffled = drawn.repartition(n_tasks, "_lot").sortWithinPartitions("_lot").drop("_lot")
         spread, scaler = concurrently(
-            spark, [lambda: checkpoint(shuffled), lambda: Scaler.fit(rows, features)]
+            spark, [lambda: checkpoint(shuffled), lambda: scaler or Scaler.fit(rows, features)]
         )
         return cls(spread, scaler.settled(), label, n_rows, n_tasks)
 
-    def scaled(self) -> DataFrame:
-        """The standardised features, followed by the label as ``_label``."""
-        return project(self.rows, **self.scaler.scaled(), _label=self.label)
+    def scaled(self, **further: str) -> DataFrame:
+        """The standardised features, then the label as ``_label`` and any ``further`` columns."""
+        return project(self.rows, **self.scaler.scaled(), **{"_label": self.label} | further)
 
-    def bin_edges(self, bins: int) -> np.ndarray:
-        """Per feature, the rising upper ends of its bins, at quantiles of about 50,000 rows.
+    def blocks(self, **further: str) -> Blocks:
+        """The rows of ``scaled`` for many short passes; tasks with few rows join in pairs."""
+        are_few = self.n_rows < self.n_tasks * _ROWS_WORTH_A_TASK
+        return Blocks(self.scaled(**further).coalesce(math.ceil(self.n_tasks / (1 + are_few))))
 
-        Each lies midway between two values. The last bin, and any that is not needed, has no end.
-        """
-        is_drawn = f"pmod(xxhash64(ts, site_id), {self.n_rows}) < {_EDGE_SAMPLE_ROWS}"
-        columns = project(self.rows.where(is_drawn), **self.scaler.scaled()).toArrow().columns
-        edges = np.full((len(columns), bins), np.inf)
-        for own, column in zip(edges, columns):
-            values, counts = np.unique(column, return_counts=True)
-            cuts = np.arange(len(values) - 1)
-            if len(values) > bins:
-                ranks = np.arange(1, bins) * len(column) / bins
-                cuts = np.unique(np.minimum(np.searchsorted(np.cumsum(counts), ranks), cuts[-1]))
-            own[: len(cuts)] = (values[cuts] + values[cuts + 1]) / 2
-        return edges
+    def bin_edges(self, bins: int) -> np.ndarray:
+        """Per standardised feature, the upper ends of its bins, from a sketch of all rows."""
+        sketches = self.blocks().merged(
+            lambda block: list(map(sketch.sketch_of, block[1].T[:-1])),
+            lambda answers: list(map(sketch.merge, zip(*answers))),
+        )
+        return np.array([sketch.bin_edges(one, bins) for one in sketches])
 
     def vector(self) -> Column:
         """The standardised features as an MLlib vector."""

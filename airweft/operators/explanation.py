@@ -7,25 +7,24 @@ the order of the model's features.
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from airweft.functions.scalars import array, double, round_half_even, struct, text
 from airweft.models.model import Model, Models
 from airweft.models.scaling import Scaler
 from airweft.operators.frames import derive, project, summarise
-from airweft.operators.horizons import by_horizon, per_horizon
+from airweft.operators.horizons import AddColumn, by_horizon, per_horizon
 from airweft.operators.labels import horizon_targets
 from airweft.schemas import AQI_FEATURES, KEY
 
 
-def weighted_contributions(features: DataFrame, models: Models) -> DataFrame:
+def weighted_contributions(features: DataFrame, models: Mapping[int, Model]) -> DataFrame:
     """A quick explanation: each scaled feature times its coefficient, else its importance, else 0.
 
     For trees these are no Shapley values and do not add up; ``basis`` tells the two cases apart.
     """
 
-    def weighted(model: Model) -> Column:
+    def weighted(model: Model) -> AddColumn:
         absent = [None] * len(model.features)
         weights = tuple(
             (importance or 0.0) if coefficient is None else coefficient
@@ -33,7 +32,7 @@ def weighted_contributions(features: DataFrame, models: Models) -> DataFrame:
                 model.coefficients or absent, model.importances or absent
             )
         )
-        return F.expr(array(model.weighted(weights)))
+        return lambda rows, name: derive(rows, **{name: array(model.weighted(weights))})
 
     bases = {h: text("importance" if m.trees else "coefficient") for h, m in models.items()}
     explained = _explain(features, {hours: weighted(model) for hours, model in models.items()})
@@ -46,11 +45,8 @@ def shapley_values(features: DataFrame, models: Models) -> DataFrame:
     Trees are measured against their training covers, and a linear model against its centers.
     ``against_background`` moves the latter.
     """
-    bases = {
-        hours: double(model.intercept + (model.trees.expected_value() if model.trees else 0.0))
-        for hours, model in models.items()
-    }
-    contributions = {hours: model.contributions() for hours, model in models.items()}
+    bases = {hours: double(model.base_value) for hours, model in models.items()}
+    contributions = {hours: model.with_contributions for hours, model in models.items()}
     return derive(_explain(features, contributions), base_value=by_horizon(bases, "DOUBLE"))
 
 
@@ -65,7 +61,7 @@ def against_background(model: Model, means: Mapping[str, float]) -> Model:
     )
 
 
-def against_training_hours(features: DataFrame, models: Models) -> dict[int, Model]:
+def against_training_hours(features: DataFrame, models: Mapping[int, Model]) -> dict[int, Model]:
     """The linear ones of ``models``, each centred on the hours that its horizon has a label for.
 
     A model whose horizon has no such hour is left out.
@@ -154,7 +150,7 @@ def ranked_values(explained: DataFrame, models: Models) -> DataFrame:
     )
 
 
-def _explain(features: DataFrame, contributions: Mapping[int, Column]) -> DataFrame:
+def _explain(features: DataFrame, contributions: Mapping[int, AddColumn]) -> DataFrame:
     return per_horizon(features, KEY, contributions, "contributions ARRAY<DOUBLE>")
 
 

@@ -1,22 +1,18 @@
 """Four ways to forecast every site's next hours, and the summaries of a forecast."""
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from airweft.functions import aqi
 from airweft.functions.scalars import double, round_half_even, text
 from airweft.functions.times import plus_hours
-from airweft.models.model import Model, Models
-from airweft.models.recursion import walk, whole_sites
-from airweft.models.shipping import to_matrix
+from airweft.models.model import Models, Predictor
+from airweft.operators import recursive
 from airweft.operators.cleaning import drop_incomplete
 from airweft.operators.clock import last_hours, latest_rows, trailing_window
 from airweft.operators.features import with_calendar, with_cycles
 from airweft.operators.frames import derive, project, summarise, union_all
 from airweft.operators.horizons import by_horizon, score
-from airweft.schemas import CALENDAR, FORECAST_HOURS, KEY, PM25_MEMORY
+from airweft.schemas import CALENDAR, FORECAST_HOURS, KEY
 
 FORECAST_SCHEMA = """
     site_id BIGINT, step INT, ts TIMESTAMP_NTZ, horizon_hours INT,
@@ -67,45 +63,15 @@ def forecast_aligned(features: DataFrame, models: Models) -> DataFrame:
     return _finish(steps, "used_fallback", clamped="NOT used_fallback")
 
 
-def forecast_recursive(covariates: DataFrame, history: DataFrame, model: Model) -> DataFrame:
+def forecast_recursive(covariates: DataFrame, history: DataFrame, model: Predictor) -> DataFrame:
     """Predict PM2.5 for each covariate hour in turn, feeding predictions into the later lags.
 
     The covariates lie after the end of the site's history. Lags go by the clock, means skip absent
-    hours, and a missing feature takes the model's center. A task sees only a site's last day and
-    its forecast hours, and advances many sites at once.
+    hours, and a missing feature takes the model's center.
     """
-    deepest = max(farthest for _, farthest in PM25_MEMORY.values())
-    last_day = last_hours(history.selectExpr(*KEY, "ground_pm25"), deepest)
+    last_day = last_hours(history.selectExpr(*KEY, "ground_pm25"), recursive.DEEPEST)
     seeds = last_day.where("ground_pm25 IS NOT NULL").distinct()
-    unknown = dict.fromkeys(PM25_MEMORY, "double(NULL)")
-    ahead = derive(with_cycles(with_calendar(covariates)), **unknown)
-    rows = union_all([seeds, ahead]).selectExpr(
-        *KEY, "modeled_pm10", "ground_pm25", *model.features
-    )
-
-    features, predict = model.features, model.batch_predictor()
-    memory = {
-        features.index(name): range(nearest, farthest + 1)
-        for name, (nearest, farthest) in PM25_MEMORY.items()
-        if name in features
-    }
-
-    def forecast_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in whole_sites(batches):
-            sites, times = batch["site_id"].to_numpy(), batch["ts"].to_numpy()
-            known = batch["ground_pm25"].to_numpy(zero_copy_only=False)
-            inputs = to_matrix(batch[name] for name in features)
-            series = pa.array(walk(sites, times, known, inputs, memory, predict))
-            result = batch.select(["site_id", "ts", "modeled_pm10"])
-            yield result.append_column("raw_pm25", series).filter(batch["ground_pm25"].is_null())
-
-    walked = (
-        rows.repartition("site_id")
-        .sortWithinPartitions(*KEY)
-        .mapInArrow(
-            forecast_task, "site_id BIGINT, ts TIMESTAMP_NTZ, modeled_pm10 DOUBLE, raw_pm25 DOUBLE"
-        )
-    )
+    walked = recursive.walk_ahead(with_cycles(with_calendar(covariates)), seeds, model)
     indexed = derive(
         walked,
         predicted_pm25=round_half_even("raw_pm25", 1),
@@ -115,7 +81,7 @@ def forecast_recursive(covariates: DataFrame, history: DataFrame, model: Model)
 
 
 def forecast_mean_covariates(
-    history: DataFrame, model: Model, hours: int = FORECAST_HOURS
+    history: DataFrame, model: Predictor, hours: int = FORECAST_HOURS
 ) -> DataFrame:
     """Predict PM2.5 with each measure held at the site's mean, so that only the calendar moves."""
     measures = [name for name in model.features if name not in CALENDAR]
@@ -125,7 +91,7 @@ def forecast_mean_covariates(
     steps = derive(drop_incomplete(means, measures), step=f"explode(sequence(1, {hours}))")
     future = with_calendar(derive(steps, ts=plus_hours("_end", "step")))
     inputs = future.selectExpr("site_id", "step", "ts", *model.features)
-    return inputs.withColumn("predicted_pm25", model.prediction())
+    return model.with_prediction(inputs, "predicted_pm25").select(*inputs.columns, "predicted_pm25")
 
 
 def daily_summary(forecast: DataFrame) -> DataFrame:

@@ -1,15 +1,18 @@
 """Applying one model per forecast horizon to the same table."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airweft.functions.scalars import struct
-from airweft.models.model import Models
+from airweft.models.model import Model, Models
 from airweft.operators.frames import project, stack
 from airweft.schemas import KEY
 
+# Returns the rows with a further column of the given name.
+AddColumn = Callable[[DataFrame, str], DataFrame]
+
 
 def by_horizon(values: Mapping[int, str], sql_type: str) -> str:
     """SQL that picks the value of the row's ``horizon_hours``; null for any other horizon."""
@@ -19,24 +22,25 @@ def by_horizon(values: Mapping[int, str], sql_type: str) -> str:
 
 
 def per_horizon(
-    rows: DataFrame, keep: Sequence[str], values: Mapping[int, Column], field: str
+    rows: DataFrame, keep: Sequence[str], steps: Mapping[int, AddColumn], field: str
 ) -> DataFrame:
     """One row per input row and horizon. ``field`` gives the value's name and type as DDL."""
     name, sql_type = field.split(maxsplit=1)
-    if not values:
+    if not steps:
         empty = {"horizon_hours": "int(NULL)", name: f"CAST(NULL AS {sql_type})"}
         return project(rows.limit(0), *keep, **empty)
-    wide = rows.withColumns({f"_at_{hours}": value for hours, value in values.items()})
-    return stack(wide, keep, (struct(horizon_hours=h, **{name: f"_at_{h}"}) for h in values))
+    for hours, add_column in steps.items():
+        rows = add_column(rows, f"_at_{hours}")
+    return stack(rows, keep, (struct(horizon_hours=h, **{name: f"_at_{h}"}) for h in steps))
 
 
 def score(features: DataFrame, models: Models, keep: Sequence[str] = KEY) -> DataFrame:
     """Every model's unclamped ``prediction`` for every row."""
-    predictions = {hours: model.prediction() for hours, model in models.items()}
+    predictions = {hours: model.with_prediction for hours, model in models.items()}
     return per_horizon(features, keep, predictions, "prediction DOUBLE")
 
 
-def own_prediction(models: Models) -> Column:
+def own_prediction(models: Mapping[int, Model]) -> Column:
     """For labelled rows, the prediction of their own horizon's model; null without one."""
     choices = [
         F.when(F.expr(f"horizon_hours = {hours}"), model.prediction())

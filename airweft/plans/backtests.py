@@ -1,4 +1,4 @@
-"""Replaying the past: how daily retraining and the registered models' alerts would have done."""
+"""Replaying the past: how retraining, forecast alerts and recursive forecasts would have done."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,14 +6,15 @@ from pyspark.sql import functions as F
 from airweft.functions import aqi
 from airweft.functions.scalars import round_half_even
 from airweft.functions.times import plus_hours
-from airweft.models.model import Models
+from airweft.models.model import Model, Models
 from airweft.models.ridge import Ridge, joined_prediction
 from airweft.operators.evaluation import error_aggregates, regression_metrics
 from airweft.operators.frames import derive, project, summarise
 from airweft.operators.horizons import score
 from airweft.operators.labels import horizon_targets
+from airweft.operators.recursive import replay_errors
 from airweft.operators.series import fits_broadcast
-from airweft.schemas import AQI_FEATURES, KEY
+from airweft.schemas import AQI_FEATURES, FORECAST_HOURS, KEY
 from airweft.session import checkpoint, materialize
 
 
@@ -73,3 +74,20 @@ def backtest_alerts(features: DataFrame, history: DataFrame, models: Models) ->
         hit_rate="try_divide(hits, hits + misses)",
         false_alarm_ratio="try_divide(false_alarms, hits + false_alarms)",
     )
+
+
+def backtest_recursive(history: DataFrame, model: Model, hours: int = FORECAST_HOURS) -> DataFrame:
+    """Per site and ``lead_hours``, the errors of recursive PM2.5 forecasts from every measured hour.
+
+    The weather is the one that came about. ``last_value_rmse`` is the error of repeating what was
+    measured at the start instead. ``history`` may hold copies.
+    """
+    return summarise(
+        replay_errors(history, model, hours),
+        ["site_id", "lead_hours"],
+        n_pairs="sum(pairs)",
+        mean_error="sum(error) / sum(pairs)",
+        mae="sum(absolute_error) / sum(pairs)",
+        rmse="sqrt(sum(squared_error) / sum(pairs))",
+        last_value_rmse="sqrt(sum(squared_change) / sum(pairs))",
+    )

@@ -1,18 +1,23 @@
 """Training the AQI models: the daily job, single fits and a backtest of the registered models."""
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
+from pyspark.ml import Estimator
 from pyspark.sql import DataFrame, SparkSession
 
 from airweft.errors import MissingInput, NoUsableRows
-from airweft.functions.scalars import array, text
+from airweft.functions.scalars import array, double, text
+from airweft.models.best_first import LeafwiseBoosting, RegularisedBoosting
 from airweft.models.boosting import Boosting
 from airweft.models.forest import Forest
-from airweft.models.model import Model, Models
+from airweft.models.mllib import MLlibRegressor
+from airweft.models.model import Forecaster, Model
 from airweft.models.registry import load_models, save_models
 from airweft.models.ridge import Ridge, joined_prediction
+from airweft.models.scaling import Scaler
 from airweft.models.training_set import Learner, TrainingSet
+from airweft.models.tree_listing import LISTING_SCHEMA, list_nodes
 from airweft.operators.evaluation import leaderboard, regression_metrics, score_candidates
 from airweft.operators.features import aqi_features
 from airweft.operators.frames import derive, project
@@ -30,6 +35,8 @@ log = logging.getLogger(__name__)
 
 # The daily candidates. On a tie the earlier one wins.
 CANDIDATES = (Forest(), Ridge(), Boosting())
+# The wider field, whose two boosters take several passes per tree.
+ALL_CANDIDATES = (Forest(), Ridge(), RegularisedBoosting(), LeafwiseBoosting())
 SPLITS = {"random": split_random, "chronological": split_chronological}
 
 
@@ -63,6 +70,8 @@ def run_training(
     split: str = "chronological",
     refit: bool = True,
     learners: Sequence[Learner] = CANDIDATES,
+    regressors: Mapping[str, Estimator] | None = None,
+    scale_all_rows: bool = False,
 ) -> Selection:
     """Choose a model per horizon, from the feature table if there is one, else from the history.
 
@@ -71,6 +80,7 @@ def run_training(
     and the saved models remain. By default the feature table and the registry are ``feature_table``
     and ``registry`` in ``output_dir``.
 
+    The caller's own MLlib ``regressors`` compete under their names, after the ``learners``.
     A ``random`` split puts neighbouring hours on both sides, so its errors are optimistic.
     """
     work = Workspace(spark, input_dir, output_dir)
@@ -78,7 +88,9 @@ def run_training(
         work.feature_table(table_dir), version, lambda: aqi_features(as_series(work.history()))
     )
     log.info("Training on %s", "the history" if served is None else f"feature version {served}")
-    selection = select_models(SPLITS[split](horizon_targets(features)), learners, refit)
+    supplied = [MLlibRegressor(estimator, name) for name, estimator in (regressors or {}).items()]
+    rows = SPLITS[split](horizon_targets(features))
+    selection = select_models(rows, [*learners, *supplied], refit, scale_all_rows=scale_all_rows)
     save_models(spark, selection.winners, work.path("models"))
     export_json(selection.metrics, work.path("metrics"))
     if register:
@@ -96,19 +108,32 @@ def predict_held_out(
 
     Without training rows there is no model, and no prediction.
     """
-    spark = features.sparkSession
-    split = materialize(split_chronological(horizon_targets(features, [hours])))
-    test = split.where("is_test")
-    try:
-        training = TrainingSet.of(split.where("NOT is_test"), AQI_FEATURES, "target_aqi")
-    except NoUsableRows:
+    model, test = _fit_earlier_hours(features, learner, model_dir, hours)
+    if model is None:
         return project(test.limit(0), *KEY, "target_aqi", prediction="double(NULL)")
-    save_models(spark, {hours: learner.fit(training)}, model_dir)
-    saved = load_models(spark, model_dir, [hours])[hours]
-    return test.select(*KEY, "target_aqi", saved.prediction().alias("prediction"))
+    return model.with_prediction(test, "prediction").select(*KEY, "target_aqi", "prediction")
+
 
+def fit_and_list_trees(
+    features: DataFrame, learner: LeafwiseBoosting, model_dir: str, hours: int = 24
+) -> DataFrame:
+    """Fit a booster of limited depth on each site's earlier hours, save it, and list its nodes.
 
-def fit_horizon_ridges(split: DataFrame, ridge: Ridge = Ridge()) -> tuple[DataFrame, Models]:
+    Features stay unscaled, so thresholds are in their own units. Every row also has the model's
+    ``test_rmse`` on the later hours. Without training rows there is no model, and no node.
+    """
+    spark, unscaled = features.sparkSession, Scaler.identity(AQI_FEATURES)
+    model, test = _fit_earlier_hours(features, learner, model_dir, hours, unscaled)
+    if model is None:
+        return spark.createDataFrame([], f"{LISTING_SCHEMA}, test_rmse DOUBLE")
+    scored = derive(model.with_prediction(test, "predicted"), actual="target_aqi")
+    error = regression_metrics(scored, by=()).first().rmse
+    return derive(list_nodes(spark, model, learner.max_depth), test_rmse=double(error))
+
+
+def fit_horizon_ridges(
+    split: DataFrame, ridge: Ridge = Ridge()
+) -> tuple[DataFrame, dict[int, Model]]:
     """One ridge model per horizon over all sites' training rows, as a table and as models."""
     fitted = checkpoint(
         ridge.fit_groups(split.where("NOT is_test"), ["horizon_hours"], AQI_FEATURES, "target_aqi")
@@ -151,3 +176,18 @@ def backtest(split: DataFrame, registered: dict[int, Model]) -> DataFrame:
     clamped = derive(scored.where("predicted IS NOT NULL"), predicted="greatest(predicted, 0D)")
     metrics = regression_metrics(clamped, ["horizon_hours", "model_name"])
     return leaderboard(metrics, list(candidates))
+
+
+def _fit_earlier_hours(
+    features: DataFrame, learner: Learner, model_dir: str, hours: int, scaler: Scaler | None = None
+) -> tuple[Forecaster | None, DataFrame]:
+    """The model as it loads from ``model_dir``, if there are training rows, and the test rows."""
+    spark = features.sparkSession
+    split = materialize(split_chronological(horizon_targets(features, [hours])))
+    earlier, test = split.where("NOT is_test"), split.where("is_test")
+    try:
+        training = TrainingSet.of(earlier, AQI_FEATURES, "target_aqi", scaler=scaler)
+    except NoUsableRows:
+        return None, test
+    save_models(spark, {hours: learner.fit(training)}, model_dir)
+    return load_models(spark, model_dir, [hours])[hours], test

@@ -12,7 +12,7 @@ from airweft.operators.alignment import provider_outlook
 from airweft.operators.clock import latest_rows
 from airweft.operators.explanation import ordered_drivers
 from airweft.operators.features import aqi_features
-from airweft.operators.frames import derive, summarise
+from airweft.operators.frames import derive, summarise, union_all
 from airweft.operators.report import forecast_cards, report_overview
 from airweft.plans import feature_jobs, inference, outlooks
 from airweft.plans.cold_start import run_cold_start
@@ -153,6 +153,15 @@ def train_and_forecast_recursive(spark: SparkSession, data_dir: str) -> DataFram
     return outlooks.run_recursive_outlook(spark, data_dir, output_dir)
 
 
+def full_forest_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A saved, unpruned forest's PM2.5 for every training hour, and its recursive forecast."""
+    output_dir = scratch_folder(spark, "full-forest")
+    scored = outlooks.train_full_forest(spark, data_dir, output_dir)
+    forecast = outlooks.forecast_with_full_forest(spark, data_dir, output_dir)
+    hours = union_all([derive(scored, is_forecast="false"), derive(forecast, is_forecast="true")])
+    return hours.select(*KEY, "is_forecast", *scored.drop(*KEY).columns, "predicted_aqi")
+
+
 def train_and_forecast_mean_covariates(spark: SparkSession, data_dir: str) -> DataFrame:
     """72 hours of PM2.5 from a freshly trained forest, with each measure at the site's mean."""
     output_dir = scratch_folder(spark, "mean-outlook")

@@ -1,9 +1,11 @@
 """Fitting, comparing and backtesting models."""
 
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 
 from airweft.errors import NoUsableRows
 from airweft.functions.scalars import struct, text
+from airweft.models.best_first import LeafwiseBoosting, RegularisedBoosting
 from airweft.models.boosting import Boosting
 from airweft.models.forest import Forest
 from airweft.models.network import Network
@@ -16,7 +18,7 @@ from airweft.operators.horizons import own_prediction
 from airweft.operators.labels import horizon_targets, split_chronological, split_random
 from airweft.plans import backtests, studies, training
 from airweft.queries.forecasting import features_and_models
-from airweft.schemas import AQI_FEATURES, KEY, PM25_FEATURES
+from airweft.schemas import AQI_FEATURES, KEY, PM25_FEATURES, PM25_HORIZON, doubles
 from airweft.session import materialize, scratch_folder
 from airweft.sources.landing import Landing
 
@@ -75,6 +77,16 @@ def backtest_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtests.backtest_alerts(features, Landing(spark, data_dir).history("aqi"), models)
 
 
+def backtest_recursive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per site, how the error of the registered recursive PM2.5 forecast grows over 72 hours."""
+    landing = Landing(spark, data_dir)
+    models = load_models(spark, landing.path("deployed_models"), [PM25_HORIZON])
+    if not models:
+        errors = doubles(["mean_error", "mae", "rmse", "last_value_rmse"])
+        return spark.createDataFrame([], f"site_id BIGINT, lead_hours INT, n_pairs BIGINT, {errors}")
+    return backtests.backtest_recursive(landing.stored_history(), models[PM25_HORIZON])
+
+
 def fit_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """A random forest's predictions of the AQI one day ahead, for each site's held-out hours."""
     features = aqi_features(Landing(spark, data_dir).series())
@@ -87,6 +99,20 @@ def fit_boosted(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.predict_held_out(features, Boosting(), scratch_folder(spark, "boosted"))
 
 
+def fit_regularised_boosted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nodes of saved boosted trees with L2-regularised leaves for the AQI one day ahead."""
+    features = aqi_features(Landing(spark, data_dir).series())
+    folder = scratch_folder(spark, "regularised")
+    return training.fit_and_list_trees(features, RegularisedBoosting(), folder).drop("split_order")
+
+
+def fit_leafwise_boosted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nodes of saved boosted trees that grew best leaf first, for the AQI one day ahead."""
+    features = aqi_features(Landing(spark, data_dir).series())
+    folder = scratch_folder(spark, "leafwise")
+    return training.fit_and_list_trees(features, LeafwiseBoosting(), folder)
+
+
 def fit_pm25_network(spark: SparkSession, data_dir: str) -> DataFrame:
     """A small neural network's PM2.5 for every complete hour; a random fifth was held out."""
     split = materialize(split_random(pm25_features(Landing(spark, data_dir).series())))
@@ -107,6 +133,24 @@ def train_horizon_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return selection.metrics.select("horizon_hours", "model_name", "n_rows", *_ERRORS, "is_best")
 
 
+def train_all_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five candidates' predictions for every labelled hour, and that of the registered winner."""
+    output_dir = scratch_folder(spark, "all-candidates")
+    selection = training.run_training(
+        spark,
+        data_dir,
+        output_dir,
+        register=True,
+        split="random",
+        refit=False,
+        learners=training.ALL_CANDIDATES,
+        # Iterations only count if collinear features rule out the direct solution.
+        regressors={"supplied": LinearRegression(solver="normal", maxIter=1000, tol=1e-14)},
+        scale_all_rows=True,
+    )
+    return selection.predictions(load_models(spark, f"{output_dir}/registry"))
+
+
 def compare_pm25_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank a forest, a ridge regression and a neural network as predictors of PM2.5."""
     study = studies.compare_pm25_models(spark, data_dir, scratch_folder(spark, "pm25-study"))
@@ -118,5 +162,13 @@ def boosted_pm25_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return studies.rank_pm25_features(spark, data_dir)
 
 
+def compare_pm25_boosters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Regularised against leaf-wise boosting for PM2.5: errors, and features by their splits."""
+    study = studies.compare_pm25_boosters(spark, data_dir, scratch_folder(spark, "booster-study"))
+    use = ("feature", "split_count", "importance_rank")
+    sizes = ("n_rows", "n_test", "max_leaves", "max_depth")
+    return study.select("model_name", *use, *sizes, "mae", "rmse", "mape", "r2")
+
+
 def _split_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return split_chronological(horizon_targets(aqi_features(Landing(spark, data_dir).series())))

@@ -85,10 +85,14 @@ HISTORY_SCHEMA = f"{KEY_SCHEMA}, {doubles(MEASURES)}"
 FEATURE_SCHEMA = f"{KEY_SCHEMA}, aqi DOUBLE, " + ", ".join(
     f"{feature} {'INT' if feature in CALENDAR else 'DOUBLE'}" for feature in AQI_FEATURES
 )
-MODEL_SCHEMA = """
+_MODEL_FIELDS = """
     horizon_hours BIGINT, model_name STRING, rmse DOUBLE, intercept DOUBLE,
     inputs ARRAY<STRUCT<feature: STRING, display_name: STRING, center: DOUBLE, spread: DOUBLE,
-                        coefficient: DOUBLE, importance: DOUBLE>>,
-    nodes ARRAY<STRUCT<tree: INT, node: INT, feature: STRING, threshold: DOUBLE,
-                       left_node: INT, right_node: INT, leaf_value: DOUBLE, cover: DOUBLE>>
-"""
+                        coefficient: DOUBLE, importance: DOUBLE>>"""
+_NODE_FIELDS = """
+    tree: INT, node: INT, feature: STRING, threshold: DOUBLE,
+    left_node: INT, right_node: INT, leaf_value: DOUBLE, cover: DOUBLE"""
+MODEL_SCHEMA = f"{_MODEL_FIELDS}, nodes ARRAY<STRUCT<{_NODE_FIELDS}>>"
+# The registry also keeps each split's gain, and where in its folder an MLlib model's files lie.
+REGISTRY_SCHEMA = f"""
+    {_MODEL_FIELDS}, nodes ARRAY<STRUCT<{_NODE_FIELDS}, gain: DOUBLE>>, mllib_path STRING"""

@@ -11,7 +11,8 @@ import pytest
 from airweft.cli import main
 from airweft.errors import AirweftError, MissingInput, NoUsableRows
 from airweft.models.boosting import Boosting
-from airweft.models.forest import Forest, StoredForest
+from airweft.models.exact_forest import ExactForest
+from airweft.models.forest import Forest
 from airweft.models.registry import load_models
 from airweft.models.ridge import Ridge
 from airweft.operators.features import aqi_features
@@ -261,7 +262,7 @@ def test_the_mean_outlook_holds_measures_at_the_site_mean(spark, tiny_dir, tmp_p
 
 
 def test_the_study_delivers_residuals_and_explains_its_forest(spark, tiny_dir, tmp_path):
-    forest = StoredForest(n_trees=4, max_depth=16)
+    forest = ExactForest(n_trees=4, max_depth=16)
     study = studies.compare_pm25_models(spark, tiny_dir, str(tmp_path), forest, [Ridge(1)])
     residuals = csv_table(tmp_path / "residuals").groupby("model_name").residual
     for row in records(study.metrics):

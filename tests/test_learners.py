@@ -3,15 +3,17 @@
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml.regression import GBTRegressor
 
 from airweft.errors import NoUsableRows
-from airweft.models import boosting, clustering, splitting
+from airweft.models import blocks, clustering, sketch, splitting
+from airweft.models.best_first import LeafwiseBoosting, RegularisedBoosting
 from airweft.models.boosting import Boosting
+from airweft.models.exact_forest import ExactForest
 from airweft.models.forest import Forest
-from airweft.models.network import Network
+from airweft.models.network import ROW_LOT, Network
 from airweft.models.perceptron import Perceptron
 from airweft.models.ridge import Ridge
+from airweft.models.scaling import Scaler
 from airweft.models.training_set import TrainingSet
 from airweft.operators.evaluation import leaderboard, regression_metrics
 from airweft.operators.explanation import against_background
@@ -20,6 +22,7 @@ from airweft.plans import outlooks, studies, training
 from airweft.plans.selection import compare_learners
 from airweft.queries.explanation import kmeans_background
 from airweft.schemas import AQI_FEATURES
+from tests import plain_trees
 from tests.support import assert_same_rows, column, frame, records, series, stated
 
 FEATURES = ("co", "so2", "no2")
@@ -37,7 +40,7 @@ def planted(spark):
 
 
 def test_nonlinear_learners_beat_ridge_which_beats_the_mean(planted):
-    learners = [Forest(8, 6), Boosting(6, 4, 0.4), Ridge(), Network(passes=5, batch_size=8)]
+    learners = [Forest(8, 6), Boosting(6, 4, 0.4), Ridge(), Network(passes=5)]
     result = compare_learners(planted, learners, FEATURES, "aqi", hours=0)
     r2 = {row["model_name"]: row["r2"] for row in records(result.metrics)}
     assert 0.2 < r2.pop("ridge_regression") < 0.5
@@ -60,31 +63,56 @@ def test_the_jobs_use_their_documented_settings():
     assert (studies.STUDY_FOREST.n_trees, studies.STUDY_FOREST.max_depth) == (200, 16)
     assert studies.STUDY_RIVALS == (Ridge(1), Network(hidden=(64, 32), passes=20))
     assert outlooks.ALIGNED_CANDIDATES == (forest, ridge)
-    assert outlooks.RECURSIVE_FOREST == Forest(300, 10)
-    assert outlooks.MEAN_COVARIATE_FOREST == Forest(200, 10)
-
-
-def test_trees_that_do_not_overlap_predict_what_mllib_does(planted):
+    assert outlooks.RECURSIVE_FOREST == ExactForest(300, max_depth=None, seed=42)
+    assert outlooks.MEAN_COVARIATE_FOREST == ExactForest(200, max_depth=None)
+    regularised = RegularisedBoosting(150, max_depth=6, l2_penalty=1, learning_rate=0.05)
+    leafwise = LeafwiseBoosting(150, 31, max_depth=6, min_leaf_rows=20, learning_rate=0.05)
+    assert training.ALL_CANDIDATES == (forest, ridge, regularised, leafwise)
+    assert studies.STUDY_BOOSTERS == (
+        RegularisedBoosting(500, row_share=0.8, feature_share=0.8),
+        LeafwiseBoosting(500, 63, max_depth=None, row_share=1, feature_share=0.8),
+    )
+
+
+def test_trees_that_do_not_overlap_are_those_of_a_plain_booster(planted):
     # With few distinct values, both learners can split between any two of them.
     coarse = planted.selectExpr("site_id", "ts", "aqi", *(f"round({n}, 1) {n}" for n in FEATURES))
     prepared = TrainingSet.of(coarse, FEATURES, "aqi")
-    rows = prepared.rows.withColumn("features", prepared.vector())
-    # MLlib fits each tree to twice the residual.
-    fitted = GBTRegressor(labelCol="aqi", maxDepth=3, maxIter=4, stepSize=0.15).fit(rows)
     model = Boosting(4, 3, learning_rate=0.3, passes_apart=3).fit(prepared)
-    both = fitted.transform(rows).select("prediction", model.prediction().alias("own")).toArrow()
-    np.testing.assert_allclose(both["own"], both["prediction"], atol=1e-9)
+    rows = model.with_prediction(coarse, "own").toArrow().to_pandas()
+    plain = RegularisedBoosting(4, max_depth=3, l2_penalty=0, learning_rate=0.3)
+    expected, _ = plain_trees.boost(rows[list(FEATURES)].to_numpy(), rows.aqi.to_numpy(), plain)
+    np.testing.assert_allclose(rows.own, expected, atol=1e-9)
+
+
+def test_bin_edges_come_from_all_rows_however_they_are_merged(monkeypatch):
+    monkeypatch.setattr(sketch, "CAPACITY", 512)
+    values = np.sort(np.random.default_rng(3).lognormal(0, 3, 120_000))
+    parts = [sketch.sketch_of(part) for part in np.split(values, 40)]
+    merged = sketch.merge(sketch.merge(parts[n::5]) for n in range(5))
+    assert len(merged[0]) <= 513 and merged[1].sum() == len(values)
+    shares = np.searchsorted(values, sketch.bin_edges(merged, 16)) / len(values)
+    np.testing.assert_allclose(shares, np.arange(1, 17) / 16, atol=4 / 512)
+
+
+def test_a_value_that_one_row_has_gets_its_own_bin(spark):
+    rows = spark.range(200_000).selectExpr(
+        "id AS site_id", "localtimestamp() AS ts", "double(id = 77) AS co", "0D AS aqi"
+    )
+    prepared = TrainingSet.of(rows, ["co"], "aqi", scaler=Scaler.identity(["co"]))
+    assert prepared.bin_edges(3).tolist() == [[0.5, np.inf, np.inf]]
 
 
 def test_overlapping_trees_take_their_leaves_from_the_current_residuals(planted):
     prepared = TrainingSet.of(planted, FEATURES, "aqi")
-    trees = Boosting(8, 4, learning_rate=0.2, trees_per_checkpoint=3).fit(prepared).trees
-    *features, residuals = (np.array(values) for values in prepared.scaled().toArrow().columns)
-    assert len(trees.roots) == 8
-    for root, rate in zip(trees.roots, [1] + [0.2] * 7):
+    model = Boosting(8, 4, learning_rate=0.2, trees_per_checkpoint=3).fit(prepared)
+    *features, labels = (np.array(values) for values in prepared.scaled().toArrow().columns)
+    trees, residuals = model.trees, labels - model.intercept
+    assert len(trees.roots) == 8 and model.intercept == pytest.approx(labels.mean())
+    for root in trees.roots:
         added = trees._replace(roots=np.array([root])).predict(np.column_stack(features))
         leaf_means = pd.Series(residuals).groupby(added).transform("mean")
-        np.testing.assert_allclose(added, rate * leaf_means, atol=1e-5)
+        np.testing.assert_allclose(added, 0.2 * leaf_means, atol=1e-5)
         residuals -= added
 
 
@@ -92,7 +120,7 @@ def test_boosting_depends_on_neither_checkpoints_nor_where_sums_are_merged(plant
     prepared = TrainingSet.of(planted, FEATURES, "aqi")
     settings = {"n_trees": 3, "max_depth": 2, "row_share": 0.5, "feature_share": 0.67}
     direct = Boosting(**settings).fit(prepared)
-    monkeypatch.setattr(boosting, "FAN_IN", 2)
+    monkeypatch.setattr(blocks, "FAN_IN", 2)
     merged = Boosting(**settings, trees_per_checkpoint=1).fit(prepared)
     assert predictions(merged, planted) == pytest.approx(predictions(direct, planted))
     nodes = direct.nodes.to_pandas()
@@ -105,11 +133,12 @@ def test_boosting_on_one_row_predicts_its_label(spark):
     assert predictions(Boosting(3, 2).fit(TrainingSet.of(rows, ["co"], "aqi")), rows) == [7.5]
 
 
-def test_a_second_tree_moves_a_residual_of_five_by_a_quarter(spark):
+def test_every_tree_moves_its_residual_by_a_twentieth(spark):
+    # From the mean of 55, the stumps meet residuals of 50 and then 47.5 on either side of CO.
     co, so2 = np.tile([0.0, 0, 1, 1], 10), np.tile([0.0, 1, 0, 1], 10)
     rows = frame(spark, series(1, co=co, so2=so2, aqi=100 * co + 10 * so2))
     model = Boosting(n_trees=2, max_depth=1).fit(TrainingSet.of(rows, ["co", "so2"], "aqi"))
-    assert predictions(model, rows)[:4] == pytest.approx([4.75, 5.25, 104.75, 105.25])
+    assert predictions(model, rows)[:4] == pytest.approx([50.125, 50.125, 59.875, 59.875])
 
 
 def test_a_forest_depends_on_neither_cores_nor_where_subtrees_are_finished(planted, monkeypatch):
@@ -117,7 +146,7 @@ def test_a_forest_depends_on_neither_cores_nor_where_subtrees_are_finished(plant
         monkeypatch.setattr(type(planted.sparkSession.sparkContext), "defaultParallelism", cores)
         prepared = TrainingSet.of(planted.repartition(cores), FEATURES, "aqi")
         assert prepared.rows.rdd.getNumPartitions() == 8
-        return records(Forest(3, 5, subtree_rows).grow(prepared).nodes, "tree", "node")
+        return records(Forest(3, 5, subtree_rows).grow(prepared), "tree", "node")
 
     assert grown(cores=2, subtree_rows=10**6) == grown(cores=13, subtree_rows=0)
 
@@ -141,12 +170,8 @@ def test_every_split_is_the_best_of_all_features_and_bins():
             members[2 * node + 1], members[2 * node + 2] = rows & chosen, rows & ~chosen
 
 
-def test_stored_trees_score_and_explain_like_portable_ones(planted):
-    stored = Forest(10, 12).grow(TrainingSet.of(planted.where("NOT is_test"), FEATURES, "aqi"))
-    model, rows = stored.portable(), planted.where("is_test AND site_id = 1")
-    assert predictions(stored, rows) == pytest.approx(predictions(model, rows))
-    values = np.array(column(stored.shapley_values(rows), "contributions"))
-    assert values.sum(1) + model.trees.expected_value() == pytest.approx(predictions(model, rows))
+def test_a_forest_gives_no_importance_to_noise(planted):
+    model = Forest(10, 12).fit(TrainingSet.of(planted.where("NOT is_test"), FEATURES, "aqi"))
     assert sum(model.importances) == pytest.approx(1) and model.importances[2] < 0.02
 
 
@@ -155,22 +180,37 @@ def test_a_forest_on_one_row_predicts_its_label(spark):
     assert predictions(Forest(3).fit(TrainingSet.of(rows, ["co"], "aqi")), rows) == [7.5]
 
 
-def test_the_network_converges_over_many_shards_and_legs(planted):
-    prepared = TrainingSet.of(planted, FEATURES, "aqi", min_tasks=16)
-    model = Network(passes=3, batch_size=4, steps_apart=40).fit(prepared)
+@pytest.mark.parametrize("n_tasks", [1, 16])
+def test_the_network_is_that_of_adam_in_a_single_process(planted, n_tasks):
+    learner = Network(passes=8, steps_per_pass=5)
+    model = learner.fit(TrainingSet.of(planted, FEATURES, "aqi", min_tasks=n_tasks))
+    rows = planted.selectExpr(*FEATURES, "aqi", f"{ROW_LOT} AS lot").toArrow().to_pandas()
+    lots = rows.pop("lot").tolist()
+    scaled = ((rows - rows.mean()) / rows.std(ddof=0)).to_numpy()
+    plain, mean, square = Perceptron.initial(model.widths, learner.seed), 0.0, 0.0
+    for step in range(40):
+        deal = learner.deal(step // 5)
+        batch = scaled[[lot * deal % 2**32 * 5 // 2**32 == step % 5 for lot in lots]]
+        gradient = plain.gradient(batch[:, :-1], batch[:, -1])
+        mean, square = 0.9 * mean + 0.1 * gradient, 0.999 * square + 0.001 * gradient**2
+        spread = np.sqrt(square / (1 - 0.999 ** (step + 1))) + 1e-8
+        size = learner.step_size * (1 + np.cos(np.pi * step / 40)) / 2
+        plain.parameters -= size * mean / (1 - 0.9 ** (step + 1)) / spread
+    trained = Perceptron(model.widths, model.state)
+    np.testing.assert_allclose(trained.parameters, plain.parameters, atol=1e-7)
     actual = np.array(column(planted, "aqi"))
     assert np.mean((actual - predictions(model, planted)) ** 2) < 0.05 * actual.var()
 
 
 def test_importances_are_shares_of_the_error_that_boosting_removes(spark):
-    # The first stump removes all of CO's variance, 25. The second takes half of the SO₂ effect,
-    # which removes three quarters of its variance, 4.
+    # Each stump takes half of an effect, which removes three quarters of its variance: first of
+    # CO's 25, then of SO₂'s 16.
     co, so2 = np.tile([0, 0, 1, 1], 10), np.tile([0, 1, 0, 1], 10)
-    rows = frame(spark, series(1, co=co * 1.0, so2=so2 * 1.0, aqi=10.0 * co + 4 * so2))
+    rows = frame(spark, series(1, co=co * 1.0, so2=so2 * 1.0, aqi=10.0 * co + 8 * so2))
     model = Boosting(2, 1, learning_rate=0.5).fit(TrainingSet.of(rows, ["co", "so2"], "aqi"))
     left = rows.select(model.prediction() - rows.aqi).toArrow()[0].to_numpy()
-    assert np.mean(left**2) == pytest.approx(1)
-    assert model.importances == pytest.approx((25 / 28, 3 / 28))
+    assert np.mean(left**2) == pytest.approx(41 / 4)
+    assert model.importances == pytest.approx((25 / 41, 16 / 41))
 
 
 def test_the_network_gradient_equals_finite_differences():
