@@ -11,6 +11,7 @@ from airweft.llm import (
     mixing,
     neighbours,
     packing,
+    periodic_runs,
     quality_classifier,
     quality_rules,
     substrings,
@@ -20,6 +21,7 @@ from airweft.llm import (
 )
 from airweft.llm.labelled import Fold, binary_labels
 from airweft.llm.statistics import text_statistics
+from airweft.llm.token_counts import count_tokens
 from airweft.llm.window_network import WindowNetwork
 from airweft.session import materialize, temporary_folder
 
@@ -27,6 +29,7 @@ QUALITY_HOLDOUT, QUALITY_THRESHOLD = Fold(5, 0), 0.3
 TOXICITY_HOLDOUT = Fold(3, 1)
 SOURCE_WEIGHTS = (3, 1, 2)
 TOKENIZER_FILE, END_ID = "byte_bpe_50k.json", 1
+TOKEN_LIMIT = 512
 KEY_SETTING, PUBLIC_KEY = "spark.airweft.surrogateSecret", "airweft"
 
 
@@ -90,9 +93,27 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What remains of each document without the 13-word windows that an earlier one has."""
     cleaned = substrings.remove_repeated_passages(read_table(spark, data_dir, "documents"), 13)
-    kept_words = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
-    digest = F.sha2(F.coalesce(kept_words, F.lit("")), 256).alias("kept_sha256")
-    return cleaned.select("doc_id", "n_words", "n_removed", digest)
+    return cleaned.select("doc_id", "n_words", "n_removed", _words_digest().alias("kept_sha256"))
+
+
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's size in bytes and in tokens, and whether it has more than 512 of these."""
+    counts = count_tokens(read_table(spark, data_dir, "documents"), tokenizer_path())
+    return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """Per document: its periodic runs, the strongest of them, and digests of runs and remainder."""
+    collapsed = periodic_runs.collapse_runs(docs.select("doc_id", "text"))
+    lines = r"transform(runs, run -> concat(run.start, ',', run.length, ',', run.period, '\n'))"
+    return collapsed.withColumn("strongest", periodic_runs.strongest_run()).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "strongest.*",
+        F.expr("1000 * strongest.length DIV strongest.period AS exponent_milli"),
+        F.expr(f"sha2(array_join({lines}, ''), 256) AS runs_sha256"),
+        _words_digest().alias("collapsed_sha256"),
+    )
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -100,6 +121,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def tokenizer_path(tokenizer_dir: str | None = None) -> str:
+    """The production tokenizer's file in a folder, by default that of ``TOKENIZER_DIR``."""
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+
+
 def surrogate_key(spark: SparkSession) -> str:
     """The session's key for surrogates. The default is public, so set your own for real data."""
     return spark.conf.get(KEY_SETTING, PUBLIC_KEY)
@@ -113,13 +139,18 @@ def toxicity_network(docs: DataFrame, data_dir: str) -> WindowNetwork | None:
 
 def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies, with a checksum in place of its ids."""
-    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    pieces = packing.cut_pieces(docs, tokenizer, END_ID)
+    pieces = packing.cut_pieces(docs, tokenizer_path(tokenizer_dir), END_ID)
     return packing.place_pieces(
         pieces.selectExpr("doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens")
     )
 
 
+def _words_digest() -> Column:
+    """The SHA-256 of the words of ``text``, joined by one space."""
+    words = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
+    return F.sha2(F.coalesce(words, F.lit("")), 256)
+
+
 def _predictions(rows: DataFrame, holdout: Fold, score: Column, threshold: float) -> DataFrame:
     scored = rows.select("doc_id", holdout.holds().alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

@@ -1,9 +1,13 @@
 """The plainest statements of what the corpus operators compute."""
 
+import hashlib
+import heapq
 import itertools
+import re
 import string
 from collections import Counter
 from fractions import Fraction
+from operator import eq, itemgetter
 
 from tests.llm.corpus import words_of
 
@@ -80,3 +84,71 @@ def sainte_lague(votes: list[int], house: int) -> list[int]:
         quotients = [Fraction(vote, 2 * held + 1) for vote, held in zip(votes, seats)]
         seats[quotients.index(max(quotients))] += 1
     return seats
+
+
+def periodic_runs(words: list, min_words: int = 6, min_periods: int = 4) -> list[tuple]:
+    """Start, length and period of every run, by trying each period along the whole text."""
+    smallest = {}
+    for period in range(1, len(words) // min_periods + 1):
+        start = 0
+        for repeats, places in itertools.groupby(map(eq, words, words[period:])):
+            count = len(list(places))
+            if repeats and count + period >= max(min_words, min_periods * period):
+                smallest.setdefault((start, count + period), period)
+            start += count
+    return sorted(((*span, period) for span, period in smallest.items()), key=itemgetter(0, 2))
+
+
+def without_runs(words: list, runs: list[tuple]) -> list:
+    """The words that no run holds after its first period."""
+    dropped = {at for start, length, period in runs for at in range(start + period, start + length)}
+    return [word for at, word in enumerate(words) if at not in dropped]
+
+
+def cheapest_repair(turns: list[tuple[str, str | None]]) -> tuple[int, str, list]:
+    """Cost, audit and each resulting role and source for turns of a role and a fault.
+
+    Edit sequences are tried from the cheapest on, and their roles are judged by the pattern alone.
+    """
+    queue, seen = [(0, "", 0, [])], set()
+    while True:
+        cost, audit, place, result = heapq.heappop(queue)
+        initials = "".join(role[:1] or "?" for role, _ in result)
+        if place == len(turns) and re.fullmatch("(s?(ua)+)?", initials):
+            return cost, audit, result
+        if not re.fullmatch("s?(ua)*u?", initials) or (place, initials, len(audit)) in seen:
+            continue
+        seen.add((place, initials, len(audit)))
+        edits = [("I", 5, [(role, -1)]) for role in ("user", "assistant")]
+        if place < len(turns):
+            role, fault = turns[place]
+            edits.append(("D", 2, []))
+            if fault in (None, "truncated"):
+                options = ("K", 0, role), ("R", 1, "user"), ("R", 1, "assistant")
+                edits += [(edit, fee + 5 * bool(fault), [(to, place)]) for edit, fee, to in options]
+        for edit, fee, made in edits:
+            heapq.heappush(queue, (cost + fee, audit + edit, place + (edit != "I"), result + made))
+
+
+def repair(rows: list[tuple[int | None, str, str]]) -> tuple[dict, list[tuple[str, str]]]:
+    """The report on one conversation's turn numbers, roles and texts, and its repaired turns."""
+    rows = sorted(rows, key=lambda row: (row[0] is not None, row[0] or 0, *row[1:]))
+    said, faults = [row[1:] for row in rows], []
+    for place, (role, text) in enumerate(said):
+        visible = text.strip(" \t\n\v\f\r")
+        tests = not visible, (role, text) in said[:place], not visible.endswith((".", "!", "?"))
+        faults.append(next(itertools.compress(("blank", "duplicate", "truncated"), tests), None))
+    cost, audit, result = cheapest_repair([(row[1], fault) for row, fault in zip(rows, faults)])
+    repaired = [(role, said[source][1] if source >= 0 else "") for role, source in result]
+    numbers = {row[0] for row in rows} - {None}
+    lines = "\n".join(f"{role}:{text}" for role, text in repaired)
+    pairs = [one[:1] + other[:1] for (one, _), (other, _) in itertools.pairwise(said)]
+    report = {
+        "gaps": max(numbers) - min(numbers) + 1 - len(numbers) if numbers else 0,
+        **{fault: faults.count(fault) for fault in ("blank", "duplicate", "truncated")},
+        "illegal": sum(pair not in ("su", "ua", "au") for pair in pairs),
+        "cost": cost,
+        "audit": audit,
+        "repaired_sha256": hashlib.sha256(lines.encode()).hexdigest(),
+    }
+    return report, repaired
