@@ -76,6 +76,7 @@ class SquareCatchers:
         text.append(words)
         for size, going_on in self._comparisons.items():
             caught = self._caught(self._suspects(size, seen), size, runs[:, runs[PERIOD] <= size])
+            caught = _first_of_each_chain(_distinct(caught, PERIOD, START))
             caught[START] -= text.reach(caught[START], caught[PERIOD], backwards=True)
             starts, ends, periods = found = _distinct(np.hstack([going_on, caught]), START, PERIOD)
             ends += text.reach(ends - periods, periods, backwards=False)
@@ -123,6 +124,12 @@ def _enclosing(starts: np.ndarray, size: int, runs: np.ndarray) -> np.ndarray:
     return np.where(starts + size <= around[END], around, (starts, starts + size, 0 * starts))
 
 
+def _first_of_each_chain(matches: np.ndarray) -> np.ndarray:
+    """Matches that go by period and start, without those that only continue the one before."""
+    starts, ends, periods = matches
+    return matches[:, opens_run(periods) | (starts > np.roll(ends - periods, 1))]
+
+
 def _distinct(stretches: np.ndarray, first: int, second: int) -> np.ndarray:
     """Sorted by two lines, the stretch with the smallest period of all that agree in these."""
     stretches = stretches[:, np.lexsort(stretches[[PERIOD, second, first]])]
