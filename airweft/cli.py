@@ -5,6 +5,7 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
 
+from pyspark.ml import Pipeline
 from pyspark.sql import DataFrame, SparkSession
 
 from airweft.errors import AirweftError
@@ -35,12 +36,14 @@ from airweft.streaming.forecasts import start_forecast_stream
 from airweft.streaming.hourly_means import start_hourly_means
 from airweft.streaming.live_alerts import start_live_alerts
 from airweft.streaming.reply_ingest import start_reply_ingest
+from airweft.streaming.sensor_features import DEFAULT_PATIENCE, start_sensor_features
 
 log = logging.getLogger(__name__)
 
 Options = argparse.Namespace
 Command = Callable[[SparkSession, Options], None]
 
+_LEARNERS = {one.name: one for one in (*training.CANDIDATES, *training.ALL_CANDIDATES)}
 _ARGUMENTS = {
     "input": {"help": "the landing folder"},
     "output": {"help": "the folder that the job writes into"},
@@ -101,7 +104,15 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("--split", choices=training.SPLITS, default="chronological")
     job.add_argument("--refit", action=argparse.BooleanOptionalAction, default=True)
     names = [learner.name for learner in training.CANDIDATES]
-    job.add_argument("--candidates", nargs="+", choices=names, default=names)
+    job.add_argument("--candidates", nargs="+", choices=_LEARNERS, default=names)
+    job.add_argument(
+        "--regressor",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("NAME", "FOLDER"),
+        help="let a saved, unfitted MLlib pipeline compete",
+    )
 
     add(_report, "input", "output", "--registry", "--run-time")
     add(_live_report, "input", "output", "--registry", "--run-time", "--save")
@@ -111,9 +122,12 @@ def _parser() -> argparse.ArgumentParser:
     job = add(_forecast, "input", "--work", "--registry", "--save")
     job.add_argument("--days", type=int, default=3, help="at most three are forecast")
     add(_outlook, "input", "output", "--run-time", method=("aligned", "recursive", "means"))
+    job = add(_full_forest, "input", "output", "--save")
+    job.add_argument("--train", action="store_true", help="first grow and save a new forest")
     add(_study, "input", "output")
+    add(_study_boosters, "input", "output")
 
-    kinds = ("features", "forecasts", "hourly-means", "alerts", "air", "weather")
+    kinds = ("features", "sensor-features", "forecasts", "hourly-means", "alerts", "air", "weather")
     job = add(_stream, "--version", "--registry", kind=kinds)
     job.add_argument("source", help="the folder in which new Parquet files arrive")
     job.add_argument("output", **_ARGUMENTS["output"])
@@ -121,6 +135,8 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("--input", help="the landing folder with history, sites and models")
     job.add_argument("--interval", help="such as '1 minute'; without it, stop once caught up")
     job.add_argument("--files-per-batch", type=int)
+    job.add_argument("--live", metavar="FOLDER", help="where live rows arrive beside the readings")
+    job.add_argument("--patience", default=DEFAULT_PATIENCE, help="how long an hour's window waits")
 
     add(_query, "input", "--save", name=sorted(QUERIES))
     return parser
@@ -165,7 +181,8 @@ def _train(spark: SparkSession, options: Options) -> None:
         version=options.version,
         split=options.split,
         refit=options.refit,
-        learners=[one for one in training.CANDIDATES if one.name in options.candidates],
+        learners=[one for name, one in _LEARNERS.items() if name in options.candidates],
+        regressors={name: Pipeline.load(folder) for name, folder in options.regressor},
     )
 
 
@@ -214,6 +231,18 @@ def _outlook(spark: SparkSession, options: Options) -> None:
         outlooks.run_mean_covariate_outlook(spark, options.input, options.output)
 
 
+def _full_forest(spark: SparkSession, options: Options) -> None:
+    """Forecast PM2.5 hour by hour from a saved, unpruned forest of any size."""
+    if options.train:
+        _deliver(outlooks.train_full_forest(spark, options.input, options.output), options)
+    outlooks.forecast_with_full_forest(spark, options.input, options.output)
+
+
+def _study_boosters(spark: SparkSession, options: Options) -> None:
+    """Compare regularised and leaf-wise boosting on measured PM2.5."""
+    studies.compare_pm25_boosters(spark, options.input, options.output)
+
+
 def _study(spark: SparkSession, options: Options) -> None:
     """Compare a forest, a ridge regression and a neural network on measured PM2.5."""
     studies.compare_pm25_models(spark, options.input, options.output)
@@ -229,6 +258,13 @@ def _stream(spark: SparkSession, options: Options) -> None:
         case "features":
             history = landing.history() if landing else None
             query = start_feature_stream(spark, stream, options.output, history, options.version)
+        case "sensor-features":
+            if options.live is None:
+                raise AirweftError("The sensor stream needs --live for its live rows.")
+            history = landing.history() if landing else None
+            query = start_sensor_features(
+                spark, stream, options.live, options.output, history, options.patience
+            )
         case "forecasts":
             if landing is None:
                 raise AirweftError("The forecast stream needs --input for its sites and history.")

@@ -4,6 +4,7 @@ from collections.abc import Iterator
 from contextlib import closing
 from datetime import datetime, timezone
 from pathlib import Path
+from urllib.parse import quote
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -71,6 +72,12 @@ def modified_at(spark: SparkSession, path: str) -> datetime | None:
     return datetime.fromtimestamp(seconds, timezone.utc) if seconds else None
 
 
+def file_length(spark: SparkSession, path: str) -> int | None:
+    """The size of the file at ``path`` in bytes; ``None`` if there is none, or a folder."""
+    file_system, located = locate(spark, path)
+    return file_system.getFileStatus(located).getLen() if file_system.isFile(located) else None
+
+
 def mounted_path(spark: SparkSession, path: str) -> Path | None:
     """``path`` as the operating system knows it; ``None`` if it lies in HDFS or an object store."""
     file_system, located = locate(spark, path)
@@ -81,10 +88,13 @@ def mounted_path(spark: SparkSession, path: str) -> Path | None:
 def uri(spark: SparkSession, path: str) -> str:
     """``path`` as a complete, escaped URI."""
     file_system, located = locate(spark, path)
-    return file_system.makeQualified(located).toUri().toString().replace(":///", ":/")
+    return quote(file_system.makeQualified(located).toString(), safe="/:@")
 
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop ``FileSystem`` and ``Path`` behind a path."""
+    if ":" in path and ":/" not in path:
+        # Hadoop would take all before the colon of a relative name for a scheme.
+        path = str(Path(path).absolute())
     located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located

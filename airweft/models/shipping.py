@@ -11,6 +11,9 @@ import pyarrow.compute as pc
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import SparkSession
 
+# Far fewer than a worker has after its imports, and far more than one task leaves behind.
+_FEW_OBJECTS = 10_000
+
 
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's code along with the tasks that use it; executors then need no install."""
@@ -36,7 +39,7 @@ def expect_short_tasks() -> None:
     A reused worker collects after every task, and walking all its imported modules takes longer
     than one step of an iterative learner.
     """
-    if len(gc.get_objects()) > gc.get_freeze_count():
+    if len(gc.get_objects()) > _FEW_OBJECTS:
         gc.freeze()
 
 

@@ -73,7 +73,8 @@ class StoredForest:
 
     def publish(self) -> None:
         """Describe the written trees and mark them as complete, from when on ``load`` sees them."""
-        described = {name: vars(self)[name] for name in _DESCRIBED} | {"scaler": asdict(self.scaler)}
+        described = {name: getattr(self, name) for name in _DESCRIBED}
+        described["scaler"] = asdict(self.scaler)
         folders.write_note(self.spark, f"{self.folder}/forest.json", json.dumps(described))
         folders.write_note(self.spark, f"{self.folder}/_SUCCESS", "")
 
@@ -106,7 +107,7 @@ class StoredForest:
     def with_out_of_bag(self, bagged: DataFrame, name: str, unsampled_name: str) -> DataFrame:
         """The rows of ``ExactForest.with_bags`` with the prediction, and that of the other trees.
 
-        These have not sampled the row, so their error is one on unseen rows. Without any it is null.
+        These have not sampled the row, so it is new to them. Without any such tree it is null.
         """
         means = {
             name: self._mean("_sums[0]", self.n_trees),
@@ -159,7 +160,7 @@ class StoredForest:
     @cached_property
     def _shipped(self) -> Broadcast:
         if not self.is_portable:
-            raise ModelTooLarge(f"{self.n_nodes:,} nodes are more than {MAX_SHIPPED_SETTING} allows.")
+            raise ModelTooLarge(f"{self.n_nodes:,} nodes exceed {MAX_SHIPPED_SETTING}.")
         trunks = derive(self._table("trunks", TRUNK_SCHEMA), slot=TRUNK)
         pieces = union_all([trunks, self._table("branches", BRANCH_SCHEMA)])
         return broadcast(self.spark, Grove.of(pieces.select("tree", "slot", "nodes").toArrow()))

@@ -37,13 +37,13 @@ def aqi_features(history: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return labelled.selectExpr(*KEY, "aqi", *AQI_FEATURES, *keep)
 
 
-def pm25_features(history: DataFrame) -> DataFrame:
-    """Key, ``ground_pm25`` and the 13 features of every hour that has them all unfilled."""
+def pm25_features(history: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Key, ``ground_pm25``, the 13 features and ``keep`` of every hour that has them unfilled."""
     memory = {name: rolling_mean("ground_pm25", *reach) for name, reach in PM25_MEMORY.items()}
     rows = with_cycles(with_calendar(with_neighbours(history, **memory)))
     columns = ["ground_pm25", *PM25_FEATURES]
     measured = [name for name in columns if name in history.columns or name in memory]
-    return drop_incomplete(rows, measured).selectExpr(*KEY, *columns)
+    return drop_incomplete(rows, measured).selectExpr(*KEY, *columns, *keep)
 
 
 def same_hour_features(history: DataFrame, features: Sequence[str]) -> DataFrame:

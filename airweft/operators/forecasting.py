@@ -10,9 +10,9 @@ from airweft.operators import recursive
 from airweft.operators.cleaning import drop_incomplete
 from airweft.operators.clock import last_hours, latest_rows, trailing_window
 from airweft.operators.features import with_calendar, with_cycles
-from airweft.operators.frames import derive, project, summarise, union_all
+from airweft.operators.frames import derive, project, summarise
 from airweft.operators.horizons import by_horizon, score
-from airweft.schemas import CALENDAR, FORECAST_HOURS, KEY
+from airweft.schemas import CALENDAR, FORECAST_HOURS, KEY, PM25_REACH
 
 FORECAST_SCHEMA = """
     site_id BIGINT, step INT, ts TIMESTAMP_NTZ, horizon_hours INT,
@@ -69,7 +69,7 @@ def forecast_recursive(covariates: DataFrame, history: DataFrame, model: Predict
     The covariates lie after the end of the site's history. Lags go by the clock, means skip absent
     hours, and a missing feature takes the model's center.
     """
-    last_day = last_hours(history.selectExpr(*KEY, "ground_pm25"), recursive.DEEPEST)
+    last_day = last_hours(history.selectExpr(*KEY, "ground_pm25"), PM25_REACH)
     seeds = last_day.where("ground_pm25 IS NOT NULL").distinct()
     walked = recursive.walk_ahead(with_cycles(with_calendar(covariates)), seeds, model)
     indexed = derive(

@@ -77,7 +77,7 @@ def backtest_alerts(features: DataFrame, history: DataFrame, models: Models) ->
 
 
 def backtest_recursive(history: DataFrame, model: Model, hours: int = FORECAST_HOURS) -> DataFrame:
-    """Per site and ``lead_hours``, the errors of recursive PM2.5 forecasts from every measured hour.
+    """Per site and ``lead_hours``, the errors of recursive forecasts from every measured hour.
 
     The weather is the one that came about. ``last_value_rmse`` is the error of repeating what was
     measured at the start instead. ``history`` may hold copies.

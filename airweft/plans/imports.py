@@ -31,8 +31,9 @@ def import_texts(work: Workspace, files: DataFrame) -> DataFrame:
 
     For each hour the last line of the highest ``file_id`` replaces the whole row, unfilled. Dropped
     lines and files without rows are reported, and importing the same files again changes nothing.
+    A file may come as several texts, each with its ``offset``.
     """
-    lines = materialize(decode_lines(files.select("site_id", "file_id", "csv_text"), OLDER_NAMES))
+    lines = materialize(decode_lines(files.drop("file_name"), OLDER_NAMES))
     hours = as_series(lines.where("ts IS NOT NULL"), order="struct(file_id, line_number)")
     concurrently(
         work.spark,

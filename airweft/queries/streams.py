@@ -19,6 +19,7 @@ from airweft.streaming.forecasts import forecast_table, start_forecast_stream
 from airweft.streaming.hourly_means import means_table, start_hourly_means
 from airweft.streaming.live_alerts import start_live_alerts
 from airweft.streaming.reply_ingest import hours_table, start_reply_ingest
+from airweft.streaming.sensor_features import SensorTables, start_sensor_features
 
 _STEP = ("site_id", "step", "ts", "horizon_hours")
 _PUBLISHED = ("predicted_aqi", "predicted_pm25", "category", "severity", "message")
@@ -60,6 +61,15 @@ def stream_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return FeatureTable(spark, output_dir).version().read()
 
 
+def stream_sensor_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The PM2.5 features after all sensor readings and live rows have streamed into the history."""
+    landing = Landing(spark, data_dir)
+    stream, output_dir = _replayed(landing, "sensor_readings")
+    live_dir = _replayed(landing, "live_rows")[0].source_dir
+    start_sensor_features(spark, stream, live_dir, output_dir, landing.series()).awaitTermination()
+    return SensorTables(spark, output_dir).features.read()
+
+
 def stream_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every site's forecast and alerts after all live rows have streamed into the history."""
     landing = Landing(spark, data_dir)

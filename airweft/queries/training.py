@@ -83,7 +83,8 @@ def backtest_recursive_forecast(spark: SparkSession, data_dir: str) -> DataFrame
     models = load_models(spark, landing.path("deployed_models"), [PM25_HORIZON])
     if not models:
         errors = doubles(["mean_error", "mae", "rmse", "last_value_rmse"])
-        return spark.createDataFrame([], f"site_id BIGINT, lead_hours INT, n_pairs BIGINT, {errors}")
+        schema = f"site_id BIGINT, lead_hours INT, n_pairs BIGINT, {errors}"
+        return spark.createDataFrame([], schema)
     return backtests.backtest_recursive(landing.stored_history(), models[PM25_HORIZON])
 
 

@@ -73,6 +73,7 @@ PM25_MEMORY = {
     "pm25_roll_mean_3": (1, 3),
     "pm25_roll_mean_6": (1, 6),
 }
+PM25_REACH = max(farthest for _, farthest in PM25_MEMORY.values())
 
 
 def doubles(names: Iterable[str]) -> str:

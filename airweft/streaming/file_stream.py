@@ -12,6 +12,9 @@ from airweft import folders
 from airweft.operators.frames import derive
 from airweft.sources.landing import TABLE_SCHEMAS
 
+# Takes in one batch, given its rows and its number.
+Merge = Callable[[DataFrame, int], None]
+
 
 @dataclass(frozen=True)
 class FileStream:
@@ -38,11 +41,11 @@ class FileStream:
         metadata = folders.read_note(spark, f"{self.checkpoint_dir}/metadata")
         return json.loads(metadata)["id"] if metadata else ""
 
-    def start(self, rows: DataFrame, merge: Callable[[DataFrame, int], None]) -> StreamingQuery:
+    def start(self, rows: DataFrame, merge: Merge, mode: str = "append") -> StreamingQuery:
         """Hand each batch of ``rows`` and its number to ``merge``, at least once."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = rows.writeStream.option("checkpointLocation", self.checkpoint_dir)
-        return writer.foreachBatch(merge).trigger(**trigger).start()
+        return writer.outputMode(mode).foreachBatch(merge).trigger(**trigger).start()
 
 
 def replay(rows: DataFrame, folder: str, batches: int = 3) -> FileStream:

@@ -1,5 +1,7 @@
 """Each site's hourly mean PM2.5, maintained from the stream of sensor readings."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -10,7 +12,7 @@ from airweft.operators.resampling import hourly_totals
 from airweft.schemas import KEY, KEY_SCHEMA
 from airweft.session import checkpoint
 from airweft.sinks.keyed_table import KeyedTable
-from airweft.streaming.file_stream import FileStream
+from airweft.streaming.file_stream import FileStream, Merge
 from airweft.streaming.scopes import hours_scope
 
 MEANS_SCHEMA = f"""
@@ -41,19 +43,25 @@ def add_readings(table: KeyedTable, readings: DataFrame, batch_id: int) -> None:
     table.upsert(derive(totals.where("NOT absorbed"), ground_pm25="pm25_total / n_readings"))
 
 
-def start_hourly_means(spark: SparkSession, stream: FileStream, table_dir: str) -> StreamingQuery:
-    """Keep the table in ``table_dir`` current.
+def bind_to_checkpoint(table: KeyedTable, stream: FileStream, merge: Merge) -> Merge:
+    """``merge`` for a table of means, which then refuses any checkpoint but its first.
 
-    Batch numbers only mean something within one checkpoint, so the table refuses any other.
+    Batch numbers only mean something within one checkpoint.
     """
-    table, owner = means_table(spark, table_dir), f"{table_dir}/_stream"
+    spark, owner = table.spark, f"{table.folder}/_stream"
     if table.exists() and folders.read_note(spark, owner) != stream.identity(spark):
-        raise AirweftError(f"{table_dir} belongs to another checkpoint; start it with that one.")
+        raise AirweftError(f"{table.folder} belongs to another checkpoint; start it with that one.")
 
-    def add_batch(readings: DataFrame, number: int) -> None:
+    def claim_and_merge(batch: DataFrame, number: int) -> None:
         if not table.exists():
             folders.write_note(spark, owner, stream.identity(spark))
-        add_readings(table, readings, number)
+        merge(batch, number)
+
+    return claim_and_merge
 
+
+def start_hourly_means(spark: SparkSession, stream: FileStream, table_dir: str) -> StreamingQuery:
+    """Keep the table in ``table_dir`` current."""
+    table = means_table(spark, table_dir)
     arriving = stream.read(spark, "sensor_readings").select(*KEY, "ground_pm25")
-    return stream.start(arriving, add_batch)
+    return stream.start(arriving, bind_to_checkpoint(table, stream, partial(add_readings, table)))

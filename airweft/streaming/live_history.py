@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from airweft.functions.times import plus_hours
 from airweft.operators.cleaning import conform
 from airweft.operators.frames import derive, keep_last, project, summarise, union_all
-from airweft.operators.series import as_series, join_per_site
+from airweft.operators.series import as_series, join_per_site, lag, with_neighbours
 from airweft.schemas import FILLED_MEASURES, HISTORY_SCHEMA, KEY
 from airweft.session import checkpoint, concurrently
 from airweft.sinks.keyed_table import KeyedTable, Scope
@@ -17,10 +17,11 @@ _LEAD_IN_HOURS = 24
 _TRACKED = (*FILLED_MEASURES, "aqi")
 _STATE = (
     "first_ts",
+    "last_but_one_ts",
     *(f"{name}_{part}" for name in _TRACKED for part in ("last", "at", "ever")),
 )
-_STATE_SCHEMA = "site_id BIGINT, first_ts TIMESTAMP_NTZ, " + ", ".join(
-    f"{name}_last DOUBLE, {name}_at TIMESTAMP_NTZ, {name}_ever BOOLEAN" for name in _TRACKED
+_STATE_SCHEMA = "site_id BIGINT, first_ts TIMESTAMP_NTZ, last_but_one_ts TIMESTAMP_NTZ" + "".join(
+    f", {name}_last DOUBLE, {name}_at TIMESTAMP_NTZ, {name}_ever BOOLEAN" for name in _TRACKED
 )
 
 
@@ -39,7 +40,7 @@ def open_history(spark: SparkSession, folder: str, initial: DataFrame | None) ->
     if initial is not None and not history.exists():
         history.upsert(derive(initial, arrival_id="bigint(NULL)"))
     if not _site_states(history).exists():
-        _site_states(history).upsert(_merged_states(_as_states(history.read())))
+        _site_states(history).upsert(_merged_states(_as_states(history.read_series())))
     return history
 
 
@@ -60,9 +61,10 @@ def record_arrivals(history: KeyedTable, live_rows: DataFrame, margin_hours: int
     """Merge a batch of live rows into the history, and find out how far back it reaches.
 
     A site is affected from its earliest new row on; with ``margin_hours``, from that long before
-    this row or its last AQI. Only that stretch and the day before it are read. A measure that they
-    lack comes from the site's state, which knows its last value or that it never had one. The whole
-    series is taken only if that is not enough, as when a site's first value fills all before it.
+    this row or its last AQI. Only that stretch and the day before it are read, or after a pause the
+    site's last two rows. A measure that they lack comes from the site's state, which knows its last
+    value or that it never had one. The whole series is taken only if that is not enough, as when a
+    site's first value fills all before it.
     """
     states = _site_states(history)
     changed = summarise(live_rows, ["site_id"], _changed="min(ts)")
@@ -74,7 +76,7 @@ def record_arrivals(history: KeyedTable, live_rows: DataFrame, margin_hours: int
     known = derive(
         known,
         _start=plus_hours("_pivot", -margin_hours),
-        _lead_in=plus_hours("_pivot", -margin_hours - _LEAD_IN_HOURS),
+        _lead_in=f"least({plus_hours('_pivot', -margin_hours - _LEAD_IN_HOURS)}, last_but_one_ts)",
     )
     _, known = concurrently(
         history.spark,
@@ -83,13 +85,12 @@ def record_arrivals(history: KeyedTable, live_rows: DataFrame, margin_hours: int
             lambda: checkpoint(known),
         ],
     )
-    n_sites = known.count()
-    stretches = checkpoint(history.read(since_scope(known, "_lead_in", n_sites)))
+    stretches = checkpoint(history.read(since_scope(known, "_lead_in")))
     sites = checkpoint(_with_settled(known, stretches, needs_last_aqi=margin_hours > 0))
     settled = sites.where("_settled")
     parts = [
         stretches.join(settled, "site_id", "left_semi"),
-        history.read(since_scope(sites.where("NOT _settled"), "first_ts", n_sites)),
+        history.read(since_scope(sites.where("NOT _settled"), "first_ts")),
         _carried_rows(settled),
     ]
     rows = checkpoint(as_series(union_all(parts)))
@@ -99,14 +100,14 @@ def record_arrivals(history: KeyedTable, live_rows: DataFrame, margin_hours: int
         history.spark,
         [
             lambda: states.upsert(_merged_states(union_all([_as_states(rows), remembered]))),
-            lambda: since_scope(sites, "if(_settled, _start, first_ts)", n_sites),
+            lambda: since_scope(sites, "if(_settled, _start, first_ts)"),
         ],
     )
     return Change(sites.select("site_id"), rows, affected)
 
 
 def _site_states(history: KeyedTable) -> KeyedTable:
-    """Per site: its first hour, and each measure's last value, its time and whether it had any."""
+    """Per site: two of its hours, and each measure's last value, its time and if it had any."""
     return KeyedTable(history.spark, f"{history.folder}/sites", _STATE_SCHEMA, ["site_id"])
 
 
@@ -116,7 +117,8 @@ def _as_states(rows: DataFrame) -> DataFrame:
         for name in _TRACKED
         for value in (name, f"if({name} IS NULL, NULL, ts)", f"{name} IS NOT NULL")
     )
-    return project(rows, "site_id", **dict(zip(_STATE, ("ts", *values))))
+    rows = with_neighbours(rows, _previous=lag("ts"))
+    return project(rows, "site_id", **dict(zip(_STATE, ("ts", "_previous", *values))))
 
 
 def _merged_states(states: DataFrame) -> DataFrame:
@@ -125,7 +127,8 @@ def _merged_states(states: DataFrame) -> DataFrame:
         for name in _TRACKED
         for aggregate in (f"max_by({name}_last, {name}_at)", f"max({name}_at)", f"any({name}_ever)")
     )
-    return summarise(states, ["site_id"], **dict(zip(_STATE, ("min(first_ts)", *merged))))
+    hours = "min(first_ts)", "max(last_but_one_ts)"
+    return summarise(states, ["site_id"], **dict(zip(_STATE, (*hours, *merged))))
 
 
 def _with_settled(known: DataFrame, stretches: DataFrame, needs_last_aqi: bool) -> DataFrame:

@@ -1,38 +1,47 @@
 """Narrowing a stored table to the part that one batch can affect."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
+from itertools import groupby
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airweft.operators.frames import union_all
 from airweft.operators.series import fits_broadcast
 from airweft.schemas import KEY
 from airweft.sinks.keyed_table import Scope
 from airweft.sinks.months import within
 
-# Up to this many sites are named in a filter, with which a scan skips other sites' row groups.
-MAX_LISTED_SITES = 200
+# Up to this many sites are named in filters, with which a scan skips other sites' row groups.
+# Beyond, hardly a row group would be without one of them.
+MAX_LISTED_SITES = 20_000
+# Up to this many sites share one scan even if they start in different months.
+FEW_SITES = 200
 
 
-def since_scope(per_site: DataFrame, start: str, n_sites: int) -> Scope:
-    """The scope of the rows of at most ``n_sites`` sites, from each one's ``start`` on.
+def since_scope(per_site: DataFrame, start: str) -> Scope:
+    """The scope of some sites' rows, from each one's ``start`` on.
 
-    The scan gets literal bounds. The sites that reach furthest back are read by their ids, so that
-    a few late corrections do not open the older months for all other sites as well.
+    Time is cut where the months begin in which sites start. Each slice is scanned once, within
+    literal bounds and only for the sites that have started by its end. So late corrections do not
+    open the older months for all other sites as well.
     """
     starts = per_site.selectExpr("site_id", f"{start} AS since")
     earliest = starts.orderBy("since").take(MAX_LISTED_SITES + 1)
-    for_all = earliest[-1].since if len(earliest) > MAX_LISTED_SITES else None
-    listed = [site for site in earliest if for_all is None or site.since < for_all]
+    n_sites = len(earliest) if len(earliest) <= MAX_LISTED_SITES else starts.count()
     if fits_broadcast(per_site.sparkSession, n_sites, numbers_per_site=1):
         starts = F.broadcast(starts)
+    slices = _slices([site.since for site in earliest])
 
     def narrow(rows: DataFrame) -> DataFrame:
-        bounded = within(rows, for_all) if for_all else rows.limit(0)
-        if listed:
-            older = within(rows, listed[0].since, for_all and for_all - timedelta.resolution)
-            ids = ", ".join(str(site.site_id) for site in listed)
-            bounded = bounded.union(older.where(f"site_id IN ({ids})"))
+        scans, last = [], None
+        for first, n_started in reversed(slices):
+            scans.append(within(rows, first, last))
+            if n_started <= MAX_LISTED_SITES:
+                ids = ", ".join(f"{site.site_id}L" for site in earliest[:n_started])
+                scans[-1] = scans[-1].where(f"site_id IN ({ids})")
+            last = first - timedelta.resolution
+        bounded = union_all(scans or [rows.limit(0)])
         return bounded.join(starts, "site_id").where("ts >= since").drop("since")
 
     return narrow
@@ -40,10 +49,17 @@ def since_scope(per_site: DataFrame, start: str, n_sites: int) -> Scope:
 
 def hours_scope(batch: DataFrame) -> Scope:
     """The scope of the sites' hours that occur in a batch."""
-    first, last = batch.selectExpr("min(ts)", "max(ts)").first()
+    since_first = since_scope(batch.groupBy("site_id").agg(F.min("ts").alias("ts")), "ts")
+    return lambda rows: since_first(rows).join(batch.select(*KEY), list(KEY), "left_semi")
 
-    def narrow(rows: DataFrame) -> DataFrame:
-        in_range = within(rows, first, last) if first else rows.limit(0)
-        return in_range.join(batch.select(*KEY), list(KEY), "left_semi")
 
-    return narrow
+def _slices(starts: list[datetime]) -> list[tuple[datetime, int]]:
+    """For rising starts: where each slice begins, and how many of them lie before its end."""
+    slices, n_started = [], 0
+    for _, own in groupby(starts, lambda time: (time.year, time.month)):
+        first, *others = own
+        n_started += 1 + len(others)
+        if slices and n_started <= FEW_SITES:
+            first, _ = slices.pop()
+        slices.append((first, n_started))
+    return slices

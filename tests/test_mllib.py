@@ -46,7 +46,8 @@ def test_the_reloaded_winner_predicts_what_it_did_as_a_candidate(spark, tiny_dir
     found = selection.predictions(registered).toArrow().to_pandas()
     assert len(found) == stated("horizon_targets", tiny_dir).num_rows
     assert len(json_documents(folder / "metrics")) == 9
-    for _, rows in found.merge(stated("aqi_features", tiny_dir).to_pandas()).groupby("horizon_hours"):
+    found = found.merge(stated("aqi_features", tiny_dir).to_pandas())
+    for _, rows in found.groupby("horizon_hours"):
         names, test = ["ridge_regression", "least squares", "own_trees"], rows[rows.is_test]
         errors = (test[names].sub(test.target_aqi, axis=0) ** 2).mean() ** 0.5
         assert set(rows.model_name) == {errors.idxmin()}

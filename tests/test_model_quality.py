@@ -1,13 +1,18 @@
 """The full-size models reach their expected accuracy on held-out rows."""
 
+from dataclasses import replace
+
 import numpy as np
 import pandas as pd
 import pytest
 
+from airweft.models.best_first import LeafwiseBoosting, RegularisedBoosting
+from airweft.plans import studies
 from airweft.queries.catalog import QUERIES
-from airweft.schemas import AIR
+from airweft.schemas import AIR, PM25_FEATURES
 from tests import brute_force
 from tests.support import stated
+from tests.tree_listings import assert_listing_follows_its_rules
 
 pytestmark = pytest.mark.slow
 
@@ -96,3 +101,55 @@ def test_the_recursive_forest_starts_near_the_last_reading(run, small_dir):
 
 def test_the_mean_covariate_forest_explains_most_of_the_variance(run):
     assert run("train_and_forecast_mean_covariates").test_r2.min() >= 0.75
+
+
+def test_the_three_most_important_features_do_not_depend_on_the_seed(spark, small_dir):
+    learners = (replace(studies.IMPORTANCE_BOOSTING, seed=seed) for seed in (3, 7, 42))
+    rankings = (studies.rank_pm25_features(spark, small_dir, learner) for learner in learners)
+    assert len({frozenset(row.feature for row in ranked.take(3)) for ranked in rankings}) == 1
+
+
+@pytest.mark.parametrize(
+    ("name", "rules"),
+    [("fit_regularised_boosted", RegularisedBoosting()), ("fit_leafwise_boosted", LeafwiseBoosting())],
+)
+def test_all_listed_trees_follow_their_rules_and_halve_the_error(run, split, small_dir, name, rules):
+    listing = run(name)
+    assert_listing_follows_its_rules(listing, rules, small_dir)
+    assert listing.test_rmse.max() < error_of_the_mean(split[split.horizon_hours == 24]) / 2
+    assert listing.groupby("tree").leaf_value.count().max() >= 31
+
+
+def test_all_five_candidates_learn_and_the_registered_one_is_the_best(run, split):
+    found = run("train_all_candidates")
+    assert len(found) == len(split)
+    for _, rows in found.groupby("horizon_hours"):
+        test, names = rows[rows.is_test], rows.columns[5:10]
+        errors = pd.DataFrame({one: brute_force.errors(test.target_aqi, test[one]) for one in names})
+        best = errors.loc["rmse"].idxmin()
+        assert errors.loc["r2"].min() >= 0.6 and set(rows.model_name) == {best}
+        assert rows.rmse.unique() == pytest.approx([errors[best]["rmse"]])
+        np.testing.assert_allclose(rows.prediction, rows[best], atol=1e-9)
+
+
+def test_the_leafwise_booster_grows_deep_and_both_explain_most_of_the_variance(run):
+    found = run("compare_pm25_boosters")
+    sizes = found.groupby("model_name")[["max_leaves", "max_depth"]].max()
+    assert len(found) == 36 and found.r2.min() >= 0.8
+    assert sizes.max_leaves["leafwise_boosting"] == 63
+    assert sizes.max_depth["leafwise_boosting"] > sizes.max_depth["regularised_boosting"] == 6
+
+
+def test_the_full_forest_knows_its_rows_and_also_explains_unseen_ones(run, small_dir):
+    found, features = run("full_forest_outlook"), stated("pm25_features", small_dir).to_pandas()
+    rows = found[~found.is_forecast].merge(features)
+    assert len(found) - stated("future_covariates", small_dir).num_rows == len(rows) == len(features)
+    assert found.raw_pm25.between(rows.ground_pm25.min(), rows.ground_pm25.max()).all()
+    own, unseen, lagged = (
+        brute_force.errors(rows.ground_pm25, rows[name])
+        for name in ("raw_pm25", "unsampled_pm25", "pm25_lag_1")
+    )
+    assert unseen["r2"] >= 0.8 and own["mae"] < lagged["mae"] / 2
+    rows = rows[rows.round(9).groupby(list(PM25_FEATURES)).ground_pm25.transform("nunique") == 1]
+    blend = rows.n_sampled * rows.ground_pm25 + (300 - rows.n_sampled) * rows.unsampled_pm25
+    np.testing.assert_allclose(rows.raw_pm25, blend / 300, atol=1e-8)

@@ -148,7 +148,7 @@ def test_long_files_and_long_cells_are_read_whole(spark, tmp_path):
     file = {"file_id": 1, "site_id": 1, "file_name": "current.csv", "csv_text": text}
     folder = str(tmp_path / "with space")
     history_csv.land_history_files(frame(spark, [file], "history_files"), folder)
-    assert records(history_csv.read_landed_files(spark, folder)) == [file]
+    assert records(history_csv.read_landed_files(spark, folder)) == [file | {"offset": 0}]
     assert column(history_csv.read_history_files(spark, folder), "aqi") == [*range(20_000)]
 
 

@@ -1,5 +1,6 @@
 """Streams equal their batch jobs, also after restarts, replayed batches and redelivered rows."""
 
+import json
 import re
 
 import numpy as np
@@ -190,7 +191,7 @@ def test_a_batch_of_many_sites_opens_old_months_only_for_late_corrections(spark,
     stored = [{"site_id": n, "ts": at(24 * day)} for n in range(300) for day in (-60, -30, 0, 1)]
     history = open_history(spark, str(tmp_path), frame(spark, stored))
     starts = frame(spark, [{"site_id": n, "ts": at(-800 if n == 7 else 5)} for n in range(300)])
-    rows = history.read(scopes.since_scope(starts, "ts", 300))
+    rows = history.read(scopes.since_scope(starts, "ts"))
     rows.explain("formatted")
     plan = capsys.readouterr().out
     scans = re.findall(r"PartitionFilters: .*>= (\d+).*\nPushedFilters: (.*)", plan)
@@ -199,3 +200,31 @@ def test_a_batch_of_many_sites_opens_old_months_only_for_late_corrections(spark,
         ("202402", True),
     ]
     assert rows.count() == 302
+
+
+def test_old_months_are_read_only_for_their_sites_if_hundreds_are_late(spark, tmp_path, capsys):
+    stored = [{"site_id": n, "ts": at(24 * day)} for n in range(1000) for day in (-60, -30, 0, 1)]
+    history = open_history(spark, str(tmp_path), frame(spark, stored))
+    firsts = [-60] * 250 + [-30] * 300 + [1] * 400
+    starts = frame(spark, [{"site_id": n, "ts": at(24 * day)} for n, day in enumerate(firsts)])
+    rows = history.read(scopes.since_scope(starts, "ts"))
+    rows.explain("formatted")
+    filters = r"PartitionFilters: .*?>= (\d+)(?:.*<= (\d+))?.*\nPushedFilters: .*site_id, (\[.*?\])"
+    scans = re.findall(filters, capsys.readouterr().out)
+    assert [(first, last, sorted(json.loads(sites))) for first, last, sites in scans] == [
+        ("202403", "", [*range(950)]),
+        ("202402", "202403", [*range(550)]),
+        ("202401", "202402", [*range(250)]),
+    ]
+    assert rows.count() == 250 * 4 + 300 * 3 + 400
+
+
+def test_after_a_long_pause_only_the_last_two_rows_are_read(spark, tmp_path):
+    stored = series(1, **dict.fromkeys(MEASURES, [float(hour) for hour in range(100)]))
+    history = open_history(spark, str(tmp_path), frame(spark, stored))
+    for hour, expected in ((2000, (99, 1, 99)), (4000, (5, -94, 99))):
+        live = [{"arrival_id": hour, "site_id": 1, "ts": at(hour), "aqi": 5.0}]
+        change = record_arrivals(history, frame(spark, live, "live_rows"))
+        (row,) = records(change.affected(aqi_features(change.history)))
+        assert (row["aqi_lag_1"], row["aqi_change_rate"], row["co"]) == expected
+        assert change.history.count() == 3
