@@ -26,6 +26,15 @@ NEUTRAL_TITLES = "Dr Prof".split()
 ABBREVIATED_TITLES = "Mr Mrs Ms Mme Sr Sra Dr Prof".split()
 # The phrases with which people introduce themselves.
 INTRODUCTIONS = "my name is", "je m'appelle", "ich heiße", "mein name ist", "me llamo", "меня зовут"
+# The small words that may lead a family name.
+PARTICLES = "al bin da de del della den der di dos du el ibn la le ten ter van von zu".split()
+# Names that are also everyday words, and so count only beside the word that they were found with.
+EVERYDAY_NAMES = """
+    April August Bill Black Brown Day Frank Grant Green Hope June King Long Love March Mark May Page
+    Park Price Rose Small Summer White Will Young
+""".split()
+# The last letters that suggest a woman's given name.
+FEMALE_ENDING = "[aeаяαη]$"
 # The words that end an English street address, and their abbreviations.
 STREET_TYPES = {
     "Avenue": "Ave",
@@ -43,6 +52,11 @@ ASSIGNMENT = rf"""(?:{SECRET_WORD}["']? {{0,3}}[=:] {{0,3}}["']?|Bearer )"""
 STREET_TYPE = "|".join([*STREET_TYPES, *STREET_TYPES.values()])
 KEY_PREFIX = "AKIA|gh[pousr]_|[ps]k_(?:live|test)_|xox[abp]-"
 WEB_TOKEN = r"eyJ[\w-]{8,}+\.[\w-]{8,}+\.[\w-]{8,}+"
+# An assigned secret is quoted, or runs to the next blank and is more than a plain word.
+SECRET_VALUE = (
+    r"""(?<=")[^"\n]{6,256}+"|(?<=')[^'\n]{6,256}+'"""
+    r"""|(?=[\p{L}_+/-]{0,64}+[^\s\p{L}.,;:!?)"']|\S{0,64}\d)\S{5,}[^\s.,;:)"']"""
+)
 
 # Each kind's pattern and the start of a mention that stays as it is. The first match counts.
 IDENTIFIERS = {
@@ -51,12 +65,12 @@ IDENTIFIERS = {
         "",
     ),
     "secret": (
-        rf"{ASSIGNMENT}(?:{WEB_TOKEN}|(?=[A-Za-z_+/-]{{0,64}}\d)[\w+/-]{{8,}}+)"
-        rf"|(?:{KEY_PREFIX})[\w-]{{16,}}+|{WEB_TOKEN}",
+        rf"{ASSIGNMENT}(?:{SECRET_VALUE})|(?:{KEY_PREFIX})[\w-]{{16,}}+|{WEB_TOKEN}",
         f"{ASSIGNMENT}?(?:{KEY_PREFIX}|eyJ)?",
     ),
-    "iban": (r"[A-Z]{2}\d\d ?[A-Z\d]{4}(?: ?\d{4}){2,6}(?: ?\d{1,3})?", ""),
-    "card": (r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}", ""),
+    "iban": (r"[A-Z]{2}\d\d(?: ?[A-Z\d]{4}){2,7} ?(?=[A-Z]{0,3}\d)[A-Z\d]{1,4}", ""),
+    # Only banks' and travel cards, which start with 3 to 6, come in other lengths than 16.
+    "card": (r"\d{16}|[3-6]\d{12,18}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}", ""),
     "ssn": (r"\d{3}-\d\d-\d{4}", ""),
     "ipv4": (rf"(?<!\d\.)(?:{OCTET}\.){{3}}{OCTET}(?!\.\d)", ""),
     "ipv6": (rf"(?:{HEXTET}:){{7}}{HEXTET}|(?:{HEXTET}:){{2,6}}(?::{HEXTET}){{1,5}}", ""),
@@ -75,11 +89,16 @@ ANY_IDENTIFIER = "|".join(pattern for pattern, _ in IDENTIFIERS.values())
 GIVEN_NAME = "|".join(FEMALE_NAMES + MALE_NAMES)
 TITLE = "|".join(FEMALE_TITLES + MALE_TITLES + NEUTRAL_TITLES)
 TITLES = rf"(?:(?:(?:{'|'.join(ABBREVIATED_TITLES)})\.|{TITLE}) ){{1,3}}+"
-INTRODUCED = f"(?<=(?iu:{'|'.join(INTRODUCTIONS)}) )"
+INTRODUCTION = f"(?iu:{'|'.join(INTRODUCTIONS)}) (?:{TITLES})?"
+# A script without capitals does not show where a name ends; up to three of its words are taken.
+CASELESS_WORD = r"\p{Lo}[\p{Lo}\p{M}]{0,40}+"
+NAME_PART = rf"(?:\p{{Lu}}\. ?|(?:{'|'.join(PARTICLES)})[ -]){{0,3}}(?!{TITLES}){NAME_WORD}"
 PERSON = (
-    rf"(?=\p{{Lu}}){NOT_AFTER_WORD}(?:{TITLES}|(?:{GIVEN_NAME}) (?:\p{{Lu}}\. )?|{INTRODUCED})"
-    rf"{NAME_WORD}(?: {NAME_WORD})?{NOT_BEFORE_WORD}"
+    rf"{NOT_AFTER_WORD}(?:(?=\p{{Lu}})(?:{TITLES}|(?:{GIVEN_NAME}) )|{INTRODUCTION})"
+    rf"(?:{NAME_PART}(?: {NAME_PART})*+|{CASELESS_WORD}(?: {CASELESS_WORD}){{0,2}})"
 )
+# Any two capitalised words, which may be a name that another text has revealed.
+NAME_PAIR = rf"(?=\p{{Lu}}){NOT_AFTER_WORD}(?=({NAME_WORD} {NAME_WORD}){NOT_BEFORE_WORD})"
 # A Russian family name takes this ending for a woman, and is the same name without it.
 FEMININE_ENDING = "(?<=ов|ев|ин)а$"
 
@@ -89,21 +108,43 @@ def persons(text: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(text, F.lit(PERSON), 0))
 
 
-def name_words(found: Column) -> Column:
-    """``word, role`` for the words of ``persons``; a role is female, male or family."""
+def name_pairs(text: Column) -> Column:
+    """The distinct pairs of neighbouring capitalised words in a text."""
+    return F.array_distinct(F.regexp_extract_all(text, F.lit(NAME_PAIR), 1))
 
-    def of_person(person: Column) -> Column:
-        name = F.regexp_replace(person, f"^{TITLES}", "")
-        words = F.regexp_extract_all(name, F.lit(NAME_WORD), 0)
-        by_title = F.when(person.rlike(rf"^(?:{'|'.join(FEMALE_TITLES)})[. ]"), "female")
-        by_title = by_title.when(person.rlike(rf"^(?:{'|'.join(MALE_TITLES)})[. ]"), "male")
 
-        def with_role(word: Column, place: Column) -> Column:
-            given = F.when(word.isin(FEMALE_NAMES), "female").when(word.isin(MALE_NAMES), "male")
-            role = F.coalesce(given, F.when(place < F.size(words) - 1, by_title), F.lit("family"))
-            return F.struct(word.alias("word"), role.alias("role"))
+def bare_name(person: Column) -> Column:
+    """One of ``persons`` without its introduction and titles."""
+    return F.regexp_replace(person, f"^(?:{INTRODUCTION}|{TITLES})", "")
 
-        return F.transform(words, with_role)
+
+def name_words(found: Column) -> Column:
+    """For the words of ``persons``: the ``word``, the ``pattern`` of its uses, and its ``role``.
+
+    A role is female, male or family. It ``is_sure`` unless only the word's ending suggests it.
+    """
+
+    def of_person(person: Column) -> Column:
+        words = F.regexp_extract_all(bare_name(person), F.lit(f"{NAME_WORD}|{CASELESS_WORD}"), 0)
+        by_title = F.when(person.rlike(rf"(?:^| )(?:{'|'.join(FEMALE_TITLES)})[. ]"), "female")
+        by_title = by_title.when(person.rlike(rf"(?:^| )(?:{'|'.join(MALE_TITLES)})[. ]"), "male")
+        is_only_given = (F.size(words) == 1) & ~person.rlike(TITLES)
+
+        def described(word: Column, place: Column) -> Column:
+            is_given = (place < F.size(words) - 1) | is_only_given
+            listed = F.when(word.isin(FEMALE_NAMES), "female").when(word.isin(MALE_NAMES), "male")
+            sure = F.coalesce(listed, F.when(is_given, by_title).otherwise("family"))
+            guessed = F.when(word.rlike(FEMALE_ENDING), "female").otherwise("male")
+            return F.struct(
+                word.alias("word"),
+                F.when(word.isin(EVERYDAY_NAMES), _as_found(word, person))
+                .otherwise(_anywhere(word))
+                .alias("pattern"),
+                F.coalesce(sure, guessed).alias("role"),
+                sure.isNotNull().alias("is_sure"),
+            )
+
+        return F.transform(words, described)
 
     return F.array_distinct(F.flatten(F.transform(found, of_person)))
 
@@ -111,15 +152,11 @@ def name_words(found: Column) -> Column:
 def mention_pattern(text: Column, names: Column) -> Column:
     """The pattern of a text's identifiers and of every use of its ``name_words``.
 
-    A name also counts in capitals, unless these change its spelling. The pattern is null for the
-    many texts that have neither a name, a digit, an at sign nor a colon.
+    It is null for the many texts that have no name, digit, at sign, colon or equals sign.
     """
-    words = names["word"]
-    same_in_capitals = F.filter(words, lambda word: F.lower(F.upper(word)) == F.lower(word))
-    words = F.concat(words, F.transform(same_in_capitals, lambda word: F.upper(word)))
-    choices = F.concat_ws("|", F.lit(ANY_IDENTIFIER), F.sort_array(words, asc=False))
+    choices = F.concat_ws("|", F.lit(ANY_IDENTIFIER), F.sort_array(names, asc=False)["pattern"])
     pattern = F.concat(F.lit(f"{NOT_AFTER_WORD}(?:"), choices, F.lit(f"){NOT_BEFORE_WORD}"))
-    return F.when((F.size(names) > 0) | text.rlike(r"[\d@:]"), pattern)
+    return F.when((F.size(names) > 0) | text.rlike(r"[\d@:=]"), pattern)
 
 
 def with_entities(mentions: DataFrame) -> DataFrame:
@@ -147,3 +184,20 @@ def with_entities(mentions: DataFrame) -> DataFrame:
         .withColumn("body", F.substr(mention, F.length("lead") + 1))
         .withColumn("identity", identity)
     )
+
+
+def _anywhere(word: Column) -> Column:
+    """A name as it is, and in capitals unless these change its spelling."""
+    return F.concat_ws("|", word, F.when(F.lower(F.upper(word)) == F.lower(word), F.upper(word)))
+
+
+def _as_found(word: Column, person: Column) -> Column:
+    """A name only after, or before, what stands beside it in the ``person``."""
+    before = F.regexp_substr(person, F.concat(F.lit(r"\S+ (?="), word, F.lit(")")))
+    after = F.regexp_substr(person, F.concat(F.lit("(?<="), word, F.lit(r") \S+")))
+    return F.concat_ws(
+        "|",
+        F.lit("(?!)"),
+        F.concat(F.lit(r"(?<=\Q"), before, F.lit(r"\E)"), word),
+        F.concat(word, F.lit(r"(?=\Q"), after, F.lit(r"\E)")),
+    )

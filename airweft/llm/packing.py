@@ -1,7 +1,8 @@
 """Packing tokenised documents into training sequences of a fixed length.
 
-``cut_pieces``, ``place_pieces`` and ``assemble_sequences`` follow each other. Token ids are kept as
-bytes, little-endian unsigned 32-bit, which a trainer can map straight into memory.
+``cut_pieces``, ``place_pieces`` and ``assemble_sequences`` follow each other; ``pack_documents``
+does the first two. Token ids are kept as bytes, little-endian unsigned 32-bit, which a trainer can
+map straight into memory.
 
 Every row is a document of its own, even with a null or repeated ``doc_id``, so the repeats of a mix
 are all packed. A null or empty text is just the end id, a long text fills as many sequences as it
@@ -10,7 +11,7 @@ needs, and an empty table gives no pieces.
 
 import math
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from pathlib import Path
 
 import numpy as np
@@ -22,25 +23,31 @@ from airweft.llm.arrays import as_binaries, bounds_of, owners_of, ranges, text_s
 from airweft.llm.packing_plan import Combination, plan_sequences
 from airweft.llm.tables import prefer_small_batches
 from airweft.llm.tokens import BatchTokenizer
+from airweft.models.shipping import broadcast
 from airweft.session import materialize
 
 SEQUENCE_TOKENS = 2048
 PIECE_SCHEMA = "doc_id long, start long, length long, doc_tokens long, ids binary"
+COPIES_PER_ROW = 64
 SLOT_COLUMNS = ["class", "first_rank", "repeats", "first_sequence", "slot"]
 
 
 def cut_pieces(
-    docs: DataFrame, tokenizer_file: str, end_id: int, sequence_tokens: int = SEQUENCE_TOKENS
+    docs: DataFrame,
+    tokenizer_file: str,
+    end_id: int,
+    sequence_tokens: int = SEQUENCE_TOKENS,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Tokenise each text, append ``end_id``, and cut only what is longer than a sequence.
 
     Returns ``doc_id``, the piece's ``start`` in its document, its ``length``, ``doc_tokens`` and
-    ``ids``; other columns of ``docs`` are ignored. Executors need not see the tokenizer's file.
+    ``ids``, and only the other columns to ``keep``. Executors need not see the tokenizer's file.
     """
     prefer_small_batches(docs.sparkSession)
     # As a broadcast, a worker's tokenizer and what it remembers last from task to task.
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    tokenizer = docs.sparkSession.sparkContext.broadcast(BatchTokenizer(definition))
+    tokenizer = broadcast(docs.sparkSession, BatchTokenizer(definition))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
@@ -56,11 +63,37 @@ def cut_pieces(
                     "length": lengths,
                     "doc_tokens": totals[rows],
                     "ids": as_binaries(np.insert(ids, bounds[1:], end_id), bounds_of(lengths)),
+                    **{name: batch[name].take(rows) for name in keep},
                 }
             )
 
-    texts = docs.selectExpr("bigint(doc_id) AS doc_id", "make_valid_utf8(text) AS text")
-    return texts.mapInArrow(cut, PIECE_SCHEMA)
+    texts = docs.selectExpr("bigint(doc_id) AS doc_id", "make_valid_utf8(text) AS text", *keep)
+    carried = [texts.select(name).schema.toDDL() for name in keep]
+    return texts.mapInArrow(cut, ", ".join([PIECE_SCHEMA, *carried]))
+
+
+def pack_documents(
+    docs: DataFrame, tokenizer_file: str, end_id: int, sequence_tokens: int = SEQUENCE_TOKENS
+) -> DataFrame:
+    """The placed pieces with their ``ids``; ``copy`` tells those of repeated rows apart, from 0.
+
+    Ids take twice the room of their texts. So only lengths are placed, the places go back to the
+    texts, and each distinct one is tokenised again where its pieces are written.
+    """
+    cutting = tokenizer_file, end_id, sequence_tokens
+    digest = "unhex(sha2(concat_ws(':', xxhash64(doc_id), text), 256)) AS digest"
+    texts = docs.selectExpr("doc_id", "text", digest)
+    placed = place_pieces(cut_pieces(texts, *cutting, ["digest"]).drop("ids"), sequence_tokens)
+    copies = Window.partitionBy("digest", "start").orderBy("sequence_id", "offset")
+    placed = placed.withColumn("copy", F.row_number().over(copies) - 1)
+    place = F.struct("start", F.struct("sequence_id", "offset", "copy").alias("at"))
+    places = placed.groupBy("digest", F.expr(f"copy DIV {COPIES_PER_ROW}")).agg(
+        F.collect_list(place).alias("places")
+    )
+    distinct = texts.repartition("digest").dropDuplicates(["digest"])
+    pieces = cut_pieces(distinct.join(places, "digest"), *cutting, ["places"])
+    own_places = "inline(filter(places, place -> place.start = start).at)"
+    return pieces.selectExpr("*", own_places).drop("places")
 
 
 def place_pieces(

@@ -1,5 +1,6 @@
 """The corpus operators with production settings, each over a whole table of a folder."""
 
+import logging
 import os
 from datetime import datetime, timezone
 
@@ -25,6 +26,8 @@ from airweft.llm.token_counts import count_tokens
 from airweft.llm.window_network import WindowNetwork
 from airweft.session import materialize, temporary_folder
 
+log = logging.getLogger(__name__)
+
 QUALITY_HOLDOUT, QUALITY_THRESHOLD = Fold(5, 0), 0.3
 TOXICITY_HOLDOUT = Fold(3, 1)
 SOURCE_WEIGHTS = (3, 1, 2)
@@ -128,7 +131,10 @@ def tokenizer_path(tokenizer_dir: str | None = None) -> str:
 
 def surrogate_key(spark: SparkSession) -> str:
     """The session's key for surrogates. The default is public, so set your own for real data."""
-    return spark.conf.get(KEY_SETTING, PUBLIC_KEY)
+    key = spark.conf.get(KEY_SETTING, PUBLIC_KEY)
+    if key == PUBLIC_KEY:
+        log.warning("%s is not set, so anyone can recompute the surrogates.", KEY_SETTING)
+    return key
 
 
 def toxicity_network(docs: DataFrame, data_dir: str) -> WindowNetwork | None:

@@ -1,6 +1,6 @@
 """Spark SQL expressions that draw a stand-in for an entity and write it like a given mention."""
 
-from airweft.llm.entities import FEMALE_NAMES, FEMININE_ENDING, MALE_NAMES
+from airweft.llm.entities import FEMALE_NAMES, MALE_NAMES
 
 DIGITS, HEX_LETTERS = "0123456789", "abcdef"
 ALPHABETS = {
@@ -8,6 +8,19 @@ ALPHABETS = {
     "Cyrillic": "абвгдежзийклмнопрстуфхцчшщъыьэюя",
     "Greek": "αβγδεζηθικλμνξοπρστυφχψω",
 }
+# The code points of further scripts' plain letters, common characters or open syllables.
+CODE_POINTS = {
+    "Armenian": range(0x0561, 0x0587),
+    "Hebrew": range(0x05D0, 0x05EB),
+    "Arabic": (*range(0x0627, 0x063B), *range(0x0641, 0x064B)),
+    "Devanagari": range(0x0915, 0x093A),
+    "Thai": range(0x0E01, 0x0E2F),
+    "Hiragana": range(0x3042, 0x3094),
+    "Katakana": range(0x30A2, 0x30F4),
+    "Han": range(0x4E00, 0x5200),
+    "Hangul": range(0xAC00, 0xD7A4, 28),
+}
+ALPHABETS |= {script: "".join(map(chr, points)) for script, points in CODE_POINTS.items()}
 
 # What invented names are made of: consonants, vowels, and the ending of each role.
 NAME_PARTS = {
@@ -58,7 +71,8 @@ def written_like_mention() -> str:
     spaced = f"zip_with({separators}, split(surrogate, ''), (gap, c) -> concat_ws('', gap, c))"
     capitals = """zip_with(split(surrogate, ''), split(body, ''),
         (c, was) -> if(was != lower(was), upper(c), c))"""
-    ending = f"if(identity = lower(body), '', regexp_extract(lower(body), '{FEMININE_ENDING}', 0))"
+    russian_family = f"endswith(surrogate, '{NAME_PARTS['Cyrillic'][2]['family']}')"
+    ending = f"if({russian_family} AND lower(body) RLIKE '[ая]$', 'а', '')"
     name = f"concat(surrogate, {ending})"
     return f"""concat(lead, CASE
         WHEN kind IN ('iban', 'card', 'ssn', 'phone') THEN array_join({spaced}, '')
@@ -100,7 +114,10 @@ def _syllables(script: str) -> str:
 
 
 def _name() -> str:
-    """At first a listed given name of the same gender and script, later an invented name."""
+    """At first a listed given name of the same gender and script, later an invented name.
+
+    In other scripts, the letters are drawn anew.
+    """
     by_script = {}
     for script, (_, _, endings) in NAME_PARTS.items():
         ending = " ".join(f"WHEN '{role}' THEN '{text}'" for role, text in endings.items())
@@ -111,9 +128,9 @@ def _name() -> str:
         )
         invented = f"concat({_syllables(script)}, CASE role {ending} END)"
         by_script[script] = f"CASE {listed} ELSE {invented} END"
-    latin = by_script.pop("Latin")
-    others = (rf"WHEN identity RLIKE r'^\p{{Is{s}}}' THEN {name}" for s, name in by_script.items())
-    return f"CASE {' '.join(others)} ELSE {latin} END"
+    cases = (rf"WHEN identity RLIKE r'^\p{{Is{s}}}' THEN {name}" for s, name in by_script.items())
+    redrawn = _redrawn("concat(identity, repeat(left(identity, 1), extra))")
+    return f"CASE {' '.join(cases)} ELSE {redrawn} END"
 
 
 def _one_of(names: list[str]) -> str:

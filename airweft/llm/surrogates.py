@@ -4,7 +4,7 @@ Names, street, e-mail, IP and hardware addresses, phone, card, account and socia
 and secrets each get a surrogate of the same kind. It keeps the script, the gender of a name, and
 the length, separators, capitals and check digits of an identifier. Throughout the corpus, one
 entity has one surrogate however it is written, no two entities share one, and none is an entity
-found there.
+found there. A full name that one text reveals is also replaced in all others.
 """
 
 import hashlib
@@ -34,13 +34,13 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """
     text = F.col("row.text")
     rows = docs.drop("n_replaced").select(F.struct("*").alias("row"))
-    rows = rows.withColumn("names", entities.name_words(entities.persons(text)))
-    rows = rows.withColumn("pattern", entities.mention_pattern(text, F.col("names")))
     row_key = F.unhex(F.sha2(F.concat_ws(":", F.xxhash64("row.doc_id"), text), 256))
     with scratch_tables(docs.sparkSession) as store:
-        mentions = F.regexp_extract_all(text, F.col("pattern"), 0).alias("mentions")
-        key_if_needed = F.when(F.col("pattern").isNotNull(), row_key).alias("row_key")
-        found = store(rows.select(key_if_needed, "names", mentions)).where("size(mentions) > 0")
+        texts = _with_persons(rows.select(text, row_key.alias("row_key")), store)
+        named = texts.withColumn("names", entities.name_words(F.col("persons")))
+        pattern = entities.mention_pattern(F.col("text"), F.col("names"))
+        mentions = F.regexp_extract_all("text", pattern, 0).alias("mentions")
+        found = store(named.select("row_key", "names", mentions)).where("size(mentions) > 0")
         edits = materialize(_edits(found, key, store))
 
     rows = rows.select("row", row_key.alias("row_key"))
@@ -78,6 +78,21 @@ def assign_surrogates(known: DataFrame, key: str, store: Store) -> DataFrame:
     raise AirweftError("The corpus holds too many of all IPv4 addresses to find unused ones.")
 
 
+def _with_persons(texts: DataFrame, store: Store) -> DataFrame:
+    """Adds each text's own ``persons``, and those of its pairs of words that name one elsewhere."""
+    own, pairs = entities.persons(F.col("text")), entities.name_pairs(F.col("text"))
+    seen = store(texts.select("row_key", own.alias("own"), pairs.alias("pairs")))
+    names = seen.select(F.explode(F.transform("own", entities.bare_name)).alias("name")).distinct()
+    known = store(names.select(F.explode(entities.name_pairs(F.col("name"))).alias("person")))
+    elsewhere = seen.select("row_key", F.explode("pairs").alias("person"))
+    found = seen.select("row_key", F.explode("own").alias("person")).unionByName(
+        elsewhere.join(known, "person", "left_semi")
+    )
+    persons = found.groupBy("row_key").agg(F.sort_array(F.collect_set("person")).alias("persons"))
+    joined = texts.join(store(persons), "row_key", "left")
+    return joined.withColumn("persons", F.coalesce("persons", F.array()))
+
+
 def _draws(pending: DataFrame, key: str, done: int) -> DataFrame:
     attempts = range(done * ATTEMPTS_PER_PASS, (done + 1) * ATTEMPTS_PER_PASS)
     inputs = {
@@ -111,15 +126,17 @@ def _edits(found: DataFrame, key: str, store: Store) -> DataFrame:
     mentions = store(entities.with_entities(mentions))
 
     # A name's role is its gender, if any use shows one; a phone's is its country code's length.
-    names = entities.with_entities(found.selectExpr("inline(names) AS (mention, role)"))
+    words = found.selectExpr("inline(names)").withColumnRenamed("word", "mention")
+    names = entities.with_entities(words)
     country_code = r"length(regexp_extract(body, r'^\+(\d{1,3}(?=\D)|\d\d)', 1))"
     others = mentions.where("kind != 'name'").selectExpr(*ENTITY, f"string({country_code}) AS role")
-    roles = names.select(*ENTITY, "role").union(others)
-    known = store(roles.groupBy(*ENTITY).agg(F.max("role").alias("role")))
+    roles = names.select(*ENTITY, "role", "is_sure").unionByName(others, allowMissingColumns=True)
+    known = store(roles.groupBy(*ENTITY).agg(F.expr("max(struct(is_sure, role)).role AS role")))
 
     # Both sides are stored tables, so adaptive execution splits an entity that is everywhere.
     written = mentions.join(assign_surrogates(known, key, store), ENTITY).selectExpr(
         "row_key", f"struct(place, {surrogate_forms.written_like_mention()} AS new) AS edit"
     )
     in_order = F.sort_array(F.collect_list("edit"))["new"].alias("replacements")
-    return written.groupBy("row_key").agg(in_order).join(found.select("row_key", "names"), "row_key")
+    edits = written.groupBy("row_key").agg(in_order)
+    return edits.join(found.select("row_key", "names"), "row_key")

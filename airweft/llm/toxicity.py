@@ -6,6 +6,7 @@ empty or blank text scores 0, as do all texts if there was no example of either
 from. An empty table gives an empty result.
 """
 
+import logging
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -16,6 +17,9 @@ from airweft.llm.arrays import text_slices
 from airweft.llm.labelled import balanced_texts
 from airweft.llm.tables import prefer_small_batches
 from airweft.llm.window_network import WindowNetwork, train_network
+from airweft.models.shipping import broadcast
+
+log = logging.getLogger(__name__)
 
 THRESHOLD = 0.7
 
@@ -30,11 +34,15 @@ def fit_toxicity(
     """Learn from whole documents that have a ``label`` in ``labels``, where 1 is toxic.
 
     The sample has at most ``max_documents`` and ``max_bytes`` of text, half of them per label.
+    All of it is used. Without a text of each label there is no network, which is logged.
     """
     sample = balanced_texts(docs, labels, max_documents, max_bytes, seed)
     sample = sample.withColumn("text", F.make_valid_utf8("text")).toArrow()
     sample = sample.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-    return train_network(sample["text"], sample["label"].to_numpy(), seed)
+    network = train_network(sample["text"], sample["label"].to_numpy(), seed)
+    if network is None:
+        log.warning("There is no labelled toxic text or no clean one, so nothing counts as toxic.")
+    return network
 
 
 def toxicity_score(spark: SparkSession, network: WindowNetwork | None) -> Column:
@@ -43,7 +51,7 @@ def toxicity_score(spark: SparkSession, network: WindowNetwork | None) -> Column
         return F.lit(0.0)
     prefer_small_batches(spark)
     # The embedding tables have a fixed size of 16 MB.
-    shared = spark.sparkContext.broadcast(network)
+    shared = broadcast(spark, network)
 
     @F.arrow_udf("double")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

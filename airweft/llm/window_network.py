@@ -1,6 +1,7 @@
 """Classifying whole texts by their worst window, learned from labels of whole texts."""
 
 import string
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -119,14 +120,16 @@ def train_network(texts: pa.ChunkedArray, labels: np.ndarray, seed: int) -> Wind
 
     Every window of a text labelled 0 is negative, but only some windows of the others are
     positive. Each epoch therefore draws positives by the last epoch's scores, and negatives both
-    by those scores and at random.
+    by those scores and at random. Near copies with one label share the weight of a single text.
     """
-    usable = _unlike_earlier_texts(texts)
+    shares = _shares_among_copies(texts, labels)
+    usable = shares > 0
     if len(set(labels[usable])) < 2:
         return None
     random = np.random.default_rng(seed)
     windows, labels = Windows.of(texts.filter(usable)), labels[usable].astype(bool)
-    tables, rates = _initial_tables(windows, labels)
+    shares = shares[usable]
+    tables, rates = _initial_tables(windows, labels, shares)
     network = WindowNetwork(*tables, recurrent.initial_weights(2 * WIDTH, HIDDEN, random))
     vectors = network.embed(windows.word_buckets, windows.gram_buckets, windows.gram_bounds)
     words, present = windows.words_of(slice(None))
@@ -141,8 +144,12 @@ def train_network(texts: pa.ChunkedArray, labels: np.ndarray, seed: int) -> Wind
         likeliest = ranked[windows.bounds[1:] - 1]
         hardest = clean[np.argsort(-logits[clean])[: len(clean) // 100 + 1]]
         pools = likeliest[labels], likeliest[~labels], hardest, clean
-        for _ in range(STEPS_PER_EPOCH):
-            batch = np.concatenate([random.choice(pool, quarter) for pool in pools])
+        chances = [shares[texts_of[pool]] for pool in pools]
+        drawn = (
+            random.choice(pool, (STEPS_PER_EPOCH, quarter), p=chance / chance.sum())
+            for pool, chance in zip(pools, chances)
+        )
+        for batch in np.hstack(list(drawn)):
             optimizer.step(_learn_from(network, rates, windows, batch, targets, random))
     return network
 
@@ -155,30 +162,37 @@ def _probabilities(logits: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * logits)
 
 
-def _unlike_earlier_texts(texts: pa.ChunkedArray) -> np.ndarray:
-    """Which texts have words and are no near copy, by their smallest shingle hashes.
+def _shares_among_copies(texts: pa.ChunkedArray, labels: np.ndarray) -> np.ndarray:
+    """One over the number of a text's near copies that have its label; 0 without words.
 
-    The harmless words of a text would look guilty if it were counted once per copy.
+    The harmless words of a text would look guilty if it were counted once per copy. Copies are told
+    by their smallest shingle hashes.
     """
     shingles, bounds = shingle_sets(texts, 3)
-    seen, usable = set(), np.zeros(len(texts), bool)
-    for row in np.flatnonzero(np.diff(bounds)):
-        sketch = set(shingles[bounds[row] : bounds[row + 1]][:32].tolist())
-        usable[row] = 3 * len(sketch - seen) > len(sketch)
-        seen |= sketch
-    return usable
-
-
-def _initial_tables(windows: Windows, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    first_holders, groups = {}, np.arange(len(texts))
+    for row, label in enumerate(labels.tolist()):
+        sketch = [(label, one) for one in shingles[bounds[row] : bounds[row + 1]][:32].tolist()]
+        earlier = Counter(first_holders[one] for one in sketch if one in first_holders)
+        if earlier and 3 * earlier.total() >= 2 * len(sketch):
+            groups[row] = max(earlier, key=earlier.get)
+        for one in sketch:
+            first_holders.setdefault(one, groups[row])
+    return (np.diff(bounds) > 0) / np.bincount(groups)[groups]
+
+
+def _initial_tables(
+    windows: Windows, labels: np.ndarray, shares: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """For words and for n-grams: the first embeddings, and each bucket's learning rate.
 
     Embeddings are 0 but for how surely a bucket is peculiar to texts labelled 1.
     """
-    holders = np.zeros((2, 2, BUCKETS), np.int32)
-    for label, tokens in zip(labels.tolist(), np.split(windows.tokens, windows.token_bounds[1:-1])):
+    holders = np.zeros((2, 2, BUCKETS))
+    by_text = np.split(windows.tokens, windows.token_bounds[1:-1])
+    for label, share, tokens in zip(labels.tolist(), shares, by_text):
         words = np.unique(tokens)
-        holders[0, int(label), windows.word_buckets[words]] += 1
-        holders[1, int(label), windows.grams_of(words)[0]] += 1
+        holders[0, int(label), windows.word_buckets[words]] += share
+        holders[1, int(label), windows.grams_of(words)[0]] += share
     clean, marked = holders.swapaxes(0, 1)
     expected = clean * (marked.sum(1) / clean.sum(1))[:, None]
     peculiarity = marked / (marked + 5 * expected + 3)

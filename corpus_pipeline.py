@@ -8,7 +8,7 @@ state what becomes of nulls, repeated rows and empty tables.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airweft.llm import jaccard, mixing, queries, surrogates, toxicity
+from airweft.llm import jaccard, mixing, packing, queries, surrogates, toxicity
 from airweft.llm.tables import scratch_tables
 from airweft.session import materialize
 
@@ -41,8 +41,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every token of every row its place in a sequence of 2,048."""
-    return queries.packing_manifest(docs)
+    """Give every token its place in a sequence of 2,048; the pieces keep their ids."""
+    pieces = packing.pack_documents(docs, queries.tokenizer_path(), queries.END_ID)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [

@@ -1,14 +1,20 @@
 """The stages build on each other, and every query copes with empty tables."""
 
+import os
 import random
-from collections import Counter
+import subprocess
+import sys
+from collections import Counter, defaultdict
 from fractions import Fraction
+from pathlib import Path
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
-from airweft.llm import queries
+from airweft.llm import packing, queries
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, documents, prose, table_rows
 from tests.support import land, records
@@ -76,10 +82,47 @@ def test_the_mix_repeats_and_drops_and_all_of_it_is_packed(outputs):
     assert Counter(row["doc_id"] for row in outputs["packing"] if row["start"] == 0) == copies
 
 
+def test_workers_without_the_package_deliver_sequences_that_decode_to_the_mix(
+    spark, small_dir, tmp_path
+):
+    script = f"""
+import sys
+sys.path.insert(0, {str(Path(corpus_pipeline.__file__).parent)!r})
+import corpus_pipeline
+from airweft.session import build_session
+
+def pack(spark, docs, folder):
+    docs.write.parquet("mix")
+    return corpus_pipeline.pack(spark, docs, folder)
+
+corpus_pipeline.STAGES[-1] = "packing", pack
+spark = build_session("elsewhere", "local[4]", {{"spark.sql.shuffle.partitions": "4"}})
+corpus_pipeline.run(spark, {small_dir!r}).write.parquet("pieces")
+"""
+    environment = {name: value for name, value in os.environ.items() if name != "PYTHONPATH"}
+    subprocess.run([sys.executable, "-c", script], cwd=tmp_path, env=environment, check=True)
+    pieces, copies = spark.read.parquet(f"{tmp_path}/pieces"), defaultdict(list)
+    sequences = records(packing.assemble_sequences(pieces, pad_id=0))
+    ids = {row["sequence_id"]: np.frombuffer(row["ids"], "<u4").tolist() for row in sequences}
+    for piece in records(pieces.drop("ids"), "start"):
+        own = ids[piece["sequence_id"]][piece["offset"] :][: piece["length"]]
+        copies[piece["doc_id"], piece["copy"]] += own
+    decode = Tokenizer.from_file(queries.tokenizer_path()).decode
+    decoded = Counter((doc_id, decode(own[:-1], False)) for (doc_id, _), own in copies.items())
+    mix = pq.read_table(tmp_path / "mix").to_pylist()
+    assert decoded == Counter((row["doc_id"], row["text"] or "") for row in mix)
+    assert max(decoded.values()) == 2
+
+
 @pytest.mark.parametrize(
     "query",
     [
         corpus_pipeline.run,
+        queries.surrogate_texts,
+        queries.jaccard_components,
+        queries.source_mix,
+        queries.packed_pieces,
+        queries.token_counts,
         queries.quality_scores,
         queries.toxicity_scores,
         queries.archived_pages,

@@ -73,10 +73,19 @@ def test_only_toxic_rows_are_dropped(spark, network):
     assert ids == [*range(len(ODD_TEXTS)), None, None]
 
 
-def test_without_both_labels_nothing_is_toxic(spark):
+def test_twins_that_differ_only_by_an_insult_are_told_apart(spark):
+    rng = random.Random(16)
+    clean = [prose(rng, 120) for _ in range(50)]
+    texts = [*clean, *(f"{text} {rng.choice(INSULTS)}" for text in clean), *clean[:1] * 200]
+    labels = labels_of(spark, {n: int(50 <= n < 100) for n in range(len(texts))})
+    scores = toxicity.fit_toxicity(documents(spark, texts), labels).scores(pa.array(texts[:100]))
+    assert scores[:50].max() < 0.7 <= scores[50:].min()
+
+
+def test_without_both_labels_nothing_is_toxic(spark, caplog):
     docs = documents(spark, ["zorgnak", " "])
     assert toxicity.fit_toxicity(docs, labels_of(spark, {0: 1, 1: 0})) is None
-    assert toxicity.drop_toxic(docs, None).count() == 2
+    assert toxicity.drop_toxic(docs, None).count() == 2 and "nothing counts as toxic" in caplog.text
 
 
 def test_the_sample_keeps_both_of_its_bounds(spark):

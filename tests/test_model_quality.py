@@ -103,9 +103,9 @@ def test_the_mean_covariate_forest_explains_most_of_the_variance(run):
     assert run("train_and_forecast_mean_covariates").test_r2.min() >= 0.75
 
 
-def test_the_three_most_important_features_do_not_depend_on_the_seed(spark, small_dir):
+def test_the_three_most_important_features_do_not_depend_on_the_seed(spark, data_root):
     learners = (replace(studies.IMPORTANCE_BOOSTING, seed=seed) for seed in (3, 7, 42))
-    rankings = (studies.rank_pm25_features(spark, small_dir, learner) for learner in learners)
+    rankings = (studies.rank_pm25_features(spark, f"{data_root}/sf0.1", one) for one in learners)
     assert len({frozenset(row.feature for row in ranked.take(3)) for ranked in rankings}) == 1
 
 
