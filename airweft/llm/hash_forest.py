@@ -1,108 +1,67 @@
-"""A forest of hash prefixes (Bawa et al., 2005) over one bounded shard of vectors.
+"""The arrays of a hash-prefix forest (Bawa et al., 2005), as one task sees them.
 
-A tree is the sorted array of its vectors' hash strings, one bit per random hyperplane, so the
-vectors under a prefix are one range of it. A query descends to its longest matching prefix and then
-ascends in all trees together. It stops when a vector as near as its k-th best so far would have
-been met with the wanted probability (Aumüller et al., 2019). Nothing caps the candidates: at the
-root they are the whole shard, and the answer is exact.
+A hash string has one bit per random hyperplane and is led by the number of its tree. A tree is the
+sorted array of its vectors' strings, so the vectors under any prefix are one range of it.
 """
 
+from typing import NamedTuple
+
 import numpy as np
 
 from airweft.llm.arrays import ranges
 
-HASH_BITS = 48
-QUERIES_PER_STEP = 32
-
-
-class HashForest:
-    """Finds the largest inner products among ``vectors``; ties go to the earlier row."""
-
-    def __init__(self, vectors: np.ndarray, trees: int, seed: int):
-        self.vectors, self.trees = vectors, trees
-        shape = trees, vectors.shape[1] + 1, HASH_BITS
-        self.planes = np.random.default_rng(seed).standard_normal(shape, np.float32)
-        # One more coordinate puts all vectors on a sphere, where inner products order like angles.
-        norms = np.linalg.norm(vectors, axis=1)
-        self.radius = norms.max()
-        lifted = np.column_stack([vectors / self.radius, np.sqrt(1 - (norms / self.radius) ** 2)])
-        strings = self._hash_strings(lifted)
-        order = np.argsort(strings, axis=1)
-        self.strings = np.take_along_axis(strings, order, 1).ravel()
-        self.rows = order.astype(np.int32).ravel()
-
-    def search(self, queries: np.ndarray, k: int, recall: float) -> tuple[np.ndarray, np.ndarray]:
-        """For each query, the rows of its ``k`` best vectors found and their inner products."""
-        k = min(k, len(self.vectors))
-        found = [
-            self._ascend(queries[start : start + QUERIES_PER_STEP], k, recall)
-            for start in range(0, len(queries), QUERIES_PER_STEP)
-        ]
-        rows, scores = zip(*found)
-        return np.concatenate(rows), np.concatenate(scores)
-
-    def _hash_strings(self, units: np.ndarray) -> np.ndarray:
-        """One row of strings per tree, each led by the tree's number."""
-        units = units.astype(np.float32)
-        packed = np.zeros((self.trees, len(units), 8), np.uint8)
-        for tree, planes in enumerate(self.planes):
-            packed[tree, :, 2:] = np.packbits(units @ planes > 0).reshape(len(units), -1)
-        numbers = np.arange(self.trees)[:, None] << HASH_BITS
-        return packed.view(">i8")[:, :, 0] | numbers
-
-    def _longest_match(self, strings: np.ndarray, places: np.ndarray) -> np.ndarray:
-        """For each query, the most leading bits that it shares with a vector in any tree."""
-        neighbours = (self.strings.take(places - step, mode="clip") for step in (0, 1))
-        difference = np.minimum(*(strings ^ neighbour for neighbour in neighbours)).min(1)
-        return HASH_BITS - np.frexp(difference)[1]
-
-    def _ascend(self, queries: np.ndarray, k: int, recall: float) -> tuple[np.ndarray, np.ndarray]:
-        norms = np.linalg.norm(queries, axis=1)
-        strings = self._hash_strings(np.pad(queries / norms[:, None], [(0, 0), (0, 1)])).T
-        low = np.searchsorted(self.strings, strings)
-        high, deepest = low.copy(), self._longest_match(strings, low)
-        best = _BestSoFar(self.vectors, queries, k)
-        is_open = np.ones(len(queries), bool)
-        for depth in range(deepest.max(), 0, -1) if recall < 1 else ():
-            active = np.flatnonzero(is_open & (deepest >= depth))
-            below = (1 << HASH_BITS - depth) - 1
-            wider_low = np.searchsorted(self.strings, strings[active] & ~below)
-            wider_high = np.searchsorted(self.strings, strings[active] | below, "right")
-            starts = np.hstack([wider_low, high[active]])
-            sizes = np.hstack([low[active] - wider_low, wider_high - high[active]])
-            low[active], high[active] = wider_low, wider_high
-            met = np.zeros((len(active), len(self.vectors)), bool)
-            rows = self.rows[ranges(starts.ravel(), sizes.ravel())]
-            met[np.repeat(np.arange(len(active)), sizes.sum(1)), rows] = True
-            best.consider(active, met)
-
-            cosines = np.clip(best.scores[:, -1] / (norms * self.radius), -1, 1)
-            same_prefix = (1 - np.arccos(cosines) / np.pi) ** depth
-            is_open &= (1 - same_prefix) ** self.trees > 1 - recall
-            if not is_open.any():
-                break
-        best.consider(np.flatnonzero(is_open), np.True_)
-        return best.rows, best.scores
-
-
-class _BestSoFar:
-    """The best ``k`` of the vectors that each query has met, each scored exactly and only once."""
-
-    def __init__(self, vectors: np.ndarray, queries: np.ndarray, k: int):
-        self.vectors, self.queries = vectors, queries
-        self.unseen = np.ones((len(queries), len(vectors)), bool)
-        self.rows = np.full((len(queries), k), len(vectors))
-        self.scores = np.full((len(queries), k), -np.inf)
-
-    def consider(self, queries: np.ndarray, met: np.ndarray) -> None:
-        fresh = self.unseen[queries] & met
-        self.unseen[queries] ^= fresh
-        for place in np.flatnonzero(fresh.any(1)):
-            query, rows = queries[place], np.flatnonzero(fresh[place])
-            # Unlike a matrix product, this gives equal vectors equal scores wherever they lie.
-            scores = np.einsum("ij,j->i", self.vectors.take(rows, 0), self.queries[query])
-            good = scores >= self.scores[query, -1]
-            rows = np.append(self.rows[query], rows[good])
-            scores = np.append(self.scores[query], scores[good])
-            order = np.lexsort((rows, -scores))[: self.rows.shape[1]]
-            self.rows[query], self.scores[query] = rows[order], scores[order]
+HASH_BITS = 32
+
+
+def hash_strings(vectors: np.ndarray, trees: int, seed: int, radius: float | None) -> np.ndarray:
+    """Each vector's string in each tree. Queries have no ``radius``.
+
+    For indexed vectors it is the largest norm among them. One more coordinate then puts them all
+    on a sphere, where their inner products with a query order like their angles to it.
+    """
+    units = vectors / (radius or np.linalg.norm(vectors, axis=1, keepdims=True))
+    lift = np.sqrt(np.maximum(0, 1 - np.square(units).sum(axis=1)))
+    units = np.column_stack([units, lift]).astype(np.float32)
+    shape = units.shape[1], trees * HASH_BITS
+    planes = np.random.default_rng(seed).standard_normal(shape, np.float32)
+    return np.packbits(units @ planes > 0, axis=1).view(">u4") | np.arange(trees) << HASH_BITS
+
+
+def longest_matches(tree: np.ndarray, strings: np.ndarray) -> np.ndarray:
+    """How many leading bits each string shares with two of a tree's, since one may be its own."""
+    padded = np.pad(tree, 2, constant_values=1 << 52)
+    around = padded[np.searchsorted(tree, strings)[:, None] + np.arange(4)]
+    differences = np.sort(around ^ strings[:, None])[:, 1]
+    return np.maximum(0, HASH_BITS - np.frexp(differences)[1])
+
+
+def prefix_ranges(trees: np.ndarray, strings: np.ndarray, depths) -> tuple[np.ndarray, np.ndarray]:
+    """Where the entries start and end that share so many leading bits with each string."""
+    below = (np.int64(1) << HASH_BITS - depths) - 1
+    return np.searchsorted(trees, strings & ~below), np.searchsorted(trees, (strings | below) + 1)
+
+
+class Shard(NamedTuple):
+    """Some vectors with their part of every tree: the sorted ``strings`` and whose they are."""
+
+    ids: np.ndarray
+    vectors: np.ndarray
+    strings: np.ndarray
+    owners: np.ndarray
+
+    @classmethod
+    def of(cls, ids: np.ndarray, vectors: np.ndarray, strings: np.ndarray) -> "Shard":
+        """The shard of vectors that have these ``hash_strings``."""
+        order = np.argsort(strings, axis=None)
+        return cls(ids, vectors, strings.take(order), (order // strings.shape[1]).astype(np.int32))
+
+    def candidates(self, strings: np.ndarray, depth: int) -> np.ndarray:
+        """The rows that share ``depth`` leading bits with a query's string in any tree."""
+        starts, ends = prefix_ranges(self.strings, strings, depth)
+        is_met = np.zeros(len(self.ids), bool)
+        is_met[self.owners[ranges(starts, ends - starts)]] = True
+        return np.flatnonzero(is_met)
+
+    def scores(self, rows: np.ndarray, query: np.ndarray) -> np.ndarray:
+        """Inner products. Unlike a matrix product, this scores equal vectors alike anywhere."""
+        return np.einsum("ij,j->i", self.vectors.take(rows, 0), query)

@@ -1,29 +1,44 @@
-"""Approximate nearest neighbours by inner product, with a hash-prefix forest per shard."""
+"""Approximate nearest neighbours by inner product, with a hash-prefix forest.
+
+A query descends to its longest matching prefixes, and then ascends in all trees together, in rounds
+over the queries that are still open. It stops when a vector as near as its k-th best would have
+been met with the wanted probability (Aumüller et al., 2019). Nothing caps the candidates: at the
+root they are all vectors, and the answer is exact.
+
+Queries with close neighbours stop at long prefixes and visit a few shards, so their work grows with
+the number of rows alone. Queries that are far from everything must ascend to prefixes which every
+shard has, and pass through all of them in blocks.
+"""
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airweft.llm.arrays import flattened
-from airweft.llm.hash_forest import HashForest
+from airweft.functions.scalars import double
+from airweft.llm.forest_index import COMMON_DEPTH, ForestIndex, with_strings
+from airweft.llm.tables import Store, scratch_tables
+from airweft.operators.frames import derive, project, summarise, union_all
 from airweft.session import materialize
 
 USABLE = """
     vec_id IS NOT NULL AND exists(embedding, x -> x != 0)
     AND forall(embedding, x -> x IS NOT NULL AND abs(x) < double('inf'))"""
-TASK = ("dimensions", "shard", "block")
+# A query ascends halfway to the depth that it seems to need, and this many last levels at once.
+LAST_LEVELS = 4
+
+_NORM = "sqrt(aggregate(embedding, 0D, (sum, x) -> sum + double(x) * x))"
+_RESULT = "query_id long, rank int, vec_id long, score double"
 
 
 @dataclass(frozen=True)
 class Search:
     """Each true neighbour is found with a probability of at least ``recall``; 1 is exact.
 
-    A task holds one shard and one block of queries. Both are bounded by ``task_numbers``, counting
-    a vector's components and its hash string in each of the ``trees``.
+    A task holds one piece of the forest and one block of queries. Both are bounded by
+    ``task_numbers``, counting a vector's components and its hash string in each of the ``trees``.
     """
 
     k: int = 20
@@ -36,37 +51,42 @@ class Search:
         if self.k < 1 or not 0 < self.recall <= 1 or not 0 < self.trees < 1 << 15:
             raise ValueError("A search needs k >= 1, a recall in (0, 1] and 1 to 32767 trees.")
 
+    def sufficient_depth(self, cosine: str) -> str:
+        """The longest prefix that a vector at this angle shares in some tree often enough."""
+        per_tree = math.log(1 - (1 - self.recall) ** (1 / self.trees))
+        per_bit = f"ln(1 - acos(greatest(-0.999999D, least(0.999999D, {cosine}))) / pi())"
+        return f"int({double(per_tree)} / {per_bit})"
+
 
 def nearest_neighbours(
     queries: DataFrame, vectors: DataFrame, search: Search = Search()
 ) -> DataFrame:
     """``query_id, rank, vec_id, score``: each query's ``k`` largest inner products found.
 
-    Both tables have ``vec_id`` and ``embedding``; other columns are ignored. Every vector is
-    indexed. Shards are dealt by id, so copies of one vector spread evenly, and every block of
-    queries visits every shard. Scores are exact, in double precision, and ties go to the smaller
-    ``vec_id``. A query never finds its own id.
+    Both tables have ``vec_id`` and ``embedding``; other columns are ignored. Scores are exact, in
+    double precision, and ties go to the smaller ``vec_id``. A query never finds its own id. Every
+    vector is indexed, and one with many copies under the k + 1 ids that can win such a tie.
 
     Rows without an id take no part, nor do vectors that are null, empty or zero or that hold a null
     or non-finite component. Of rows that share an id, the greatest vector counts. Vectors of
     different lengths are never compared, and an empty table gives an empty result.
     """
-    vectors, shards = _dealt(vectors, "shard", search)
-    queries, blocks = _dealt(queries, "block", search)
-    vectors = vectors.withColumn("block", F.expr(f"explode(sequence(0L, {blocks - 1}L))"))
-    queries = queries.withColumn("shard", F.expr(f"explode(sequence(0L, {shards - 1}L))"))
-    found = (
-        queries.groupBy(*TASK)
-        .cogroup(vectors.groupBy(*TASK))
-        .applyInArrow(
-            lambda block, shard: _search_shard(block, shard, search),
-            "query_id long, vec_id long, score double",
-        )
-    )
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(
-        F.col("rank") <= search.k
-    )
+    spark = vectors.sparkSession
+    with scratch_tables(spark) as store:
+        index = index_vectors(vectors, search, store)
+        queries = with_strings(_usable(queries), search.trees, search.seed)
+        queries = store(queries.withColumnRenamed("vec_id", "query_id"))
+        found = [spark.createDataFrame([], _RESULT), *_ascend(queries, index, search, store)]
+        return materialize(union_all(found))
+
+
+def index_vectors(vectors: DataFrame, search: Search, store: Store) -> ForestIndex:
+    """The forest of a table's usable vectors, in the tables of ``store``."""
+    turn = "row_number() OVER (PARTITION BY embedding ORDER BY vec_id)"
+    vectors = store(derive(_usable(vectors), turn=turn).where(f"turn <= {search.k + 1}"))
+    radius = vectors.agg(F.max("norm")).first()[0] or 1.0
+    hashed = with_strings(vectors.drop("turn", "norm"), search.trees, search.seed, radius)
+    return ForestIndex.build(store(hashed), radius, search.task_numbers, store)
 
 
 def measure_recall(queries: DataFrame, vectors: DataFrame, search: Search = Search()) -> float:
@@ -77,27 +97,37 @@ def measure_recall(queries: DataFrame, vectors: DataFrame, search: Search = Sear
     return hits.selectExpr("coalesce(avg(coalesce(hit, 0)), 1D)").first()[0]
 
 
-def _dealt(rows: DataFrame, part: str, search: Search) -> tuple[DataFrame, int]:
-    """The usable rows with the number of their part, and how many parts there are."""
-    usable = rows.selectExpr("bigint(vec_id) AS vec_id", "embedding").where(USABLE)
-    usable = usable.groupBy("vec_id").agg(F.max("embedding").alias("embedding"))
-    usable = materialize(usable.withColumn("dimensions", F.size("embedding")))
-    numbers = usable.agg(F.sum(F.col("dimensions") + search.trees)).first()[0] or 1
-    parts = math.ceil(numbers / search.task_numbers)
-    return usable.withColumn(part, F.pmod(F.xxhash64("vec_id"), F.lit(parts))), parts
-
-
-def _search_shard(block: pa.Table, shard: pa.Table, search: Search) -> pa.Table:
-    query_ids, ids, scores = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
-    if block.num_rows and shard.num_rows:
-        block, shard = block.sort_by("vec_id"), shard.sort_by("vec_id")
-        forest = HashForest(_matrix(shard), search.trees, search.seed)
-        rows, scores = forest.search(_matrix(block), search.k + 1, search.recall)
-        ids = shard["vec_id"].to_numpy()[rows]
-        query_ids = np.broadcast_to(block["vec_id"].to_numpy()[:, None], ids.shape)
-    other = ids != query_ids
-    return pa.table({"query_id": query_ids[other], "vec_id": ids[other], "score": scores[other]})
-
-
-def _matrix(rows: pa.Table) -> np.ndarray:
-    return flattened(rows["embedding"]).astype(np.float64).reshape(rows.num_rows, -1)
+def _usable(rows: DataFrame) -> DataFrame:
+    usable = project(rows, "embedding", vec_id="bigint(vec_id)").where(USABLE)
+    usable = summarise(usable, ["vec_id"], embedding="max(embedding)")
+    return derive(usable, dimensions="size(embedding)", norm=_NORM)
+
+
+def _ascend(
+    queries: DataFrame, index: ForestIndex, search: Search, store: Store
+) -> Iterator[DataFrame]:
+    """Round by round, the neighbours of the queries that have ascended far enough."""
+    start = "coalesce(depth, 0)" if search.recall < 1 else "0"
+    queries = queries.join(index.descend(queries), "query_id", "left")
+    queries = store(derive(queries, depth=start, floor="double('-inf')"))
+    sufficient = search.sufficient_depth(f"try_divide(floor, norm * {double(index.radius)})")
+    while counts := dict(queries.groupBy(F.col("depth") > COMMON_DEPTH).count().collect()):
+        visits = []
+        if True in counts:
+            routes = store(index.routes(queries.where(f"depth > {COMMON_DEPTH}")))
+            visits.append(queries.join(routes, "query_id"))
+        if False in counts:
+            visits.append(index.tours(queries.where(f"depth <= {COMMON_DEPTH}"), counts[False]))
+        best = _best_per_query(index.score(union_all(visits), search.k), search.k)
+        scored = store(queries.join(best, "query_id", "left"))
+        scored = derive(scored, floor=f"coalesce(get(best, {search.k - 1}).score, floor)")
+        scored = derive(scored, needed=f"if(array_size(best) = {search.k}, {sufficient}, 0)")
+        yield scored.where("depth <= needed").selectExpr("query_id", "inline(best)")
+        depth = f"if(depth - needed > {LAST_LEVELS}, int((depth + needed) / 2), needed)"
+        queries = derive(scored.where("depth > needed"), depth=depth).drop("best", "needed")
+
+
+def _best_per_query(found: DataFrame, k: int) -> DataFrame:
+    rank = "row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)"
+    best = "sort_array(collect_list(struct(rank, vec_id, score)))"
+    return summarise(derive(found, rank=rank).where(f"rank <= {k}"), ["query_id"], best=best)

@@ -3,7 +3,9 @@
 import numpy as np
 import pytest
 
-from airweft.llm import hash_forest, queries
+from airweft.llm import queries
+from airweft.llm.forest_index import ForestIndex
+from airweft.llm.hash_forest import HASH_BITS, Shard, hash_strings, longest_matches
 from airweft.llm.neighbours import Search, measure_recall, nearest_neighbours
 from tests.llm.corpus import table_rows
 from tests.support import INF, NAN, frame, records
@@ -15,6 +17,13 @@ def table(spark, rows):
     return vectors.selectExpr("*", "'x' AS score", "'x' AS shard", "'x' AS dimensions")
 
 
+def clusters(count: int) -> np.ndarray:
+    """Unit vectors, 40 around each of so many centres."""
+    rng = np.random.default_rng(17)
+    matrix = rng.normal(size=(count, 32)).repeat(40, 0) + rng.normal(0, 0.2, (40 * count, 32))
+    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+
+
 def test_recall_holds_over_several_shards_with_uneven_norms(spark):
     rng = np.random.default_rng(16)
     matrix = rng.normal(size=(1500, 16)) * rng.lognormal(0, 0.5, (1500, 1))
@@ -36,23 +45,67 @@ def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     ]
 
 
-def test_clustered_vectors_need_few_candidates(monkeypatch):
-    rng, seen = np.random.default_rng(17), []
-    matrix = rng.normal(size=(100, 32)).repeat(40, 0) + rng.normal(0, 0.2, (4000, 32))
-    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
-    keeper = hash_forest._BestSoFar
-    monkeypatch.setattr(hash_forest, "_BestSoFar", lambda *a: seen.append(keeper(*a)) or seen[-1])
-    rows, _ = hash_forest.HashForest(matrix, 16, seed=0).search(matrix[::125], 10, 0.9)
+def test_clustered_vectors_need_few_candidates():
+    matrix = clusters(100)
+    shard = Shard.of(np.arange(len(matrix)), matrix, hash_strings(matrix, 16, 0, radius=1.0))
+    met = [shard.candidates(strings, 20) for strings in hash_strings(matrix[::125], 16, 0, None)]
     truth = np.argsort(-matrix[::125] @ matrix.T)[:, :10]
-    assert np.mean([np.isin(best, found) for best, found in zip(truth, rows)]) >= 0.9
-    assert seen[0].unseen.mean() > 0.97
+    assert np.mean([np.isin(best, found) for best, found in zip(truth, met)]) >= 0.9
+    assert np.mean(list(map(len, met))) < 0.03 * len(matrix)
+
+
+def test_matches_and_candidates_are_those_of_comparing_all_strings():
+    matrix = np.random.default_rng(19).normal(size=(300, 4))
+    strings = hash_strings(matrix, 3, 0, np.linalg.norm(matrix, axis=1).max())
+    shard = Shard.of(np.arange(len(matrix)), matrix, strings)
+    for own in hash_strings(matrix[:20], 3, 0, None):
+        shared = np.array([[HASH_BITS - int(x).bit_length() for x in row] for row in strings ^ own])
+        assert longest_matches(shard.strings, own).tolist() == np.sort(shared, 0)[-2].tolist()
+        for depth in range(HASH_BITS + 1):
+            expected = np.flatnonzero(shared.max(axis=1) >= depth)
+            assert shard.candidates(own, depth).tolist() == expected.tolist()
+
+
+def test_on_clustered_vectors_the_visits_grow_with_the_rows_and_not_their_square(
+    spark, monkeypatch
+):
+    score, visits = ForestIndex.score, []
 
+    def counted(index, rows, k):
+        visits[-1] += rows.count()
+        return score(index, rows, k)
 
-def test_a_pile_of_copies_is_ranked_by_row():
-    matrix = np.random.default_rng(18).normal(size=(3000, 33))
+    monkeypatch.setattr(ForestIndex, "score", counted)
+    for matrix in (clusters(100), clusters(400)):
+        visits.append(0)
+        vectors = table(spark, enumerate(matrix.tolist()))
+        search = Search(k=10, task_numbers=10_000)
+        found = nearest_neighbours(vectors.where("vec_id % 40 = 0"), vectors, search)
+        ids = np.reshape([row["vec_id"] for row in records(found, "query_id", "rank")], (-1, 10))
+        truth = np.argsort(-matrix[::40] @ matrix.T)[:, 1:11]
+        assert np.mean([np.isin(best, own) for best, own in zip(truth, ids)]) >= 0.9
+    assert visits[1] < 6 * visits[0] and visits[1] < 15 * len(ids)
+
+
+def test_piles_of_copies_and_near_copies_are_ranked_exactly_over_many_tasks(spark):
+    rng = np.random.default_rng(18)
+    matrix = rng.normal(size=(1500, 33)).astype(np.float32)
     matrix[::3] = 3 * matrix[0]
-    rows, _ = hash_forest.HashForest(matrix, 8, seed=0).search(matrix[:1], 20, 0.9)
-    assert rows.tolist() == [[*range(0, 60, 3)]]
+    matrix[1::3] = -matrix[0] + rng.normal(0, 0.001, (500, 33))
+    vectors = table(spark, enumerate(matrix.tolist()))
+    search = Search(trees=8, task_numbers=400)
+    found = nearest_neighbours(vectors.where("vec_id % 3 < 2 AND vec_id < 90"), vectors, search)
+    scores = np.einsum("ik,jk->ij", matrix[:90], matrix, dtype=float)
+    np.fill_diagonal(scores, -INF)
+    truth = np.argsort(-scores, kind="stable")[np.arange(90) % 3 < 2, :20]
+    assert [row["vec_id"] for row in records(found, "query_id", "rank")] == truth.ravel().tolist()
+
+
+def test_without_queries_or_without_vectors_nothing_is_found(spark):
+    some, none = table(spark, [(1, [1, 2]), (2, [2, 1])]), table(spark, [])
+    for asked, indexed in ((some, none), (none, some)):
+        found = nearest_neighbours(asked, indexed)
+        assert found.isEmpty() and found.columns == ["query_id", "rank", "vec_id", "score"]
 
 
 def test_the_query_reaches_its_recall_with_exact_scores(spark, small_dir):
