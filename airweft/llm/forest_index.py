@@ -9,18 +9,18 @@ Queries are rows of ``query_id``, ``dimensions``, ``embedding`` and ``strings``.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from airweft.llm.arrays import by_bucket, flattened, opens_run
-from airweft.llm.hash_forest import HASH_BITS, Shard, hash_strings, longest_matches, prefix_ranges
+from airweft.llm.hash_forest import HASH_BITS, Shard, longest_matches, prefix_ranges
 from airweft.llm.tables import Store, with_group_values
 from airweft.models.shipping import from_lists, to_lists
 from airweft.operators.frames import derive, project, summarise, union_all
@@ -62,11 +62,11 @@ class ForestIndex:
         return cls(shards, branches, bits, radius, task_numbers)
 
     def descend(self, queries: DataFrame) -> DataFrame:
-        """Per ``query_id``, the ``depth`` that its longest match reaches in three trees of four."""
+        """Per ``query_id``, the ``depth`` that its longest match reaches in half of the trees."""
         matches = self._at_branches(derive(queries, depth=HASH_BITS)).applyInArrow(
             _descended, "query_id long, depth int"
         )
-        return summarise(matches, ["query_id"], depth="int(percentile(depth, 0.25))")
+        return summarise(matches, ["query_id"], depth="int(median(depth))")
 
     def routes(self, queries: DataFrame) -> DataFrame:
         """Each ``query_id`` with every ``shard`` that has one of its prefixes of ``depth`` bits."""
@@ -114,21 +114,19 @@ class ForestIndex:
         return rows.drop("who", "blocks", "parts", "own", "other").groupBy(*keys, "block", "part")
 
 
-def with_strings(rows: DataFrame, trees: int, seed: int, radius: float | None = None) -> DataFrame:
-    """Adds the ``hash_strings`` of each ``embedding``."""
+def hashed_embeddings(hasher: Callable[[np.ndarray], np.ndarray]) -> Column:
+    """For each ``embedding``, its row of what ``hasher`` makes of a matrix of equally long ones."""
 
     @F.arrow_udf("array<long>")
     def hashed(embeddings: pa.Array) -> pa.Array:
         lengths = pc.list_value_length(embeddings).to_numpy()
-        strings = np.empty((len(lengths), trees), np.int64)
-        for length in np.unique(lengths):
-            alike = np.flatnonzero(lengths == length)
-            for step in np.array_split(alike, math.ceil(len(alike) / _ROWS_PER_STEP)):
-                vectors = from_lists(embeddings.take(step)).astype(float)
-                strings[step] = hash_strings(vectors, trees, seed, radius)
-        return to_lists(strings)
-
-    return rows.withColumn("strings", hashed("embedding"))
+        order = np.argsort(lengths)
+        cuts = np.flatnonzero(opens_run(lengths[order], np.arange(len(order)) // _ROWS_PER_STEP))
+        steps = (from_lists(embeddings.take(rows)) for rows in np.split(order, cuts[1:]))
+        hashes = np.vstack([hasher(vectors.astype(float)) for vectors in steps])
+        return to_lists(hashes[np.argsort(order)])
+
+    return hashed("embedding")
 
 
 def _packed_shards(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:

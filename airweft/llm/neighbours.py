@@ -13,12 +13,14 @@ shard has, and pass through all of them in blocks.
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airweft.functions.scalars import double
-from airweft.llm.forest_index import COMMON_DEPTH, ForestIndex, with_strings
+from airweft.llm.forest_index import COMMON_DEPTH, ForestIndex, hashed_embeddings
+from airweft.llm.hash_forest import hash_strings
 from airweft.llm.tables import Store, scratch_tables
 from airweft.operators.frames import derive, project, summarise, union_all
 from airweft.session import materialize
@@ -26,9 +28,11 @@ from airweft.session import materialize
 USABLE = """
     vec_id IS NOT NULL AND exists(embedding, x -> x != 0)
     AND forall(embedding, x -> x IS NOT NULL AND abs(x) < double('inf'))"""
-# A query ascends halfway to the depth that it seems to need, and this many last levels at once.
-LAST_LEVELS = 4
 
+# A query ascends halfway to the depth that it seems to need, and the last few levels at once. It
+# tries the shortest prefixes that spare it most shards before those that all shards have.
+_NEXT_DEPTH = f"""greatest(if(depth - needed > 4, int((depth + needed) / 2), needed),
+                           if(depth > {COMMON_DEPTH + 1}, {COMMON_DEPTH + 1}, 0))"""
 _NORM = "sqrt(aggregate(embedding, 0D, (sum, x) -> sum + double(x) * x))"
 _RESULT = "query_id long, rank int, vec_id long, score double"
 
@@ -51,6 +55,11 @@ class Search:
         if self.k < 1 or not 0 < self.recall <= 1 or not 0 < self.trees < 1 << 15:
             raise ValueError("A search needs k >= 1, a recall in (0, 1] and 1 to 32767 trees.")
 
+    def strings(self, radius: float | None = None) -> Column:
+        """The hash strings of each ``embedding``; without a ``radius``, as a query."""
+        hasher = partial(hash_strings, trees=self.trees, seed=self.seed, radius=radius)
+        return hashed_embeddings(hasher)
+
     def sufficient_depth(self, cosine: str) -> str:
         """The longest prefix that a vector at this angle shares in some tree often enough."""
         per_tree = math.log(1 - (1 - self.recall) ** (1 / self.trees))
@@ -74,7 +83,7 @@ def nearest_neighbours(
     spark = vectors.sparkSession
     with scratch_tables(spark) as store:
         index = index_vectors(vectors, search, store)
-        queries = with_strings(_usable(queries), search.trees, search.seed)
+        queries = _usable(queries).withColumn("strings", search.strings())
         queries = store(queries.withColumnRenamed("vec_id", "query_id"))
         found = [spark.createDataFrame([], _RESULT), *_ascend(queries, index, search, store)]
         return materialize(union_all(found))
@@ -85,7 +94,7 @@ def index_vectors(vectors: DataFrame, search: Search, store: Store) -> ForestInd
     turn = "row_number() OVER (PARTITION BY embedding ORDER BY vec_id)"
     vectors = store(derive(_usable(vectors), turn=turn).where(f"turn <= {search.k + 1}"))
     radius = vectors.agg(F.max("norm")).first()[0] or 1.0
-    hashed = with_strings(vectors.drop("turn", "norm"), search.trees, search.seed, radius)
+    hashed = vectors.withColumn("strings", search.strings(radius))
     return ForestIndex.build(store(hashed), radius, search.task_numbers, store)
 
 
@@ -123,8 +132,7 @@ def _ascend(
         scored = derive(scored, floor=f"coalesce(get(best, {search.k - 1}).score, floor)")
         scored = derive(scored, needed=f"if(array_size(best) = {search.k}, {sufficient}, 0)")
         yield scored.where("depth <= needed").selectExpr("query_id", "inline(best)")
-        depth = f"if(depth - needed > {LAST_LEVELS}, int((depth + needed) / 2), needed)"
-        queries = derive(scored.where("depth > needed"), depth=depth).drop("best", "needed")
+        queries = derive(scored.where("depth > needed"), depth=_NEXT_DEPTH).drop("best", "needed")
 
 
 def _best_per_query(found: DataFrame, k: int) -> DataFrame:
