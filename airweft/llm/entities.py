@@ -54,7 +54,7 @@ KEY_PREFIX = "AKIA|gh[pousr]_|[ps]k_(?:live|test)_|xox[abp]-"
 WEB_TOKEN = r"eyJ[\w-]{8,}+\.[\w-]{8,}+\.[\w-]{8,}+"
 # An assigned secret is quoted, or runs to the next blank and is more than a plain word.
 SECRET_VALUE = (
-    r"""(?<=")[^"\n]{6,256}+"|(?<=')[^'\n]{6,256}+'"""
+    r"""(?<=")[^"\n]{6,256}+(?="|$)|(?<=')[^'\n]{6,256}+(?='|$)"""
     r"""|(?=[\p{L}_+/-]{0,64}+[^\s\p{L}.,;:!?)"']|\S{0,64}\d)\S{5,}[^\s.,;:)"']"""
 )
 
