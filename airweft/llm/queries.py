@@ -7,6 +7,7 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airweft.errors import AirweftError
 from airweft.llm import (
     jaccard,
     mixing,
@@ -76,9 +77,12 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page as read back from WARC files in which copies revisit the first response."""
-    folder = temporary_folder(spark, "archives")
-    warc.write_archives(read_table(spark, data_dir, "pages"), folder, datetime.now(timezone.utc))
-    return warc.read_index(spark, folder).drop("url")
+    pages, folder = read_table(spark, data_dir, "pages"), temporary_folder(spark, "archives")
+    n_written = warc.write_archives(pages, folder, datetime.now(timezone.utc))
+    index = warc.read_index(spark, folder).drop("url")
+    if (n_read := index.count()) != n_written:
+        raise AirweftError(f"{folder} holds {n_read} of {n_written} records; is it shared?")
+    return index
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

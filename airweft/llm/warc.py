@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from airweft.llm.tables import with_group_values
 from airweft.llm.warc_files import MAX_FILE_BYTES, read_records, write_records
+from airweft.operators.frames import summarise, union_all
 from airweft.session import materialize
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -16,6 +17,7 @@ REPEATS_PER_RUN = 100_000
 HTTP_HEAD = (
     "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 )
+_PRECEDENCE = "struct(page_id IS NULL AS lacks_id, page_id, record_id, url)"
 
 
 def write_archives(
@@ -28,8 +30,8 @@ def write_archives(
     """Write a record with fresh headers per ``page_id, url, html``; returns their number.
 
     Of pages with equal payloads of at least ``min_revisit_bytes``, the smallest ``page_id`` is the
-    response and the others revisit it. Only headers are shuffled by payload digest, with partial
-    aggregates and salts, so a page with countless copies is no hot spot.
+    response and the others revisit it. Revisits are made from headers alone, which are shuffled by
+    payload digest with partial aggregates and salts, so countless copies are no hot spot.
 
     A null ``html`` is an empty payload, a long one is stored whole, and a null ``url`` is written
     as ``about:blank``; white space and control codes in one are percent-encoded. A null ``page_id``
@@ -42,13 +44,15 @@ def write_archives(
     is_large = F.col("size") >= min_revisit_bytes
     headers = captures.withColumn("payload", F.when(~is_large, F.col("payload")))
     headers = materialize(headers.groupBy(*captures.columns).count())
-    originals = materialize(_originals(headers.where(is_large)))
-
-    revisits = originals.where("record_id != original.record_id")
-    firsts = captures.dropDuplicates(["record_id"]).join(revisits, "record_id", "left")
-    repeats = _repeats(headers.where("count > 1").join(originals, "record_id", "left"))
-    # Shuffling by record id and sorting give every attempt of a task the same rows in one order.
-    records = firsts.unionByName(repeats).sortWithinPartitions("record_id")
+    small, shared = headers.where(~is_large), materialize(_with_originals(headers.where(is_large)))
+    parts = (
+        _responses(captures.where(is_large)),
+        small,
+        shared.where("record_id != original.record_id"),
+        _repeats(union_all([small, shared]).where("count > 1")),
+    )
+    # Every part is stored or shuffled by key, so each attempt of a task sorts the same rows.
+    records = union_all(parts).sortWithinPartitions("record_id")
     head = F.format_string(HTTP_HEAD, "size").cast("binary")
     block = F.when(F.col("original").isNull(), F.concat(head, "payload")).otherwise(head)
     return write_records(
@@ -122,12 +126,18 @@ def _record_id(*parts: Column | str) -> Column:
     return F.concat(F.lit("<urn:uuid:"), uuid, F.lit(">"))
 
 
-def _originals(headers: DataFrame) -> DataFrame:
-    """For each record whose payload occurs more than once, the first record with that payload."""
-    first = F.expr("min(struct(page_id IS NULL, page_id, record_id, url))").alias("original")
-    copies = F.sum("count").alias("copies")
-    shared = with_group_values(headers, ["digest"], "record_id", first, copies, having="copies > 1")
-    return shared.select("record_id", "original")
+def _with_originals(headers: DataFrame) -> DataFrame:
+    """The headers whose payload occurs more than once, each with the first of its records."""
+    first, copies = F.expr(f"min({_PRECEDENCE}) AS original"), F.sum("count").alias("copies")
+    return with_group_values(headers, ["digest"], "record_id", first, copies, having="copies > 1")
+
+
+def _responses(captures: DataFrame) -> DataFrame:
+    """The first record of each payload. A task sends a payload on once, however often it has it."""
+    firsts = summarise(
+        captures, ["digest", "size"], first=f"min({_PRECEDENCE})", payload="any_value(payload)"
+    )
+    return firsts.select("digest", "size", "first.*", "payload")
 
 
 def _repeats(headers: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ import itertools
 import zlib
 from collections.abc import Iterator
 from typing import BinaryIO
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -39,10 +40,10 @@ def write_records(records: DataFrame, folder: str, max_file_bytes: int = MAX_FIL
     if file_system.exists(located):
         raise AirweftError(f"{folder} exists already; archives go to a new folder.")
     file_system.mkdirs(located)
-    uri = file_system.makeQualified(located).toUri().toASCIIString().replace("s3a://", "s3://", 1)
+    qualified = file_system.makeQualified(located).toString()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = fs.FileSystem.from_uri(uri)
+        store, root = _store_of(qualified)
         task, count = TaskContext.get(), 0
         members = _numbered_members(batches, max_file_bytes)
         for number, run in itertools.groupby(members, key=lambda member: member[0]):
@@ -64,10 +65,11 @@ def write_records(records: DataFrame, folder: str, max_file_bytes: int = MAX_FIL
 def read_records(spark: SparkSession, folder: str) -> DataFrame:
     """``file``, ``fields`` by lower-case name, and ``block`` of each record in a folder's archives.
 
-    Files may be plain or compressed. A damaged or cut-off record fails the read.
+    Files may be plain or compressed, and of any size: a task holds a few records of one at a time.
+    A damaged or cut-off record fails the read.
     """
     files = spark.read.format("binaryFile").load(folder, pathGlobFilter="*.{warc,warc.gz}")
-    return files.select("path", "content").mapInArrow(_parse_files, RECORD_SCHEMA)
+    return files.select("path").mapInArrow(_parse_files, RECORD_SCHEMA)
 
 
 def parse_records(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
@@ -101,14 +103,23 @@ def _numbered_members(
             written += len(record)
 
 
+def _store_of(path: str) -> tuple[fs.FileSystem, str]:
+    return fs.FileSystem.from_uri(quote(path, safe="/:@").replace("s3a://", "s3://", 1))
+
+
+def _streamed_records(path: str) -> Iterator[tuple[dict[str, str], bytes]]:
+    store, name = _store_of(path)
+    with io.BufferedReader(store.open_input_file(name), BATCH_BYTES) as stream:
+        if stream.peek(2).startswith(GZIP_MAGIC):
+            stream = io.BufferedReader(gzip.GzipFile(fileobj=stream), 1 << 20)
+        yield from parse_records(stream)
+
+
 def _parse_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows, size, schema = [], 0, pa.schema(RECORD_TYPES)
     for batch in batches:
-        for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-            stream = io.BufferedReader(io.BytesIO(content.as_py()))
-            if stream.peek(2).startswith(GZIP_MAGIC):
-                stream = io.BufferedReader(gzip.GzipFile(fileobj=stream), 1 << 20)
-            for fields, block in parse_records(stream):
+        for path in batch["path"].to_pylist():
+            for fields, block in _streamed_records(path):
                 rows.append((path, list(fields.items()), block))
                 size += len(block) + 1024
                 if size >= BATCH_BYTES:
