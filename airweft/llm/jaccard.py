@@ -115,9 +115,8 @@ def _join(
     texts = identified_texts(docs)
     profiles = store(shingle_profiles(texts, similarity.shingle_words, similarity.ratio))
     sets = profiles.where("set_digest IS NOT NULL")
-    # A set has at most one row per chunk here, however many copies of it there are.
-    class_id = F.min("doc_id").over(Window.partitionBy("set_digest")).alias("class_id")
-    classes = store(sets.select("copy_of", class_id))
+    classes = with_group_values(sets, ["set_digest"], "doc_id", F.min("doc_id").alias("class_id"))
+    classes = store(classes.select("copy_of", "class_id"))
     representatives = sets.join(classes.where("copy_of = class_id"), "copy_of", "semi")
 
     def compared(placed: DataFrame) -> DataFrame:
