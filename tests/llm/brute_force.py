@@ -3,17 +3,28 @@
 import hashlib
 import heapq
 import itertools
+import math
 import re
 import string
 from collections import Counter
 from fractions import Fraction
 from operator import eq, itemgetter
 
+import xxhash
+
 from tests.llm.corpus import words_of
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 
+def xxhash64(*parts: bytes) -> int:
+    """Spark's function of that name, which seeds each part's hash with that of the one before."""
+    value = 42
+    for part in parts:
+        value = xxhash.xxh64_intdigest(part, value)
+    return value - (value >> 63 << 64)
+
+
 def windows(words: list[str], length: int) -> list[tuple]:
     return [tuple(words[start : start + length]) for start in range(len(words) - length + 1)]
 
@@ -65,6 +76,29 @@ def base_counts(text: str | None) -> dict[str, int]:
     }
 
 
+def all_counts(text: str | None) -> dict[str, int]:
+    words, characters = words_of(text), Counter(text or "")
+    kinds = {
+        "n_capitals": string.ascii_uppercase,
+        "n_digits": string.digits,
+        "n_stops": ".,;:",
+        "n_exclamations": "!?",
+    }
+    return base_counts(text) | {
+        "n_distinct_words": len(set(words)),
+        "n_doubled_words": sum(map(eq, words, words[1:])),
+        "n_lines": sum(bool(words_of(line)) for line in (text or "").split("\n")),
+        **{name: sum(characters[one] for one in kind) for name, kind in kinds.items()},
+    }
+
+
+def binomial_tail(successes: int, trials: int, chance: Fraction) -> Fraction:
+    return sum(
+        math.comb(trials, k) * chance**k * (1 - chance) ** (trials - k)
+        for k in range(successes + 1)
+    )
+
+
 def capped_targets(sizes: dict, weights: dict, share: float, cap: int) -> dict:
     targets, budget, still_open = {}, share * sum(sizes.values()), set(sizes)
     while still_open:

@@ -1,12 +1,17 @@
 """Text statistics, the rule ensemble and the risk-controlled rules. The junk texts are made up."""
 
+import itertools
 import math
 import random
 import zlib
+from collections import Counter
 from fractions import Fraction
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from airweft.llm import quality_classifier, quality_rules, queries, rule_fit
@@ -14,7 +19,7 @@ from airweft.llm.labelled import binary_labels
 from airweft.llm.statistics import MEASURES, text_statistics
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, documents, labels_of, prose, table_rows, words_of
-from tests.support import frame, records
+from tests.support import assert_same_rows, frame, land, records
 
 
 def with_symbols(rng: random.Random, share: float) -> str:
@@ -36,6 +41,55 @@ def test_base_counts_equal_brute_force(spark):
     assert [row["kept"] for row in found[-3:]] == [False, True, False]
 
 
+def test_all_counts_of_the_classifier_equal_brute_force(spark):
+    rng, fragments = random.Random(20), [*"aAZ7é.;!?# \t\n", " a ", " a a", "\r\n"]
+    texts = ["".join(rng.choices(fragments, k=rng.randrange(300))) for _ in range(200)] + ODD_TEXTS
+    found = records(text_statistics(documents(spark, texts)), "doc_id")
+    assert found == [{"doc_id": n, **brute_force.all_counts(text)} for n, text in enumerate(texts)]
+
+
+def test_rungs_and_verdicts_equal_plain_binomial_tests(spark, monkeypatch):
+    rng, ladder = random.Random(21), [500, *range(135, 35, -5)]
+    monkeypatch.setattr(quality_rules, "_propose_ladder", lambda *_: {"symbol_share": ladder})
+    rows = []
+    for lang, typical in (("en", 8), ("de", 26), ("fr", 40), (None, 400)):
+        for count in [int(rng.expovariate(1 / typical)) % 400 for _ in range(400)]:
+            characters = rng.sample(["#"] * count + rng.choices("abcdefg", k=512 - count), 512)
+            text = " ".join(map("".join, itertools.batched(characters, 8)))
+            rows.append({"doc_id": len(rows), "lang": lang, "text": text})
+    control = quality_rules.RiskControl(rules=["symbol_share"])
+    unlabelled = [rows[0], rows[1] | {"doc_id": None}]
+    docs, labels = documents(spark, rows + unlabelled), dict.fromkeys(range(len(rows)), 1)
+    screening = quality_rules.screen_documents(docs, labels_of(spark, labels), control=control)
+
+    def passes(row: dict, rung: int) -> bool:
+        return Fraction(row["text"].count("#"), 512) <= Fraction(ladder[rung], 500)
+
+    rungs = {}
+    for lang, own in itertools.groupby(rows, itemgetter("lang")):
+        tested, rungs[lang] = [r for r in own if brute_force.xxhash64(r["text"].encode()) % 2], 0
+        for rung in range(1, len(ladder)):
+            rejected = sum(not passes(row, rung) for row in tested)
+            if brute_force.binomial_tail(rejected, len(tested), Fraction(1, 20)) > 0.05 / 4:
+                break
+            rungs[lang] = rung
+    assert dict(screening.certificates.select("stratum", "rung").collect()) == rungs
+    assert len(set(rungs.values())) > 2
+    assert Counter(map(tuple, screening.verdicts.select("doc_id", "kept").collect())) == Counter(
+        (row["doc_id"], passes(row, rungs[row["lang"]])) for row in rows + unlabelled
+    )
+
+
+def test_a_value_on_its_cutoff_passes(spark, monkeypatch):
+    ladder = {"symbol_share": [500] + [125] * quality_rules.RUNGS}
+    monkeypatch.setattr(quality_rules, "_propose_ladder", lambda *_: ladder)
+    rng, quarter = random.Random(22), " ".join(f"#{n:03}" for n in range(64))
+    docs = documents(spark, [quarter, f"{quarter}#", *(prose(rng, 60) for _ in range(200))])
+    labels = labels_of(spark, dict.fromkeys(range(2, 202), 1))
+    screening = quality_rules.screen_documents(docs, labels)
+    assert [row["kept"] for row in records(screening.verdicts, "doc_id")[:2]] == [True, False]
+
+
 def test_cutoffs_keep_their_promise_in_each_stratum(spark):
     """Symbols mark junk, except in code. One stratum has too few labels to certify anything."""
     rng, rows, truth = random.Random(9), [], {}
@@ -114,6 +168,15 @@ def test_the_classifier_is_right_on_held_out_documents(spark, small_dir):
     assert (unseen.predicted == unseen.quality).mean() >= 0.97
 
 
+def test_held_out_labels_do_not_reach_the_scores(spark, small_dir, tmp_path):
+    labels = table_rows(small_dir, "labels")
+    for row in labels:
+        row["quality"] ^= zlib.crc32(b"%d" % row["doc_id"]) % 5 == 0
+    docs = pq.read_table(f"{small_dir}/documents.parquet")
+    flipped = land(tmp_path, documents=docs, labels=pa.Table.from_pylist(labels))
+    assert_same_rows(*(queries.quality_scores(spark, folder) for folder in (flipped, small_dir)))
+
+
 def test_the_rules_keep_good_documents_and_reject_junk(spark, small_dir):
     found = pd.DataFrame(records(queries.quality_verdicts(spark, small_dir)))
     assert not found[found.base_failed].kept.any()

@@ -4,27 +4,12 @@ import re
 from pathlib import Path
 from urllib.parse import urlparse
 
-import pytest
 from pyspark.sql import functions as F
 
 from airweft.llm import tables
 from tests.support import frame, records
 
 
-@pytest.fixture
-def shuffled_joins(spark):
-    """Plans as on large tables: nothing is broadcast unasked, and no partitions are merged."""
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
-
-
 def test_a_group_with_half_of_all_rows_is_spread_evenly(spark, shuffled_joins):
     rows = spark.range(8000).selectExpr("id", "if(id % 2 = 0, -1, id) AS key")
     found = tables.with_group_values(rows, ["key"], "id", F.min("id").alias("first"))

@@ -11,8 +11,8 @@ import pytest
 
 from airweft.llm import queries, recurrent, toxicity
 from airweft.llm.labelled import balanced_texts
-from airweft.llm.window_network import WINDOW_WORDS, Windows
-from tests.llm.corpus import ODD_TEXTS, documents, labels_of, prose, table_rows
+from airweft.llm.window_network import WINDOW_STRIDE, WINDOW_WORDS, Windows
+from tests.llm.corpus import ODD_TEXTS, documents, labels_of, prose, table_rows, words_of
 from tests.support import land, records
 
 INSULTS = ["zorgnak", "zorgnit", "zorgnul", "blixter"]
@@ -47,6 +47,44 @@ def test_gradients_equal_finite_differences():
             assert gradient[place] == pytest.approx(slope, abs=1e-4)
 
 
+def plain_states(weights: dict, direction: int, inputs: list) -> list[np.ndarray]:
+    driving, recalling, bias = (weights[name][direction] for name in ("input", "recurrent", "bias"))
+    states = [np.zeros(recalling.shape[1])]
+    for vector in inputs:
+        new, old = np.split(driving @ vector + bias[:, 0], 3), np.split(recalling @ states[-1], 3)
+        update, reset = (1 / (1 + np.exp(-new[gate] - old[gate])) for gate in (0, 1))
+        states.append((1 - update) * states[-1] + update * np.tanh(new[2] + reset * old[2]))
+    return states[1:]
+
+
+def plain_score(network, text: str | None) -> float:
+    """One word and one window at a time; a short window is filled up with zeros."""
+    vectors, weights, scores = [], network.weights, [0.0]
+    for word in words_of(text):
+        own = Windows.of(pa.array([word]))
+        parts = network.word_table[own.word_buckets], network.gram_table[own.gram_buckets]
+        vectors.append(np.concatenate([part.sum(0, dtype=float) for part in parts]))
+    last = max(0, len(vectors) - WINDOW_WORDS)
+    for start in [*range(0, last, WINDOW_STRIDE), last] if vectors else ():
+        window = vectors[start : start + WINDOW_WORDS]
+        filled = window + [0 * window[0]] * (WINDOW_WORDS - len(window))
+        both = plain_states(weights, 0, filled), plain_states(weights, 1, filled[::-1])[::-1]
+        states = np.hstack(both)[: len(window)]
+        pooled = np.average(states, axis=0, weights=np.exp(states @ weights["attention"]))
+        scores.append(1 / (1 + np.exp(-pooled @ weights["output"] - weights["intercept"][0])))
+    return max(scores)
+
+
+def test_scores_equal_a_plain_loop_over_words_and_windows(spark, network):
+    rng = random.Random(23)
+    texts = [prose(rng, n) for n in (1, 31, 32, 33, 56, 57, 200)] + ODD_TEXTS
+    texts += [insulting(rng) for _ in range(5)]
+    score = toxicity.toxicity_score(spark, network).alias("score")
+    found = records(documents(spark, texts).select("doc_id", score), "doc_id")
+    expected = [plain_score(network, text) for text in texts]
+    assert [row["score"] for row in found] == pytest.approx(expected, rel=1e-3)
+
+
 def test_windows_overlap_and_cover_every_word():
     for count in range(1, 4 * WINDOW_WORDS):
         windows = Windows.of(pa.array([None, "word " * count]))
