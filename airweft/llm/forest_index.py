@@ -1,17 +1,16 @@
 """A hash-prefix forest over all vectors, stored as two tables, and the steps of a search in it.
 
-Every vector is hashed and sorted once. ``shards`` holds the vectors in the order of the first tree,
-each shard with its part of all trees. ``branches`` holds the same strings without the vectors, cut
-by tree and leading bits, and so tells in which shards a long prefix occurs. A query goes to one
-branch per tree, and then only to those shards.
+Every vector is hashed and sorted once. ``shards`` holds the vectors by their prefix in the first
+tree, a crowded prefix in several shards, and each shard with its part of all trees. ``branches``
+holds the same strings without the vectors, cut by tree and leading bits, and so tells in which
+shards a long prefix occurs. A query goes to one branch per tree, and then only to those shards.
 
-Queries are rows of ``query_id``, ``dimensions``, ``embedding`` and ``strings``.
+Queries are rows with ``dimensions`` and the fields of a ``Query``.
 """
 
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +19,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from airweft.llm.arrays import by_bucket, flattened, opens_run
-from airweft.llm.hash_forest import HASH_BITS, Shard, longest_matches, prefix_ranges
+from airweft.llm.hash_forest import HASH_BITS, Goal, Query, Shard, longest_matches, prefix_ranges
 from airweft.llm.tables import Store, with_group_values
 from airweft.models.shipping import from_lists, to_lists
 from airweft.operators.frames import derive, project, summarise, union_all
@@ -30,6 +29,8 @@ COMMON_DEPTH = 16
 # The memory that a query takes at a branch, with its answer, in numbers.
 _PROBE_NUMBERS = 16
 _ROWS_PER_STEP = 1024
+_NUMBERS = "dimensions + size(strings)"
+_FOUND = "query_id long, vec_id long, score double, sufficient_depth int"
 
 
 @dataclass(frozen=True)
@@ -39,27 +40,29 @@ class ForestIndex:
     shards: DataFrame
     branches: DataFrame
     branch_bits: int
-    radius: float
+    goal: Goal
     task_numbers: int
 
     @classmethod
-    def build(
-        cls, hashed: DataFrame, radius: float, task_numbers: int, store: Store
-    ) -> "ForestIndex":
+    def build(cls, hashed: DataFrame, goal: Goal, task_numbers: int, store: Store) -> "ForestIndex":
         """Index a stored table of ``vec_id``, ``dimensions``, ``embedding`` and ``strings``."""
-        bits = min(COMMON_DEPTH, (hashed.count() // task_numbers).bit_length())
-        shards = hashed.sort("dimensions", F.col("strings")[0], "vec_id").mapInArrow(
-            lambda batches: _packed_shards(batches, task_numbers),
-            f"""dimensions int, shard long, numbers long, ids array<long>,
-            vectors {dict(hashed.dtypes)["embedding"]}, strings array<long>, owners array<int>""",
-        )
-        shards = store(shards)
+        n_vectors, numbers = hashed.selectExpr("count(*)", f"nvl(sum({_NUMBERS}), 0)").first()
+        shard_bits = min(HASH_BITS, (numbers // task_numbers // 2).bit_length())
+        homes = derive(hashed, home=f"shiftright(strings[0], {HASH_BITS - shard_bits})")
+        parts = F.expr(f"ceil(sum({_NUMBERS}) / {task_numbers}) AS parts")
+        homes = with_group_values(homes, ["dimensions", "home"], "vec_id", parts)
+        homes = derive(homes, part="pmod(hash(vec_id), parts)")
+        schema = f"""dimensions int, shard long, ids array<long>,
+            vectors {dict(hashed.dtypes)["embedding"]}, strings array<long>, owners array<int>"""
+        shards = store(homes.groupBy("dimensions", "home", "part").applyInArrow(_packed_shard, schema))
+
+        bits = min(COMMON_DEPTH, (n_vectors // task_numbers).bit_length())
         branches = shards.select("dimensions", "shard", "strings").mapInArrow(
             lambda batches: _branch_lists(batches, bits),
             "dimensions int, shard long, branch long, strings array<long>",
         )
         branches = store(derive(branches, numbers="size(strings)"))
-        return cls(shards, branches, bits, radius, task_numbers)
+        return cls(shards, branches, bits, goal, task_numbers)
 
     def descend(self, queries: DataFrame) -> DataFrame:
         """Per ``query_id``, the ``depth`` that its longest match reaches in half of the trees."""
@@ -68,28 +71,37 @@ class ForestIndex:
         )
         return summarise(matches, ["query_id"], depth="int(median(depth))")
 
+    def visit(self, queries: DataFrame, store: Store) -> DataFrame:
+        """Each query's best vectors at its ``depth``, from the shards that have its prefixes."""
+        visits = derive(queries.join(store(self.routes(queries)), "query_id"), numbers=_NUMBERS)
+        met, goal = self._meetings(visits, derive(self.shards, numbers=1), "shard"), self.goal
+        return met.applyInArrow(lambda rows: _found(*_sides(rows), goal, ascends=False), _FOUND)
+
     def routes(self, queries: DataFrame) -> DataFrame:
         """Each ``query_id`` with every ``shard`` that has one of its prefixes of ``depth`` bits."""
         listed = self._at_branches(queries).applyInArrow(_routed, "query_id long, shard long")
         return listed.distinct()
 
-    def tours(self, queries: DataFrame, n_queries: int) -> DataFrame:
-        """The queries once per ``shard``, for prefixes so short that all shards have them."""
-        n_blocks = math.ceil(n_queries / _ROWS_PER_STEP)
-        blocks = f"explode(sequence(0L, {n_blocks - 1}L))"
-        stops = project(self.shards, "dimensions", "shard", block=blocks)
-        dealt = derive(queries, block=f"pmod(xxhash64(query_id), {n_blocks})")
-        return dealt.join(stops, ["dimensions", "block"]).drop("block")
+    def tour(self, queries: DataFrame) -> DataFrame:
+        """Each query's best vectors of every shard, within which it ascends as far as it must.
 
-    def score(self, visits: DataFrame, k: int) -> DataFrame:
-        """``query_id, vec_id, score``: the ``k`` best under a query's prefixes in its ``shard``.
-
-        Scores below the query's ``floor`` are left out, and so is its own id.
+        The queries travel in blocks, so a shard is read once for each ``task_numbers`` of them.
         """
-        visits = derive(visits, numbers="dimensions + size(strings)")
-        return self._meetings(visits, self.shards, "shard").applyInArrow(
-            lambda rows: _scored(rows, k), "query_id long, vec_id long, score double"
+        numbers, goal = queries.selectExpr(f"sum({_NUMBERS})").first()[0], self.goal
+        if numbers is None:
+            return queries.sparkSession.createDataFrame([], _FOUND)
+        n_blocks = math.ceil(numbers / self.task_numbers)
+        each_block = f"explode(sequence(0L, {n_blocks - 1}L))"
+        blocks = summarise(
+            derive(queries, block=f"pmod(xxhash64(query_id), {n_blocks})"),
+            ["dimensions", "block"],
+            queries=f"collect_list(struct({', '.join(Query._fields)}))",
         )
+        stops = project(self.shards, "dimensions", stop="shard", block=each_block)
+        visits = blocks.join(stops, ["dimensions", "block"])
+        visits = visits.selectExpr("stop", "block", "inline(queries)").groupBy("stop", "block")
+        met = visits.cogroup(derive(self.shards, block=each_block).groupBy("shard", "block"))
+        return met.applyInArrow(lambda block, shard: _found(block, shard, goal, True), _FOUND)
 
     def _at_branches(self, queries: DataFrame) -> GroupedData:
         probes = project(queries, "query_id", "dimensions", "depth", string="explode(strings)")
@@ -129,19 +141,12 @@ def hashed_embeddings(hasher: Callable[[np.ndarray], np.ndarray]) -> Column:
     return hashed("embedding")
 
 
-def _packed_shards(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
-    """Sorted vectors as one row per shard, which is named after its first vector."""
-    for batch in batches:
-        lengths = batch["dimensions"].to_numpy()
-        sizes = lengths + pc.list_value_length(batch["strings"]).to_numpy()
-        numbers = np.arange(len(batch)) // np.maximum(1, limit // sizes)
-        for start, end in pairwise([*np.flatnonzero(opens_run(lengths, numbers)), len(batch)]):
-            own = batch[start:end]
-            vectors, strings = from_lists(own["embedding"]), from_lists(own["strings"])
-            shard = Shard.of(own["vec_id"].to_numpy(), vectors, strings)
-            lists = {name: to_lists(part.reshape(1, -1)) for name, part in shard._asdict().items()}
-            name = {"dimensions": own["dimensions"][:1], "shard": own["vec_id"][:1]}
-            yield pa.record_batch({**name, "numbers": [sizes[start:end].sum()], **lists})
+def _packed_shard(rows: pa.Table) -> pa.Table:
+    """A shard's vectors as one row, named after the smallest of their ids."""
+    ids = rows["vec_id"].to_numpy()
+    shard = Shard.of(ids, from_lists(rows["embedding"]), from_lists(rows["strings"]))
+    lists = {name: to_lists(part.reshape(1, -1)) for name, part in shard._asdict().items()}
+    return pa.table({"dimensions": rows["dimensions"][:1], "shard": [ids.min()], **lists})
 
 
 def _branch_lists(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[pa.RecordBatch]:
@@ -174,18 +179,16 @@ def _routed(rows: pa.Table) -> pa.Table:
     return pa.table({"query_id": query_ids, "shard": np.concatenate([shards[:0], *found])})
 
 
-def _scored(rows: pa.Table, k: int) -> pa.Table:
-    queries, stored = _sides(rows)
-    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+def _found(queries: pa.Table, stored: pa.Table, goal: Goal, ascends: bool) -> pa.Table:
+    found = [[np.zeros(0, kind) for kind in (np.int64, np.int64, float, np.int32)]]
     if len(queries) and len(stored):
         ids, vectors, *trees = (flattened(stored[name]) for name in Shard._fields)
         shard = Shard(ids, vectors.astype(float).reshape(len(ids), -1), *trees)
-        scalars = (queries[name].to_numpy() for name in ("query_id", "depth", "floor"))
-        arrays = from_lists(queries["embedding"]).astype(float), from_lists(queries["strings"])
-        for query_id, depth, floor, query, strings in zip(*scalars, *arrays):
-            met = shard.candidates(strings, depth)
-            met_ids, scores = ids[met], shard.scores(met, query)
-            good = np.flatnonzero((scores >= floor) & (met_ids != query_id))
-            best = good[np.lexsort((met_ids[good], -scores[good]))[:k]]
-            found.append((np.full(len(best), query_id), met_ids[best], scores[best]))
-    return pa.table(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "score"])
+        *scalars, embeddings, strings = queries.select(Query._fields).columns
+        arrays = from_lists(embeddings).astype(float), from_lists(strings)
+        for query in map(Query, *(column.to_pylist() for column in scalars), *arrays):
+            ids, scores = shard.best(query, goal, ascends)
+            depths = goal.sufficient_depth(scores, query.norm)
+            found.append([np.full(len(ids), query.query_id), ids, scores, depths])
+    names = ["query_id", "vec_id", "score", "sufficient_depth"]
+    return pa.table(list(map(np.concatenate, zip(*found))), names)

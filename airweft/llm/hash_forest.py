@@ -41,6 +41,32 @@ def prefix_ranges(trees: np.ndarray, strings: np.ndarray, depths) -> tuple[np.nd
     return np.searchsorted(trees, strings & ~below), np.searchsorted(trees, (strings | below) + 1)
 
 
+class Goal(NamedTuple):
+    """To meet each of a query's ``k`` best vectors with a probability of at least ``recall``."""
+
+    k: int
+    recall: float
+    trees: int
+    radius: float
+
+    def sufficient_depth(self, scores, norm: float):
+        """The longest prefix that a vector with each score shares in some tree often enough."""
+        per_tree = 1 - (1 - self.recall) ** (1 / self.trees)
+        per_bit = 1 - np.arccos(np.clip(scores / (norm * self.radius), -1, 0.999999)) / np.pi
+        return np.int32(np.log(per_tree) / np.log(np.fmax(per_bit, 1e-300)))
+
+
+class Query(NamedTuple):
+    """A query at prefixes of ``depth`` bits, whose k-th best score is at least ``floor``."""
+
+    query_id: int
+    depth: int
+    floor: float
+    norm: float
+    embedding: np.ndarray
+    strings: np.ndarray
+
+
 class Shard(NamedTuple):
     """Some vectors with their part of every tree: the sorted ``strings`` and whose they are."""
 
@@ -62,6 +88,24 @@ class Shard(NamedTuple):
         is_met[self.owners[ranges(starts, ends - starts)]] = True
         return np.flatnonzero(is_met)
 
-    def scores(self, rows: np.ndarray, query: np.ndarray) -> np.ndarray:
-        """Inner products. Unlike a matrix product, this scores equal vectors alike anywhere."""
-        return np.einsum("ij,j->i", self.vectors.take(rows, 0), query)
+    def best(self, query: Query, goal: Goal, ascends: bool) -> tuple[np.ndarray, np.ndarray]:
+        """The ids and scores of the best other vectors under a query's prefixes.
+
+        If it ``ascends``, it goes on, each time halfway to the depth that it seems to need.
+        """
+        depth, floor, is_new = query.depth, query.floor, self.ids != query.query_id
+        ids, scores = self.ids[:0], np.zeros(0)
+        while True:
+            met = self.candidates(query.strings, depth)
+            met = met[is_new[met]]
+            is_new[met] = False
+            # Unlike a matrix product, this gives equal vectors equal scores wherever they lie.
+            products = np.einsum("ij,j->i", self.vectors.take(met, 0), query.embedding)
+            good = products >= floor
+            ids, scores = np.append(ids, self.ids[met[good]]), np.append(scores, products[good])
+            order = np.lexsort((ids, -scores))[: goal.k]
+            ids, scores = ids[order], scores[order]
+            floor = scores[-1] if len(scores) == goal.k else floor
+            if not ascends or depth <= (needed := goal.sufficient_depth(floor, query.norm)):
+                return ids, scores
+            depth = (depth + needed) // 2

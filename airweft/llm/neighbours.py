@@ -10,7 +10,6 @@ the number of rows alone. Queries that are far from everything must ascend to pr
 shard has, and pass through all of them in blocks.
 """
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
@@ -18,9 +17,8 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airweft.functions.scalars import double
 from airweft.llm.forest_index import COMMON_DEPTH, ForestIndex, hashed_embeddings
-from airweft.llm.hash_forest import hash_strings
+from airweft.llm.hash_forest import Goal, hash_strings
 from airweft.llm.tables import Store, scratch_tables
 from airweft.operators.frames import derive, project, summarise, union_all
 from airweft.session import materialize
@@ -28,13 +26,10 @@ from airweft.session import materialize
 USABLE = """
     vec_id IS NOT NULL AND exists(embedding, x -> x != 0)
     AND forall(embedding, x -> x IS NOT NULL AND abs(x) < double('inf'))"""
-
-# A query ascends halfway to the depth that it seems to need, and the last few levels at once. It
-# tries the shortest prefixes that spare it most shards before those that all shards have.
-_NEXT_DEPTH = f"""greatest(if(depth - needed > 4, int((depth + needed) / 2), needed),
-                           if(depth > {COMMON_DEPTH + 1}, {COMMON_DEPTH + 1}, 0))"""
 _NORM = "sqrt(aggregate(embedding, 0D, (sum, x) -> sum + double(x) * x))"
-_RESULT = "query_id long, rank int, vec_id long, score double"
+_IS_DEEP = f"depth > {COMMON_DEPTH}"
+# Before a query tours all shards, it tries the shortest prefixes that spare it most of them.
+_NEXT_DEPTH = f"least(depth - 1, greatest(needed, {COMMON_DEPTH + 1}))"
 
 
 @dataclass(frozen=True)
@@ -60,12 +55,6 @@ class Search:
         hasher = partial(hash_strings, trees=self.trees, seed=self.seed, radius=radius)
         return hashed_embeddings(hasher)
 
-    def sufficient_depth(self, cosine: str) -> str:
-        """The longest prefix that a vector at this angle shares in some tree often enough."""
-        per_tree = math.log(1 - (1 - self.recall) ** (1 / self.trees))
-        per_bit = f"ln(1 - acos(greatest(-0.999999D, least(0.999999D, {cosine}))) / pi())"
-        return f"int({double(per_tree)} / {per_bit})"
-
 
 def nearest_neighbours(
     queries: DataFrame, vectors: DataFrame, search: Search = Search()
@@ -80,13 +69,12 @@ def nearest_neighbours(
     or non-finite component. Of rows that share an id, the greatest vector counts. Vectors of
     different lengths are never compared, and an empty table gives an empty result.
     """
-    spark = vectors.sparkSession
-    with scratch_tables(spark) as store:
+    with scratch_tables(vectors.sparkSession) as store:
         index = index_vectors(vectors, search, store)
         queries = _usable(queries).withColumn("strings", search.strings())
         queries = store(queries.withColumnRenamed("vec_id", "query_id"))
-        found = [spark.createDataFrame([], _RESULT), *_ascend(queries, index, search, store)]
-        return materialize(union_all(found))
+        found = union_all(_ascend(queries, index, store))
+        return materialize(found.select("query_id", "rank", "vec_id", "score"))
 
 
 def index_vectors(vectors: DataFrame, search: Search, store: Store) -> ForestIndex:
@@ -95,7 +83,8 @@ def index_vectors(vectors: DataFrame, search: Search, store: Store) -> ForestInd
     vectors = store(derive(_usable(vectors), turn=turn).where(f"turn <= {search.k + 1}"))
     radius = vectors.agg(F.max("norm")).first()[0] or 1.0
     hashed = vectors.withColumn("strings", search.strings(radius))
-    return ForestIndex.build(store(hashed), radius, search.task_numbers, store)
+    goal = Goal(search.k, search.recall, search.trees, radius)
+    return ForestIndex.build(store(hashed), goal, search.task_numbers, store)
 
 
 def measure_recall(queries: DataFrame, vectors: DataFrame, search: Search = Search()) -> float:
@@ -112,30 +101,25 @@ def _usable(rows: DataFrame) -> DataFrame:
     return derive(usable, dimensions="size(embedding)", norm=_NORM)
 
 
-def _ascend(
-    queries: DataFrame, index: ForestIndex, search: Search, store: Store
-) -> Iterator[DataFrame]:
+def _ascend(queries: DataFrame, index: ForestIndex, store: Store) -> Iterator[DataFrame]:
     """Round by round, the neighbours of the queries that have ascended far enough."""
-    start = "coalesce(depth, 0)" if search.recall < 1 else "0"
-    queries = queries.join(index.descend(queries), "query_id", "left")
-    queries = store(derive(queries, depth=start, floor="double('-inf')"))
-    sufficient = search.sufficient_depth(f"try_divide(floor, norm * {double(index.radius)})")
-    while counts := dict(queries.groupBy(F.col("depth") > COMMON_DEPTH).count().collect()):
-        visits = []
-        if True in counts:
-            routes = store(index.routes(queries.where(f"depth > {COMMON_DEPTH}")))
-            visits.append(queries.join(routes, "query_id"))
-        if False in counts:
-            visits.append(index.tours(queries.where(f"depth <= {COMMON_DEPTH}"), counts[False]))
-        best = _best_per_query(index.score(union_all(visits), search.k), search.k)
-        scored = store(queries.join(best, "query_id", "left"))
-        scored = derive(scored, floor=f"coalesce(get(best, {search.k - 1}).score, floor)")
-        scored = derive(scored, needed=f"if(array_size(best) = {search.k}, {sufficient}, 0)")
-        yield scored.where("depth <= needed").selectExpr("query_id", "inline(best)")
-        queries = derive(scored.where("depth > needed"), depth=_NEXT_DEPTH).drop("best", "needed")
-
-
-def _best_per_query(found: DataFrame, k: int) -> DataFrame:
+    queries, k = queries.join(index.descend(queries), "query_id"), index.goal.k
+    queries = store(derive(queries, floor="double('-inf')"))
+    touring, queries = [queries.where(f"NOT {_IS_DEEP}")], queries.where(_IS_DEEP)
+    while not queries.isEmpty():
+        best = "sort_array(collect_list(struct(rank, vec_id, score, sufficient_depth)))"
+        best = summarise(_ranked(index.visit(queries, store), k), ["query_id"], best=best)
+        queries = derive(
+            store(queries.join(best, "query_id", "left")),
+            floor=f"coalesce(get(best, {k - 1}).score, floor)",
+            needed=f"coalesce(get(best, {k - 1}).sufficient_depth, 0)",
+        )
+        yield queries.where("depth <= needed").selectExpr("query_id", "inline(best)")
+        queries = derive(queries.where("depth > needed"), depth=_NEXT_DEPTH).drop("best", "needed")
+        touring, queries = [*touring, queries.where(f"NOT {_IS_DEEP}")], queries.where(_IS_DEEP)
+    yield _ranked(index.tour(union_all(touring)), k)
+
+
+def _ranked(found: DataFrame, k: int) -> DataFrame:
     rank = "row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)"
-    best = "sort_array(collect_list(struct(rank, vec_id, score)))"
-    return summarise(derive(found, rank=rank).where(f"rank <= {k}"), ["query_id"], best=best)
+    return derive(found, rank=rank).where(f"rank <= {k}")

@@ -7,6 +7,7 @@ from airweft.llm import queries
 from airweft.llm.forest_index import ForestIndex
 from airweft.llm.hash_forest import HASH_BITS, Shard, hash_strings, longest_matches
 from airweft.llm.neighbours import Search, measure_recall, nearest_neighbours
+from airweft.session import materialize
 from tests.llm.corpus import table_rows
 from tests.support import INF, NAN, frame, records
 
@@ -69,13 +70,19 @@ def test_matches_and_candidates_are_those_of_comparing_all_strings():
 def test_on_clustered_vectors_the_visits_grow_with_the_rows_and_not_their_square(
     spark, monkeypatch
 ):
-    score, visits = ForestIndex.score, []
+    routes, tour, visits = ForestIndex.routes, ForestIndex.tour, []
 
-    def counted(index, rows, k):
-        visits[-1] += rows.count()
-        return score(index, rows, k)
+    def counted_routes(index, rows):
+        listed = materialize(routes(index, rows))
+        visits[-1] += listed.count()
+        return listed
 
-    monkeypatch.setattr(ForestIndex, "score", counted)
+    def counted_tour(index, rows):
+        visits[-1] += rows.count() * index.shards.count()
+        return tour(index, rows)
+
+    monkeypatch.setattr(ForestIndex, "routes", counted_routes)
+    monkeypatch.setattr(ForestIndex, "tour", counted_tour)
     for matrix in (clusters(100), clusters(400)):
         visits.append(0)
         vectors = table(spark, enumerate(matrix.tolist()))
