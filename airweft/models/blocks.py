@@ -40,20 +40,25 @@ class Blocks:
         self._rdd = rows.mapInArrow(gather, "matrix BINARY").rdd.mapPartitionsWithIndex(
             lambda number, found: [(number, pickle.loads(row.matrix)) for row in found]
         )
-        self._n_tasks = self._rdd.getNumPartitions()
+        self._n_tasks, self._outdated = self._rdd.getNumPartitions(), []
 
     def __enter__(self) -> "Blocks":
         return self
 
     def __exit__(self, *_) -> None:
-        self._rdd.unpersist()
+        self._outdated.append(self._rdd)
+        self._release()
 
     def update(self, change: Callable[[Any], Any]) -> None:
-        """Replace each block by ``change`` of it, checkpointed so that no executor is needed."""
-        previous, self._rdd = self._rdd, self._rdd.map(change).cache()
+        """Replace each block by ``change`` of it. The next pass does so, and checkpoints them."""
+
+        def changed(blocks: Iterator) -> Iterator:
+            expect_short_tasks()
+            return map(change, blocks)
+
+        self._outdated.append(self._rdd)
+        self._rdd = self._rdd.mapPartitions(changed).cache()
         self._rdd.checkpoint()
-        self._rdd.count()
-        previous.unpersist()
 
     def merged(self, measure: Callable[[Any], T], merge: Callable[[list[T]], T] = sum) -> T:
         """One pass: ``measure`` of every block, merged in a fixed order so that reruns agree."""
@@ -69,4 +74,10 @@ class Blocks:
         while count > fan_in:
             count = math.ceil(count / fan_in)
             answers = answers.groupBy(lambda pair: pair[0] // fan_in, count).mapValues(in_order)
-        return in_order(answers.collect())
+        found = answers.collect()
+        self._release()
+        return in_order(found)
+
+    def _release(self) -> None:
+        while self._outdated:
+            self._outdated.pop().unpersist()

@@ -2,8 +2,11 @@
 
 import gc
 import pickle
+import socket
 import sys
+import traceback
 from collections.abc import Iterable
+from contextlib import suppress
 
 import numpy as np
 import pyarrow as pa
@@ -34,13 +37,16 @@ def broadcast(spark: SparkSession, value: object) -> Broadcast:
 
 
 def expect_short_tasks() -> None:
-    """Within a task, exempt the worker's long-lived objects from garbage collection, once.
+    """At the start of a task, avoid two fixed costs that exceed one step of an iterative learner.
 
-    A reused worker collects after every task, and walking all its imported modules takes longer
-    than one step of an iterative learner.
+    A reused worker collects garbage after every task, so its imported modules are exempted, once.
+    And unless Spark uses Unix sockets, the task's rows wait until TCP has acknowledged its code,
+    which Linux puts off for 40 ms if it is not asked.
     """
     if len(gc.get_objects()) > _FEW_OBJECTS:
         gc.freeze()
+    with suppress(AttributeError, OSError):
+        _worker_socket().setsockopt(socket.IPPROTO_TCP, socket.TCP_QUICKACK, 1)
 
 
 def to_matrix(columns: Iterable[pa.Array]) -> np.ndarray:
@@ -59,4 +65,9 @@ def from_lists(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(lists).to_numpy(zero_copy_only=False).reshape(len(lists), -1)
 
 
+def _worker_socket() -> socket.socket | None:
+    found = (frame.f_locals.get("sock") for frame, _ in traceback.walk_stack(None))
+    return next((one for one in found if isinstance(one, socket.socket)), None)
+
+
 ship_with_tasks(__name__)
