@@ -11,20 +11,23 @@ from airweft.session import checkpoint
 from airweft.sinks.files import JSON_OPTIONS, export_json, json_ready, read_json
 from airweft.sinks.keyed_table import KeyedTable
 
+MIN_BUCKETS = 16
+
 
 @dataclass(frozen=True)
 class SiteDocuments:
     """Plain JSON lines of the DDL ``schema`` in ``folder``, spread over ``bucket=<n>`` by site.
 
     The documents are first kept in a keyed table in ``state_folder``. A bucket is always rewritten
-    from there, so repeating a failed update repairs it.
+    from there, so repeating a failed update repairs it. The first update fixes the number of
+    buckets by its number of sites, so that a changed site costs the same in a network of any size.
     """
 
     spark: SparkSession
     folder: str
     state_folder: str
     schema: str
-    buckets: int = 16
+    sites_per_bucket: int = 256
 
     def read(self) -> DataFrame:
         """The documents as published."""
@@ -36,9 +39,9 @@ class SiteDocuments:
             raise AirweftError(f"{self.folder} holds something else, and is left as it is.")
         state = KeyedTable(self.spark, self.state_folder, self.schema, ["site_id"])
         documents = checkpoint(json_ready(documents))
+        bucket = f"pmod(xxhash64(site_id), {self._bucket_count(documents)})"
         state.upsert(documents, withdrawn)
 
-        bucket = f"pmod(xxhash64(site_id), {self.buckets})"
         sites = documents if withdrawn is None else union_all([documents, withdrawn])
         touched = set(sites.selectExpr(f"collect_set({bucket})").first()[0])
         if not touched:
@@ -50,3 +53,13 @@ class SiteDocuments:
         if withdrawn is not None and not withdrawn.isEmpty():
             for emptied in touched - set(current.selectExpr("collect_set(bucket)").first()[0]):
                 export_json(documents.limit(0), f"{self.folder}/bucket={emptied}")
+
+    def _bucket_count(self, documents: DataFrame) -> int:
+        """The noted number. A folder that was published without such a note has the fewest."""
+        note = f"{self.state_folder}/_buckets"
+        if noted := folders.read_note(self.spark, note):
+            return int(noted)
+        is_new = not folders.matching(self.spark, f"{self.folder}/bucket=*")
+        count = max(MIN_BUCKETS, documents.count() // self.sites_per_bucket if is_new else 0)
+        folders.write_note(self.spark, note, str(count))
+        return count

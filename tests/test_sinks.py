@@ -154,3 +154,14 @@ def test_reading_fails_clearly_without_table_and_files(spark, tmp_path):
     table, files = FeatureTable(spark, str(tmp_path / "table")), str(tmp_path / "files")
     with pytest.raises(MissingInput, match="neither a feature table nor a history"):
         read_training_rows(table, 2, lambda: read_history_files(spark, files))
+
+
+def test_a_changed_document_rewrites_a_bucket_of_the_same_size_among_many_sites(spark, tmp_path):
+    schema, folder = "site_id BIGINT, n INT", tmp_path / "reports"
+    sink = SiteDocuments(spark, str(folder), f"{tmp_path}/state", schema, sites_per_bucket=10)
+    sink.update(spark.range(400).selectExpr("id AS site_id", "0 AS n"))
+    before = set(folder.rglob("*.json"))
+    sink.update(frame(spark, [{"site_id": 7, "n": 1}], schema))
+    (rewritten,) = set(folder.rglob("*.json")) - before
+    assert len(before) == 40 and len(json_documents(rewritten.parent)) < 20
+    assert sorted(document["n"] for document in json_documents(folder)) == [0] * 399 + [1]
