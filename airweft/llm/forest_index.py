@@ -54,7 +54,8 @@ class ForestIndex:
         homes = derive(homes, part="pmod(hash(vec_id), parts)")
         schema = f"""dimensions int, shard long, ids array<long>,
             vectors {dict(hashed.dtypes)["embedding"]}, strings array<long>, owners array<int>"""
-        shards = store(homes.groupBy("dimensions", "home", "part").applyInArrow(_packed_shard, schema))
+        by_shard = homes.groupBy("dimensions", "home", "part")
+        shards = store(by_shard.applyInArrow(_packed_shard, schema))
 
         bits = min(COMMON_DEPTH, (n_vectors // task_numbers).bit_length())
         branches = shards.select("dimensions", "shard", "strings").mapInArrow(
