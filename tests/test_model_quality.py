@@ -111,9 +111,12 @@ def test_the_three_most_important_features_do_not_depend_on_the_seed(spark, data
 
 @pytest.mark.parametrize(
     ("name", "rules"),
-    [("fit_regularised_boosted", RegularisedBoosting()), ("fit_leafwise_boosted", LeafwiseBoosting())],
+    [
+        ("fit_regularised_boosted", RegularisedBoosting()),
+        ("fit_leafwise_boosted", LeafwiseBoosting()),
+    ],
 )
-def test_all_listed_trees_follow_their_rules_and_halve_the_error(run, split, small_dir, name, rules):
+def test_all_trees_follow_their_rules_and_halve_the_error(run, split, small_dir, name, rules):
     listing = run(name)
     assert_listing_follows_its_rules(listing, rules, small_dir)
     assert listing.test_rmse.max() < error_of_the_mean(split[split.horizon_hours == 24]) / 2
@@ -125,7 +128,7 @@ def test_all_five_candidates_learn_and_the_registered_one_is_the_best(run, split
     assert len(found) == len(split)
     for _, rows in found.groupby("horizon_hours"):
         test, names = rows[rows.is_test], rows.columns[5:10]
-        errors = pd.DataFrame({one: brute_force.errors(test.target_aqi, test[one]) for one in names})
+        errors = pd.DataFrame({n: brute_force.errors(test.target_aqi, test[n]) for n in names})
         best = errors.loc["rmse"].idxmin()
         assert errors.loc["r2"].min() >= 0.6 and set(rows.model_name) == {best}
         assert rows.rmse.unique() == pytest.approx([errors[best]["rmse"]])
@@ -143,7 +146,8 @@ def test_the_leafwise_booster_grows_deep_and_both_explain_most_of_the_variance(r
 def test_the_full_forest_knows_its_rows_and_also_explains_unseen_ones(run, small_dir):
     found, features = run("full_forest_outlook"), stated("pm25_features", small_dir).to_pandas()
     rows = found[~found.is_forecast].merge(features)
-    assert len(found) - stated("future_covariates", small_dir).num_rows == len(rows) == len(features)
+    n_ahead = stated("future_covariates", small_dir).num_rows
+    assert len(found) - n_ahead == len(rows) == len(features)
     assert found.raw_pm25.between(rows.ground_pm25.min(), rows.ground_pm25.max()).all()
     own, unseen, lagged = (
         brute_force.errors(rows.ground_pm25, rows[name])
