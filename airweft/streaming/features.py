@@ -17,7 +17,7 @@ def apply_live_rows(history: KeyedTable, features: KeyedTable, live_rows: DataFr
     them the withdrawal of an hour whose AQI was corrected to null.
     """
     change = record_arrivals(history, live_rows)
-    features.replace(change.affected(aqi_features(change.history)), change.affected)
+    features.replace(change.affected.trim(aqi_features(change.history)), change.affected)
 
 
 def start_feature_stream(

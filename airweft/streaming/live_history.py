@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from airweft.functions.times import plus_hours
 from airweft.operators.cleaning import conform
 from airweft.operators.frames import derive, keep_last, project, summarise, union_all
-from airweft.operators.series import as_series, join_per_site, lag, with_neighbours
+from airweft.operators.series import as_series, lag, with_neighbours
 from airweft.schemas import FILLED_MEASURES, HISTORY_SCHEMA, KEY
 from airweft.session import checkpoint, concurrently
-from airweft.sinks.keyed_table import KeyedTable, Scope
-from airweft.streaming.scopes import since_scope
+from airweft.sinks.keyed_table import KeyedTable
+from airweft.streaming.scopes import SinceScope, since_scope
 
 _LEAD_IN_HOURS = 24
 _TRACKED = (*FILLED_MEASURES, "aqi")
@@ -54,7 +54,7 @@ class Change:
 
     sites: DataFrame
     history: DataFrame
-    affected: Scope
+    affected: SinceScope
 
 
 def record_arrivals(history: KeyedTable, live_rows: DataFrame, margin_hours: int = 0) -> Change:
@@ -85,15 +85,9 @@ def record_arrivals(history: KeyedTable, live_rows: DataFrame, margin_hours: int
             lambda: checkpoint(known),
         ],
     )
-    stretches = checkpoint(history.read(since_scope(known, "_lead_in")))
-    sites = checkpoint(_with_settled(known, stretches, needs_last_aqi=margin_hours > 0))
-    settled = sites.where("_settled")
-    parts = [
-        stretches.join(settled, "site_id", "left_semi"),
-        history.read(since_scope(sites.where("NOT _settled"), "first_ts")),
-        _carried_rows(settled),
-    ]
-    rows = checkpoint(as_series(union_all(parts)))
+    sites = checkpoint(_with_settled(known, history, needs_last_aqi=margin_hours > 0))
+    needed = history.read(since_scope(sites, "if(_settled, _lead_in, first_ts)"))
+    rows = checkpoint(as_series(union_all([needed, _carried_rows(sites.where("_settled"))])))
 
     remembered = sites.select("site_id", "first_ts", *(f"{name}_ever" for name in _TRACKED))
     _, affected = concurrently(
@@ -131,11 +125,12 @@ def _merged_states(states: DataFrame) -> DataFrame:
     return summarise(states, ["site_id"], **dict(zip(_STATE, (*hours, *merged))))
 
 
-def _with_settled(known: DataFrame, stretches: DataFrame, needs_last_aqi: bool) -> DataFrame:
+def _with_settled(known: DataFrame, history: KeyedTable, needs_last_aqi: bool) -> DataFrame:
     """Add ``_settled``: whether a site's stretch and state say all that its features need."""
-    bounds = known.select("site_id", "_start", "_pivot")
+    stretches = since_scope(known, "_lead_in")
+    bounds = stretches.join_side(known.select("site_id", "_start", "_pivot"))
     found = summarise(
-        join_per_site(stretches, bounds, numbers_per_site=2),
+        history.read(stretches).join(bounds, "site_id"),
         ["site_id"],
         _rows_before="count_if(ts < _start)",
         _aqi_follows="any(ts >= _pivot AND aqi IS NOT NULL)",

@@ -1,9 +1,10 @@
 """Narrowing a stored table to the part that one batch can affect."""
 
+from dataclasses import dataclass
 from datetime import datetime, timedelta
 from itertools import groupby
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from airweft.operators.frames import union_all
@@ -19,32 +20,50 @@ MAX_LISTED_SITES = 20_000
 FEW_SITES = 200
 
 
-def since_scope(per_site: DataFrame, start: str) -> Scope:
-    """The scope of some sites' rows, from each one's ``start`` on.
+@dataclass(frozen=True)
+class SinceScope:
+    """The scope of ``n_sites`` sites' rows, from each one's ``since`` in ``starts`` on.
 
-    Time is cut where the months begin in which sites start. Each slice is scanned once, within
-    literal bounds and only for the sites that have started by its end. So late corrections do not
-    open the older months for all other sites as well.
+    ``earliest`` lists the first of these starts, rising; one more than a filter may name.
     """
-    starts = per_site.selectExpr("site_id", f"{start} AS since")
-    earliest = starts.orderBy("since").take(MAX_LISTED_SITES + 1)
-    n_sites = len(earliest) if len(earliest) <= MAX_LISTED_SITES else starts.count()
-    if fits_broadcast(per_site.sparkSession, n_sites, numbers_per_site=1):
-        starts = F.broadcast(starts)
-    slices = _slices([site.since for site in earliest])
 
-    def narrow(rows: DataFrame) -> DataFrame:
+    starts: DataFrame
+    earliest: list[Row]
+    n_sites: int
+
+    def __call__(self, stored: DataFrame) -> DataFrame:
+        """The rows in scope, for a scan of files.
+
+        Time is cut where the months begin in which sites start. Each slice is scanned once, within
+        literal bounds and only for the sites that have started by its end. So late corrections do
+        not open the older months for all other sites as well.
+        """
         scans, last = [], None
-        for first, n_started in reversed(slices):
-            scans.append(within(rows, first, last))
+        for first, n_started in reversed(_slices([site.since for site in self.earliest])):
+            scans.append(within(stored, first, last))
             if n_started <= MAX_LISTED_SITES:
-                ids = ", ".join(f"{site.site_id}L" for site in earliest[:n_started])
+                ids = ", ".join(f"{site.site_id}L" for site in self.earliest[:n_started])
                 scans[-1] = scans[-1].where(f"site_id IN ({ids})")
             last = first - timedelta.resolution
-        bounded = union_all(scans or [rows.limit(0)])
-        return bounded.join(starts, "site_id").where("ts >= since").drop("since")
+        return self.trim(union_all(scans or [stored.limit(0)]))
+
+    def trim(self, computed: DataFrame) -> DataFrame:
+        """The rows in scope, for a computation that should not be repeated for every slice."""
+        starts = self.join_side(self.starts)
+        return computed.join(starts, "site_id").where("ts >= since").drop("since")
 
-    return narrow
+    def join_side(self, per_site: DataFrame) -> DataFrame:
+        """One row of numbers or times for each of these sites, broadcast if that is small."""
+        fits = fits_broadcast(per_site.sparkSession, self.n_sites, len(per_site.columns) - 1)
+        return F.broadcast(per_site) if fits else per_site
+
+
+def since_scope(per_site: DataFrame, start: str) -> SinceScope:
+    """The scope of some sites' rows, from each one's ``start`` on."""
+    starts = per_site.selectExpr("site_id", f"{start} AS since")
+    earliest = starts.orderBy("since").take(MAX_LISTED_SITES + 1)
+    n_sites = len(earliest) if len(earliest) <= MAX_LISTED_SITES else starts.count()
+    return SinceScope(starts, earliest, n_sites)
 
 
 def hours_scope(batch: DataFrame) -> Scope:

@@ -102,7 +102,8 @@ class SensorTables:
 
         def update_features() -> None:
             affected = since_scope(sites, "_changed")
-            self.features.replace(affected(pm25_features(hours, keep=["n_readings"])), affected)
+            features = pm25_features(hours, keep=["n_readings"])
+            self.features.replace(affected.trim(features), affected)
 
         older = "filter(coalesce(marks, array()), mark -> mark < _lead_in)"
         marks = derive(sites.join(_new_marks(hours), "site_id"), _all=f"concat({older}, _new)")

@@ -219,6 +219,18 @@ def test_old_months_are_read_only_for_their_sites_if_hundreds_are_late(spark, tm
     assert rows.count() == 250 * 4 + 300 * 3 + 400
 
 
+def test_computed_rows_are_trimmed_in_one_pass_however_many_months_are_open(spark, capsys):
+    hours = [{"site_id": n, "ts": at(24 * day)} for n in range(900) for day in (-60, -30, 0)]
+    computed = frame(spark, hours).selectExpr("*", "count(*) OVER (PARTITION BY site_id) AS n_rows")
+    starts = [{"site_id": n, "ts": at(-720 * (n % 3))} for n in range(750)]
+    scope = scopes.since_scope(frame(spark, starts), "ts")
+    trimmed = scope.trim(computed)
+    trimmed.explain("formatted")
+    assert len(re.findall(r"^\(\d+\) Window$", capsys.readouterr().out, re.M)) == 1
+    assert trimmed.count() == 250 * (1 + 2 + 3)
+    assert_same_rows(trimmed, scope(computed))
+
+
 def test_after_a_long_pause_only_the_last_two_rows_are_read(spark, tmp_path):
     stored = series(1, **dict.fromkeys(MEASURES, [float(hour) for hour in range(100)]))
     history = open_history(spark, str(tmp_path), frame(spark, stored))
