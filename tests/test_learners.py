@@ -9,7 +9,7 @@ from airweft.models import blocks, clustering, sketch, splitting
 from airweft.models.best_first import LeafwiseBoosting, RegularisedBoosting
 from airweft.models.boosting import Boosting
 from airweft.models.exact_forest import ExactForest
-from airweft.models.forest import Forest
+from airweft.models.forest import Forest, _Growth
 from airweft.models.network import ROW_LOT, Network
 from airweft.models.perceptron import Perceptron
 from airweft.models.ridge import Ridge
@@ -151,6 +151,20 @@ def test_a_forest_depends_on_neither_cores_nor_where_subtrees_are_finished(plant
     assert grown(cores=2, subtree_rows=10**6) == grown(cores=13, subtree_rows=0)
 
 
+def test_a_forest_measures_only_smaller_children_and_tasks_may_share_blocks(planted, monkeypatch):
+    def advance_and_count(growth, *arguments) -> None:
+        advance(growth, *arguments)
+        counts.append([sum(map(len, own)) for own in (growth.measured, growth.large, growth.small)])
+
+    prepared, advance, counts = TrainingSet.of(planted, FEATURES, "aqi"), _Growth.advance, []
+    expected = records(Forest(3, 4).grow(prepared), "tree", "node")
+    monkeypatch.setattr(blocks, "ENOUGH_TASKS", 3)
+    monkeypatch.setattr("airweft.models.forest._DRAWS_PER_HISTOGRAM", 1)
+    monkeypatch.setattr(_Growth, "advance", advance_and_count)
+    assert records(Forest(3, 4).grow(prepared), "tree", "node") == expected
+    assert counts == [[3, 6, 0], [6, 12, 0], [12, 24, 0], [0, 0, 0]]
+
+
 def test_every_split_is_the_best_of_all_features_and_bins():
     random = np.random.default_rng(8)
     bins = random.integers(0, 128, (300, 3), dtype=np.uint8)
