@@ -3,7 +3,20 @@
 from pathlib import Path
 from urllib.parse import urlparse
 
+import pytest
+from pyspark import RDD
+
 from airweft.models.blocks import Blocks
+from airweft.models.boosting import Boosting
+from airweft.models.training_set import TrainingSet
+
+
+@pytest.fixture(scope="module")
+def training(spark) -> TrainingSet:
+    """Rows that learners take in eight blocks."""
+    values = "double(id % 7) AS co", "double(id % 11) AS so2", "double(id % 7 * (id % 11)) AS aqi"
+    rows = spark.range(900).selectExpr("id AS site_id", "TIMESTAMP_NTZ '2024-03-09' AS ts", *values)
+    return TrainingSet.of(rows, ["co", "so2"], "aqi", min_tasks=16)
 
 
 def test_only_the_newest_checkpoint_is_kept_and_it_outlives_the_cache(spark):
@@ -17,3 +30,16 @@ def test_only_the_newest_checkpoint_is_kept_and_it_outlives_the_cache(spark):
             assert len(set(folder.iterdir()) - earlier) == 1
             blocks._rdd.unpersist(blocking=True)
     assert set(folder.iterdir()) <= earlier and unrelated.count() == 100
+
+
+def test_the_driver_gets_one_set_of_histograms_per_pass(training, monkeypatch):
+    collect, got = RDD.collect, []
+    monkeypatch.setattr(RDD, "collect", lambda rows: got.append(collect(rows)) or got[-1])
+    Boosting(n_trees=2, max_depth=2).fit(training)
+    assert list(map(len, got[-3:])) == [1, 1, 1]
+
+
+def test_answers_keep_their_order_through_several_stages_and_empty_tasks(spark, monkeypatch):
+    monkeypatch.setattr("airweft.models.blocks.FAN_IN", 3)
+    blocks = Blocks(spark.range(11, numPartitions=11).where("id NOT BETWEEN 2 AND 6"))
+    assert blocks.merged(lambda block: str(block[0]), " ".join) == "0 1 7 8 9 10"
