@@ -3,9 +3,11 @@
 from pathlib import Path
 from urllib.parse import urlparse
 
+import pandas as pd
 import pytest
 from pyspark import RDD
 
+from airweft.models.best_first import RegularisedBoosting
 from airweft.models.blocks import Blocks
 from airweft.models.boosting import Boosting
 from airweft.models.training_set import TrainingSet
@@ -43,3 +45,16 @@ def test_answers_keep_their_order_through_several_stages_and_empty_tasks(spark,
     monkeypatch.setattr("airweft.models.blocks.FAN_IN", 3)
     blocks = Blocks(spark.range(11, numPartitions=11).where("id NOT BETWEEN 2 AND 6"))
     assert blocks.merged(lambda block: str(block[0]), " ".join) == "0 1 7 8 9 10"
+
+
+def test_many_blocks_share_few_tasks_and_give_the_same_trees(training, monkeypatch):
+    def count_and_collect(rows: RDD) -> list:
+        n_tasks.append(rows.getNumPartitions())
+        return collect(rows)
+
+    learner, collect, n_tasks = RegularisedBoosting(4, max_depth=2, row_share=0.8), RDD.collect, []
+    expected = learner.fit(training).nodes.to_pandas()
+    monkeypatch.setattr("airweft.models.blocks.ENOUGH_TASKS", 3)
+    monkeypatch.setattr(RDD, "collect", count_and_collect)
+    pd.testing.assert_frame_equal(learner.fit(training).nodes.to_pandas(), expected, rtol=1e-12)
+    assert n_tasks[-8:] == [3] * 8
