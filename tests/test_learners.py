@@ -12,6 +12,7 @@ from airweft.models.exact_forest import ExactForest
 from airweft.models.forest import Forest, _Growth
 from airweft.models.network import ROW_LOT, Network
 from airweft.models.perceptron import Perceptron
+from airweft.models.residual_blocks import Residuals
 from airweft.models.ridge import Ridge
 from airweft.models.scaling import Scaler
 from airweft.models.training_set import TrainingSet
@@ -128,6 +129,18 @@ def test_boosting_depends_on_neither_checkpoints_nor_where_sums_are_merged(plant
     assert nodes.groupby("tree").feature.nunique().max() <= 2
 
 
+def test_a_pass_of_boosting_evaluates_only_a_few_finished_trees_again(planted, monkeypatch):
+    def summed_and_counted(residuals: Residuals, *arguments) -> np.ndarray:
+        found = summed(residuals, *arguments)
+        repeated.append(len(residuals._recent))
+        return found
+
+    summed, repeated = Residuals.summed, []
+    monkeypatch.setattr(Residuals, "summed", summed_and_counted)
+    Boosting(n_trees=12, max_depth=1).fit(TrainingSet.of(planted, FEATURES, "aqi"))
+    assert len(repeated) == 12 and max(repeated) < 5
+
+
 def test_boosting_on_one_row_predicts_its_label(spark):
     rows = frame(spark, series(1, co=[1.0], aqi=[7.5]))
     assert predictions(Boosting(3, 2).fit(TrainingSet.of(rows, ["co"], "aqi")), rows) == [7.5]
