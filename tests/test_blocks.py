@@ -58,3 +58,11 @@ def test_many_blocks_share_few_tasks_and_give_the_same_trees(training, monkeypat
     monkeypatch.setattr(RDD, "collect", count_and_collect)
     pd.testing.assert_frame_equal(learner.fit(training).nodes.to_pandas(), expected, rtol=1e-12)
     assert n_tasks[-8:] == [3] * 8
+
+
+def test_a_booster_reads_its_training_rows_only_to_sketch_and_to_bin_them(training, monkeypatch):
+    scaled, reads = TrainingSet.scaled, []
+    monkeypatch.setattr(TrainingSet, "scaled", lambda own: reads.append(own) or scaled(own))
+    model = RegularisedBoosting(n_trees=1, max_depth=1).fit(training)
+    assert len(reads) == 2
+    assert model.intercept == pytest.approx(training.rows.selectExpr("avg(aqi)").first()[0])
