@@ -44,6 +44,9 @@ class KeyedTable:
     value wins, whichever write brought it. After ``compact_after`` upserts the current rows are
     written as a new snapshot, so that reads do not slow down. Just before, whatever this process
     wrote and the snapshot before has superseded is removed, by when no reader still needs it.
+
+    A write first shuffles its rows by month, which keeps files few. Without ``rebalance`` each task
+    writes a file for each of its months instead, which suits rows that come in large tasks by site.
     """
 
     spark: SparkSession
@@ -52,6 +55,7 @@ class KeyedTable:
     key: Sequence[str]
     precedence: str | None = None
     compact_after: int = 48
+    rebalance: bool = True
 
     def exists(self) -> bool:
         """Whether any write to the table has completed."""
@@ -74,7 +78,11 @@ class KeyedTable:
 
     def read_series(self, scope: Scope | None = None) -> DataFrame:
         """Like ``read`` for a table keyed by site and time, but laid out for series operators."""
-        return self._present(as_series(self._load(*self._current_parts(), scope), self._order()))
+        return self._present(as_series(self.versions(scope), self._order()))
+
+    def versions(self, scope: Scope | None = None) -> DataFrame:
+        """All stored versions with ``_write`` and ``_removed``, for readers that shuffle anyway."""
+        return self._load(*self._current_parts(), scope)
 
     def read_changes(self, since: int) -> DataFrame:
         """The current rows, with a ``row_state`` that says what became of them after a write.
@@ -232,7 +240,9 @@ class KeyedTable:
         name = f"{number:09d}-{uuid.uuid4().hex[:16]}-{kind}"
         rows, partitions = derive(versions, _write=f"{number}L"), []
         if self._is_monthly():
-            rows, partitions = derive(rows, **{MONTH: month_of()}).hint("rebalance", MONTH), [MONTH]
+            rows, partitions = derive(rows, **{MONTH: month_of()}), [MONTH]
+            if self.rebalance:
+                rows = rows.hint("rebalance", MONTH)
         target = f"{self.folder}/{name}"
         if inherited:
             folders.write_note(self.spark, f"{target}/{_INHERITED}", "\n".join(inherited))

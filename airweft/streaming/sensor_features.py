@@ -18,9 +18,10 @@ from pyspark.sql.streaming import StreamingQuery
 from airweft.functions.times import EPOCH, floor_hour, plus_hours, seconds_between
 from airweft.operators.cleaning import conform
 from airweft.operators.features import pm25_features
-from airweft.operators.frames import BEFORE_ANY_ID, derive, keep_last, project, summarise, union_all
+from airweft.operators.frames import BEFORE_ANY_ID, derive, project, summarise, union_all
+from airweft.operators.layout import measure_layout
 from airweft.operators.resampling import usable_readings
-from airweft.operators.series import POSITION, as_series, with_neighbours
+from airweft.operators.series import POSITION, rolling_mean, with_neighbours
 from airweft.schemas import (
     CALENDAR,
     HISTORY_SCHEMA,
@@ -47,7 +48,7 @@ _FEATURE_SCHEMA = f"{KEY_SCHEMA}, n_readings BIGINT, " + ", ".join(
 
 @dataclass(frozen=True)
 class SensorTables:
-    """What the stream keeps in ``folder``."""
+    """What the stream keeps in ``folder``. Hours are written as they lie, grouped by site."""
 
     spark: SparkSession
     folder: str
@@ -55,18 +56,19 @@ class SensorTables:
     @property
     def means(self) -> KeyedTable:
         """The mean of every hour that has readings, whether or not the history has that hour."""
-        return means_table(self.spark, f"{self.folder}/means")
+        return replace(means_table(self.spark, f"{self.folder}/means"), rebalance=False)
 
     @property
     def history(self) -> KeyedTable:
         """Stored and live rows, unfilled, with the mean of any ``n_readings`` as their PM2.5."""
         schema = f"{HISTORY_SCHEMA}, arrival_id BIGINT, n_readings BIGINT"
-        return KeyedTable(self.spark, f"{self.folder}/history", schema, KEY)
+        return KeyedTable(self.spark, f"{self.folder}/history", schema, KEY, rebalance=False)
 
     @property
     def features(self) -> KeyedTable:
         """The PM2.5 label and features of every hour of that history which has them all."""
-        return KeyedTable(self.spark, f"{self.folder}/features", _FEATURE_SCHEMA, KEY)
+        folder = f"{self.folder}/features"
+        return KeyedTable(self.spark, folder, _FEATURE_SCHEMA, KEY, rebalance=False)
 
     @property
     def marks(self) -> KeyedTable:
@@ -96,14 +98,18 @@ class SensorTables:
             return
         sites = checkpoint(lead_ins(arrived, self.marks.read()))
         needed = since_scope(sites, "_lead_in")
-        stored = self.history.read(needed), self.means.read(needed)
+        stored = self.history.versions(needed), self.means.versions(needed)
         merged = checkpoint(_merged(*stored, arrived, batch_id))
-        hours = as_series(merged.where("_in_history"))
+        hours = merged.where("_in_history")
 
         def update_features() -> None:
             affected = since_scope(sites, "_changed")
-            features = pm25_features(hours, keep=["n_readings"])
-            self.features.replace(affected.trim(features), affected)
+            share = rolling_mean("_touches", 0, PM25_REACH)
+            judged = with_neighbours(derive(hours, _touches="int(_is_touched)"), _stale=share)
+            features = pm25_features(judged, keep=["n_readings", "_stale"]).where("_stale > 0")
+            fresh = checkpoint(affected.trim(features))
+            stale = affected.trim(judged.where("_stale > 0").select(*KEY))
+            self.features.upsert(fresh, stale.join(fresh, list(KEY), "left_anti"))
 
         older = "filter(coalesce(marks, array()), mark -> mark < _lead_in)"
         marks = derive(sites.join(_new_marks(hours), "site_id"), _all=f"concat({older}, _new)")
@@ -184,10 +190,29 @@ def _by_hour(batch: DataFrame) -> DataFrame:
 
 
 def _merged(history: DataFrame, means: DataFrame, arrived: DataFrame, batch_id: int) -> DataFrame:
-    """Every hour of the stretches as it is after the batch, with the columns of both tables."""
-    live = arrived.where("arrival_id IS NOT NULL").select(*KEY, *MEASURES, "arrival_id")
-    versions = union_all([history.drop("n_readings"), live])
-    hours = keep_last(versions, KEY, f"coalesce(arrival_id, {BEFORE_ANY_ID})")
+    """Every hour of the stretches as it is after the batch, with the columns of both tables.
+
+    All stored versions, of which none is ever withdrawn, meet the batch in a single shuffle.
+    """
+    measured, counted = (*MEASURES, "arrival_id"), ("n_readings", "pm25_total", "last_batch")
+    news = [name for name in arrived.columns if name not in (*KEY, *measured)]
+    versions = union_all(
+        [
+            project(history, *KEY, *measured, _order=f"coalesce(arrival_id, {BEFORE_ANY_ID})"),
+            means.select(*KEY, *counted, "_write"),
+            derive(arrived, _order="arrival_id"),
+        ]
+    )
+    layout = measure_layout(versions)
+    hours = summarise(
+        layout.mark(versions).repartition(*map(F.expr, layout.pieces)),
+        KEY,
+        **{name: f"max_by({name}, _order)" for name in measured},
+        **{name: f"max_by({name}, _write)" for name in counted},
+        **{name: f"max({name})" for name in news},
+        _in_history="count(_order) > 0",
+        _is_touched="count(_batch_readings) > 0",
+    )
 
     # An hour remembers the last batch that it has absorbed, so a replayed one adds nothing.
     is_late = f"_batch_readings > 0 AND NOT last_batch <=> {batch_id}"
@@ -195,13 +220,7 @@ def _merged(history: DataFrame, means: DataFrame, arrived: DataFrame, batch_id:
         name: f"coalesce(_window_{own}, if({is_late}, nvl({name}, 0) + _batch_{own}, {name}), 0)"
         for name, own in (("n_readings", "readings"), ("pm25_total", "total"))
     }
-    news = derive(arrived.drop(*MEASURES, "arrival_id"), _is_touched="true")
-    sides = means.drop("ground_pm25").join(news, list(KEY), "full")
-    summed = derive(
-        sides.join(derive(hours, _in_history="true"), list(KEY), "full"),
-        **totals,
-        last_batch=f"if(_batch_readings > 0, {batch_id}L, last_batch)",
-    )
+    summed = derive(hours, **totals, last_batch=f"if(_batch_readings > 0, {batch_id}L, last_batch)")
     return derive(summed, ground_pm25="if(n_readings > 0, pm25_total / n_readings, ground_pm25)")
 
 

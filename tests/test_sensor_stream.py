@@ -108,6 +108,21 @@ def test_a_change_reads_little_more_than_the_24_rows_before_it(spark, tmp_path):
     assert len(found[0]["marks"]) == 5 + 8
 
 
+def test_a_correction_rewrites_its_25_rows_without_comparing_stored_ones(
+    spark, tmp_path, deliver, monkeypatch
+):
+    def read_and_note(table: KeyedTable, *scope):
+        resolved.add(table.folder.rpartition("/")[2])
+        return read(table, *scope)
+
+    read, resolved = KeyedTable.read, set()
+    monkeypatch.setattr(KeyedTable, "read", read_and_note)
+    deliver(hours_of(1, range(200)), readings((100.5, 4.0)))
+    assert resolved == {"marks"}
+    written = SensorTables(spark, f"{tmp_path}/tables").features.versions().where("_write > 1")
+    assert [row["ts"] for row in records(written, "ts")] == [at(n) for n in range(100, 125)]
+
+
 def test_a_replayed_batch_and_redelivered_live_rows_change_nothing(spark, awkward_dir, tmp_path):
     folders = [str(tmp_path / name) for name in ("sensor_readings", "tables", "progress")]
     command = ["stream", "sensor-features", *folders, "--input", awkward_dir]
