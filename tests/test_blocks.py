@@ -10,6 +10,7 @@ from pyspark import RDD
 from airweft.models.best_first import RegularisedBoosting
 from airweft.models.blocks import Blocks
 from airweft.models.boosting import Boosting
+from airweft.models.network import Network
 from airweft.models.training_set import TrainingSet
 
 
@@ -66,3 +67,12 @@ def test_a_booster_reads_its_training_rows_only_to_sketch_and_to_bin_them(traini
     model = RegularisedBoosting(n_trees=1, max_depth=1).fit(training)
     assert len(reads) == 2
     assert model.intercept == pytest.approx(training.rows.selectExpr("avg(aqi)").first()[0])
+
+
+def test_the_network_reads_a_task_in_small_blocks_and_learns_the_same(spark, training, monkeypatch):
+    blocks = Blocks(spark.range(25_000, numPartitions=1), block_rows=12_000)
+    assert blocks.merged(lambda block: str(len(block[1])), " ".join) == "12000 12000 1000"
+    learner = Network(passes=1, steps_per_pass=4)
+    expected = learner.fit(training).state
+    monkeypatch.setattr("airweft.models.network.BLOCK_ROWS", 7)
+    assert learner.fit(training).state == pytest.approx(expected, abs=1e-9)
