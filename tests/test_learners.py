@@ -1,5 +1,7 @@
 """Every learner finds a planted signal, and k-means keeps its promises."""
 
+import tracemalloc
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -197,6 +199,17 @@ def test_every_split_is_the_best_of_all_features_and_bins():
             members[2 * node + 1], members[2 * node + 2] = rows & chosen, rows & ~chosen
 
 
+def test_a_subtree_takes_less_memory_than_a_double_per_row_and_feature():
+    random = np.random.default_rng(12)
+    bins = random.integers(0, 128, (100_000, 17), dtype=np.uint8)
+    sample = splitting.Sample(bins, random.integers(0, 1000, len(bins)), np.ones(len(bins)))
+    tracemalloc.start()
+    levels = list(splitting.grow_below(sample, 0, 4, np.ones(17)))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert len(levels) == 4 and peak < 8 * bins.size
+
+
 def test_a_forest_gives_no_importance_to_noise(planted):
     model = Forest(10, 12).fit(TrainingSet.of(planted.where("NOT is_test"), FEATURES, "aqi"))
     assert sum(model.importances) == pytest.approx(1) and model.importances[2] < 0.02
