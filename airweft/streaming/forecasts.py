@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from airweft import folders
 from airweft.models.model import Models
 from airweft.models.registry import load_models, registry_version
+from airweft.operators.clock import history_tail
 from airweft.operators.forecasting import FORECAST_SCHEMA, forecast_with_sources
 from airweft.operators.report import REPORT_SCHEMA, RunTimes, build_reports, recent_hours
 from airweft.operators.status import with_alert
@@ -63,7 +64,11 @@ class ForecastPublisher:
             self._models, self._version = load_models(spark, self.registry_dir), version
         if folders.read_note(spark, note) == version:
             return False
-        self._publish(self.history.read_series(), changed)
+        if self.history.last_write() == 1:
+            # No versions have to be compared yet, so only each site's last day is shuffled.
+            self._publish(history_tail(self.history.read(), 24), changed)
+        else:
+            self._publish(self.history.read_series(), changed)
         folders.write_note(spark, note, version)
         return True
 

@@ -1,6 +1,6 @@
 """The unfilled history into which the feature and forecast streams merge their live rows."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,9 +38,9 @@ def open_history(spark: SparkSession, folder: str, initial: DataFrame | None) ->
     """The history in ``folder``. A new one starts from ``initial``, which has distinct keys."""
     history = history_table(spark, folder)
     if initial is not None and not history.exists():
-        history.upsert(derive(initial, arrival_id="bigint(NULL)"))
+        replace(history, rebalance=False).upsert(derive(initial, arrival_id="bigint(NULL)"))
     if not _site_states(history).exists():
-        _site_states(history).upsert(_merged_states(_as_states(history.read_series())))
+        _site_states(history).upsert(_merged_states(_as_states(history.read())))
     return history
 
 
@@ -106,13 +106,15 @@ def _site_states(history: KeyedTable) -> KeyedTable:
 
 
 def _as_states(rows: DataFrame) -> DataFrame:
+    """What rows with distinct keys say of their sites. Only these keys are put in order."""
     values = (
         value
         for name in _TRACKED
         for value in (name, f"if({name} IS NULL, NULL, ts)", f"{name} IS NOT NULL")
     )
-    rows = with_neighbours(rows, _previous=lag("ts"))
-    return project(rows, "site_id", **dict(zip(_STATE, ("ts", "_previous", *values))))
+    own = project(rows, "site_id", **dict(zip(_STATE, ("ts", "NULL", *values))))
+    hours = with_neighbours(rows.select(*KEY), _previous=lag("ts"))
+    return union_all([own, summarise(hours, ["site_id"], last_but_one_ts="max(_previous)")])
 
 
 def _merged_states(states: DataFrame) -> DataFrame:
