@@ -11,6 +11,7 @@ from airweft.models.best_first import RegularisedBoosting
 from airweft.models.blocks import Blocks
 from airweft.models.boosting import Boosting
 from airweft.models.network import Network
+from airweft.models.scaling import Scaler
 from airweft.models.training_set import TrainingSet
 
 
@@ -69,6 +70,16 @@ def test_a_booster_reads_its_training_rows_only_to_sketch_and_to_bin_them(traini
     assert model.intercept == pytest.approx(training.rows.selectExpr("avg(aqi)").first()[0])
 
 
+def test_many_features_are_scaled_by_aggregates_that_spark_compiles(spark, monkeypatch):
+    features = [f"x{n}" for n in range(17)]
+    values = [f"double(id % {n + 1}) AS {name}" for n, name in enumerate([*features, "aqi"])]
+    rows = spark.range(90).selectExpr("id AS site_id", "TIMESTAMP_NTZ '2024-03-09' AS ts", *values)
+    expected, fit, widths = Scaler.fit(rows, features).settled(), Scaler.fit, []
+    monkeypatch.setattr(Scaler, "fit", lambda *two: widths.append(len(two[1])) or fit(*two))
+    assert TrainingSet.of(rows, features, "aqi").scaler == expected
+    assert 7 * max(widths) <= int(spark.conf.get("spark.sql.codegen.maxFields"))
+
+
 def test_the_network_reads_a_task_in_small_blocks_and_learns_the_same(spark, training, monkeypatch):
     blocks = Blocks(spark.range(25_000, numPartitions=1), block_rows=12_000)
     assert blocks.merged(lambda block: str(len(block[1])), " ".join) == "12000 12000 1000"
