@@ -216,7 +216,10 @@ class KeyedTable:
         # The snapshot is shuffled only once the changed keys have outgrown a broadcast.
         older, newer = self._load(snapshot, [], scope), self._load([], changes, scope)
         unchanged = older.join(newer, list(self.key), "left_anti")
-        return self._present(unchanged.unionByName(keep_last(newer, self.key, self._order())))
+        # A key has one version per write at most, so no window is large.
+        later = f"lead(_write) OVER (PARTITION BY {', '.join(self.key)} ORDER BY _write)"
+        newest = derive(newer, _later=later).where("_later IS NULL").drop("_later")
+        return self._present(unchanged.unionByName(newest))
 
     def _present(self, newest: DataFrame) -> DataFrame:
         return newest.where("NOT _removed").selectExpr(*self._columns())

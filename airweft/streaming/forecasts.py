@@ -13,8 +13,10 @@ from airweft.models.model import Models
 from airweft.models.registry import load_models, registry_version
 from airweft.operators.clock import history_tail
 from airweft.operators.forecasting import FORECAST_SCHEMA, forecast_with_sources
+from airweft.operators.frames import project, summarise, union_all
 from airweft.operators.report import REPORT_SCHEMA, RunTimes, build_reports, recent_hours
 from airweft.operators.status import with_alert
+from airweft.schemas import FORECAST_HOURS
 from airweft.session import checkpoint, concurrently
 from airweft.sinks.keyed_table import KeyedTable
 from airweft.sinks.site_documents import SiteDocuments
@@ -86,13 +88,13 @@ class ForecastPublisher:
         if changed is not None:
             gone = checkpoint(changed.join(recent, "site_id", "left_anti"))
             replaced = replaced.union(gone)
+        # A new hour moves all steps, so comparing them with the stored ones would save nothing.
+        withdrawn = _missing_steps(replaced, forecast)
         concurrently(
             spark,
             [
                 lambda: report_documents(spark, self.output_dir).update(reports, gone),
-                lambda: forecast_table(spark, self.output_dir).replace(
-                    forecast, lambda rows: rows.join(replaced.distinct(), "site_id", "left_semi")
-                ),
+                lambda: forecast_table(spark, self.output_dir).upsert(forecast, withdrawn),
             ],
         )
 
@@ -113,3 +115,10 @@ def start_forecast_stream(
     publisher = ForecastPublisher(history, output_dir, registry_dir, sites)
     publisher.adopt_new_models()
     return stream.start(stream.read(spark, "live_rows"), lambda batch, _: publisher.apply(batch))
+
+
+def _missing_steps(sites: DataFrame, forecast: DataFrame) -> DataFrame:
+    """The keys that an earlier forecast of these sites may have had, and that this one lacks."""
+    steps = union_all([sites, forecast.select("site_id", "step")])
+    missing = f"array_except(sequence(1, {FORECAST_HOURS}), collect_list(step))"
+    return project(summarise(steps, ["site_id"], steps=missing), "site_id", step="explode(steps)")

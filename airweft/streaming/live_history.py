@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from airweft.functions.times import plus_hours
 from airweft.operators.cleaning import conform
 from airweft.operators.frames import derive, keep_last, project, summarise, union_all
-from airweft.operators.series import as_series, lag, with_neighbours
+from airweft.operators.layout import measure_layout
+from airweft.operators.series import lag, with_neighbours
 from airweft.schemas import FILLED_MEASURES, HISTORY_SCHEMA, KEY
 from airweft.session import checkpoint, concurrently
 from airweft.sinks.keyed_table import KeyedTable
@@ -85,9 +86,11 @@ def record_arrivals(history: KeyedTable, live_rows: DataFrame, margin_hours: int
             lambda: checkpoint(known),
         ],
     )
-    sites = checkpoint(_with_settled(known, history, needs_last_aqi=margin_hours > 0))
-    needed = history.read(since_scope(sites, "if(_settled, _lead_in, first_ts)"))
-    rows = checkpoint(as_series(union_all([needed, _carried_rows(sites.where("_settled"))])))
+    scope = since_scope(known, "_lead_in")
+    stretches = checkpoint(history.read_series(scope))
+    sites = checkpoint(_with_settled(known, stretches, scope, needs_last_aqi=margin_hours > 0))
+    rows = union_all([stretches, checkpoint(_earlier_rows(history, sites))])
+    rows = measure_layout(rows).mark(rows)
 
     remembered = sites.select("site_id", "first_ts", *(f"{name}_ever" for name in _TRACKED))
     _, affected = concurrently(
@@ -127,12 +130,13 @@ def _merged_states(states: DataFrame) -> DataFrame:
     return summarise(states, ["site_id"], **dict(zip(_STATE, (*hours, *merged))))
 
 
-def _with_settled(known: DataFrame, history: KeyedTable, needs_last_aqi: bool) -> DataFrame:
+def _with_settled(
+    known: DataFrame, stretches: DataFrame, scope: SinceScope, needs_last_aqi: bool
+) -> DataFrame:
     """Add ``_settled``: whether a site's stretch and state say all that its features need."""
-    stretches = since_scope(known, "_lead_in")
-    bounds = stretches.join_side(known.select("site_id", "_start", "_pivot"))
+    bounds = scope.join_side(known.select("site_id", "_start", "_pivot"))
     found = summarise(
-        history.read(stretches).join(bounds, "site_id"),
+        stretches.join(bounds, "site_id"),
         ["site_id"],
         _rows_before="count_if(ts < _start)",
         _aqi_follows="any(ts >= _pivot AND aqi IS NOT NULL)",
@@ -149,6 +153,21 @@ def _with_settled(known: DataFrame, history: KeyedTable, needs_last_aqi: bool) -
     return project(known.join(found, "site_id"), *known.columns, _settled=is_settled)
 
 
+def _earlier_rows(history: KeyedTable, sites: DataFrame) -> DataFrame:
+    """What is needed from before each stretch: carried values, or an unsettled site's every row."""
+    carried = _carried_rows(sites.where("_settled"))
+    unsettled = sites.where("NOT _settled AND first_ts < _lead_in")
+    whole = since_scope(unsettled, "first_ts")
+    if not whole.n_sites:
+        return carried
+    ends = whole.join_side(unsettled.select("site_id", "_lead_in"))
+
+    def before_stretch(stored: DataFrame) -> DataFrame:
+        return whole(stored).join(ends, "site_id").where("ts < _lead_in").drop("_lead_in")
+
+    return union_all([history.read(before_stretch), carried])
+
+
 def _carried_rows(sites: DataFrame) -> DataFrame:
     """The last values that lie before a site's stretch, as rows at their own times."""
     times = f"array_distinct(array({', '.join(f'{name}_at' for name in _TRACKED)}))"

@@ -14,8 +14,8 @@ from airweft.sinks.keyed_table import Scope
 from airweft.sinks.months import within
 
 # Up to this many sites are named in filters, with which a scan skips other sites' row groups.
-# Beyond, hardly a row group would be without one of them.
-MAX_LISTED_SITES = 20_000
+# Beyond, hardly a row group would be without one of them, and planning outlasts the scan.
+MAX_LISTED_SITES = 1000
 # Up to this many sites share one scan even if they start in different months.
 FEW_SITES = 200
 
